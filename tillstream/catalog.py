@@ -38,6 +38,7 @@ from tillstream.streaming import (
     lateness,
     preview,
     rejects,
+    replay,
     resends,
     windows,
 )
@@ -61,7 +62,7 @@ _QUERIES = [
     Query(ingest.source_metrics_from_latest, ingest.TOTALS_FROM_LATEST_SQL),
     Query(drills.ingest_events_restart, drills.EVENTS_RESTART_SQL),
     Query(drills.source_metrics_restart, drills.TOTALS_RESTART_SQL),
-    Query(drills.clean_reset_replay, drills.REPLAYED_TOTALS_SQL),
+    Query(replay.clean_reset_replay, replay.REPLAYED_TOTALS_SQL),
     Query(flow.topic_to_warehouse, flow.WAREHOUSE_BY_SOURCE_SQL),
     Query(rejects.stream_quarantine, rejects.QUARANTINE_SQL),
     Query(rejects.stream_reject_counts, rejects.REJECT_COUNTS_SQL),

@@ -1,25 +1,44 @@
-"""Job logs, in the line format that tillstream.plans.job_logs analyses."""
+"""Job logs, in the line format that tillstream.plans.job_logs analyses. Times are UTC."""
 
 import logging
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
+from pathlib import Path
+
+_ROOT = "tillstream"
 
 
 def job_logger(name: str) -> logging.Logger:
-    return logging.getLogger(f"tillstream.{name}")
+    return logging.getLogger(f"{_ROOT}.{name}")
 
 
-def configure_logging(log_file: str | None = None) -> None:
-    """Send the jobs' messages to the console and, optionally, to the end of a file. Times are UTC."""
+@contextmanager
+def _handled(logger: logging.Logger, handler: logging.Handler) -> Iterator[None]:
     formatter = logging.Formatter("%(asctime)s %(levelname)s %(name)s %(message)s")
     formatter.converter = time.gmtime
-    logger = logging.getLogger("tillstream")
+    handler.setFormatter(formatter)
+    level = logger.level
     logger.setLevel(logging.INFO)
-    for handler in list(logger.handlers):
+    logger.addHandler(handler)
+    try:
+        yield
+    finally:
         logger.removeHandler(handler)
+        logger.setLevel(level)
         handler.close()
-    handlers: list[logging.Handler] = [logging.StreamHandler()]
-    if log_file:
-        handlers.append(logging.FileHandler(log_file, encoding="utf-8"))
-    for handler in handlers:
-        handler.setFormatter(formatter)
-        logger.addHandler(handler)
+
+
+@contextmanager
+def log_to_console() -> Iterator[None]:
+    """Show the messages of all jobs for a block."""
+    with _handled(logging.getLogger(_ROOT), logging.StreamHandler()):
+        yield
+
+
+@contextmanager
+def log_to_file(job: str, folder: str) -> Iterator[None]:
+    """Append one job's messages to `JOB.log` in a folder for a block."""
+    Path(folder).mkdir(parents=True, exist_ok=True)
+    with _handled(job_logger(job), logging.FileHandler(Path(folder) / f"{job}.log", encoding="utf-8")):
+        yield

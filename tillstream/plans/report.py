@@ -16,7 +16,7 @@ from tillstream.logs import job_logger
 from tillstream.operators.coercion import coerce_events, coerce_totals, nan_as_missing
 from tillstream.operators.ordered import SUM, annotate, so_far
 from tillstream.operators.rules import JUDGED_REPLAY_SQL
-from tillstream.plans.expectations import STANDARD_REPLAY, Expectation
+from tillstream.plans.expectations import STANDARD_REPLAY, Expectation, check_store
 from tillstream.sources.datasets import (
     METRICS_DUMP,
     REPLAY_EVENTS,
@@ -94,6 +94,20 @@ def selected_events(events: DataFrame, selection: str) -> DataFrame:
     return events.where(F.col("source") == selection)
 
 
+def sections(
+    events: DataFrame, totals: DataFrame, selection: str = ALL_SOURCES, expected: Expectation = STANDARD_REPLAY
+) -> dict[str, DataFrame]:
+    """The whole report, by title."""
+    bars = chart_series(totals).orderBy(F.desc("amount"))
+    return {
+        "Health": headline(events, totals, expected),
+        "Replay checks": check_store(events, totals, expected),
+        "Events by source": bars.where(F.col("chart") == "event_count").drop("chart"),
+        "Revenue by source": bars.where(F.col("chart") == "total_revenue").drop("chart"),
+        f"Events ({selection})": selected_events(coerce_events(events), selection),
+    }
+
+
 def dashboard_report(spark: SparkSession, data_dir: str, expected: Expectation = STANDARD_REPLAY) -> DataFrame:
     """The report's head: row counts against the expected ones, a health status and three headline figures."""
     events, totals = (load_as_found(spark, data_dir, spec) for spec in (STORED_EVENTS, STORED_METRICS))

@@ -4,6 +4,7 @@ import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 from typing import Any, Self
 
 from tillstream.operators.rules import METRIC_RULE, RAW_RULE, Rule
@@ -15,9 +16,14 @@ from tillstream.sources.topics import EARLIEST, LATEST, FolderTopic, KafkaTopic,
 CONNECTABLE_TABLES = (STORED_EVENTS.name, STORED_METRICS.name, WAREHOUSE_EVENTS.name, WAREHOUSE_METRICS.name)
 
 
+class SettingsError(ValueError):
+    """The settings are incomplete, or don't allow what was asked."""
+
+
 @dataclass(frozen=True)
 class Settings:
-    """
+    """The settings of a deployment.
+
     root: shared folder for tables, checkpoints and the warehouse.
     topic: where messages come from; by default a folder inside the deployment.
     start: where a job without a checkpoint begins: "latest", "earliest" or an instant.
@@ -44,23 +50,23 @@ class Settings:
     def __post_init__(self) -> None:
         unknown = sorted(set(self.connectors) - set(CONNECTABLE_TABLES))
         if unknown:
-            raise ValueError(f"Only {', '.join(CONNECTABLE_TABLES)} can have a connector, not {', '.join(unknown)}.")
+            raise SettingsError(f"Only {', '.join(CONNECTABLE_TABLES)} can have a connector, not {unknown[0]}.")
 
     @classmethod
     def from_file(cls, path: str | None, **overrides: Any) -> Self:
         """Settings from a TOML file, if one is given, with the overrides on top."""
-        values: dict[str, Any] = {}
-        if path:
-            with open(path, "rb") as file:
-                values = tomllib.load(file)
         readers = {
             "topic": lambda topic: KafkaTopic(**topic) if "servers" in topic else FolderTopic(**topic),
             "start": lambda start: parse_start(str(start)),
             "event_types": tuple,
             "connectors": lambda tables: {name: Connector(**connector) for name, connector in tables.items()},
         }
-        parsed = {name: readers[name](value) if name in readers else value for name, value in values.items()}
-        return cls(**{**parsed, **overrides})
+        try:
+            values = tomllib.loads(Path(path).read_text(encoding="utf-8")) if path else {}
+            parsed = {name: readers[name](value) if name in readers else value for name, value in values.items()}
+            return cls(**{**parsed, **overrides})
+        except (OSError, TypeError, ValueError) as error:
+            raise SettingsError(f"The deployment's settings can't be used: {error}") from error
 
     @property
     def raw_rule(self) -> Rule:

@@ -1,7 +1,8 @@
 """The input tables, found by name in a data folder.
 
 A table is either plain Parquet at `NAME.parquet` (a file or a folder of files) or a table `NAME` that the
-jobs of this library wrote. So every batch job runs on a dump and on a live deployment alike.
+jobs of this library wrote. So every batch job runs on a dump and on a live deployment alike. Logs may
+also be the raw files `job_log_lines/SITE/JOB.log`.
 """
 
 from datetime import UTC, datetime
@@ -15,6 +16,7 @@ from tillstream.functions.text import read_time
 from tillstream.schema import EVENT_FIELDS, TOTALS_FIELDS
 from tillstream.sources import files
 from tillstream.sources.tables import AppendTable, KeyedTable, TableSpec
+from tillstream.sources.text_files import read_log_files
 
 TOPIC_MESSAGES = TableSpec(
     "topic_messages",
@@ -70,6 +72,8 @@ def load(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
         return spark.read.schema(spec.schema).parquet(dump_path(data_dir, spec))
     if not files.exists(spark, f"{data_dir}/{spec.name}"):
         raise TableUnavailable(f"There is no table {spec.name} in {data_dir}.")
+    if spec == JOB_LOG_LINES:
+        return read_log_files(spark, f"{data_dir}/{spec.name}")
     if spec.key:
         return KeyedTable(spark, data_dir, spec).read()
     instants = {name: read_time(F.col(name)) for name, kind in spec.columns.items() if kind == "timestamp"}

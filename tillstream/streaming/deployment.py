@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.logs import job_logger
-from tillstream.settings import Settings
+from tillstream.settings import Settings, SettingsError
 from tillstream.sources import files, scratch
 from tillstream.sources.datasets import STORED_EVENTS, STORED_METRICS, TOPIC_MESSAGES, dump_path
 from tillstream.sources.tables import AppendTable, ConnectorTable, KeyedTable, TableSpec
@@ -61,9 +61,9 @@ class Deployment:
     def warehouse_table(self, spec: TableSpec) -> AppendTable | ConnectorTable:
         return self._connected(spec) or AppendTable(self.spark, self.warehouse_dir, spec)
 
-    def job(self, name: str) -> Job:
+    def job(self, name: str, start: StartPosition | None = None) -> Job:
         checkpoint = f"{self.data_dir}/checkpoints/{name}"
-        return Job(self.spark, name, self.topic, self._start_position(), checkpoint, self.settings)
+        return Job(self.spark, name, self.topic, start or self._start_position(), checkpoint, self.settings)
 
     def start(self, *starters: JobStarter) -> Sequence[StreamingQuery]:
         """Start jobs in the background; returns the streams started since the last stop."""
@@ -91,7 +91,7 @@ class Deployment:
         self.stop()
         for table in filter(None, map(self._connected, (STORED_EVENTS, STORED_METRICS))):
             if not table.read().isEmpty():
-                raise RuntimeError(f"{table.spec.name} lives in an outside store; empty it there before the reset.")
+                raise SettingsError(f"{table.spec.name} lives in an outside store; empty it there before the reset.")
         retired = self.data_dir
         self._enter_generation(self._generation + 1)
         self._start_position()

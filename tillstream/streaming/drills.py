@@ -1,4 +1,4 @@
-"""Operating procedures, rehearsed on a dump: stopping and resuming the core jobs, and the clean reset."""
+"""Restart drills: stop and resume the core jobs on a dump, to show that their checkpoints can be relied on."""
 
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -7,12 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.numbers import or_zero
-from tillstream.operators.parsing import to_payload
-from tillstream.operators.rules import JUDGED_MESSAGES_SQL, JUDGED_REPLAY_SQL
-from tillstream.schema import TOTALS_FIELDS
-from tillstream.sources.datasets import REPLAY_EVENTS, STORED_EVENTS, STORED_METRICS, TOPIC_MESSAGES, load
-from tillstream.sources.topics import Topic
+from tillstream.operators.rules import JUDGED_MESSAGES_SQL
+from tillstream.sources.datasets import STORED_EVENTS, STORED_METRICS, TOPIC_MESSAGES, load
 from tillstream.streaming.deployment import Deployment, JobStarter
 from tillstream.streaming.ingest import EVENTS_JOB, start_events_job, start_metrics_job
 from tillstream.streaming.verdicts import VerdictLog, summed_counts
@@ -34,30 +30,6 @@ def restart_drill(deployment: Deployment, job: JobStarter, messages: DataFrame,
         yield run_no
 
 
-def send_events(topic: Topic, lines: DataFrame) -> None:
-    """Send a file of events to the topic as JSON messages, in the order of `line_no`, without judging them."""
-    spark = lines.sparkSession
-    position = F.col("line_no") - lines.select(F.min("line_no")).scalar()
-    messages = lines.select(
-        F.lit(0).cast("bigint").alias("partition_no"),
-        (position + topic.next_offset(spark)).alias("log_offset"),
-        F.lit(datetime.now(UTC)).alias("arrived_at"),
-        F.col("event_id").alias("msg_key"),
-        to_payload().alias("payload"),
-    )
-    topic.publish(messages)
-
-
-def reset_and_replay(deployment: Deployment, lines: DataFrame) -> DataFrame:
-    """Reset the deployment, replay a file of events through both jobs and read both tables back per source."""
-    deployment.reset()
-    send_events(deployment.topic, lines)
-    deployment.run(start_events_job, start_metrics_job)
-    stored = deployment.store_table(STORED_EVENTS).read().groupBy("source").count()
-    totals = deployment.store_table(STORED_METRICS).read()
-    return totals.join(stored, "source", "left").select(*TOTALS_FIELDS, or_zero("count").alias("stored_rows"))
-
-
 def ingest_events_restart(spark: SparkSession, data_dir: str, stop_at: datetime = OUTAGE_START) -> DataFrame:
     """Restart the events job twice and report what each run read, to show that nothing is lost or read again."""
     deployment = Deployment.temporary(spark)
@@ -89,14 +61,6 @@ def source_metrics_restart(spark: SparkSession, data_dir: str, stop_at: datetime
     return at_stop.toDF("source", "count_at_stop", "revenue_at_stop").join(at_end, "source", "right")
 
 
-def clean_reset_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reset a copy of the store and replay `replay_events` into it; nothing from before may show."""
-    deployment = Deployment.temporary(spark)
-    for spec in (STORED_EVENTS, STORED_METRICS):
-        deployment.keyed_table(spec).replace(load(spark, data_dir, spec))
-    return reset_and_replay(deployment, load(spark, data_dir, REPLAY_EVENTS))
-
-
 EVENTS_RESTART_SQL = f"""
 WITH judged AS (SELECT *, if(arrived_at < TIMESTAMP '2025-03-17', 1, 2) AS read_in FROM ({JUDGED_MESSAGES_SQL}))
 SELECT run_no, count(*) FILTER (read_in = run_no) AS messages_read,
@@ -112,12 +76,3 @@ SELECT source, nullif(count(*) FILTER (arrived_at < TIMESTAMP '2025-03-17'), 0)
        count(*) AS event_count, sum(price_value) AS total_revenue
 FROM ({JUDGED_MESSAGES_SQL}) WHERE metric_holds GROUP BY source
 """
-
-REPLAYED_TOTALS_SQL = f"""
-WITH ranked AS (
-    SELECT *, line_no = max(line_no) FILTER (raw_holds) OVER (PARTITION BY event_id) AS is_stored
-    FROM ({JUDGED_REPLAY_SQL})
-)
-SELECT source, count(*) AS event_count, sum(price_value) AS total_revenue, count(*) FILTER (is_stored) AS stored_rows
-FROM ranked WHERE metric_holds GROUP BY source
-"""

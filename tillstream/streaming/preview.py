@@ -9,6 +9,7 @@ from tillstream.operators.parsing import PARSED_MESSAGES_SQL, read_events, typed
 from tillstream.schema import MESSAGE_ID
 from tillstream.sources.datasets import STORED_EVENTS
 from tillstream.sources.tables import TableSpec
+from tillstream.sources.topics import EARLIEST
 from tillstream.streaming.deployment import Deployment
 from tillstream.streaming.runner import Batch, Job
 
@@ -18,15 +19,21 @@ PREVIEWED_EVENTS = TableSpec("previewed_events", {**_ID_COLUMNS, **STORED_EVENTS
 
 
 def start_tail(deployment: Deployment, keep: bool = False) -> StreamingQuery:
-    """Print message bodies as text. With `keep`, all of them also go to a table."""
+    """Print message bodies as text.
+
+    With `keep`, all of them also go to a table.
+    """
     job = deployment.job("tail")
     texts = job.messages.select(*MESSAGE_ID, decode_utf8(F.col("payload")).alias("value"))
     return _start_printing(deployment, job, texts, MESSAGE_TEXTS if keep else None, truncate=True)
 
 
 def start_preview(deployment: Deployment, keep: bool = False) -> StreamingQuery:
-    """Print the events that have an id, typed but not validated. With `keep`, all of them also go to a table."""
-    job = deployment.job("preview")
+    """Print the events that have an id from the topic's start, typed but not validated.
+
+    With `keep`, all of them also go to a table.
+    """
+    job = deployment.job("preview", start=EARLIEST)
     events = typed(read_events(job.messages).where(F.col("event_id").isNotNull()), *MESSAGE_ID)
     return _start_printing(deployment, job, events, PREVIEWED_EVENTS if keep else None, truncate=False)
 

@@ -52,6 +52,13 @@ def start_reject_counts(deployment: Deployment) -> StreamingQuery:
     return job.start(judged, write, verdicts.table)
 
 
+def read_reject_counts(deployment: Deployment) -> DataFrame:
+    """The counts over all batches: one row per rule, even before the first batch."""
+    both_rules = deployment.spark.createDataFrame(pa.table({"rule_name": [RAW_RULE.name, METRIC_RULE.name]}))
+    batches = VerdictLog(deployment, REJECT_COUNTS_JOB).read().unionByName(both_rules, allowMissingColumns=True)
+    return batches.groupBy("rule_name").agg(*summed_counts())
+
+
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the topic's refused messages and list them with their faulty fields."""
     deployment = Deployment.over_dump(spark, data_dir)
@@ -63,9 +70,7 @@ def stream_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every message of the topic under both rules: valid, invalid or undecided."""
     deployment = Deployment.over_dump(spark, data_dir)
     deployment.run(start_reject_counts)
-    both_rules = spark.createDataFrame(pa.table({"rule_name": [RAW_RULE.name, METRIC_RULE.name]}))
-    batches = VerdictLog(deployment, REJECT_COUNTS_JOB).read().unionByName(both_rules, allowMissingColumns=True)
-    return batches.groupBy("rule_name").agg(*summed_counts())
+    return read_reject_counts(deployment)
 
 
 QUARANTINE_SQL = f"""
