@@ -22,8 +22,6 @@ def spark() -> SparkSession:
         "spark.driver.memory": "4g",
         # Many tests run the same plans on other rows, so their generated code is worth keeping.
         "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return build_session("tillstream tests", "local[*]", settings)
 

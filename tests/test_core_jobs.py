@@ -125,7 +125,8 @@ def test_a_reset_hides_the_history_of_an_outside_topic_and_removes_nothing_it_fo
     deployment = Deployment(spark, settings)
     deliver(deployment, messages(event("old")))
     deployment.reset()
-    replay.send(deployment.topic, replay.bodies_of_events(frame(spark, REPLAY_EVENTS, [{"line_no": 1, **event("new")}])))
+    lines = frame(spark, REPLAY_EVENTS, [{"line_no": 1, **event("new")}])
+    replay.send(deployment.topic, replay.bodies_of_events(lines))
 
     reopened = Deployment(spark, replace(settings, start=LATEST))
     reopened.run(start_events_job)
@@ -145,12 +146,23 @@ def test_jobs_write_through_a_connector_whose_table_a_reset_will_not_touch(spark
         deployment.reset()
 
 
+def test_a_batch_without_valid_events_is_counted_but_never_reaches_a_connector(spark, tmp_path):
+    outside = Connector("parquet", {"path": str(tmp_path / "outside")})
+    connectors = dict.fromkeys([STORED_EVENTS.name, STORED_METRICS.name], outside)
+    deployment = Deployment.temporary(spark, connectors=connectors)
+    deliver(deployment, messages(event(None), event(price="free")))
+    deployment.run(*BOTH_JOBS)
+    assert not (tmp_path / "outside").exists()
+    for job in (EVENTS_JOB, METRICS_JOB):
+        assert_rows(VerdictLog(deployment, job).read().select("valid_rows", "invalid_rows"), [(0, 2)])
+
+
 def test_tail_prints_and_returns_bodies_as_they_are(spark, tmp_path, capsys):
     # The damaged body is made up for the test.
     bodies = [" Two\nlines é ".encode(), b"same", b"same", b"", None, b"a\xffb", b"x" * 50_000]
     texts = topic_tail(spark, write_topic(tmp_path, messages(*bodies)))
-    expected = [(0, offset, None if body is None else body.decode(errors="replace")) for offset, body in enumerate(bodies)]
-    assert_rows(texts, expected)
+    expected = [None if body is None else body.decode(errors="replace") for body in bodies]
+    assert_rows(texts, [(0, offset, text) for offset, text in enumerate(expected)])
     assert "same" in capsys.readouterr().out
 
 

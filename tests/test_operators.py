@@ -23,8 +23,8 @@ def skewed(spark):
     """Rows of key, position and value, with two hot keys of which one is null, and long runs of null values."""
     rng = Random(1)
     rows = [
-        (rng.choice(["hot", "hot", None, f"k{rng.randrange(40)}"]), position, rng.choice([rng.randrange(99), *[None] * 6]))
-        for position in range(600)
+        (rng.choice(["hot", "hot", None, f"k{rng.randrange(40)}"]), n, rng.choice([rng.randrange(99), *[None] * 6]))
+        for n in range(600)
     ]
     key, position, value = zip(*rng.sample(rows, len(rows)), strict=True)
     return rows, columns(spark, key=key, position=position, value=value)
@@ -61,7 +61,7 @@ def test_small_groups_are_not_sliced(skewed):
 
 
 def test_a_key_with_a_third_of_the_rows_is_cut_evenly_even_if_its_times_are_tied(spark):
-    rows = spark.range(90_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"), F.lit(0).alias("time"), "id")
+    rows = spark.range(90_000).withColumns({"key": F.when(F.col("id") % 3 > 0, F.col("id")), "time": F.lit(0)})
     with overridden(spark, {skew.SLICE_ROWS_SETTING: "1000"}):
         (hot,) = skew.find_hot_groups(rows, ["key"], ["time", "id"]).table.collect()
         numbered = annotate(rows, ["key"], ["time", "id"], number=so_far(SUM, F.lit(1)))

@@ -56,6 +56,14 @@ def test_a_body_that_is_cut_off_anywhere_gives_no_fields(spark):
     assert_rows(parsed.select("body_kind", *EVENT_FIELDS).distinct(), [("malformed", *[None] * 7)])
 
 
+def test_damage_is_noticed_in_fields_that_were_not_asked_for(spark):
+    endings = [b'"a\n"}', b'"\\q"}', b"NaN}", b"01}", b"[1,]}", b'"cut']
+    bodies = [b'{"event_id": "1", "source": ' + ending for ending in endings]
+    parsed = parse_messages(topic(spark, bodies), ["event_id"])
+    assert "source" not in parsed.columns
+    assert_rows(parsed.select("body_kind", "event_id"), [("malformed", None)] * len(bodies))
+
+
 def test_tolerated_forms_of_an_object(spark):
     prices = {
         b'{"price": 19.99}': "19.99",

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from tillstream.catalog import QUERIES
+from tillstream.operators.rules import METRIC_RULE
+from tillstream.sources import datasets
 
 
 @pytest.fixture
@@ -27,6 +29,20 @@ def test_source_totals_read_one_column_and_shuffle_only_partial_sums(plan_of):
     assert len(re.findall(r"\) Exchange", plan)) == 1 and "partial_sum" in plan
 
 
+def test_source_totals_parse_only_the_fields_that_their_rule_checks(plan_of):
+    assert re.findall(r"StructField\(([a-z]\w+)", plan_of("source_metrics")) == list(METRIC_RULE.fields)
+
+
+@pytest.mark.parametrize(("bytes_per_read_task", "is_dealt_out"), [(1 << 30, True), (1 << 10, False)])
+def test_a_topic_is_shuffled_for_parsing_only_if_cores_would_idle(
+    spark, plan_of, monkeypatch, bytes_per_read_task, is_dealt_out
+):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    monkeypatch.setattr(datasets, "BYTES_PER_PARSE_TASK", 1 << 8)
+    monkeypatch.setattr(datasets, "BYTES_PER_READ_TASK", bytes_per_read_task)
+    assert ("hashpartitioning(partition_no" in plan_of("source_metrics")) == is_dealt_out
+
+
 def test_the_source_filter_reaches_the_scan(plan_of):
     assert "EqualTo(source,mobile)" in plan_of("report_events_for_source")
 

@@ -132,6 +132,7 @@ def test_an_addition_is_matched_with_a_purchase_that_arrived_before_it(deploymen
 
 
 def test_an_emptied_cart_leaves_the_table(deployment):
-    filled, emptied = results_after_each(deployment, "open_carts", [event(event_type=t) for t in ("add_to_cart", "purchase")])
+    sent = [event(event_type="add_to_cart"), event(event_type="purchase")]
+    filled, emptied = results_after_each(deployment, "open_carts", sent)
     assert_rows(filled, [("u1", 1, 10.0, at())])
     assert_rows(emptied, [])

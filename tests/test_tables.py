@@ -85,6 +85,19 @@ def test_merging_keeps_folders_few_and_rows_right(spark, stock, tmp_path, monkey
     assert len(data_folders(stock)) == len(data_folders(log)) == 3
 
 
+def test_large_folders_are_merged_only_on_request(spark, stock, monkeypatch):
+    monkeypatch.setattr(tables, "FOLDERS_PER_MERGE", 2)
+    monkeypatch.setattr(tables, "MAX_MERGE_BYTES", 1)
+    for number, change in enumerate([("a", 1), ("b", 1), ("a", 2), ("b", 0)]):
+        stock.upsert(frame(spark, STOCK, [change]), str(number), remove_if=F.col("amount") == 0)
+    assert len(data_folders(stock)) == 4 and not stock.unused_folders()
+
+    stock.compact()
+    assert_rows(stock.read(), [("a", 2)])
+    assert spark.read.parquet(*stock.read().inputFiles()).count() == 1
+    assert stock.holds("3") and len(stock.unused_folders()) == 4
+
+
 def test_a_connector_gets_one_row_per_key_and_only_the_declared_columns(spark, tmp_path):
     table = ConnectorTable(spark, Connector("json", {"path": str(tmp_path / "outside")}), RANKED)
     assert table.upsert(columns(spark, name=["a", "a"], amount=[9, 5], rank=[9, 5])) == 1

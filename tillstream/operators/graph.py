@@ -62,7 +62,8 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
     shared = nodes.toDF("target", "onward_links").withColumns(
         {"origin": pool, "weight": F.lit(damping * share), "constant": F.lit((1 - damping) * share)}
     )
-    receivers = F.when(F.col("onward_links").isNull(), F.array(named("target"), pool)).otherwise(F.array(named("target")))
+    is_dead_end = F.col("onward_links").isNull()
+    receivers = F.when(is_dead_end, F.array(named("target"), pool)).otherwise(F.array(named("target")))
     edges = followed.unionByName(shared).select("origin", F.explode(receivers).alias("target"), "weight", "constant")
 
     one_row = nodes.sparkSession.range(1)
@@ -85,9 +86,9 @@ def component_roots(links: DataFrame) -> DataFrame:
     while idle_steps < len(steps):
         least = links.groupBy("node").agg(F.min("root").alias("least"))
         changes = Observation()
-        rewired = steps[0](links, least).observe(changes, F.count_if("moved").alias("moved"))
-        links = materialize(rewired.select("node", "root").distinct())
-        idle_steps = 0 if changes.get.get("moved") else idle_steps + 1
+        rewired = steps[0](links, least).groupBy("node", "root").agg(F.bool_or("moved").alias("moved"))
+        links = materialize(rewired.observe(changes, F.count_if("moved").alias("moved")).drop("moved"))
+        idle_steps = 0 if changes.get["moved"] else idle_steps + 1
         steps.reverse()
     return links
 

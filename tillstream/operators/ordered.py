@@ -79,7 +79,7 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None) -> Self:
-        """Group by `keys` (none for one global order). `order` must tell the rows of a group apart.
+        """Group by `keys` (none for one global order). Rows of a group that tie in `order` must be equal.
 
         Finding hot groups takes a scan. Where `rows` is costly, `like` names cheaper rows to sample.
         """

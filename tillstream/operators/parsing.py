@@ -4,6 +4,8 @@ A parsed event keeps its seven fields as the text that was sent. `price_value` a
 that text reads as, because validation needs both: a price must be a number, a time only has to be present.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,6 @@ from tillstream.schema import EVENT_FIELDS
 CLOCK_TOLERANCE = HOUR
 
 _UNPARSED = "_unparsed"
-_BODY_SCHEMA = ", ".join(f"{name} string" for name in (*EVENT_FIELDS, _UNPARSED))
 _JSON_OPTIONS = {"allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _UNPARSED}
 
 
@@ -22,13 +23,15 @@ def _body() -> Column:
     return F.col("payload").cast("string")
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
-    """Add the seven text fields and `body_kind`: object, missing, blank or malformed.
+def parse_messages(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
+    """Add `body_kind` (object, missing, blank or malformed) and the fields as text.
 
-    Only an object has fields; any other body gives seven nulls. The body is parsed inside a generator,
-    because the optimizer would otherwise repeat the parse for every filter on a field.
+    Only an object has fields; any other body gives nulls. The body is parsed inside a generator, because the
+    optimizer would otherwise repeat the parse for every filter on a field. That also keeps it from pruning
+    unused fields, so name only those that are needed.
     """
-    parsed = messages.select("*", F.inline(F.array(F.from_json(_body(), _BODY_SCHEMA, _JSON_OPTIONS))))
+    schema = ", ".join(f"{name} string" for name in (*fields, _UNPARSED))
+    parsed = messages.select("*", F.inline(F.array(F.from_json(_body(), schema, _JSON_OPTIONS))))
     intact = F.col(_UNPARSED).isNull()
     body_kind = (
         F.when(F.col("payload").isNull(), "missing")
@@ -36,8 +39,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         .when(intact, "object")
         .otherwise("malformed")
     )
-    fields = (F.when(intact, F.col(name)).alias(name) for name in EVENT_FIELDS)
-    return parsed.select(*messages.columns, body_kind.alias("body_kind"), *fields)
+    texts = (F.when(intact, F.col(name)).alias(name) for name in fields)
+    return parsed.select(*messages.columns, body_kind.alias("body_kind"), *texts)
 
 
 def body_keys() -> Column:
@@ -57,9 +60,9 @@ def with_event_instant(events: DataFrame) -> DataFrame:
     return events.withColumn("event_instant", _computed_once(read_time(F.col("event_time"))))
 
 
-def read_events(messages: DataFrame) -> DataFrame:
-    """Messages as events that are ready for validation."""
-    return with_price_value(parse_messages(messages))
+def read_events(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
+    """Messages as events that are ready for validation. The fields must include the price."""
+    return with_price_value(parse_messages(messages, fields))
 
 
 def on_time(events: DataFrame) -> DataFrame:

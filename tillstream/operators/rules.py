@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.text import NUMBER_SQL, TIME_SQL
-from tillstream.operators.parsing import PARSED_MESSAGES_SQL
+from tillstream.operators.parsing import PARSED_MESSAGES_SQL, read_events
 from tillstream.schema import EVENT_TYPES
 
 VALID = "valid"
@@ -35,6 +35,13 @@ class Rule:
     event_types: tuple[str, ...] = EVENT_TYPES
     reject_undecided: bool = False
 
+    def read(self, messages: DataFrame, *also: str) -> DataFrame:
+        """Messages as events with the fields that this rule checks, and any others that are named."""
+        return read_events(messages, list(dict.fromkeys([*self.fields, *also])))
+
+    def read_valid(self, messages: DataFrame, *also: str) -> DataFrame:
+        return self.valid(self.read(messages, *also))
+
     def is_sound(self, field: str) -> Column:
         """Whether one field passes its check; never null."""
         if field == "event_type":

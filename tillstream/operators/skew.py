@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.sources.scratch import cached
+
 SLICE_ROWS_SETTING = "spark.tillstream.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 SAMPLES_PER_SLICE = 8
@@ -47,27 +49,30 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str] =
     spark = rows.sparkSession
     slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     position = F.struct(*order) if order else F.lit(0)
-    sample = (
-        rows.select(group_hash(keys).alias("_group"), position.alias("position"))
-        .sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=1)
-        .orderBy(F.xxhash64(F.monotonically_increasing_id()))
-        .limit(MAX_SLICES * SAMPLES_PER_SLICE)
-    )
-    cuts = F.filter(
-        F.sort_array(F.collect_list("position")), lambda _, rank: (rank > 0) & (rank % SAMPLES_PER_SLICE == 0)
-    )
-    hot = (
-        sample.groupBy("_group")
-        .agg(cuts.alias("_cuts"))
-        .withColumn("_slices", F.size("_cuts") + 1)
-        .where(F.col("_slices") > 1)
-        .toArrow()
-    )
+    positions = rows.select(group_hash(keys).alias("_group"), position.alias("position"))
+    with cached(positions.sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=1)) as sample:
+        sampled = sample.count()
+        if sampled <= SAMPLES_PER_SLICE:
+            return None
+        hot = _cut_groups(_thin(sample, sampled, MAX_SLICES * SAMPLES_PER_SLICE)).toArrow()
     if hot.num_rows == 0:
         return None
     return HotGroups(keys, spark.createDataFrame(hot), max(hot["_slices"].to_pylist()))
 
 
+def _thin(sample: DataFrame, size: int, bound: int) -> DataFrame:
+    """At most `bound` rows, evenly drawn. Most of the surplus is dropped where it lies, before rows meet in a task."""
+    roughly = sample.sample(min(1.0, 2 * bound / size), seed=2)
+    return roughly.orderBy(F.xxhash64(F.monotonically_increasing_id())).limit(bound)
+
+
+def _cut_groups(sample: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list("position"))
+    cuts = F.filter(in_order, lambda _, rank: (rank > 0) & (rank % SAMPLES_PER_SLICE == 0))
+    groups = sample.groupBy("_group").agg(cuts.alias("_cuts")).withColumn("_slices", F.size("_cuts") + 1)
+    return groups.where(F.col("_slices") > 1)
+
+
 class Salting:
     """Spreads a many-to-one join: rows of a hot key are scattered, its one lookup row is copied to each part."""
 

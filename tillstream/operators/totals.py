@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.parsing import read_events
 from tillstream.operators.rules import JUDGED_MESSAGES_SQL, METRIC_RULE, Rule
 
 
@@ -14,7 +13,7 @@ def count_and_revenue() -> list[Column]:
 
 def source_totals(messages: DataFrame, rule: Rule = METRIC_RULE) -> DataFrame:
     """Totals of the valid messages per source. A re-sent event counts again."""
-    return rule.valid(read_events(messages)).groupBy("source").agg(*count_and_revenue())
+    return rule.read_valid(messages).groupBy("source").agg(*count_and_revenue())
 
 
 SOURCE_TOTALS_SQL = f"""

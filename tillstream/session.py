@@ -16,6 +16,10 @@ def build_session(name: str, master: str | None = None, settings: Mapping[str, s
             "spark.sql.session.timeZone": "UTC",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            # Lets streams share generated code, which each would otherwise compile again for itself.
+            "spark.sql.artifact.isolation.enabled": "false",
+            # Recording the Python line behind every expression slows down the planning of each batch.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             **PRUNABLE_TIMESTAMPS,
             **(settings or {}),
         }

@@ -23,6 +23,8 @@ VERSION = "_version"
 REMOVED = "_removed"
 
 FOLDERS_PER_MERGE = 16
+# A write never holds up its stream to rewrite more than this; larger folders wait for `compact`.
+MAX_MERGE_BYTES = 32 << 30
 READER_GRACE_SECONDS = 24 * 3600
 
 
@@ -92,6 +94,12 @@ class ParquetTable:
         """Whether the last write had this label. A stream only ever redoes its last batch."""
         return bool(label) and any(commit.label == label for commit in self._commits()[-1:])
 
+    def compact(self) -> None:
+        """Rewrite the table as one folder, without the rows that were replaced or removed. This counts as writing."""
+        commits = self._commits()
+        if len(commits) > 1:
+            self._merge(commits, is_whole_table=True)
+
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, for a retention policy to remove while no job is writing."""
         used = {commit.folder for commit in self._commits()} | {"_commits"}
@@ -105,7 +113,11 @@ class ParquetTable:
 
     def _commits(self) -> list[_Commit]:
         found = [_Commit.parse(name) for name in files.list_names(self.spark, f"{self.path}/_commits")]
-        return [commit for commit in found if not any(other.supersedes(commit) for other in found)]
+        current: list[_Commit] = []
+        for commit in sorted(found, key=lambda commit: (commit.first, -commit.last)):
+            if not (current and current[-1].supersedes(commit)):
+                current.append(commit)
+        return current
 
     def _scan(self, commits: list[_Commit], where: Column | None = None, among: DataFrame | None = None) -> DataFrame:
         folders = (f"{self.path}/{commit.folder}" for commit in commits)
@@ -140,13 +152,18 @@ class ParquetTable:
         return written
 
     def _merge_small_folders(self) -> None:
-        """Merge the newest folders while they cover equally many writes, so that their number stays logarithmic."""
+        """Merge the newest folders while they cover equally many writes, so that a stream leaves few small files."""
         while True:
             commits = self._commits()
             newest = commits[-FOLDERS_PER_MERGE:]
             if len(newest) < FOLDERS_PER_MERGE or len({commit.last - commit.first for commit in newest}) > 1:
                 return
-            self._write(self._merged(newest, newest == commits), newest[0].first, newest[-1].last, newest[-1].label)
+            if sum(files.size(self.spark, f"{self.path}/{commit.folder}") for commit in newest) > MAX_MERGE_BYTES:
+                return
+            self._merge(newest, is_whole_table=newest == commits)
+
+    def _merge(self, commits: list[_Commit], is_whole_table: bool) -> None:
+        self._write(self._merged(commits, is_whole_table), commits[0].first, commits[-1].last, commits[-1].label)
 
     def _retire(self, commits: list[_Commit]) -> None:
         """Clear away superseded writes of this run, once readers that began before have had time to finish."""

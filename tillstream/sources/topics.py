@@ -9,12 +9,14 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from typing import Any, Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillstream.schema import ARRIVAL_ORDER
+from tillstream.session import shuffle_partitions
 from tillstream.sources import files
-from tillstream.sources.datasets import TOPIC_MESSAGES
+from tillstream.sources.datasets import TOPIC_MESSAGES, spread_for_parsing
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -52,7 +54,9 @@ class FolderTopic:
         parent, slash, name = self.path.rpartition("/")
         messages = reader.parquet(f"{parent}{slash}{{{name}}}" if files.is_file(spark, self.path) else self.path)
         first_start = remember_position(spark, f"{checkpoint}/start", start)
-        return messages if first_start == EARLIEST else messages.where(F.col("arrived_at") >= first_start)
+        if first_start != EARLIEST:
+            messages = messages.where(F.col("arrived_at") >= first_start)
+        return spread_for_parsing(messages, self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(TOPIC_MESSAGES.schema).parquet(self.path)
@@ -91,10 +95,10 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession, start: StartPosition, checkpoint: str) -> DataFrame:
         """The messages from `start` on. The connector itself keeps the first start position in the checkpoint."""
-        return from_kafka_records(spark.readStream.format("kafka").options(**self.reader_options(start)).load())
+        return self._load(spark, spark.readStream, start)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.read.format("kafka").options(**self.reader_options(EARLIEST)).load())
+        return self._load(spark, spark.read, EARLIEST)
 
     def publish(self, messages: DataFrame) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
@@ -109,6 +113,11 @@ class KafkaTopic:
         newest, reached = (self._offsets(progress[name]) for name in ("latestOffset", "endOffset"))
         return sum(max(0, offset - reached.get(partition, 0)) for partition, offset in newest.items())
 
+    def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, start: StartPosition) -> DataFrame:
+        """A busy topic partition is read by several tasks, unless the options say otherwise."""
+        options = {"minPartitions": str(shuffle_partitions(spark)), **self.reader_options(start)}
+        return from_kafka_records(reader.format("kafka").options(**options).load())
+
     def _offsets(self, reported: str | Mapping[str, Any] | None) -> Mapping[str, int]:
         by_topic = json.loads(reported) if isinstance(reported, str) else reported
         return (by_topic or {}).get(self.name, {})

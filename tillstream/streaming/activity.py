@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.clock import HOUR, seconds_between, shift
-from tillstream.operators.parsing import on_time, read_events
+from tillstream.operators.parsing import on_time
 from tillstream.operators.rules import JUDGED_MESSAGES_SQL, ON_TIME_MESSAGES_SQL
 from tillstream.operators.spans import Spans
 from tillstream.schema import PURCHASE, VISIT_GAP
@@ -53,7 +53,7 @@ def start_user_sessions(deployment: Deployment, gap: timedelta = VISIT_GAP) -> S
     job = deployment.job("user_sessions")
     table = deployment.keyed_table(USER_SESSIONS)
     is_purchase = F.col("event_type") == PURCHASE
-    events = on_time(deployment.settings.raw_rule.valid(read_events(job.messages))).select(
+    events = on_time(deployment.settings.raw_rule.read_valid(job.messages)).select(
         "user_id",
         "event_instant",
         F.lit(1).alias("event_count"),
@@ -76,8 +76,8 @@ def start_source_activity(deployment: Deployment, silence: timedelta = SILENCE)
     """
     job = deployment.job("source_activity")
     table = deployment.keyed_table(SOURCE_ACTIVITY)
-    source = F.when(deployment.settings.metric_rule.passes(), F.col("source"))
-    arrivals = read_events(job.messages).select(source.alias("source"), "arrived_at")
+    rule = deployment.settings.metric_rule
+    arrivals = rule.read(job.messages).select(F.when(rule.passes(), F.col("source")).alias("source"), "arrived_at")
     active = Spans(["source"], silence)
     return job.start(arrivals, lambda rows, batch: extend_spans(table, active, rows, "arrived_at", batch.label), table)
 

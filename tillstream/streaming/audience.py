@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.sketches import theta_of
-from tillstream.operators.parsing import read_events
 from tillstream.operators.rules import JUDGED_MESSAGES_SQL
 from tillstream.operators.totals import count_and_revenue
 from tillstream.schema import PURCHASE
@@ -55,7 +54,7 @@ def start_audience_totals(deployment: Deployment, history: DataFrame | None = No
         )
         return totals.accumulate(changes, batch.label)
 
-    valid = deployment.settings.metric_rule.valid(read_events(job.messages))
+    valid = deployment.settings.metric_rule.read_valid(job.messages, "user_id")
     return job.start(valid.select("source", "user_id", "price_value"), write, totals)
 
 
@@ -63,7 +62,7 @@ def start_source_reach(deployment: Deployment) -> StreamingQuery:
     """Keep each source's event count with estimates of its distinct users and products, in bounded state."""
     job = deployment.job("source_reach")
     table = deployment.keyed_table(SOURCE_REACH)
-    valid = deployment.settings.metric_rule.valid(read_events(job.messages))
+    valid = deployment.settings.metric_rule.read_valid(job.messages, "user_id", "product_id")
     reach = valid.groupBy("source").agg(
         F.count("*").alias("event_count"),
         F.theta_sketch_estimate(theta_of("user_id")).alias("users"),

@@ -10,7 +10,7 @@ from tillstream.functions.clock import HOUR, seconds_between, shift
 from tillstream.functions.numbers import is_finite
 from tillstream.operators.lookback import CLOSES, OPENS, TIMELINE_ORDER, timeline
 from tillstream.operators.ordered import MAX, SUM, annotate, so_far
-from tillstream.operators.parsing import on_time, read_events, with_event_instant
+from tillstream.operators.parsing import on_time, with_event_instant
 from tillstream.operators.rules import JUDGED_MESSAGES_SQL, ON_TIME_MESSAGES_SQL
 from tillstream.schema import ADD_TO_CART, MESSAGE_ID, PURCHASE
 from tillstream.sources.scratch import cached
@@ -39,7 +39,7 @@ OPEN_CARTS = TableSpec(
 
 
 def _cart_events(deployment: Deployment, messages: DataFrame) -> DataFrame:
-    valid = deployment.settings.raw_rule.valid(read_events(messages))
+    valid = deployment.settings.raw_rule.read_valid(messages, "product_id")
     return valid.where(F.col("event_type").isin(ADD_TO_CART, PURCHASE) & F.col("product_id").isNotNull())
 
 

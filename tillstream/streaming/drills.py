@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators.rules import JUDGED_MESSAGES_SQL
-from tillstream.sources.datasets import STORED_EVENTS, STORED_METRICS, TOPIC_MESSAGES, load
+from tillstream.sources.datasets import STORED_EVENTS, STORED_METRICS, load_messages
 from tillstream.streaming.deployment import Deployment, JobStarter
 from tillstream.streaming.ingest import EVENTS_JOB, start_events_job, start_metrics_job
 from tillstream.streaming.verdicts import VerdictLog, summed_counts
@@ -36,7 +36,7 @@ def ingest_events_restart(spark: SparkSession, data_dir: str, stop_at: datetime
     verdicts = VerdictLog(deployment, EVENTS_JOB)
     runs = []
     logged_before = verdicts.read()
-    for run_no in restart_drill(deployment, start_events_job, load(spark, data_dir, TOPIC_MESSAGES), stop_at):
+    for run_no in restart_drill(deployment, start_events_job, load_messages(spark, data_dir), stop_at):
         logged = verdicts.read()
         counts = logged.join(logged_before, "batch_id", "left_anti").agg(*summed_counts())
         table_rows = deployment.keyed_table(STORED_EVENTS).read().select(F.count("*")).scalar()
@@ -56,7 +56,7 @@ def ingest_events_restart(spark: SparkSession, data_dir: str, stop_at: datetime
 def source_metrics_restart(spark: SparkSession, data_dir: str, stop_at: datetime = OUTAGE_START) -> DataFrame:
     """Restart the metrics job twice and show each source's totals at the first stop and at the end."""
     deployment = Deployment.temporary(spark)
-    runs = restart_drill(deployment, start_metrics_job, load(spark, data_dir, TOPIC_MESSAGES), stop_at)
+    runs = restart_drill(deployment, start_metrics_job, load_messages(spark, data_dir), stop_at)
     at_stop, _, at_end = [deployment.keyed_table(STORED_METRICS).read() for _ in runs]
     return at_stop.toDF("source", "count_at_stop", "revenue_at_stop").join(at_end, "source", "right")
 

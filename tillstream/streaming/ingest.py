@@ -69,7 +69,7 @@ def start_metrics_job(deployment: Deployment, output_mode: str = "update") -> St
         recorded.update(so_far)
         return written
 
-    judged = read_events(job.messages).select(
+    judged = rule.read(job.messages).select(
         rule.verdict().alias("verdict"), F.when(rule.passes(), F.col("source")).alias("source"), "price_value"
     )
     totals = judged.groupingSets([["verdict", "source"], ["verdict"]], "verdict", "source").agg(*count_and_revenue())

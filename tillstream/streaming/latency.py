@@ -32,7 +32,7 @@ BATCH_PROGRESS = TableSpec(
         "input_rows_per_second": "double",
         "processed_rows_per_second": "double",
         "backlog_rows": "bigint",
-        "state_rows": "bigint",
+        "state_memory_bytes": "bigint",
         "dropped_rows": "bigint",
     },
     key=["stream_id", "batch_id"],
@@ -40,7 +40,7 @@ BATCH_PROGRESS = TableSpec(
 
 
 class ProgressRecorder:
-    """Copies Spark's progress reports into `batch_progress`; pass it to Deployment.run as `on_poll`.
+    """Copies Spark's report on each batch that read messages into `batch_progress`, as `on_poll` of Deployment.run.
 
     `backlog_rows` is what was still waiting on the topic after the batch. `dropped_rows` above zero means
     that messages reached a time window after it had closed, so `partition_lag_hours` is too small.
@@ -63,7 +63,7 @@ class ProgressRecorder:
             self._resume(stream_id)
         rows = []
         for progress in query.recentProgress:
-            if "addBatch" in progress.durationMs and progress.batchId > self._last_batch[stream_id]:
+            if progress.numInputRows and progress.batchId > self._last_batch[stream_id]:
                 self._last_batch[stream_id] = progress.batchId
                 self._consumed[stream_id] += progress.numInputRows
                 figures = self._figures(json.loads(progress.json), self._consumed[stream_id])
@@ -89,7 +89,7 @@ class ProgressRecorder:
             "input_rows_per_second": float(progress.get("inputRowsPerSecond", 0)),
             "processed_rows_per_second": float(progress.get("processedRowsPerSecond", 0)),
             "backlog_rows": self._deployment.topic.backlog(self._deployment.spark, progress["sources"][0], consumed),
-            "state_rows": sum(operator["numRowsTotal"] for operator in state),
+            "state_memory_bytes": sum(operator["memoryUsedBytes"] for operator in state),
             "dropped_rows": sum(operator["numRowsDroppedByWatermark"] for operator in state),
         }
 

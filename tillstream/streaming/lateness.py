@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.clock import MINUTE, seconds_between, shift
 from tillstream.operators.ordered import MAX, annotate, earlier
-from tillstream.operators.parsing import read_events, with_event_instant
+from tillstream.operators.parsing import with_event_instant
 from tillstream.operators.rules import JUDGED_MESSAGES_SQL
 from tillstream.schema import ARRIVAL_ORDER
 from tillstream.sources.scratch import cached
@@ -64,7 +64,7 @@ def start_late_events(deployment: Deployment, allowed_delay: timedelta = ALLOWED
         return written
 
     events = (
-        with_event_instant(deployment.settings.raw_rule.valid(read_events(job.messages)))
+        with_event_instant(deployment.settings.raw_rule.read_valid(job.messages))
         .where(F.col("event_instant") <= shift("arrived_at", ALLOWED_LEAD))
         .select(*ARRIVAL_ORDER, "event_id", "source", F.col("event_instant").alias("event_time"))
     )

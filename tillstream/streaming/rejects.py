@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.operators.parsing import read_events
 from tillstream.operators.rules import JUDGED_MESSAGES_SQL, METRIC_RULE, RAW_RULE, VERDICTS
 from tillstream.schema import MESSAGE_ID
 from tillstream.sources.datasets import TOPIC_MESSAGES
@@ -25,7 +24,7 @@ def start_quarantine(deployment: Deployment) -> StreamingQuery:
     job = deployment.job("quarantine")
     rule = deployment.settings.raw_rule
     table = deployment.append_table(QUARANTINE)
-    refused = rule.refused(read_events(job.messages)).select(
+    refused = rule.refused(rule.read(job.messages)).select(
         *TOPIC_MESSAGES.columns,
         "event_id",
         F.concat_ws(",", *rule.faults()).alias("faults"),
@@ -48,7 +47,8 @@ def start_reject_counts(deployment: Deployment) -> StreamingQuery:
         ]
         return verdicts.record(batch, judged.agg(*tallies).first().asDict(recursive=True))
 
-    judged = read_events(job.messages).select(*(rule.verdict().alias(rule.name) for rule in rules))
+    events = deployment.settings.raw_rule.read(job.messages, *deployment.settings.metric_rule.fields)
+    judged = events.select(*(rule.verdict().alias(rule.name) for rule in rules))
     return job.start(judged, write, verdicts.table)
 
 

@@ -6,12 +6,11 @@ a third of all events share, is no heavier than any other. Each state row notes
 that touched it, which tells a first appearance from a later one.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.numbers import or_zero, sum_if, to_cents
-from tillstream.operators.parsing import read_events
 from tillstream.operators.rules import JUDGED_MESSAGES_SQL
 from tillstream.operators.totals import count_and_revenue
 from tillstream.schema import ARRIVAL_ORDER, EVENT_FIELDS
@@ -43,13 +42,13 @@ CORRECTED_TOTALS = TableSpec(
     key=["source"],
 )
 RESENT_EVENTS = TableSpec(
-    "resent_events", {"event_id": "string", "credit": "struct<source: string, price: double>"}, key=["event_id"]
+    "resent_events", {"event_id": "string", "source": "string", "price": "double"}, key=["event_id"]
 )
 
 
-def _valid_with_batch_time(deployment: Deployment, messages: DataFrame) -> DataFrame:
+def _valid_with_batch_time(deployment: Deployment, messages: DataFrame, *also: str) -> DataFrame:
     """In a stream the current time is that of the batch, and stays the same when the batch is redone."""
-    valid = deployment.settings.metric_rule.valid(read_events(messages))
+    valid = deployment.settings.metric_rule.read_valid(messages, *also)
     return valid.withColumn("batch_time", F.unix_millis(F.current_timestamp()))
 
 
@@ -58,7 +57,7 @@ def start_deduped_totals(deployment: Deployment) -> StreamingQuery:
     job = deployment.job("deduped_totals")
     totals = deployment.keyed_table(DEDUPED_TOTALS)
     sightings = (
-        _valid_with_batch_time(deployment, job.messages)
+        _valid_with_batch_time(deployment, job.messages, *EVENT_FIELDS)
         .groupBy(*EVENT_FIELDS, "price_value")
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_first"))
     )
@@ -79,38 +78,49 @@ def start_corrected_totals(deployment: Deployment) -> StreamingQuery:
     job = deployment.job("corrected_totals")
     totals = deployment.keyed_table(CORRECTED_TOTALS)
     resent = deployment.keyed_table(RESENT_EVENTS)
-    valid = _valid_with_batch_time(deployment, job.messages).withColumns(
-        {"credit": F.struct("source", F.col("price_value").alias("price")), "seniority": -F.col("batch_time")}
-    )
-    # One row per event id, and one per source for its number of messages.
-    tracked = valid.groupingSets([["event_id"], ["source"]], "event_id", "source").agg(
-        F.count("*").alias("messages"),
-        F.max_by("credit", F.struct(*ARRIVAL_ORDER)).alias("standing"),
-        F.max_by("credit", F.struct("seniority", *ARRIVAL_ORDER)).alias("after_first_batch"),
-        (F.min("batch_time") < F.max("batch_time")).alias("came_back"),
-    )
 
     def write(changed: DataFrame, batch: Batch) -> int:
         with cached(changed):
-            events = changed.where(F.col("event_id").isNotNull())
-            returned = events.where("came_back")
-            entries = (
-                events.select("standing.*", F.lit(1).alias("sign"))
-                .unionByName(_previous_credits(returned, resent).withColumn("sign", F.lit(-1)))
-                .unionByName(changed.where(F.col("event_id").isNull()).select("source", "messages"), True)
-            )
+            returned = changed.where(F.col("returned_id").isNotNull()).withColumnRenamed("returned_id", "event_id")
+            withdrawn = _previous_credits(returned, resent).withColumn("sign", F.lit(-1))
+            entries = changed.unionByName(withdrawn, allowMissingColumns=True)
             written = totals.accumulate(_ledger(entries), batch.label, messages=F.max)
-            resent.upsert(returned.select("event_id", F.col("standing").alias("credit")), batch.label)
+            resent.upsert(returned, batch.label)
         return written
 
-    return job.start(tracked, write, resent, State.LARGE)
+    return job.start(_standing_credits(_valid_with_batch_time(deployment, job.messages)), write, resent, State.LARGE)
+
+
+def _standing_credits(valid: DataFrame) -> DataFrame:
+    """One row per source with its number of `messages`, and one per event id with the source and price that stand.
+
+    An id that has been in several batches also has `returned_id`, and what stood after the first of them.
+    """
+    credit = (*ARRIVAL_ORDER, "source", F.col("price_value").alias("price"))
+    ranked = valid.withColumns(
+        {"standing": F.struct(*credit), "first": F.struct((-F.col("batch_time")).alias("seniority"), *credit)}
+    )
+    tracked = ranked.groupingSets([["event_id"], ["source"]], "event_id", "source").agg(
+        F.count("*").alias("messages"), *(F.max(name).alias(name) for name in ("standing", "first", "batch_time"))
+    )
+    is_event = F.col("event_id").isNotNull()
+    came_back = is_event & (F.col("batch_time") > -F.col("first.seniority"))
+    return tracked.select(
+        F.col("standing.source").alias("source"),
+        F.when(~is_event, F.col("messages")).alias("messages"),
+        F.when(is_event, F.col("standing.price")).alias("price"),
+        F.when(is_event, 1).alias("sign"),
+        F.when(came_back, F.col("event_id")).alias("returned_id"),
+        F.when(came_back, F.col("first.source")).alias("first_source"),
+        F.when(came_back, F.col("first.price")).alias("first_price"),
+    )
 
 
 def _previous_credits(returned: DataFrame, resent: KeyedTable) -> DataFrame:
-    if resent.is_new():
-        return returned.select("after_first_batch.*")
-    known = returned.join(resent.read(among=returned.select("event_id")), "event_id", "left")
-    return known.select(F.coalesce("credit", "after_first_batch").alias("previous")).select("previous.*")
+    """The source and price that each returned id stood with before this batch."""
+    after_first_batch = returned.select("event_id", "first_source", "first_price")
+    known = after_first_batch.join(resent.read(among=returned.select("event_id")), "event_id", "left")
+    return known.select(*(F.coalesce(name, f"first_{name}").alias(name) for name in ("source", "price")))
 
 
 def _ledger(entries: DataFrame) -> DataFrame:
@@ -140,9 +150,9 @@ def read_corrected_totals(deployment: Deployment) -> DataFrame:
     revenue = F.col("exact_sum").cast("double")
     for count, value in kept_apart.items():
         revenue += F.when(F.col(count) > 0, value).otherwise(0.0)
-    withdrawn = F.col("messages") - F.col("event_count")
+    withdrawn = (F.col("messages") - F.col("event_count")).alias("withdrawn")
     totals = deployment.keyed_table(CORRECTED_TOTALS).read()
-    return totals.select("source", "event_count", withdrawn.alias("withdrawn"), to_cents(revenue).alias("total_revenue"))
+    return totals.select("source", "event_count", withdrawn, to_cents(revenue).alias("total_revenue"))
 
 
 def stream_deduped_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.logs import job_logger
-from tillstream.session import PRUNABLE_TIMESTAMPS, overridden, shuffle_partitions
+from tillstream.session import PRUNABLE_TIMESTAMPS, is_single_machine, overridden, shuffle_partitions
 from tillstream.settings import Settings
 from tillstream.sources import files
 from tillstream.sources.tables import ParquetTable
@@ -22,6 +22,14 @@ _ROCKSDB_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state costs a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+# On a local disk, Spark's default way of renaming a checkpoint file starts several shell processes.
+_LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
 }
 
 
@@ -105,8 +113,14 @@ class Job:
             return writer.start()
 
     def _stream_settings(self, state: State) -> dict[str, str]:
-        settings = {**PRUNABLE_TIMESTAMPS, "spark.sql.shuffle.partitions": str(shuffle_partitions(self.spark))}
-        return {**settings, **_ROCKSDB_STATE} if state is State.LARGE else settings
+        return {
+            "spark.sql.shuffle.partitions": str(shuffle_partitions(self.spark)),
+            # No output waits for a watermark, so closed windows can be dropped with the next messages.
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+            **PRUNABLE_TIMESTAMPS,
+            **(_ROCKSDB_STATE if state is State.LARGE else {}),
+            **(_LOCAL_CHECKPOINTS if is_single_machine(self.spark) else {}),
+        }
 
 
 def await_streams(

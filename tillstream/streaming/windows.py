@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.clock import HOUR, MINUTE, SECOND
-from tillstream.operators.parsing import CLOCK_TOLERANCE, on_time, read_events
+from tillstream.operators.parsing import CLOCK_TOLERANCE, on_time
 from tillstream.operators.rules import INVALID, JUDGED_MESSAGES_SQL, ON_TIME_MESSAGES_SQL
 from tillstream.operators.totals import count_and_revenue
 from tillstream.schema import PURCHASE
@@ -54,7 +54,7 @@ def start_hourly_totals(deployment: Deployment) -> StreamingQuery:
     # One event may be a tolerance ahead of its arrival and the next a tolerance behind.
     delay = 2 * CLOCK_TOLERANCE + deployment.settings.partition_lag
     hours = (
-        on_time(deployment.settings.metric_rule.valid(read_events(job.messages)))
+        on_time(deployment.settings.metric_rule.read_valid(job.messages, "event_time"))
         .withWatermark("event_instant", _interval(delay))
         .groupBy("source", F.window("event_instant", _interval(HOUR)))
         .agg(*count_and_revenue(), F.count_if(F.col("event_type") == PURCHASE).alias("purchases"))
@@ -67,12 +67,13 @@ def start_error_alerts(deployment: Deployment, min_messages: int = 20, max_error
     """Keep the share of invalid messages over a sliding hour of arrival time, and flag the bad hours."""
     job = deployment.job("error_alerts")
     table = deployment.keyed_table(ERROR_WINDOWS)
+    rule = deployment.settings.raw_rule
     error_rate = F.col("invalid_rows") / F.col("messages")
     windows = (
-        read_events(job.messages)
+        rule.read(job.messages)
         .withWatermark("arrived_at", _interval(deployment.settings.partition_lag))
         .groupBy(F.window("arrived_at", _interval(HOUR), _interval(15 * MINUTE)))
-        .agg(F.count("*").alias("messages"), deployment.settings.raw_rule.count(INVALID).alias("invalid_rows"))
+        .agg(F.count("*").alias("messages"), rule.count(INVALID).alias("invalid_rows"))
         .withColumns(
             {
                 "window_start": F.col("window.start"),
