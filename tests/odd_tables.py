@@ -17,6 +17,7 @@ USERS = ["guest"] * 5 + ["ann", "bob", "cy", "", "Ann", "ü", None]
 PRODUCTS = ["hit"] * 4 + ["p1", "p2", "p3", "", "～", "\U0001f6d2", None]
 SOURCES = ["web"] * 6 + ["mobile", "mobile", "Web", "web ", " WEB", "", "All", "É", "é", "～", "\U0001f6d2", None]
 TYPES = ["view"] * 6 + ["add_to_cart"] * 6 + ["purchase"] * 5 + ["VIEW", "", None]
+JOBS = ["events", "events", "metrics"]
 PRICE_TEXTS = ["10", "10.0", "12.5", " 7.25 ", "1e2", "-3", "0", ".5"] * 4 + ["", "$5", "1,000", None]
 PRICES = [10.0, 10.0, 12.5, 7.25, 100.0, 100.25, 1.0, 0.75, -3.0, 0.0] * 3 + [None, math.nan, math.inf]
 BROKEN_BODIES = [None, b"", b" \n", b"{}", b"null", b"17", b"[{}]", b'{"event_id":"cut', b"\xff\xfe", b"hello"]
@@ -65,12 +66,13 @@ def topic_rows(rng: Random) -> list[Record]:
 
 
 def _stored_values(rng: Random) -> Record:
+    days = [10, 17, 18, 24, 30, 31]
     return {
         "user_id": rng.choice(USERS),
         "event_type": rng.choice(TYPES),
         "product_id": rng.choice(PRODUCTS),
         "price": rng.choice(PRICES),
-        "event_time": rng.choice([*(_instant(rng, 2, [10, 17, 18, 24, 30, 31], 3) for _ in range(40)), None, *WRONG_CLOCKS]),
+        "event_time": rng.choice([*(_instant(rng, 2, days, 3) for _ in range(40)), None, *WRONG_CLOCKS]),
         "source": rng.choice(SOURCES),
     }
 
@@ -92,9 +94,11 @@ def _log_text(rng: Random) -> str:
         [f"batch {batch} wrote {count} rows"] * 4
         + [f"batch {batch} rejected {count} rows"] * 2
         + [f"batch {batch} failed: no\nluck", f"batch {batch} failed: ", "job started", "job started"]
-        + ["Job started", f"batch {batch} wrote {count} rows ", f"batch {10**18} wrote 1 rows", "batch 1 wrote 2 rows\n"]
+        + ["Job started", f"batch {batch} wrote {count} rows "]
+        + [f"batch {10**18} wrote 1 rows", "batch 1 wrote 2 rows\n"]
     )
-    not_entries = ["", "    at batch 1 wrote 2 rows", time[:7], f"{time} info job {text}", f"2025-02-30{time[10:]} INFO j x"]
+    impossible_day = f"2025-02-30{time[10:]} INFO j x"
+    not_entries = ["", "    at batch 1 wrote 2 rows", time[:7], f"{time} info job {text}", impossible_day]
     return rng.choice([f"{time} INFO some-job {text}"] * 12 + not_entries)
 
 
@@ -104,7 +108,7 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
     events = [{"event_id": f"e{number}" if number else "", **_stored_values(rng)} for number in range(0, 1000, 2)]
     totals = [(name, rng.choice([None, 2, 25, 30]), rng.choice([None, math.nan, 39.980000001, 12.5])) for name in names]
     event_histories = {row["event_id"]: [row, row, _stored_values(rng)] for row in events[:80]}
-    snapshots = [{"event_count": count, "total_revenue": revenue} for count in (0, 5, 9) for revenue in (1.1, 7.3, math.nan)]
+    snapshots = [{"event_count": n, "total_revenue": revenue} for n in (0, 5, 9) for revenue in (1.1, 7.3, math.nan)]
     figures = [*PRICE_TEXTS, "NaN", "-Infinity", "12.0"]
     tables = [
         (datasets.TOPIC_MESSAGES, topic_rows(rng)),
@@ -112,13 +116,13 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
         (datasets.STORED_EVENTS, events),
         (datasets.STORED_METRICS, totals),
         (datasets.EXPECTED_TOTALS, [(name, 2, rng.choice([39.98, 39.99, 12.5])) for name in [*names[1:], "never"]]),
-        (datasets.METRICS_DUMP, [(rng.choice(SOURCES), rng.choice(figures), rng.choice(figures)) for _ in range(80)] * 2),
-        (datasets.WAREHOUSE_EVENTS, _exported_rows(rng, "event_id", {**event_histories, "left": [events[0]]})),
-        (datasets.WAREHOUSE_METRICS, _exported_rows(rng, "source", dict.fromkeys(names, snapshots))),
         (
-            datasets.JOB_LOG_LINES,
-            [(7 * n, rng.choice("aab"), rng.choice(["events", "events", "metrics"]), _log_text(rng)) for n in range(500)],
+            datasets.METRICS_DUMP,
+            [(rng.choice(SOURCES), rng.choice(figures), rng.choice(figures)) for _ in range(80)] * 2,
         ),
+        (datasets.WAREHOUSE_EVENTS, _exported_rows(rng, "event_id", {**event_histories, "left": [events[0]]})),
+        (datasets.WAREHOUSE_METRICS, _exported_rows(rng, "source", dict.fromkeys(names, snapshots))),
+        (datasets.JOB_LOG_LINES, [(7 * n, rng.choice("aab"), rng.choice(JOBS), _log_text(rng)) for n in range(500)]),
     ]
     for spec, rows in tables:
         write_table(folder, spec, rng.sample(rows, len(rows)))

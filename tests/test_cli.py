@@ -11,6 +11,7 @@ from tillstream.plans.job_logs import job_run_history
 from tillstream.plans.warehouse import warehouse_latest_events
 from tillstream.session import overridden
 from tillstream.settings import Settings, SettingsError
+from tillstream.sources.datasets import STORED_EVENTS
 from tillstream.sources.text_files import read_lines
 from tillstream.sources.topics import FolderTopic, KafkaTopic
 from tillstream.streaming.deployment import Deployment
@@ -43,8 +44,9 @@ def test_the_log_files_of_the_jobs_can_be_analysed(spark, tmp_path, capsys):
     (tmp_path / "sent.jsonl").write_text(SMOKE_REPLAY.read_text().replace('"smoke-b"', "oops"))
     root, logs = tmp_path / "root", tmp_path / "job_log_lines" / "lab"
     run("send", tmp_path / "sent.jsonl", "--root", root)
+    monitoring = ("--log-dir", logs, "--record-progress")
     for _ in range(2):
-        run("stream", "events", "--root", root, "--start", "earliest", "--drain", "--log-dir", logs, "--record-progress")
+        run("stream", "events", "--root", root, "--start", "earliest", "--drain", *monitoring)
     runs = job_run_history(spark, str(tmp_path)).select("site", "job", "run_no", "rows_written", "rows_rejected")
     assert_rows(runs, [("lab", "events", 1, 2, 1), ("lab", "events", 2, 0, 0)])
 
@@ -54,6 +56,26 @@ def test_the_log_files_of_the_jobs_can_be_analysed(spark, tmp_path, capsys):
     assert "smoke-c" in printed and "backlog_rows" in printed
 
 
+def test_the_health_check_passes_after_a_replay_and_fails_once_totals_are_doubled(spark, tmp_path, capsys):
+    root, logs = tmp_path / "root", tmp_path / "logs"
+    check = ["check", "--root", str(root), "--limit", "store_lag_seconds=inf"]
+    run("reset", "--root", root, "--replay", SMOKE_REPLAY)
+    assert main(check) == 0
+
+    run("send", SMOKE_REPLAY, "--root", root)
+    run("stream", "events", "metrics", "--root", root, "--drain", "--log-dir", logs / "lab")
+    capsys.readouterr()
+    assert main([*check, "--logs", str(logs)]) == 1
+    printed = capsys.readouterr().out.splitlines()
+    assert [line for line in printed if line.startswith("fail")] == ["fail  surplus_share is 1 (at most 0.25)"]
+    assert "pass  failing_jobs is 0 (at most 0)" in printed
+
+    run("compact", "--root", root)
+    events = Deployment(spark, Settings(str(root))).keyed_table(STORED_EVENTS).read()
+    assert spark.read.parquet(*events.inputFiles()).count() == events.count() == 3
+    assert capsys.readouterr().out.count("no longer used") == 4
+
+
 def test_line_ids_follow_a_file_that_is_read_in_many_splits(spark, tmp_path):
     (tmp_path / "long.log").write_text("".join(f"{number}\n" for number in range(3000)))
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
@@ -76,6 +98,7 @@ def test_an_export_between_two_folders_needs_no_deployment(spark, small_dir, tmp
     ("arguments", "complaint"),
     [
         (["report"], "root"),
+        (["check", "--limit", "mood=1"], "invalid_share"),
         (["report", "--data", "/nowhere"], "no table stored_events"),
         (["query", "source_freshness", "/nowhere", "--set", "when=now"], "takes: as_of"),
     ],

@@ -1,3 +1,4 @@
+import math
 from datetime import UTC, datetime
 
 import pytest
@@ -7,10 +8,20 @@ from tests.building import MONDAY, at, event, frame, messages, stored, write_eve
 from tests.comparing import assert_rows, assert_same_result, run_sql
 from tillstream.plans import export, warehouse
 from tillstream.plans.backfill import rebuild_totals
-from tillstream.sources.datasets import STORED_EVENTS, STORED_METRICS, TOPIC_MESSAGES, WAREHOUSE_EVENTS, load
+from tillstream.sources.datasets import (
+    STORED_EVENTS,
+    STORED_METRICS,
+    TOPIC_MESSAGES,
+    WAREHOUSE_EVENTS,
+    WAREHOUSE_METRICS,
+    load,
+)
 from tillstream.sources.tables import AppendTable, Connector, ConnectorTable, KeyedTable
 
-EXPORTS = [(export.export_events, export.EXPORTED_EVENTS_SQL), (export.export_source_metrics, export.EXPORTED_TOTALS_SQL)]
+EXPORTS = [
+    (export.export_events, export.EXPORTED_EVENTS_SQL),
+    (export.export_source_metrics, export.EXPORTED_TOTALS_SQL),
+]
 
 
 @pytest.mark.usefixtures("foreign_session")
@@ -59,7 +70,8 @@ def test_a_merge_restamps_only_what_changed_and_a_second_changes_nothing(spark,
     first = warehouse.warehouse_merge_export(spark, data_dir, str(tmp_path))
     assert_rows(first.select("event_id", "action"), [("changed", "update"), ("new", "insert"), ("orphan", "orphan")])
     restamped = target.read().select("event_id", "price", F.col("loaded_at") > MONDAY)
-    assert_rows(restamped, [("same", 10.0, False), ("changed", 2.0, True), ("new", 10.0, True), ("orphan", 10.0, False)])
+    untouched = [("same", 10.0, False), ("orphan", 10.0, False)]
+    assert_rows(restamped, [("changed", 2.0, True), ("new", 10.0, True), *untouched])
 
     version = target.version()
     second = warehouse.warehouse_merge_export(spark, data_dir, str(tmp_path))
@@ -74,6 +86,23 @@ def test_a_rerun_replaces_the_reporting_table(spark, tmp_path):
     assert_rows(KeyedTable(spark, str(tmp_path), warehouse.LATEST_EVENTS).read().select("event_id"), [("later",)])
 
 
+def test_totals_are_current_after_an_export_until_the_store_moves(spark, tmp_path):
+    unchanged = [("nulls", None, None), ("nan", 1, math.nan)]
+    exported = [*unchanged, *((name, 2, 5.0) for name in ("noise", "cent", "grown", "restarted", "gone"))]
+    export.export_source_metrics(spark, write_table(tmp_path / "in", STORED_METRICS, exported), str(tmp_path))
+    moved = [("noise", 2, 5.000001), ("cent", 2, 5.01), ("grown", 3, 5.0), ("restarted", 1, 5.0), ("new", 1, 1.0)]
+    totals = frame(spark, STORED_METRICS, unchanged + moved)
+    compared = warehouse.compare_last_export(totals, load(spark, str(tmp_path), WAREHOUSE_METRICS))
+    assert dict(compared.select("source", "status").collect()) == {
+        **dict.fromkeys(["nulls", "nan", "noise"], "current"),
+        "cent": "revenue_differs",
+        "grown": "behind",
+        "restarted": "ahead",
+        "gone": "left_store",
+        "new": "never_exported",
+    }
+
+
 def test_a_backfill_replaces_the_totals_and_can_be_rerun(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), STORED_METRICS)
     table.replace(frame(spark, STORED_METRICS, [("web", 99, 1.0), ("stale", 1, 1.0)]))

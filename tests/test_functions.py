@@ -35,8 +35,9 @@ def test_numbers_are_read(maps):
 
 
 def test_other_text_is_no_number(maps):
-    texts = [None, "", " ", "abc", "true", "1,249.00", "1_000", "$5", "5 €", "0x10", "0x1p3", "-NaN", "1e", ".", "١", "\x011"]
-    maps(read_number, dict.fromkeys(texts))
+    plain = [None, "", " ", "abc", "true", "1,249.00", "1_000", "$5", "5 €"]
+    unusual = ["0x10", "0x1p3", "-NaN", "1e", ".", "١", "\x011"]
+    maps(read_number, dict.fromkeys(plain + unusual))
 
 
 def test_times_are_read_as_utc_unless_they_have_an_offset(maps):

@@ -34,7 +34,8 @@ def test_propensity_labels_odd_rows_and_ignores_the_future(spark, odd_dir, tmp_p
 
     def is_bought(addition):
         return any(
-            (row["event_type"], row["user_id"], row["product_id"]) == ("purchase", addition["user_id"], addition["product_id"])
+            row["event_type"] == "purchase"
+            and (row["user_id"], row["product_id"]) == (addition["user_id"], addition["product_id"])
             and timedelta() <= row["event_time"] - addition["event_time"] <= timedelta(days=1)
             for row in rows
         )
@@ -109,9 +110,9 @@ def test_recommendations_beat_popularity(spark, large_dir, job_log):
 def test_recommendations_are_complete_for_users_who_know_little_or_nearly_all(spark, tmp_path):
     known = {"knows all": range(30), "knows most": range(27), "": [29], "other": [3, 4, 5]}
     rows = [
-        stored(f"{user}{number}", user_id=user, product_id=f"p{number}" if number else "", event_time=at(seconds=number % 3))
+        stored(f"{user}{n}", user_id=user, product_id=f"p{n}" if n else "", event_time=at(seconds=n % 3))
         for user, numbers in known.items()
-        for number in numbers
+        for n in numbers
     ]
     rows += [stored("late", user_id="newcomer", product_id="new", event_time=at(days=9)), stored("x", product_id=None)]
     checked_recommendations(spark, write_events(tmp_path, rows))
@@ -125,18 +126,33 @@ def test_forecast_halves_the_error_of_a_flat_guess(spark, large_dir):
     assert (hours.forecast - hours.messages).abs().mean() < 0.5 * (training / 504 - hours.messages).abs().mean()
 
 
+def rhythm(hour):
+    return (40 if hour % 24 >= 12 else 20) * (2 if hour // 24 % 7 == 5 else 1)
+
+
+def start_of(hour):
+    return forecast.FORECAST_FROM + timedelta(hours=hour)
+
+
+def write_volumes(folder, volumes):
+    times = [start_of(hour) for hour, volume in volumes.items() for _ in range(volume)]
+    return write_topic(folder, [message(offset, None, time) for offset, time in enumerate(times)])
+
+
 @pytest.mark.usefixtures("foreign_session")
 def test_forecast_learns_the_rhythm_and_not_incidents_or_its_own_week(spark, tmp_path):
-    def rhythm(hour):
-        return (40 if hour % 24 >= 12 else 20) * (2 if hour // 24 % 7 == 5 else 1)
-
     volumes = {hour: rhythm(hour) for hour in range(-504, 0)} | dict.fromkeys(range(-300, -260), 0) | {-7: 3000, 5: 999}
-    times = [forecast.FORECAST_FROM + timedelta(hours=hour) for hour, volume in volumes.items() for _ in range(volume)]
-    data_dir = write_topic(tmp_path, [message(offset, None, time) for offset, time in enumerate(times)])
-    expected = [
-        (forecast.FORECAST_FROM + timedelta(hours=hour), volumes.get(hour, 0), float(rhythm(hour))) for hour in range(168)
-    ]
-    assert_rows(forecast.hourly_volume_forecast(spark, data_dir), expected)
+    expected = [(start_of(hour), volumes.get(hour, 0), float(rhythm(hour))) for hour in range(168)]
+    assert_rows(forecast.hourly_volume_forecast(spark, write_volumes(tmp_path, volumes)), expected)
+
+
+def test_incidents_are_runs_of_hours_far_from_the_rhythm(spark, tmp_path):
+    odd_hours = {-48: 0, -47: 1, -46: 0, -45: 500, -44: 0, 5: 999, 30: 35, 31: 10}
+    data_dir = write_volumes(tmp_path, {hour: rhythm(hour) for hour in range(-504, 168)} | odd_hours)
+    incidents = [(-48, -45, "outage", 1, 120.0), (-45, -44, "flood", 500, 40.0), (-44, -43, "outage", 0, 40.0)]
+    incidents.append((5, 6, "flood", 999, 20.0))
+    expected = [(start_of(first), start_of(end), *figures) for first, end, *figures in incidents]
+    assert_rows(forecast.volume_incidents(spark, data_dir), expected)
 
 
 def test_missing_sources_are_traced_far_better_than_by_the_commonest(spark, large_dir):
@@ -150,7 +166,8 @@ def test_unreported_revenue_goes_to_the_source_of_the_visit(spark, tmp_path):
         for source, steps in (("web", 30), ("mail", 12))
         for step in range(steps)
     ]
-    bodies += [event(user_id="mail", source=None, price=price, event_time=at(seconds=55)) for price in ("7", "NaN", "bad")]
+    for price in ("7", "NaN", "bad"):
+        bodies.append(event(user_id="mail", source=None, price=price, event_time=at(seconds=55)))
     bodies += [event(user_id=None, source=None, price="3"), None]
     data_dir = write_topic(tmp_path, [message(offset, body) for offset, body in enumerate(bodies)])
     result = missing_source.infer_missing_source(spark, data_dir).drop("held_out_events", "held_out_recall")

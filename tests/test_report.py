@@ -42,7 +42,8 @@ def test_a_chart_without_its_columns_is_left_out_with_a_warning(text_totals, job
 
 
 def test_source_checks_are_skipped_without_their_columns(events, text_totals):
-    assert_rows(check_store(events, text_totals.drop("event_count")).select("check_name"), [("raw_rows",), ("metric_rows",)])
+    checks = check_store(events, text_totals.drop("event_count"))
+    assert_rows(checks.select("check_name"), [("raw_rows",), ("metric_rows",)])
 
 
 def test_expected_values_are_parameters(spark, events):

@@ -13,6 +13,7 @@ from tillstream.models import forecast, missing_source, propensity, recommendati
 from tillstream.operators import totals
 from tillstream.plans import (
     backfill,
+    checklist,
     estimates,
     expectations,
     export,
@@ -22,6 +23,7 @@ from tillstream.plans import (
     networks,
     quality,
     reconciliation,
+    repair,
     report,
     revenue,
     validation,
@@ -99,10 +101,13 @@ _QUERIES = [
     Query(quality.quality_by_rule, quality.QUALITY_BY_RULE_SQL),
     Query(quality.offending_values, quality.OFFENDING_VALUES_SQL),
     Query(quality.payload_key_drift, quality.PAYLOAD_KEYS_SQL),
+    Query(quality.producer_error_rates, quality.SENDER_REFUSALS_SQL),
     Query(quality.reject_sample),
+    Query(repair.mended_rejects, repair.MENDED_EVENTS_SQL),
     Query(quality.stored_event_quality, quality.STORED_EVENT_QUALITY_SQL),
     Query(quality.source_spelling_variants, quality.SPELLING_VARIANTS_SQL),
     Query(quality.price_outliers, quality.PRICE_OUTLIERS_SQL),
+    Query(checklist.health_checklist, checklist.HEALTH_CHECKS_SQL),
     Query(health.hourly_volume_and_errors, health.HOURLY_VOLUME_SQL),
     Query(health.source_freshness, health.SOURCE_FRESHNESS_SQL),
     Query(health.partition_health, health.PARTITION_HEALTH_SQL),
@@ -120,6 +125,7 @@ _QUERIES = [
     Query(warehouse.warehouse_load_audit, warehouse.EXPORT_RUNS_SQL),
     Query(warehouse.warehouse_event_history, warehouse.EVENT_VERSIONS_SQL),
     Query(warehouse.metrics_snapshot_changes, warehouse.SNAPSHOT_CHANGES_SQL),
+    Query(warehouse.warehouse_totals_lag, warehouse.TOTALS_LAG_SQL),
     Query(revenue.source_type_rollup, revenue.SOURCE_TYPE_ROLLUP_SQL),
     Query(revenue.daily_source_revenue, revenue.DAILY_REVENUE_SQL),
     Query(revenue.top_products_per_source, revenue.TOP_PRODUCTS_SQL),
@@ -141,6 +147,7 @@ _QUERIES = [
     Query(segments.user_segments),
     Query(recommendations.product_recommendations),
     Query(forecast.hourly_volume_forecast),
+    Query(forecast.volume_incidents),
     Query(missing_source.infer_missing_source),
 ]
 

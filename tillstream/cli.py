@@ -5,6 +5,7 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
+from dataclasses import fields
 from datetime import datetime, timedelta
 from typing import Any
 
@@ -13,14 +14,14 @@ from pyspark.sql import functions as F
 
 from tillstream.catalog import QUERIES
 from tillstream.logs import log_to_console, log_to_file
-from tillstream.plans import report
+from tillstream.plans import checklist, report
 from tillstream.plans.backfill import rebuild_totals
 from tillstream.plans.export import EVENTS_EXPORT, TOTALS_EXPORT
 from tillstream.session import build_session
 from tillstream.settings import Settings, SettingsError, parse_instant, parse_start
 from tillstream.sources.datasets import REPLAY_EVENTS, STORED_EVENTS, STORED_METRICS, TableUnavailable, load_as_found
 from tillstream.sources.tables import AppendTable
-from tillstream.sources.text_files import read_lines
+from tillstream.sources.text_files import read_lines, read_log_files
 from tillstream.sources.topics import FolderTopic
 from tillstream.streaming import replay
 from tillstream.streaming.deployment import Deployment
@@ -106,6 +107,30 @@ def print_report(args: argparse.Namespace) -> None:
         _show(args, rows)
 
 
+def check(args: argparse.Namespace) -> int:
+    """Print the health checklist. The exit status is 1 if a check fails."""
+    try:
+        limits = checklist.Limits(**{name: float(text) for name, text in args.limit})
+    except (TypeError, ValueError) as error:
+        names = ", ".join(field.name for field in fields(checklist.Limits))
+        raise SettingsError(f"A limit is a number for one of: {names}.") from error
+    deployment = _deployment(args)
+    spark = deployment.spark
+    messages = deployment.topic.read(spark)
+    checks = checklist.check_health(
+        messages.where(F.col("arrived_at") >= args.since) if args.since else messages,
+        deployment.store_table(STORED_EVENTS).read(),
+        deployment.store_table(STORED_METRICS).read(),
+        read_log_files(spark, args.logs) if args.logs else None,
+        limits,
+        deployment.settings.raw_rule,
+    )
+    outcomes = checks.take(len(fields(limits)))
+    for name, observed, at_most, status in outcomes:
+        print(f"{status}  {name} is {'unknown' if observed is None else format(observed, 'g')} (at most {at_most:g})")
+    return int(any(outcome.status == checklist.FAIL for outcome in outcomes))
+
+
 def _read_bodies(spark: SparkSession, path: str) -> DataFrame:
     if path.rstrip("/").endswith(".parquet"):
         return replay.bodies_of_events(spark.read.schema(REPLAY_EVENTS.schema).parquet(path))
@@ -136,9 +161,20 @@ def backfill(args: argparse.Namespace) -> None:
     _show(args, rebuild_totals(messages, deployment.keyed_table(STORED_METRICS), deployment.settings.metric_rule))
 
 
+def compact(args: argparse.Namespace) -> None:
+    """Rewrite the events and totals tables without their replaced rows. The core jobs must not be running."""
+    deployment = _deployment(args)
+    for spec in (STORED_EVENTS, STORED_METRICS):
+        table = deployment.keyed_table(spec)
+        table.compact()
+        for folder in table.unused_folders():
+            print(f"no longer used: {folder}")
+
+
 def _settable(function: Callable[..., DataFrame]) -> dict[str, Callable[[str], Any]]:
-    parameters = list(inspect.signature(function).parameters.values())
-    return {each.name: _PARAMETER_READERS[each.annotation] for each in parameters if each.annotation in _PARAMETER_READERS}
+    """The parameters of a query that can be given as text, each with its reader."""
+    kinds = {name: parameter.annotation for name, parameter in inspect.signature(function).parameters.items()}
+    return {name: _PARAMETER_READERS[kind] for name, kind in kinds.items() if kind in _PARAMETER_READERS}
 
 
 def query(args: argparse.Namespace) -> None:
@@ -217,9 +253,15 @@ def build_parser() -> argparse.ArgumentParser:
     add("--data", help="data folder to report on, in place of the deployment's store")
     add("--source", default=report.ALL_SOURCES, help="list only this source's events")
 
+    add = command("check", check, deployed)
+    add("--since", type=parse_instant, help="judge only the messages that arrived from this ISO time on")
+    add("--logs", help="folder with the jobs' log files, as SITE/JOB.log")
+    add("--limit", help="another limit for one of the checks", **assignments)
+
     command("send", send, deployed)("file", help=events_file)
     command("reset", reset, deployed)("--replay", metavar="FILE", help=events_file)
     command("backfill", backfill, deployed)
+    command("compact", compact, deployed)
 
     add = command("query", query, spark)
     add("name", choices=QUERIES, metavar="NAME", help="see the list command")
@@ -235,8 +277,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     try:
         with log_to_console():
-            args.action(args)
+            return args.action(args) or 0
     except (SettingsError, TableUnavailable) as error:
         print(f"tillstream: {error}", file=sys.stderr)
         return 2
-    return 0

@@ -2,19 +2,21 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import DAY, HOUR, WEEK, period_no, period_start
+from tillstream.functions.clock import DAY, HOUR, WEEK, period_no, period_start, shift
 from tillstream.functions.numbers import or_zero
+from tillstream.operators.spans import Spans
 from tillstream.sources.datasets import TOPIC_MESSAGES, load
 
 FORECAST_FROM = datetime(2025, 3, 24, tzinfo=UTC)
 
-# An hour that is off the median for its time of day by this factor, and by more than chance explains,
-# was an outage or a flood and is not learned from.
+# An hour that is off the expected volume by this factor, and by more than chance explains, is an incident.
 INCIDENT_FACTOR = 3
 INCIDENT_DEVIATIONS = 4
+# Where hours are left out, the daily and the weekly rhythm each skew the other's estimate, so they are fitted in turns.
+FITTING_TURNS = 6
 
 
 def hourly_counts(messages: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -26,25 +28,63 @@ def hourly_counts(messages: DataFrame, start: datetime, end: datetime) -> DataFr
     return calendar.join(busy.count(), "hour", "left").select("hour", or_zero("count").alias("messages"))
 
 
-def hourly_volume_forecast(
-    spark: SparkSession, data_dir: str, week_start: datetime = FORECAST_FROM, training_weeks: int = 3
-) -> DataFrame:
-    """The forecast for each hour of a week, learned from the weeks before it, beside the true count."""
-    hour, seen, median = F.col("hour"), F.col("seen"), F.col("median")
+def _is_incident(seen: Column, expected: Column) -> Column:
+    is_far_off = (seen > expected * INCIDENT_FACTOR) | (seen < expected / INCIDENT_FACTOR)
+    return is_far_off & (F.abs(seen - expected) > INCIDENT_DEVIATIONS * F.sqrt(expected))
+
+
+def fit_hours(messages: DataFrame, week_start: datetime, training_weeks: int) -> DataFrame:
+    """Each hour of a week and of the training weeks before it, with its count and its forecast.
+
+    Only the training weeks are learned from, and of those not the incidents.
+    """
+    hour, seen = F.col("hour"), F.col("seen")
     same_time_of_day = Window.partitionBy(F.pmod(hour, DAY // HOUR))
     same_weekday = Window.partitionBy(F.pmod(F.floor(hour / (DAY // HOUR)), WEEK // DAY))
-    is_far_off = (seen > median * INCIDENT_FACTOR) | (seen < median / INCIDENT_FACTOR)
-    is_incident = is_far_off & (F.abs(seen - median) > INCIDENT_DEVIATIONS * F.sqrt(median))
-    expected = F.when(F.col("learned").isNotNull(), F.col("usual"))
 
-    hours = hourly_counts(load(spark, data_dir, TOPIC_MESSAGES), week_start - training_weeks * WEEK, week_start + WEEK)
-    return (
-        hours.withColumn("hour_start", period_start(hour, HOUR))
+    def fitted(alike: WindowSpec, given: str) -> Column:
+        """The multiplier on `given` that makes it add up to what was learned from over the hours that are alike."""
+        explained = F.when(F.col("learned").isNotNull(), F.col(given))
+        return F.try_divide(F.sum("learned").over(alike), F.sum(explained).over(alike))
+
+    # One row per hour of a few weeks, whatever the volume. In one partition the turns need no shuffles.
+    hours = (
+        hourly_counts(messages, week_start - training_weeks * WEEK, week_start + WEEK)
+        .repartition(1)
+        .withColumn("hour_start", period_start(hour, HOUR))
         .withColumn("seen", F.when(F.col("hour_start") < week_start, F.col("messages")))
         .withColumn("median", or_zero(F.median(F.when(seen > 0, seen)).over(same_time_of_day)))
-        .withColumn("learned", F.when(~is_incident, seen))
-        .withColumn("usual", or_zero(F.avg("learned").over(same_time_of_day)))
-        .withColumn("factor", F.try_divide(F.sum("learned").over(same_weekday), F.sum(expected).over(same_weekday)))
-        .where(seen.isNull())
-        .select("hour_start", "messages", (F.col("usual") * F.coalesce("factor", F.lit(1.0))).alias("forecast"))
+        .withColumn("learned", F.when(~_is_incident(seen, F.col("median")), seen))
+        .withColumn("factor", F.lit(1.0))
+    )
+    for _ in range(FITTING_TURNS):
+        hours = hours.withColumn("usual", or_zero(fitted(same_time_of_day, given="factor")))
+        hours = hours.withColumn("factor", F.coalesce(fitted(same_weekday, given="usual"), F.lit(1.0)))
+    return hours.select("hour_start", "messages", (F.col("usual") * F.col("factor")).alias("forecast"))
+
+
+def find_incidents(forecast: DataFrame) -> DataFrame:
+    """The unbroken runs of hours that lie far below their forecast (an outage) or far above it (a flood)."""
+    seen, expected = F.col("messages"), F.col("forecast")
+    odd_hours = forecast.where(_is_incident(seen, expected)).withColumn(
+        "kind", F.when(seen < expected, "outage").otherwise("flood")
     )
+    runs = Spans(["kind"], HOUR, {"messages": F.sum, "forecast": F.sum}).find(odd_hours, "hour_start")
+    return runs.select(
+        F.col("span_start").alias("began_at"), shift("span_end", HOUR).alias("ended_at"), "kind", seen, expected
+    )
+
+
+def hourly_volume_forecast(
+    spark: SparkSession, data_dir: str, week_start: datetime = FORECAST_FROM, training_weeks: int = 3
+) -> DataFrame:
+    """The forecast for each hour of a week, learned from the weeks before it, beside the true count."""
+    hours = fit_hours(load(spark, data_dir, TOPIC_MESSAGES), week_start, training_weeks)
+    return hours.where(F.col("hour_start") >= week_start)
+
+
+def volume_incidents(
+    spark: SparkSession, data_dir: str, week_start: datetime = FORECAST_FROM, training_weeks: int = 3
+) -> DataFrame:
+    """The outages and floods on the topic, each with the messages that came and those that should have."""
+    return find_incidents(fit_hours(load(spark, data_dir, TOPIC_MESSAGES), week_start, training_weeks))

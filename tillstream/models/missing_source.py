@@ -13,10 +13,10 @@ from tillstream.functions.clock import seconds_between
 from tillstream.functions.numbers import is_finite, sum_if, to_cents
 from tillstream.logs import job_logger
 from tillstream.operators.ordered import NEAREST, annotate, earlier, later
-from tillstream.operators.parsing import read_events, with_event_instant
+from tillstream.operators.parsing import with_event_instant
 from tillstream.operators.rules import METRIC_RULE
 from tillstream.schema import MESSAGE_ID, PURCHASE
-from tillstream.sources.datasets import TOPIC_MESSAGES, load
+from tillstream.sources.datasets import load_messages
 from tillstream.sources.scratch import materialize
 
 SENDER = ("user_id", "msg_key")
@@ -31,7 +31,8 @@ log = job_logger("missing_source")
 def _distance_bin(neighbour: str) -> Column:
     """-1 without a neighbour."""
     seconds = F.abs(seconds_between(f"{neighbour}.moment", "moment"))
-    return F.when(F.col(neighbour).isNull(), -1).otherwise(F.least(F.floor(F.log(4.0, seconds + 1)), F.lit(DISTANCE_BINS)))
+    power = F.floor(F.log(4.0, seconds + 1))
+    return F.when(F.col(neighbour).isNull(), -1).otherwise(F.least(power, F.lit(DISTANCE_BINS)))
 
 
 def _with_guesses(events: DataFrame) -> DataFrame:
@@ -62,7 +63,8 @@ def infer_sources(messages: DataFrame, seed: int = 0) -> DataFrame:
     model and from their neighbours, so they tell how good the inference is.
     """
     draw = F.xxhash64(F.lit(seed), *MESSAGE_ID) / 2.0**64 + 0.5
-    events = with_event_instant(read_events(messages).where(METRIC_RULE.passes(apart_from="source"))).select(
+    parsed = METRIC_RULE.read(messages, "user_id", "event_time")
+    events = with_event_instant(parsed.where(METRIC_RULE.passes(apart_from="source"))).select(
         *MESSAGE_ID,
         *SENDER,
         "source",
@@ -99,7 +101,7 @@ def infer_missing_source(spark: SparkSession, data_dir: str, seed: int = 0) -> D
     Revenues sum the finite prices. `held_out_recall` is the share of the source's held-out events that the
     model traced back to it.
     """
-    inferred = infer_sources(load(spark, data_dir, TOPIC_MESSAGES), seed)
+    inferred = infer_sources(load_messages(spark, data_dir), seed)
     log.info("accuracy on held-out events: %s", held_out_accuracy(inferred))
     is_reported, price = F.col("is_reported"), F.col("price_value")
     is_held_out = is_reported & ~F.col("is_training")
@@ -107,7 +109,7 @@ def infer_missing_source(spark: SparkSession, data_dir: str, seed: int = 0) -> D
         inferred.withColumns(
             {
                 "is_reported": F.col("source").isNotNull(),
-                "is_traced": F.col("source") == F.col("inferred_source"),
+                "is_traced": F.col("source").eqNullSafe(F.col("inferred_source")),
                 "source": F.coalesce("source", "inferred_source"),
             }
         )
@@ -118,6 +120,6 @@ def infer_missing_source(spark: SparkSession, data_dir: str, seed: int = 0) -> D
             F.count_if(~is_reported).alias("inferred_events"),
             to_cents(sum_if(~is_reported & is_finite(price), price)).alias("unreported_revenue"),
             F.count_if(is_held_out).alias("held_out_events"),
-            F.try_divide(F.count_if(is_held_out & F.col("is_traced")), F.count_if(is_held_out)).alias("held_out_recall"),
+            F.avg(F.when(is_held_out, F.col("is_traced").cast("double"))).alias("held_out_recall"),
         )
     )

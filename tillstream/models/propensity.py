@@ -41,8 +41,8 @@ class Quality(NamedTuple):
 def labelled_additions(events: DataFrame) -> DataFrame:
     """Each cart addition with its outcome, and its user's additions and purchases from strictly before it."""
     steps = events.where(F.col("event_type").isin(ADD_TO_CART, PURCHASE)).dropna(subset=[*JOURNEY, "event_time"])
-    bought = F.coalesce(F.col("bought_at") <= shift("event_time", OUTCOME_WINDOW), F.lit(False))
-    asking = cart_additions(steps).select("event_id", "user_id", "event_time", "price", "source", bought.alias("bought"))
+    bought = F.coalesce(F.col("bought_at") <= shift("event_time", OUTCOME_WINDOW), F.lit(False)).alias("bought")
+    asking = cart_additions(steps).select("event_id", "user_id", "event_time", "price", "source", bought)
     # An asking row has no event type, so it sorts before everything that happens at its own instant.
     history = steps.select("event_id", "user_id", "event_time", "event_type")
     timeline = OrderedGroups.of(

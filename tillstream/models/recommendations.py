@@ -84,10 +84,14 @@ class Recommender:
         return listed.select("item", related.alias("related"))
 
     def _popular_items(self, count: int) -> DataFrame:
-        """Enough of the most popular items per user that `count` remain without the ones they know."""
-        enough = F.least(F.col("known") + count, F.lit(self._item_count))
-        users = self._trails.where(F.col("step") == 1)
-        return users.select("user_id", F.explode(F.sequence(F.lit(1), enough)).alias("item"), F.lit(0.0).alias("score"))
+        """Enough of the most popular items per user that `count` remain without the ones they know.
+
+        Each step of a trail stands for one rank, and the last for `count` more, so a long trail stays spread out.
+        """
+        step = F.col("step")
+        last_rank = F.when(step == F.col("known"), F.least(step + count, F.lit(self._item_count))).otherwise(step)
+        ranks = self._trails.select("user_id", F.explode(F.sequence(step, last_rank)).alias("item"))
+        return ranks.withColumn("score", F.lit(0.0))
 
     def _best(self, scored: DataFrame, count: int) -> DataFrame:
         known = self._trails.select("user_id", "item", F.lit(True).alias("is_known"))
@@ -115,6 +119,7 @@ def product_recommendations(
     is_training = F.col("event_time") < train_until
     recommender = Recommender(events.where(is_training))
     recommended = recommender.recommend(count)
-    hits = Hits(*(count_hits(lists, events.where(~is_training)) for lists in (recommended, recommender.most_popular(count))))
+    held_out = events.where(~is_training)
+    hits = Hits(count_hits(recommended, held_out), count_hits(recommender.most_popular(count), held_out))
     log.info("hits in the later period: %s", hits)
     return recommended

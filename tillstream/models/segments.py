@@ -28,26 +28,36 @@ def user_profiles(events: DataFrame) -> DataFrame:
 
 
 def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
-    """A centre can lose all its points on the way, in which case another start is tried."""
+    """A centre can lose all its points on the way, in which case another start is tried.
+
+    Unlike the default solver, the one by rows copes with fewer distinct points than segments.
+    """
+    k_means = KMeans(k=segments, maxIter=100, tol=0.005, solver="row", predictionCol="segment")
     for start in range(MAX_STARTS):
-        model = KMeans(k=segments, seed=seed + start, maxIter=100, tol=0.005, predictionCol="segment").fit(points)
+        model = k_means.setSeed(seed + start).fit(points)
         if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
             break
     return model
 
 
-def user_segments(spark: SparkSession, data_dir: str, segments: int = 5, seed: int = 0) -> DataFrame:
-    """Each user's activity and spend, with the learned segment that they fall into."""
-    profiles = materialize(user_profiles(load(spark, data_dir, STORED_EVENTS)))
+def segment_users(events: DataFrame, segments: int, seed: int) -> DataFrame:
+    """Each user's profile with a `segment` from 0 up. Users with equal profiles share one."""
+    profiles = materialize(user_profiles(events))
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*map(F.log1p, PROFILE))))
     return _fit(points, segments, seed).transform(points).drop("features")
 
 
+def user_segments(spark: SparkSession, data_dir: str, segments: int = 5, seed: int = 0) -> DataFrame:
+    """Each user's activity and spend, with the learned segment that they fall into."""
+    return segment_users(load(spark, data_dir, STORED_EVENTS), segments, seed)
+
+
 USER_PROFILES_SQL = """
 SELECT user_id, count(*) FILTER (event_type = 'view') AS views,
-       count(*) FILTER (event_type = 'add_to_cart') AS cart_adds, count(*) FILTER (event_type = 'purchase') AS purchases,
+       count(*) FILTER (event_type = 'add_to_cart') AS cart_adds,
+       count(*) FILTER (event_type = 'purchase') AS purchases,
        coalesce(sum(price) FILTER (event_type = 'purchase' AND isfinite(price) AND price > 0), 0) AS spend
 FROM stored_events WHERE user_id IS NOT NULL GROUP BY user_id
 """

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstream.operators.rules import METRIC_RULE, Rule
 from tillstream.operators.totals import SOURCE_TOTALS_SQL, source_totals
 from tillstream.sources import scratch
-from tillstream.sources.datasets import STORED_METRICS, TOPIC_MESSAGES, load
+from tillstream.sources.datasets import STORED_METRICS, load, load_messages
 from tillstream.sources.tables import KeyedTable
 
 
@@ -19,14 +19,14 @@ def rebuild_totals(messages: DataFrame, table: KeyedTable, rule: Rule = METRIC_R
 
 def source_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event count and revenue per traffic source, computed from a dump of the topic without writing anything."""
-    return source_totals(load(spark, data_dir, TOPIC_MESSAGES))
+    return source_totals(load_messages(spark, data_dir))
 
 
 def source_metrics_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild a copy of the stored totals from the topic, and show the new totals beside the old counts."""
     table = KeyedTable(spark, scratch.new_folder(spark), STORED_METRICS)
     table.replace(load(spark, data_dir, STORED_METRICS))
-    return rebuild_totals(load(spark, data_dir, TOPIC_MESSAGES), table)
+    return rebuild_totals(load_messages(spark, data_dir), table)
 
 
 REBUILT_TOTALS_SQL = f"""

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tillstream.functions.clock import seconds_between, utc_day
 from tillstream.functions.sketches import hll_of, theta_of
 from tillstream.operators.bloom import BloomFilter
-from tillstream.operators.parsing import parse_messages, read_events, with_event_instant
-from tillstream.operators.rules import RAW_RULE
+from tillstream.operators.parsing import parse_messages, with_event_instant
+from tillstream.operators.rules import RAW_RULE, Rule
 from tillstream.sources import scratch
-from tillstream.sources.datasets import STORED_EVENTS, TOPIC_MESSAGES, load
+from tillstream.sources.datasets import STORED_EVENTS, load, load_messages
 from tillstream.sources.tables import KeyedTable, TableSpec
 
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -30,9 +30,9 @@ DAILY_USERS = TableSpec(
 STORED_ID_FILTER = "stored_id_filter"
 
 
-def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per source, the typical and the worst delays in seconds between an event and its arrival."""
-    timed = with_event_instant(RAW_RULE.valid(read_events(load(spark, data_dir, TOPIC_MESSAGES))))
+def delay_quantiles(messages: DataFrame, rule: Rule = RAW_RULE) -> DataFrame:
+    """Per source, over its valid messages with a readable time: the longest delay and estimated quantiles."""
+    timed = with_event_instant(rule.read_valid(messages))
     delay = seconds_between("event_instant", "arrived_at")
     quantiles = F.percentile_approx(delay, list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
@@ -46,11 +46,11 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users, products and sources with a hundredth of the topic or more, such as shared accounts."""
+def frequent_values(messages: DataFrame) -> DataFrame:
+    """For each watched field, the values with a large share of the messages that have it, and their estimated count."""
     most_values = int(1 / HEAVY_SHARE) * 2
     return (
-        parse_messages(load(spark, data_dir, TOPIC_MESSAGES))
+        parse_messages(messages, WATCHED_FIELDS)
         .unpivot([], list(WATCHED_FIELDS), "field_name", "field_value")
         .where(F.col("field_value").isNotNull())
         .groupBy("field_name")
@@ -88,20 +88,12 @@ def rolling_users(summaries: DataFrame, days: int) -> DataFrame:
     )
 
 
-def approx_rolling_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Daily and seven-day distinct users per source, from the table `daily_users`, which can answer any span."""
-    table = KeyedTable(spark, output_dir or scratch.new_folder(spark), DAILY_USERS)
-    table.replace(summarize_days(load(spark, data_dir, STORED_EVENTS)))
-    return rolling_users(table.read(), days=7).withColumnRenamed("rolling_users", "week_users")
-
-
-def approx_audience_overlap(spark: SparkSession, data_dir: str, largest: int = 10) -> DataFrame:
-    """How many users the largest traffic sources share with each other."""
-    visits = load(spark, data_dir, STORED_EVENTS).select("source", "user_id").dropna()
+def audience_overlap(events: DataFrame, largest: int) -> DataFrame:
+    """For each pair of the sources with the most events, the users seen in either and in both."""
+    visits = events.select("source", "user_id").dropna()
     leaders = visits.groupBy("source").count().orderBy(F.desc("count"), "source").limit(largest)
-    audiences = (
-        visits.join(F.broadcast(leaders), "source", "left_semi").groupBy("source").agg(theta_of("user_id").alias("users"))
-    )
+    of_leaders = visits.join(F.broadcast(leaders), "source", "left_semi")
+    audiences = of_leaders.groupBy("source").agg(theta_of("user_id").alias("users"))
     # From here on there are only `largest` rows, each a sketch of bounded size.
     line_up = audiences.agg(F.sort_array(F.collect_list(F.struct("source", "users"))).alias("all"))
     pairs = line_up.select("all", F.posexplode("all").alias("index", "a")).select(
@@ -117,6 +109,35 @@ def approx_audience_overlap(spark: SparkSession, data_dir: str, largest: int = 1
     )
 
 
+def flag_stored_ids(messages: DataFrame, stored_ids: BloomFilter) -> DataFrame:
+    """Each event id on the topic with its number of messages, and whether the filter may hold it."""
+    identified = parse_messages(messages, ["event_id"]).where(F.col("event_id").isNotNull())
+    incoming = identified.groupBy("event_id").agg(F.count("*").alias("messages"))
+    return stored_ids.probe(incoming, "event_id", "maybe_stored")
+
+
+def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, the typical and the worst delays in seconds between an event and its arrival."""
+    return delay_quantiles(load_messages(spark, data_dir))
+
+
+def heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users, products and sources with a hundredth of the topic or more, such as shared accounts."""
+    return frequent_values(load_messages(spark, data_dir))
+
+
+def approx_rolling_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Daily and seven-day distinct users per source, from the table `daily_users`, which can answer any span."""
+    table = KeyedTable(spark, output_dir or scratch.new_folder(spark), DAILY_USERS)
+    table.replace(summarize_days(load(spark, data_dir, STORED_EVENTS)))
+    return rolling_users(table.read(), days=7).withColumnRenamed("rolling_users", "week_users")
+
+
+def approx_audience_overlap(spark: SparkSession, data_dir: str, largest: int = 10) -> DataFrame:
+    """How many users the largest traffic sources share with each other."""
+    return audience_overlap(load(spark, data_dir, STORED_EVENTS), largest)
+
+
 def already_stored_filter(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flag incoming event ids that may be stored already, to catch old data being replayed.
 
@@ -124,10 +145,4 @@ def already_stored_filter(spark: SparkSession, data_dir: str, output_dir: str |
     """
     stored_ids = BloomFilter.at(spark, output_dir or scratch.new_folder(spark), STORED_ID_FILTER)
     stored_ids.rebuild(load(spark, data_dir, STORED_EVENTS), "event_id")
-    incoming = (
-        parse_messages(load(spark, data_dir, TOPIC_MESSAGES))
-        .where(F.col("event_id").isNotNull())
-        .groupBy("event_id")
-        .agg(F.count("*").alias("messages"))
-    )
-    return stored_ids.probe(incoming, "event_id", "maybe_stored")
+    return flag_stored_ids(load_messages(spark, data_dir), stored_ids)

@@ -46,7 +46,9 @@ class Export:
     target: TableSpec
     convert: Callable[[DataFrame], DataFrame]
 
-    def run(self, stored: DataFrame, warehouse: AppendTable | ConnectorTable, accept: Column | None = None) -> ExportRun:
+    def run(
+        self, stored: DataFrame, warehouse: AppendTable | ConnectorTable, accept: Column | None = None
+    ) -> ExportRun:
         """Append the stored rows. Those without a key, or failing `accept`, are reported and don't fail the run."""
         loaded_at = datetime.now(UTC).isoformat(timespec="microseconds")
         rows = self.convert(stored.select(*self.source.columns)).withColumn("loaded_at", F.lit(loaded_at))

@@ -8,18 +8,24 @@ from pyspark.sql import functions as F
 from tillstream.functions.clock import HOUR, period_no, period_start, seconds_between
 from tillstream.functions.numbers import or_zero
 from tillstream.operators.ordered import MAX, annotate, earlier
-from tillstream.operators.parsing import read_events
 from tillstream.operators.rules import INVALID, JUDGED_MESSAGES_SQL, RAW_RULE, VALID, Rule
 from tillstream.schema import MESSAGE_ID
-from tillstream.sources.datasets import STORE_SNAPSHOT_TIME, STORED_EVENTS, STORED_EVENTS_SQL, TOPIC_MESSAGES, load
+from tillstream.sources.datasets import (
+    STORE_SNAPSHOT_TIME,
+    STORED_EVENTS,
+    STORED_EVENTS_SQL,
+    TOPIC_MESSAGES,
+    load,
+    load_messages,
+)
 from tillstream.sources.scratch import materialize
 
 
-def hourly_volume_and_errors(spark: SparkSession, data_dir: str, rule: Rule = RAW_RULE) -> DataFrame:
-    """Volume and error rate hour by hour, including the hours in which nothing arrived."""
+def volume_by_hour(messages: DataFrame, rule: Rule = RAW_RULE) -> DataFrame:
+    """Every hour from the first arrival to the last, with its counts, error rate and change in valid messages."""
     hour = F.col("hour")
     busy_hours = materialize(
-        read_events(load(spark, data_dir, TOPIC_MESSAGES))
+        rule.read(messages)
         .groupBy(period_no("arrived_at", HOUR).alias("hour"))
         .agg(
             F.count("*").alias("messages"),
@@ -30,7 +36,7 @@ def hourly_volume_and_errors(spark: SparkSession, data_dir: str, rule: Rule = RA
     first, end = busy_hours.agg(or_zero(F.min(hour)), or_zero(F.max(hour) + 1)).first()
     hour_before = busy_hours.select((hour + 1).alias("hour"), F.col("valid_rows").alias("valid_before"))
     return (
-        spark.range(first, end)
+        messages.sparkSession.range(first, end)
         .toDF("hour")
         .join(busy_hours, "hour", "left")
         .join(hour_before, "hour", "left")
@@ -43,19 +49,15 @@ def hourly_volume_and_errors(spark: SparkSession, data_dir: str, rule: Rule = RA
     )
 
 
-def source_freshness(spark: SparkSession, data_dir: str, as_of: datetime = STORE_SNAPSHOT_TIME) -> DataFrame:
-    """The age of each source's newest stored event at a given moment. Clocks that run ahead are counted apart."""
+def freshness_by_source(events: DataFrame, as_of: datetime) -> DataFrame:
+    """Per source, its newest event up to a moment and that event's age. Later and untimed rows are counted apart."""
     time, moment = F.col("event_time"), F.lit(as_of)
     newest = F.max(F.when(time <= moment, time))
-    return (
-        load(spark, data_dir, STORED_EVENTS)
-        .groupBy("source")
-        .agg(
-            newest.alias("newest_event"),
-            seconds_between(newest, moment).alias("age_seconds"),
-            F.count_if(time > moment).alias("future_rows"),
-            F.count_if(time.isNull()).alias("untimed_rows"),
-        )
+    return events.groupBy("source").agg(
+        newest.alias("newest_event"),
+        seconds_between(newest, moment).alias("age_seconds"),
+        F.count_if(time > moment).alias("future_rows"),
+        F.count_if(time.isNull()).alias("untimed_rows"),
     )
 
 
@@ -86,9 +88,8 @@ def partition_load(messages: DataFrame) -> DataFrame:
     )
 
 
-def partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each topic partition's load, offset gaps and busiest key, to find skew and lost stretches."""
-    messages = load(spark, data_dir, TOPIC_MESSAGES)
+def describe_partitions(messages: DataFrame) -> DataFrame:
+    """Each partition's load beside its offsets."""
     gaps = offset_gaps(messages)
     return (
         partition_load(messages)
@@ -97,6 +98,21 @@ def partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hourly_volume_and_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume and error rate hour by hour, including the hours in which nothing arrived."""
+    return volume_by_hour(load_messages(spark, data_dir))
+
+
+def source_freshness(spark: SparkSession, data_dir: str, as_of: datetime = STORE_SNAPSHOT_TIME) -> DataFrame:
+    """The age of each source's newest stored event at a given moment, undisturbed by clocks that run ahead."""
+    return freshness_by_source(load(spark, data_dir, STORED_EVENTS), as_of)
+
+
+def partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic partition's load, offset gaps and busiest key, to find skew and lost stretches."""
+    return describe_partitions(load(spark, data_dir, TOPIC_MESSAGES))
+
+
 HOURLY_VOLUME_SQL = f"""
 WITH judged AS (SELECT date_trunc('hour', arrived_at) AS hour_start, * FROM ({JUDGED_MESSAGES_SQL})), hours AS (
     SELECT unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start FROM judged

@@ -30,10 +30,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     text = F.col("log_text")
     day, time, level, _, message = (F.get("parts", index) for index in range(5))
     headed = lines.withColumn("parts", F.when(text.rlike(_ENTRY_HEAD), F.split(text, " ", 5)))
+    kind = F.coalesce(*(F.when(message.rlike(form), name) for name, form in _MESSAGES.items()), F.lit(OTHER))
     entry = F.struct(
         F.concat(day, F.lit("T"), F.translate(time, ",", "."), F.lit("Z")).try_cast("timestamp").alias("logged_at"),
         level.alias("log_level"),
-        F.coalesce(*(F.when(message.rlike(form), kind) for kind, form in _MESSAGES.items()), F.lit(OTHER)).alias("kind"),
+        kind.alias("kind"),
         F.split(message, " ", 5).alias("words"),
     )
     # Inside a generator, the patterns are matched once however many filters follow.
@@ -65,9 +66,8 @@ def _along_files(rows: DataFrame, lines: DataFrame, **looks: Look) -> DataFrame:
     return OrderedGroups.of(rows, FILE, ["line_id"], like=lines).annotate(**looks).rows
 
 
-def parse_job_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw log files as a typed table of entries, each with the number of detail lines below it."""
-    lines = load(spark, data_dir, JOB_LOG_LINES)
+def entries_with_details(lines: DataFrame) -> DataFrame:
+    """The entries, each with `detail_lines`: the number of other lines between it and the next entry of its file."""
     entry_id = F.when(F.col("logged_at").isNotNull(), F.col("line_id")).alias("entry_id")
     outline = parse_lines(lines).select(*FILE, "line_id", entry_id)
     details = (
@@ -79,9 +79,8 @@ def parse_job_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_entries(lines).join(details, ["line_id", *FILE], "left").fillna({"detail_lines": 0})
 
 
-def batch_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows written and the time between batches, from the logs, marking batches that were done again."""
-    lines = load(spark, data_dir, JOB_LOG_LINES)
+def written_batches(lines: DataFrame) -> DataFrame:
+    """Each batch that a job wrote, compared with the one before it in the same file."""
     batches = parse_entries(lines).where(_is(WROTE))
     previous = earlier(NEAREST, F.struct("batch_no", "row_count", "logged_at"))
     return _along_files(batches, lines, previous=previous).select(
@@ -95,9 +94,8 @@ def batch_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def job_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logs cut into job runs, to see crashes, restart loops and runs that began without their checkpoint."""
-    lines = load(spark, data_dir, JOB_LOG_LINES)
+def job_runs(lines: DataFrame) -> DataFrame:
+    """One row per start of a job, summing up the entries until its next start."""
     entries = _along_files(
         parse_entries(lines),
         lines,
@@ -122,11 +120,14 @@ def job_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def job_alerts(spark: SparkSession, data_dir: str, min_failures: int = 2, max_invalid_percent: int = 20) -> DataFrame:
-    """Alerts per site and hour: events written while totals stand still, repeated failures, many invalid rows."""
+def hourly_alerts(lines: DataFrame, min_failures: int, max_invalid_percent: int) -> DataFrame:
+    """One row per site, hour and alert that holds, with the number of rows or failures behind it.
+
+    The totals have stalled if events were written in an hour, but no totals in that hour or the next.
+    """
     of_events_job, of_metrics_job = F.col("job") == "events", F.col("job") == "metrics"
     hours = (
-        parse_entries(load(spark, data_dir, JOB_LOG_LINES))
+        parse_entries(lines)
         .groupBy("site", period_no("logged_at", HOUR).alias("hour"))
         .agg(
             _rows_in(of_events_job & _is(WROTE)).alias("written"),
@@ -150,7 +151,27 @@ def job_alerts(spark: SparkSession, data_dir: str, min_failures: int = 2, max_in
     )
 
 
-_PARSED_LINES_SQL = r"""
+def parse_job_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw log files as a typed table of entries, each with the number of detail lines below it."""
+    return entries_with_details(load(spark, data_dir, JOB_LOG_LINES))
+
+
+def batch_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows written and the time between batches, from the logs, marking batches that were done again."""
+    return written_batches(load(spark, data_dir, JOB_LOG_LINES))
+
+
+def job_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logs cut into job runs, to see crashes, restart loops and runs that began without their checkpoint."""
+    return job_runs(load(spark, data_dir, JOB_LOG_LINES))
+
+
+def job_alerts(spark: SparkSession, data_dir: str, min_failures: int = 2, max_invalid_percent: int = 20) -> DataFrame:
+    """Alerts per site and hour: events written while totals stand still, repeated failures, many invalid rows."""
+    return hourly_alerts(load(spark, data_dir, JOB_LOG_LINES), min_failures, max_invalid_percent)
+
+
+PARSED_LINES_SQL = r"""
 WITH split AS (
     SELECT line_id, site, job,
            regexp_extract(log_text, '(?s)^(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3}) ([A-Z]+) [^ ]+ (.*)$',
@@ -170,7 +191,7 @@ FROM split
 
 LOG_ENTRIES_SQL = f"""
 WITH owned AS (
-    SELECT *, count(logged_at) OVER (PARTITION BY site, job ORDER BY line_id) AS entry_no FROM ({_PARSED_LINES_SQL})
+    SELECT *, count(logged_at) OVER (PARTITION BY site, job ORDER BY line_id) AS entry_no FROM ({PARSED_LINES_SQL})
 )
 SELECT * EXCLUDE (entry_no), count(*) OVER (PARTITION BY site, job, entry_no) - 1 AS detail_lines
 FROM owned QUALIFY logged_at IS NOT NULL
@@ -180,14 +201,14 @@ BATCH_VOLUME_TREND_SQL = f"""
 SELECT line_id, site, job, batch_no, row_count, row_count - lag(row_count) OVER along AS row_change,
        (epoch_us(logged_at) - epoch_us(lag(logged_at) OVER along)) / 1e6 AS seconds_since,
        batch_no IS NOT DISTINCT FROM lag(batch_no) OVER along AS redone
-FROM ({_PARSED_LINES_SQL}) WHERE logged_at IS NOT NULL AND kind = 'wrote'
+FROM ({PARSED_LINES_SQL}) WHERE logged_at IS NOT NULL AND kind = 'wrote'
 WINDOW along AS (PARTITION BY site, job ORDER BY line_id)
 """
 
 JOB_RUNS_SQL = f"""
 WITH numbered AS (
     SELECT *, count(*) FILTER (kind = 'started') OVER along AS run_no, max(batch_no) OVER along AS highest_batch
-    FROM ({_PARSED_LINES_SQL}) WHERE logged_at IS NOT NULL WINDOW along AS (PARTITION BY site, job ORDER BY line_id)
+    FROM ({PARSED_LINES_SQL}) WHERE logged_at IS NOT NULL WINDOW along AS (PARTITION BY site, job ORDER BY line_id)
 )
 SELECT site, job, run_no, arg_min(logged_at, line_id) AS started_at, arg_max(logged_at, line_id) AS last_entry_at,
        count(*) FILTER (kind = 'wrote') AS batches, count(*) FILTER (kind = 'failed') AS failures,
@@ -205,7 +226,7 @@ WITH hours AS (
            coalesce(sum(row_count) FILTER (job = 'events' AND kind = 'rejected'), 0) AS rejected,
            count(*) FILTER (kind = 'failed') AS failures,
            count(*) FILTER (job = 'metrics' AND kind = 'wrote') AS metric_batches
-    FROM ({_PARSED_LINES_SQL}) WHERE logged_at IS NOT NULL GROUP BY 1, 2
+    FROM ({PARSED_LINES_SQL}) WHERE logged_at IS NOT NULL GROUP BY 1, 2
 )
 SELECT site, hour_start, 'metrics_stalled' AS alert, TRY_CAST(written AS BIGINT) AS amount FROM hours h
 WHERE written > 0 AND NOT EXISTS (SELECT 1 FROM hours m WHERE m.site = h.site AND m.metric_batches > 0

@@ -36,11 +36,13 @@ def cart_additions(events: DataFrame) -> DataFrame:
     return with_next_step(cart_events, PURCHASE, "bought_at").where(_is(ADD_TO_CART))
 
 
-def source_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The view, cart, purchase funnel, credited to the source that first showed the user the product."""
-    events = load(spark, data_dir, STORED_EVENTS).where(F.col("event_type").isin(*EVENT_TYPES))
+def funnel_by_source(events: DataFrame) -> DataFrame:
+    """How many journeys, each a user and a product they viewed, went on to the cart and from there to a purchase.
+
+    A journey belongs to the source of its first view. Later steps may come through any source, at any time.
+    """
     journeys = (
-        with_next_step(events, ADD_TO_CART, "carted_at")
+        with_next_step(events.where(F.col("event_type").isin(*EVENT_TYPES)), ADD_TO_CART, "carted_at")
         .groupBy(*JOURNEY)
         .agg(
             F.min(F.when(_is(VIEW), F.struct(*EVENT_ORDER, "source", "carted_at"))).alias("first_view"),
@@ -57,14 +59,12 @@ def source_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.withColumn("conversion", F.col("purchased") / F.col("journeys"))
 
 
-def source_session_stats(spark: SparkSession, data_dir: str, gap: timedelta = VISIT_GAP) -> DataFrame:
-    """Visits per entry source: how many, how long, how many end after one event and how many buy."""
-    events = (
-        load(spark, data_dir, STORED_EVENTS)
-        .dropna(subset=["user_id", "event_time"])
-        .withColumns({"entry": F.struct(*EVENT_ORDER, "source"), "events": F.lit(1), "buys": _is(PURCHASE)})
+def visits_by_source(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
+    """Cut each user's events into visits at pauses longer than `gap`, and sum these up by their first source."""
+    measured = events.dropna(subset=["user_id", "event_time"]).withColumns(
+        {"entry": F.struct(*EVENT_ORDER, "source"), "events": F.lit(1), "buys": _is(PURCHASE)}
     )
-    visits = Spans(["user_id"], gap, {"entry": F.min, "events": F.sum, "buys": F.max}).find(events, "event_time")
+    visits = Spans(["user_id"], gap, {"entry": F.min, "events": F.sum, "buys": F.max}).find(measured, "event_time")
     return visits.groupBy(F.col("entry.source").alias("source")).agg(
         F.count("*").alias("sessions"),
         F.count_if(F.col("events") == 1).alias("bounces"),
@@ -74,11 +74,9 @@ def source_session_stats(spark: SparkSession, data_dir: str, gap: timedelta = VI
     )
 
 
-def abandoned_carts(
-    spark: SparkSession, data_dir: str, as_of: datetime = STORE_SNAPSHOT_TIME, patience: timedelta = DAY
-) -> DataFrame:
-    """Cart additions that weren't followed in time by a purchase of the product, as known at a given moment."""
-    known = load(spark, data_dir, STORED_EVENTS).where(F.col("event_time") <= as_of)
+def abandoned_additions(events: DataFrame, as_of: datetime, patience: timedelta) -> DataFrame:
+    """The cart additions whose `patience` had run out by `as_of`, each with the time of any purchase after that."""
+    known = events.where(F.col("event_time") <= as_of)
     deadline, bought_at = shift("event_time", patience), F.col("bought_at")
     return (
         cart_additions(known)
@@ -88,11 +86,10 @@ def abandoned_carts(
     )
 
 
-def source_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly retention of users, by the source and week in which they first appeared."""
+def weekly_retention(events: DataFrame) -> DataFrame:
+    """For each cohort, which is the source and week of its users' first event, the share active in each week since."""
     active_weeks = (
-        load(spark, data_dir, STORED_EVENTS)
-        .dropna(subset=["user_id", "event_time"])
+        events.dropna(subset=["user_id", "event_time"])
         .groupBy("user_id", utc_monday("event_time").alias("week"))
         .agg(F.min_by("source", F.struct(*EVENT_ORDER)).alias("entry_source"))
     )
@@ -110,6 +107,28 @@ def source_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The view, cart, purchase funnel, credited to the source that first showed the user the product."""
+    return funnel_by_source(load(spark, data_dir, STORED_EVENTS))
+
+
+def source_session_stats(spark: SparkSession, data_dir: str, gap: timedelta = VISIT_GAP) -> DataFrame:
+    """Visits per entry source: how many, how long, how many end after one event and how many buy."""
+    return visits_by_source(load(spark, data_dir, STORED_EVENTS), gap)
+
+
+def abandoned_carts(
+    spark: SparkSession, data_dir: str, as_of: datetime = STORE_SNAPSHOT_TIME, patience: timedelta = DAY
+) -> DataFrame:
+    """Cart additions that weren't followed in time by a purchase of the product, as known at a given moment."""
+    return abandoned_additions(load(spark, data_dir, STORED_EVENTS), as_of, patience)
+
+
+def source_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly retention of users, by the source and week in which they first appeared."""
+    return weekly_retention(load(spark, data_dir, STORED_EVENTS))
+
+
 _JOURNEY_EVENTS_SQL = f"""
 SELECT * FROM ({STORED_EVENTS_SQL}) WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND event_time IS NOT NULL
 """
@@ -138,7 +157,8 @@ WITH flagged AS (
     FROM ({STORED_EVENTS_SQL}) WHERE user_id IS NOT NULL AND event_time IS NOT NULL
 ), visits AS (
     SELECT first(source ORDER BY event_time, event_id) AS source, count(*) AS n,
-           bool_or(event_type = 'purchase') AS buys, (epoch_us(max(event_time)) - epoch_us(min(event_time))) / 1e6 AS took
+           bool_or(event_type = 'purchase') AS buys,
+           (epoch_us(max(event_time)) - epoch_us(min(event_time))) / 1e6 AS took
     FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY event_time) AS visit_no FROM flagged)
     GROUP BY user_id, visit_no
 )

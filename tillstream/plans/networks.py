@@ -12,7 +12,7 @@ from tillstream.operators.ordered import NEAREST, annotate, earlier, later
 from tillstream.operators.parsing import parse_messages
 from tillstream.operators.skew import lookup_join
 from tillstream.schema import EVENT_ORDER, EVENT_TYPES, PURCHASE, VIEW, VISIT_GAP
-from tillstream.sources.datasets import STORED_EVENTS, TOPIC_MESSAGES, load
+from tillstream.sources.datasets import STORED_EVENTS, load, load_messages
 from tillstream.sources.scratch import materialize
 
 
@@ -30,11 +30,9 @@ def source_moves(events: DataFrame, patience: timedelta) -> DataFrame:
     )
 
 
-def source_conversion_chain(
-    spark: SparkSession, data_dir: str, steps: int = 20, patience: timedelta = DAY
-) -> DataFrame:
-    """The chance that a user browsing through a source buys within a number of steps, wherever these lead."""
-    moves = materialize(source_moves(load(spark, data_dir, STORED_EVENTS), patience))
+def conversion_chances(events: DataFrame, steps: int, patience: timedelta) -> DataFrame:
+    """Treat the moves between sources as a Markov chain, and follow it from each source for a number of steps."""
+    moves = materialize(source_moves(events, patience))
     sources = moves.groupBy("source").agg(F.sum("count").alias("moves"))
     share = F.col("count") / F.col("moves")
     # Chance flows backwards along a move. One that ends the browsing is a loop that carries only its outcome.
@@ -60,9 +58,9 @@ def browse_links(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     )
 
 
-def product_browse_rank(spark: SparkSession, data_dir: str, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Rank products by how strongly browsing leads to them: PageRank over consecutive product views."""
-    counted = materialize(browse_links(load(spark, data_dir, STORED_EVENTS)))
+def rank_products(events: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """Every viewed product with its number of incoming links and its PageRank. The scores sum to 1."""
+    counted = materialize(browse_links(events))
     is_link = F.col("came_from").isNotNull()
     products = counted.groupBy("product_id").agg(or_zero(F.sum(F.when(is_link, F.col("count")))).alias("links_in"))
     links = counted.where(is_link).toDF("origin", "target", "count")
@@ -70,17 +68,13 @@ def product_browse_rank(spark: SparkSession, data_dir: str, iterations: int = 20
     return products.join(scores.toDF("product_id", "score"), "product_id")
 
 
-def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the user ids that are tied together by shared sending devices, directly or through a chain.
+def cluster_users(messages: DataFrame) -> DataFrame:
+    """Every user with the least id and the size of the cluster that shared message keys tie them into.
 
     The users of a device are linked to its least user, not to each other, so a gateway adds one link per user.
     """
-    sightings = materialize(
-        parse_messages(load(spark, data_dir, TOPIC_MESSAGES))
-        .where(F.col("user_id").isNotNull())
-        .select("user_id", "msg_key")
-        .distinct()
-    )
+    identified = parse_messages(messages, ["user_id"]).where(F.col("user_id").isNotNull())
+    sightings = materialize(identified.select("user_id", "msg_key").distinct())
     keyed = sightings.where(F.col("msg_key").isNotNull())
     devices = keyed.groupBy("msg_key").agg(F.min("user_id").alias("root"), F.count("*").alias("users"))
     ties = lookup_join(keyed, devices.where(F.col("users") > 1), ["msg_key"]).where(F.col("user_id") != F.col("root"))
@@ -92,3 +86,20 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         members.withColumn("cluster_id", F.coalesce("cluster_id", "user_id")), sizes, ["cluster_id"], "left", like=roots
     )
     return sized.select("user_id", "cluster_id", (or_zero("others") + 1).alias("cluster_size"))
+
+
+def source_conversion_chain(
+    spark: SparkSession, data_dir: str, steps: int = 20, patience: timedelta = DAY
+) -> DataFrame:
+    """The chance that a user browsing through a source buys within a number of steps, wherever these lead."""
+    return conversion_chances(load(spark, data_dir, STORED_EVENTS), steps, patience)
+
+
+def product_browse_rank(spark: SparkSession, data_dir: str, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """Rank products by how strongly browsing leads to them: PageRank over consecutive product views."""
+    return rank_products(load(spark, data_dir, STORED_EVENTS), iterations, damping)
+
+
+def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the user ids that are tied together by shared sending devices, directly or through a chain."""
+    return cluster_users(load_messages(spark, data_dir))

@@ -4,15 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import utc_day
-from tillstream.functions.numbers import is_finite, or_zero
+from tillstream.functions.numbers import is_finite, or_zero, sum_if
 from tillstream.operators.ordered import SUM, OrderedGroups, later, so_far
-from tillstream.operators.parsing import PARSED_MESSAGES_SQL, body_keys, read_events, with_event_instant
+from tillstream.operators.parsing import PARSED_MESSAGES_SQL, body_keys, with_event_instant
 from tillstream.operators.ranking import top_per_group
 from tillstream.operators.rules import JUDGED_MESSAGES_SQL, RAW_RULE, Rule
 from tillstream.operators.skew import lookup_join
 from tillstream.schema import EVENT_FIELDS, MESSAGE_ID
 from tillstream.sources import scratch
-from tillstream.sources.datasets import STORED_EVENTS, TOPIC_MESSAGES, load
+from tillstream.sources.datasets import STORED_EVENTS, TOPIC_MESSAGES, load, load_messages
 from tillstream.sources.scratch import materialize
 from tillstream.sources.tables import KeyedTable, TableSpec
 
@@ -31,8 +31,8 @@ def _sightings() -> list[Column]:
     ]
 
 
-def quality_by_rule(spark: SparkSession, data_dir: str, rule: Rule = RAW_RULE) -> DataFrame:
-    """Per day of arrival and field check: how often it fails, and how often it is the only one that does."""
+def failures_by_day(messages: DataFrame, rule: Rule = RAW_RULE) -> DataFrame:
+    """One row per UTC day of arrival and field that the rule checks, also where nothing failed."""
     fault_count = sum((~rule.is_sound(field)).cast("int") for field in rule.fields)
     checks = (
         F.struct(
@@ -44,7 +44,7 @@ def quality_by_rule(spark: SparkSession, data_dir: str, rule: Rule = RAW_RULE) -
         for field in rule.fields
     )
     return (
-        read_events(load(spark, data_dir, TOPIC_MESSAGES))
+        rule.read(messages)
         .withColumn("has_one_fault", fault_count == 1)
         .groupBy(utc_day("arrived_at").alias("arrival_day"))
         .agg(F.array(*checks).alias("checks"))
@@ -53,15 +53,15 @@ def quality_by_rule(spark: SparkSession, data_dir: str, rule: Rule = RAW_RULE) -
     )
 
 
-def offending_values(spark: SparkSession, data_dir: str, rule: Rule = RAW_RULE) -> DataFrame:
-    """The unexpected event types, bad prices and unreadable times that producers send, how often and when."""
+def unusable_values(messages: DataFrame, rule: Rule = RAW_RULE) -> DataFrame:
+    """One row per field and exact text that was sent for it but can't be used. Missing fields aren't listed."""
     is_usable = {
         "event_type": rule.is_sound("event_type"),
         "price": rule.is_sound("price"),
         "event_time": F.col("event_instant").isNotNull(),
     }
     return (
-        with_event_instant(read_events(load(spark, data_dir, TOPIC_MESSAGES)))
+        with_event_instant(rule.read(messages, *is_usable))
         .select("arrived_at", *(F.when(~usable, F.col(field)).alias(field) for field, usable in is_usable.items()))
         .unpivot("arrived_at", list(is_usable), "field_name", "bad_value")
         .where(F.col("bad_value").isNotNull())
@@ -70,35 +70,42 @@ def offending_values(spark: SparkSession, data_dir: str, rule: Rule = RAW_RULE)
     )
 
 
-def payload_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Schema drift: which JSON keys producers send, since when, and which of them the fixed schema ignores."""
-    keys = load(spark, data_dir, TOPIC_MESSAGES).select("arrived_at", F.explode(body_keys()).alias("json_key"))
+def sent_keys(messages: DataFrame) -> DataFrame:
+    """One row per top-level key of the bodies that are JSON objects, valid or not."""
+    keys = messages.select("arrived_at", F.explode(body_keys()).alias("json_key"))
     return keys.groupBy("json_key", F.col("json_key").isin(*EVENT_FIELDS).alias("in_schema")).agg(*_sightings())
 
 
+def refusals_by_sender(messages: DataFrame, rule: Rule = RAW_RULE) -> DataFrame:
+    """One row per message key that was ever refused. `main_fault` is its commonest first fault, ties by name."""
+    first_fault, sent = F.col("first_fault"), F.col("messages")
+    is_refused = first_fault.isNotNull()
+    per_fault = rule.read(messages).groupBy("msg_key", F.coalesce(*rule.faults()).alias("first_fault"))
+    senders = per_fault.agg(*_sightings()).groupBy("msg_key")
+    return senders.agg(
+        F.sum(sent).alias("messages"),
+        sum_if(is_refused, sent).alias("refused"),
+        (sum_if(is_refused, sent) / F.sum(sent)).alias("refused_share"),
+        F.min_by(first_fault, F.when(is_refused, F.struct(-sent, first_fault))).alias("main_fault"),
+        F.min(F.when(is_refused, F.col("first_seen"))).alias("first_refused_at"),
+        F.max(F.when(is_refused, F.col("last_seen"))).alias("last_refused_at"),
+    ).where(F.col("refused") > 0)
+
+
 def draw_rejects(messages: DataFrame, per_fault: int, seed: int, rule: Rule = RAW_RULE) -> DataFrame:
     """For each first fault, the refused messages whose identity has the smallest seeded hashes.
 
     That is a uniform sample which doesn't depend on how the input is ordered or split.
     """
     refused = materialize(
-        rule.refused(read_events(messages)).select(*messages.columns, F.coalesce(*rule.faults()).alias("first_fault"))
+        rule.refused(rule.read(messages)).select(*messages.columns, F.coalesce(*rule.faults()).alias("first_fault"))
     )
     drawn = top_per_group(refused, ["first_fault"], [F.xxhash64(F.lit(seed), *MESSAGE_ID), *MESSAGE_ID], per_fault)
     return drawn.join(refused.groupBy("first_fault").agg(F.count("*").alias("fault_messages")), "first_fault")
 
 
-def reject_sample(
-    spark: SparkSession, data_dir: str, per_fault: int = 25, seed: int = 0, output_dir: str | None = None
-) -> DataFrame:
-    """A repeatable sample of refused messages per kind of fault; their payloads go to the table `reject_sample`."""
-    table = KeyedTable(spark, output_dir or scratch.new_folder(spark), REJECT_SAMPLE)
-    table.replace(draw_rejects(load(spark, data_dir, TOPIC_MESSAGES), per_fault, seed))
-    return table.read().drop("msg_key", "payload")
-
-
-def stored_event_quality(spark: SparkSession, data_dir: str, rule: Rule = RAW_RULE) -> DataFrame:
-    """Per source, the stored events with missing fields, unexpected types or unusable prices."""
+def flaws_by_source(events: DataFrame, rule: Rule = RAW_RULE) -> DataFrame:
+    """Each source's number of stored events with each flaw, and with none. An event may have several."""
     flaws = {
         "no_user": F.col("user_id").isNull(),
         "no_product": F.col("product_id").isNull(),
@@ -107,22 +114,17 @@ def stored_event_quality(spark: SparkSession, data_dir: str, rule: Rule = RAW_RU
         "bad_price": ~is_finite("price"),
         "negative_price": is_finite("price") & (F.col("price") < 0),
     }
-    return (
-        load(spark, data_dir, STORED_EVENTS)
-        .groupBy("source")
-        .agg(
-            F.count("*").alias("stored_rows"),
-            *(F.count_if(flaw).alias(name) for name, flaw in flaws.items()),
-            F.count_if(~F.greatest(*flaws.values())).alias("clean_rows"),
-        )
+    return events.groupBy("source").agg(
+        F.count("*").alias("stored_rows"),
+        *(F.count_if(flaw).alias(name) for name, flaw in flaws.items()),
+        F.count_if(~F.greatest(*flaws.values())).alias("clean_rows"),
     )
 
 
-def source_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sources whose totals are split because producers spell one name with different case or padding."""
+def spelling_variants(events: DataFrame) -> DataFrame:
+    """The sources that equal another one apart from outer spaces and ASCII case, each with the commonest spelling."""
     spellings = materialize(
-        load(spark, data_dir, STORED_EVENTS)
-        .where(F.col("source").isNotNull())
+        events.where(F.col("source").isNotNull())
         .groupBy("source")
         .agg(F.count("*").alias("stored_rows"))
         .withColumn("family", F.translate(F.trim("source"), _CAPITALS, _CAPITALS.lower()))
@@ -146,13 +148,11 @@ def usual_prices(events: DataFrame) -> DataFrame:
     return upper_half.groupBy("product_id").agg(F.min("price").alias("usual_price"))
 
 
-def price_outliers(spark: SparkSession, data_dir: str, factor: float = 10) -> DataFrame:
-    """Prices that pass validation but distort revenue: not positive, or far from their product's usual price."""
+def outlying_prices(events: DataFrame, factor: float) -> DataFrame:
+    """The events whose finite price is not positive, or off its product's usual price by more than a factor."""
     price, usual = F.col("price"), F.col("usual_price")
-    priced = (
-        load(spark, data_dir, STORED_EVENTS)
-        .where(F.col("product_id").isNotNull() & is_finite(price))
-        .select("event_id", "product_id", "source", "price")
+    priced = events.select("event_id", "product_id", "source", "price").where(
+        F.col("product_id").isNotNull() & is_finite(price)
     )
     flaw = (
         F.when(price <= 0, "not_positive")
@@ -163,6 +163,50 @@ def price_outliers(spark: SparkSession, data_dir: str, factor: float = 10) -> Da
     return compared.select(*priced.columns, usual, flaw.alias("flaw")).where(F.col("flaw").isNotNull())
 
 
+def quality_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of arrival and field check: how often it fails, and how often it is the only one that does."""
+    return failures_by_day(load_messages(spark, data_dir))
+
+
+def offending_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unexpected event types, bad prices and unreadable times that producers send, how often and when."""
+    return unusable_values(load_messages(spark, data_dir))
+
+
+def payload_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Schema drift: which JSON keys producers send, since when, and which of them the fixed schema ignores."""
+    return sent_keys(load_messages(spark, data_dir))
+
+
+def producer_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom to tell: the sending devices whose messages are refused, how often, mostly why, and until when."""
+    return refusals_by_sender(load_messages(spark, data_dir))
+
+
+def reject_sample(
+    spark: SparkSession, data_dir: str, per_fault: int = 25, seed: int = 0, output_dir: str | None = None
+) -> DataFrame:
+    """A repeatable sample of refused messages per kind of fault; their payloads go to the table `reject_sample`."""
+    table = KeyedTable(spark, output_dir or scratch.new_folder(spark), REJECT_SAMPLE)
+    table.replace(draw_rejects(load_messages(spark, data_dir), per_fault, seed))
+    return table.read().drop("msg_key", "payload")
+
+
+def stored_event_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, the stored events with missing fields, unexpected types or unusable prices."""
+    return flaws_by_source(load(spark, data_dir, STORED_EVENTS))
+
+
+def source_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sources whose totals are split because producers spell one name with different case or padding."""
+    return spelling_variants(load(spark, data_dir, STORED_EVENTS))
+
+
+def price_outliers(spark: SparkSession, data_dir: str, factor: float = 10) -> DataFrame:
+    """Prices that pass validation but distort revenue: not positive, or far from their product's usual price."""
+    return outlying_prices(load(spark, data_dir, STORED_EVENTS), factor)
+
+
 QUALITY_BY_RULE_SQL = f"""
 SELECT CAST(arrived_at AS DATE) AS arrival_day, field_name, count(*) AS messages,
        count(*) FILTER (list_contains(string_split(faults, ','), field_name)) AS failures,
@@ -190,6 +234,19 @@ FROM (SELECT arrived_at, unnest(list_distinct(json_keys(object))) AS json_key FR
 GROUP BY json_key
 """
 
+SENDER_REFUSALS_SQL = f"""
+WITH judged AS (
+    SELECT msg_key, arrived_at, nullif(split_part(faults, ',', 1), '') AS fault FROM ({JUDGED_MESSAGES_SQL})
+), counted AS (
+    SELECT *, count(*) OVER (PARTITION BY msg_key) AS messages, count(*) OVER (PARTITION BY msg_key, fault) AS alike
+    FROM judged
+)
+SELECT msg_key, messages, count(*) AS refused, refused / messages AS refused_share,
+       first(fault ORDER BY alike DESC, fault) AS main_fault,
+       min(arrived_at) AS first_refused_at, max(arrived_at) AS last_refused_at
+FROM counted WHERE fault IS NOT NULL GROUP BY msg_key, messages
+"""
+
 STORED_EVENT_QUALITY_SQL = """
 SELECT source, count(*) AS stored_rows, count(*) - count(user_id) AS no_user,
        count(*) - count(product_id) AS no_product, count(*) - count(event_time) AS no_time,

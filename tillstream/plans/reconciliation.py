@@ -9,26 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.numbers import is_finite, or_zero
-from tillstream.operators.ranking import latest_per_key
 from tillstream.operators.ordered import MIN, annotate, earlier
-from tillstream.operators.parsing import read_events, typed
-from tillstream.operators.rules import JUDGED_MESSAGES_SQL, METRIC_RULE, RAW_RULE
+from tillstream.operators.parsing import typed
+from tillstream.operators.ranking import latest_per_key
+from tillstream.operators.rules import JUDGED_MESSAGES_SQL, METRIC_RULE, RAW_RULE, Rule
 from tillstream.schema import ARRIVAL_ORDER, EVENT_VALUES, MESSAGE_ID
-from tillstream.sources.datasets import STORED_EVENTS, STORED_EVENTS_SQL, STORED_METRICS, TOPIC_MESSAGES, load
+from tillstream.sources.datasets import STORED_EVENTS, STORED_EVENTS_SQL, STORED_METRICS, load, load_messages
 from tillstream.sources.scratch import materialize
 
 HALF_A_CENT = 0.005
 
 
-def metrics_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the stored totals with the stored events, to find totals that are missing, doubled or restarted."""
+def reconcile_totals(events: DataFrame, totals: DataFrame) -> DataFrame:
+    """Every source of either table, with its events counted again beside its totals, and the first fitting status."""
     recounted = (
-        load(spark, data_dir, STORED_EVENTS)
-        .where(F.col("source").isNotNull())
+        events.where(F.col("source").isNotNull())
         .groupBy("source")
         .agg(F.count("*").alias("stored_rows"), F.sum("price").alias("stored_revenue"))
     )
-    totals = load(spark, data_dir, STORED_METRICS).withColumn("has_totals", F.lit(True))
     rows, revenue, counted = or_zero("stored_rows"), or_zero("stored_revenue"), F.col("event_count")
     status = (
         F.when(F.col("has_totals").isNull(), "no_metrics")
@@ -39,7 +37,7 @@ def metrics_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.abs(revenue - F.col("total_revenue")) > HALF_A_CENT, "revenue_differs")
         .otherwise("agrees")
     )
-    return recounted.join(totals, "source", "full").select(
+    return recounted.join(totals.withColumn("has_totals", F.lit(True)), "source", "full").select(
         "source",
         rows.alias("stored_rows"),
         revenue.alias("stored_revenue"),
@@ -49,12 +47,10 @@ def metrics_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def metrics_gap_explained(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each source's running count into events that are kept, overwritten by a re-send, or never stored."""
-    stored_id = F.when(RAW_RULE.passes(), F.col("event_id")).alias("stored_id")
-    claims = materialize(
-        METRIC_RULE.valid(read_events(load(spark, data_dir, TOPIC_MESSAGES))).select("source", stored_id, *ARRIVAL_ORDER)
-    )
+def explain_gap(messages: DataFrame, raw_rule: Rule = RAW_RULE, metric_rule: Rule = METRIC_RULE) -> DataFrame:
+    """Per source, what became of its counted messages: failed the raw rule, is its id's last, or was overwritten."""
+    stored_id = F.when(raw_rule.passes(), F.col("event_id")).alias("stored_id")
+    claims = materialize(metric_rule.read_valid(messages, *raw_rule.fields).select("source", stored_id, *ARRIVAL_ORDER))
     counted = claims.groupBy("source").agg(F.count("*").alias("event_count"), F.count("stored_id").alias("storable"))
     winners = latest_per_key(claims.where(F.col("stored_id").isNotNull()), ["stored_id"], ARRIVAL_ORDER)
     kept = or_zero("count")
@@ -67,10 +63,10 @@ def metrics_gap_explained(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def store_backlog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the store is behind the topic, per source: valid events not yet stored, or stored with other values."""
-    valid = typed(RAW_RULE.valid(read_events(load(spark, data_dir, TOPIC_MESSAGES))), *ARRIVAL_ORDER)
-    stored = load(spark, data_dir, STORED_EVENTS).select("event_id", F.struct(*EVENT_VALUES).alias("stored"))
+def compare_with_store(messages: DataFrame, events: DataFrame, rule: Rule = RAW_RULE) -> DataFrame:
+    """Look up each id's last valid message among the stored events, and count the outcomes per source."""
+    valid = typed(rule.read_valid(messages, *EVENT_VALUES), *ARRIVAL_ORDER)
+    stored = events.select("event_id", F.struct(*EVENT_VALUES).alias("stored"))
     is_missing = F.col("stored").isNull()
     is_current = F.col("stored").eqNullSafe(F.struct(*EVENT_VALUES))
     return (
@@ -86,12 +82,12 @@ def store_backlog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def corrected_resends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow up on refused events: which were re-sent in valid form and when, and which are still lost."""
+def follow_up_refusals(messages: DataFrame, rule: Rule = RAW_RULE) -> DataFrame:
+    """One row per event id that was refused: corrected by a later message, stored by an earlier one, or lost."""
     attempts = materialize(
-        read_events(load(spark, data_dir, TOPIC_MESSAGES))
+        rule.read(messages)
         .where(F.col("event_id").isNotNull())
-        .select("event_id", (~RAW_RULE.passes()).alias("is_refused"), *ARRIVAL_ORDER)
+        .select("event_id", (~rule.passes()).alias("is_refused"), *ARRIVAL_ORDER)
     )
     is_refused, arrived_at = F.col("is_refused"), F.col("arrived_at")
     refused_at = F.when(is_refused, arrived_at)
@@ -112,12 +108,10 @@ def corrected_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def resent_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event ids that the running totals count more than once, and the revenue that the repeats add."""
+def repeated_ids(messages: DataFrame, rule: Rule = METRIC_RULE) -> DataFrame:
+    """One row per event id with several valid messages. `surplus_revenue` is what all but the first of them add."""
     version = ("event_type", "source", "price_value")
-    counted = materialize(
-        METRIC_RULE.valid(read_events(load(spark, data_dir, TOPIC_MESSAGES))).select("event_id", *version, *ARRIVAL_ORDER)
-    )
+    counted = materialize(rule.read_valid(messages).select("event_id", *version, *ARRIVAL_ORDER))
     return (
         annotate(counted, ["event_id"], ARRIVAL_ORDER, sent_before=earlier(MIN, F.col("arrived_at")))
         .groupBy("event_id")
@@ -132,6 +126,31 @@ def resent_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def metrics_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the stored totals with the stored events, to find totals that are missing, doubled or restarted."""
+    return reconcile_totals(load(spark, data_dir, STORED_EVENTS), load(spark, data_dir, STORED_METRICS))
+
+
+def metrics_gap_explained(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each source's running count into events that are kept, overwritten by a re-send, or never stored."""
+    return explain_gap(load_messages(spark, data_dir))
+
+
+def store_backlog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the store is behind the topic, per source: valid events not yet stored, or stored with other values."""
+    return compare_with_store(load_messages(spark, data_dir), load(spark, data_dir, STORED_EVENTS))
+
+
+def corrected_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow up on refused events: which were re-sent in valid form and when, and which are still lost."""
+    return follow_up_refusals(load_messages(spark, data_dir))
+
+
+def resent_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event ids that the running totals count more than once, and the revenue that the repeats add."""
+    return repeated_ids(load_messages(spark, data_dir))
+
+
 RECONCILED_TOTALS_SQL = """
 WITH recounted AS (
     SELECT source, count(*) AS n, sum(price) AS revenue FROM stored_events WHERE source IS NOT NULL GROUP BY source

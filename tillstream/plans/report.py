@@ -104,6 +104,8 @@ def sections(
         "Replay checks": check_store(events, totals, expected),
         "Events by source": bars.where(F.col("chart") == "event_count").drop("chart"),
         "Revenue by source": bars.where(F.col("chart") == "total_revenue").drop("chart"),
+        "Totals": coerce_totals(totals),
+        "Sources to choose from": filter_choices(events).orderBy("position"),
         f"Events ({selection})": selected_events(coerce_events(events), selection),
     }
 

@@ -23,12 +23,10 @@ def _is_paid_purchase() -> Column:
     return (F.col("event_type") == PURCHASE) & is_finite("price")
 
 
-def source_type_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events, exact distinct users and summed prices by source and event type, with all subtotals."""
-    per_user = (
-        load(spark, data_dir, STORED_EVENTS)
-        .groupBy("source", "event_type", "user_id")
-        .agg(F.count("*").alias("events"), sum_if(is_finite("price"), F.col("price")).alias("prices"))
+def roll_up(events: DataFrame) -> DataFrame:
+    """A cube over source and event type. `grain` tells a subtotal from a group whose source or type is null."""
+    per_user = events.groupBy("source", "event_type", "user_id").agg(
+        F.count("*").alias("events"), sum_if(is_finite("price"), F.col("price")).alias("prices")
     )
     grain = F.get(F.lit(["source_type", "source", "type", "total"]), F.grouping_id().cast("int"))
     levels = per_user.cube("source", "event_type").agg(
@@ -38,16 +36,16 @@ def source_type_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("prices").alias("price_sum"),
     )
     # A cube over no rows has no grand total, so an empty one is always added in.
-    with_total = levels.unionByName(spark.range(1).select(F.lit("total").alias("grain")), allowMissingColumns=True)
+    empty_total = events.sparkSession.range(1).select(F.lit("total").alias("grain"))
+    with_total = levels.unionByName(empty_total, allowMissingColumns=True)
     figures = (or_zero(F.sum(name)).alias(name) for name in ("event_count", "users", "price_sum"))
     return with_total.groupBy("grain", "source", "event_type").agg(*figures)
 
 
-def daily_source_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchase revenue per source and day, with the trailing week and the running total."""
+def revenue_by_day(events: DataFrame) -> DataFrame:
+    """One row per source and UTC day with a purchase. Sums skip prices that aren't finite and are rounded last."""
     days = (
-        load(spark, data_dir, STORED_EVENTS)
-        .where(_is_paid_purchase())
+        events.where(_is_paid_purchase())
         .dropna(subset=["source", "event_time"])
         .groupBy("source", utc_day("event_time").alias("event_day"))
         .agg(F.count("*").alias("purchases"), F.sum("price").alias("takings"))
@@ -63,11 +61,10 @@ def daily_source_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_products_per_source(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
-    """The products that bring each traffic source the most purchase revenue."""
+def best_products(events: DataFrame, top: int) -> DataFrame:
+    """Each source's `top` products by purchase revenue in cents, ties by product id."""
     products = (
-        load(spark, data_dir, STORED_EVENTS)
-        .where(_is_paid_purchase())
+        events.where(_is_paid_purchase())
         .dropna(subset=["source", "product_id"])
         .groupBy("source", "product_id")
         .agg(
@@ -80,20 +77,18 @@ def top_products_per_source(spark: SparkSession, data_dir: str, top: int = 5) ->
     return best.select("source", "position", "product_id", "purchases", "buyers", "revenue")
 
 
-def revenue_attribution(spark: SparkSession, data_dir: str, lookback: timedelta = WEEK) -> DataFrame:
-    """Credit purchase revenue to sources three ways: the purchase's own, its first touch and its last touch.
+def attribute_revenue(events: DataFrame, lookback: timedelta) -> DataFrame:
+    """Per source, the revenue of its own purchases and of those whose first or last touch it was.
 
     Touches are the buyer's views and cart additions in the time before. Without any, the own source gets all.
     """
-    events = (
-        load(spark, data_dir, STORED_EVENTS)
-        .where(F.col("event_type").isin(VIEW, ADD_TO_CART) | _is_paid_purchase())
-        .dropna(subset=["user_id", "event_time", "source"])
+    steps = events.dropna(subset=["user_id", "event_time", "source"]).where(
+        F.col("event_type").isin(VIEW, ADD_TO_CART) | _is_paid_purchase()
     )
     role = F.col("role")
     touch = F.when(role == OCCURS, F.struct("event_time", "source"))
     ends = annotate(
-        timeline(events, "event_time", F.col("event_type") == PURCHASE, lookback),
+        timeline(steps, "event_time", F.col("event_type") == PURCHASE, lookback),
         ["user_id"],
         [*TIMELINE_ORDER, "event_id"],
         touch_after=later(NEAREST, touch),
@@ -111,15 +106,10 @@ def revenue_attribution(spark: SparkSession, data_dir: str, lookback: timedelta
     return ends.withColumn("way", F.explode(ways)).groupBy(credited.alias("source")).agg(*sums)
 
 
-def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of products bought in the same checkout, and their lift: how much more often than by chance."""
-    bought = materialize(
-        load(spark, data_dir, STORED_EVENTS)
-        .where(F.col("event_type") == PURCHASE)
-        .select(*CHECKOUT, "product_id")
-        .dropna()
-        .distinct()
-    )
+def product_pairs(events: DataFrame) -> DataFrame:
+    """The products that share a checkout, which is a user's purchases at one instant, with their counts and lift."""
+    purchases = events.where(F.col("event_type") == PURCHASE)
+    bought = materialize(purchases.select(*CHECKOUT, "product_id").dropna().distinct())
     pairs = materialize(count_pairs(bought, CHECKOUT, "product_id").toDF("product_a", "product_b", "together"))
     popularity = bought.groupBy("product_id").count()
     with_a = lookup_join(pairs, popularity.toDF("product_a", "checkouts_a"), ["product_a"])
@@ -129,6 +119,31 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_both.select(*pairs.columns, "checkouts_a", "checkouts_b", lift.alias("lift"))
 
 
+def source_type_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, exact distinct users and summed prices by source and event type, with all subtotals."""
+    return roll_up(load(spark, data_dir, STORED_EVENTS))
+
+
+def daily_source_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase revenue per source and day, with the trailing week and the running total."""
+    return revenue_by_day(load(spark, data_dir, STORED_EVENTS))
+
+
+def top_products_per_source(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+    """The products that bring each traffic source the most purchase revenue."""
+    return best_products(load(spark, data_dir, STORED_EVENTS), top)
+
+
+def revenue_attribution(spark: SparkSession, data_dir: str, lookback: timedelta = WEEK) -> DataFrame:
+    """Credit purchase revenue to sources three ways: the purchase's own, its first touch and its last touch."""
+    return attribute_revenue(load(spark, data_dir, STORED_EVENTS), lookback)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products bought in the same checkout, and their lift: how much more often than by chance."""
+    return product_pairs(load(spark, data_dir, STORED_EVENTS))
+
+
 SOURCE_TYPE_ROLLUP_SQL = """
 SELECT ['source_type', 'source', 'type', 'total'][1 + grouping(source, event_type)] AS grain, source, event_type,
        count(*) AS event_count, count(DISTINCT user_id) AS users,

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tillstream.operators.parsing import PARSED_MESSAGES_SQL, parse_messages, with_price_value
 from tillstream.operators.rules import JUDGED_REPLAY_SQL, METRIC_RULE, RAW_RULE, Rule
 from tillstream.schema import EVENT_FIELDS, MESSAGE_ID
-from tillstream.sources.datasets import REPLAY_EVENTS, TOPIC_MESSAGES, load
+from tillstream.sources.datasets import REPLAY_EVENTS, load, load_messages
 
 
 def parse_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the topic as seven text columns, with `body_kind` to tell broken bodies apart."""
-    return parse_messages(load(spark, data_dir, TOPIC_MESSAGES)).select(*MESSAGE_ID, "body_kind", *EVENT_FIELDS)
+    return parse_messages(load_messages(spark, data_dir)).select(*MESSAGE_ID, "body_kind", *EVENT_FIELDS)
 
 
 def validate_replay_events(

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import MINUTE, period_no
-from tillstream.functions.numbers import is_finite, or_zero, to_cents
-from tillstream.operators.ranking import latest_per_key
+from tillstream.functions.numbers import is_finite, or_zero, same_cents, to_cents
 from tillstream.operators.ordered import MIN, NEAREST, SUM, OrderedGroups, earlier, later, so_far
+from tillstream.operators.ranking import latest_per_key
 from tillstream.operators.skew import lookup_join
 from tillstream.operators.spans import Spans
 from tillstream.schema import EVENT_FIELDS, EVENT_VALUES
@@ -16,6 +16,7 @@ from tillstream.sources import scratch
 from tillstream.sources.datasets import (
     STORED_EVENTS,
     STORED_EVENTS_SQL,
+    STORED_METRICS,
     WAREHOUSE_EVENTS,
     WAREHOUSE_EVENTS_SQL,
     WAREHOUSE_METRICS,
@@ -30,21 +31,14 @@ LATEST_EVENTS = TableSpec(
 MERGED_EVENTS = TableSpec("merged_events", WAREHOUSE_EVENTS.columns, key=["event_id"])
 
 
-def warehouse_latest_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace the reporting table `latest_events`: one current row per event, however often it was exported."""
-    current = (
-        load(spark, data_dir, WAREHOUSE_EVENTS)
-        .distinct()
-        .groupBy("event_id")
-        .agg(
-            F.max(F.struct("loaded_at", *EVENT_VALUES)).alias("newest"),
-            F.min("loaded_at").alias("first_loaded_at"),
-            F.count("*").alias("loads"),
-        )
-    )
-    table = KeyedTable(spark, output_dir or scratch.new_folder(spark), LATEST_EVENTS)
-    table.replace(current.select("event_id", "newest.*", "first_loaded_at", "loads"))
-    return table.read()
+def current_rows(exported: DataFrame) -> DataFrame:
+    """Each event's last exported row, with when it was first loaded and how often. Repeated rows count once."""
+    loads = exported.distinct().groupBy("event_id")
+    return loads.agg(
+        F.max(F.struct("loaded_at", *EVENT_VALUES)).alias("newest"),
+        F.min("loaded_at").alias("first_loaded_at"),
+        F.count("*").alias("loads"),
+    ).select("event_id", "newest.*", "first_loaded_at", "loads")
 
 
 def merge_events(events: DataFrame, target: KeyedTable) -> DataFrame:
@@ -68,33 +62,22 @@ def merge_events(events: DataFrame, target: KeyedTable) -> DataFrame:
     return differences
 
 
-def warehouse_merge_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """An export that is safe to rerun: merge the store into the table `merged_events` and report what differed.
-
-    On the first run that table starts as the latest appended row of each event.
-    """
-    target = KeyedTable(spark, output_dir or scratch.new_folder(spark), MERGED_EVENTS)
-    if target.is_new():
-        target.replace(latest_per_key(load(spark, data_dir, WAREHOUSE_EVENTS), ["event_id"], ["loaded_at"]))
-    return merge_events(load(spark, data_dir, STORED_EVENTS), target)
-
-
-def warehouse_load_audit(spark: SparkSession, data_dir: str, pause: timedelta = 30 * MINUTE) -> DataFrame:
-    """Recover the export runs from row-by-row load times, and show how much of each was new and how much repeated.
+def export_runs(exported: DataFrame, pause: timedelta) -> DataFrame:
+    """One row per stretch of loading without a longer pause, with its rows, its events and those it was first to load.
 
     Runs are found and numbered on one row per `pause` of the calendar, never on the rows themselves.
     """
-    exported = load(spark, data_dir, WAREHOUSE_EVENTS).select("event_id", "loaded_at", F.lit(1).alias("loaded_rows"))
     loading = Spans([], pause, {"loaded_rows": F.sum})
-    stretches = materialize(loading.assign(loading.fragments(exported, "loaded_at")))
-    run_of_stretch = stretches.select(period_no("span_start", pause).alias("stretch"), F.col("merged_start").alias("run"))
+    counted = exported.withColumn("loaded_rows", F.lit(1))
+    stretches = materialize(loading.assign(loading.fragments(counted, "loaded_at")))
+    run_of_stretch = stretches.select(period_no("span_start", pause), "merged_start").toDF("stretch", "run")
     stretched = exported.select("event_id", period_no("loaded_at", pause).alias("stretch"))
     appearances = materialize(lookup_join(stretched, run_of_stretch, ["stretch"]).select("event_id", "run").distinct())
 
     distinct = appearances.groupBy("run").agg(F.count("*").alias("distinct_events"))
     debuts = appearances.groupBy("event_id").agg(F.min("run").alias("run")).groupBy("run").count()
-    runs = loading.merge(stretches).withColumnRenamed("span_start", "run").join(distinct, "run").join(debuts, "run", "left")
-    return runs.select(
+    runs = loading.merge(stretches).withColumnRenamed("span_start", "run").join(distinct, "run")
+    return runs.join(debuts, "run", "left").select(
         F.row_number().over(Window.orderBy("run")).cast("bigint").alias("run_no"),
         F.col("run").alias("began_at"),
         F.col("span_end").alias("ended_at"),
@@ -104,12 +87,11 @@ def warehouse_load_audit(spark: SparkSession, data_dir: str, pause: timedelta =
     )
 
 
-def warehouse_event_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How events were overwritten in the store, rebuilt from the exports: each version and when it held."""
-    exported = load(spark, data_dir, WAREHOUSE_EVENTS)
+def event_versions(exported: DataFrame) -> DataFrame:
+    """The exported rows that differ from their event's row before, each valid until the next such row."""
     values = F.struct(*EVENT_VALUES)
     versions = (
-        OrderedGroups.of(exported.distinct(), ["event_id"], ["loaded_at"], like=exported)
+        OrderedGroups.of(exported, ["event_id"], ["loaded_at"])
         .annotate(previous=earlier(NEAREST, values))
         .where(~F.col("previous").eqNullSafe(values))
         .annotate(version_no=so_far(SUM, F.lit(1)), valid_to=later(MIN, F.col("loaded_at")))
@@ -118,9 +100,8 @@ def warehouse_event_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.rows.select("event_id", "version_no", *EVENT_VALUES, valid_from, "valid_to")
 
 
-def metrics_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exported running totals as growth between exports. A count that fell has started again from zero."""
-    exported = load(spark, data_dir, WAREHOUSE_METRICS)
+def snapshot_growth(exported: DataFrame) -> DataFrame:
+    """Each exported total with its growth since the one before. A count that fell has started again from zero."""
     snapshots = OrderedGroups.of(exported.distinct(), ["source"], ["loaded_at"], like=exported).annotate(
         previous=earlier(NEAREST, F.struct("event_count", "total_revenue"))
     )
@@ -138,6 +119,67 @@ def metrics_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compare_last_export(totals: DataFrame, exported: DataFrame) -> DataFrame:
+    """Every source of the store or the warehouse, with its stored totals beside those that were exported last.
+
+    The status is the first that applies: never_exported, left_store, behind (the store has counted on), ahead (the
+    store's count fell), revenue_differs (by a cent or more) or current. As in an export, null totals count as 0.
+    """
+    stored = totals.select("source", *(or_zero(name).alias(name) for name in ("event_count", "total_revenue")))
+    last = latest_per_key(exported, ["source"], ["loaded_at"]).withColumnsRenamed(
+        {"event_count": "exported_count", "total_revenue": "exported_revenue"}
+    )
+    count, exported_count = F.col("event_count"), F.col("exported_count")
+    revenue, exported_revenue = F.col("total_revenue"), F.col("exported_revenue")
+    status = (
+        F.when(exported_count.isNull(), "never_exported")
+        .when(count.isNull(), "left_store")
+        .when(count > exported_count, "behind")
+        .when(count < exported_count, "ahead")
+        .when((revenue == exported_revenue) | same_cents(revenue, exported_revenue), "current")
+        .otherwise("revenue_differs")
+    )
+    return stored.join(last, "source", "full").withColumn("status", status)
+
+
+def warehouse_latest_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replace the reporting table `latest_events`: one current row per event, however often it was exported."""
+    table = KeyedTable(spark, output_dir or scratch.new_folder(spark), LATEST_EVENTS)
+    table.replace(current_rows(load(spark, data_dir, WAREHOUSE_EVENTS)))
+    return table.read()
+
+
+def warehouse_merge_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """An export that is safe to rerun: merge the store into the table `merged_events` and report what differed.
+
+    On the first run that table starts as the latest appended row of each event.
+    """
+    target = KeyedTable(spark, output_dir or scratch.new_folder(spark), MERGED_EVENTS)
+    if target.is_new():
+        target.replace(latest_per_key(load(spark, data_dir, WAREHOUSE_EVENTS), ["event_id"], ["loaded_at"]))
+    return merge_events(load(spark, data_dir, STORED_EVENTS), target)
+
+
+def warehouse_load_audit(spark: SparkSession, data_dir: str, pause: timedelta = 30 * MINUTE) -> DataFrame:
+    """Recover the export runs from row-by-row load times, and show how much of each was new and how much repeated."""
+    return export_runs(load(spark, data_dir, WAREHOUSE_EVENTS), pause)
+
+
+def warehouse_event_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How events were overwritten in the store, rebuilt from the exports: each version and when it held."""
+    return event_versions(load(spark, data_dir, WAREHOUSE_EVENTS))
+
+
+def metrics_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exported running totals as growth between exports, allowing for totals that started again from zero."""
+    return snapshot_growth(load(spark, data_dir, WAREHOUSE_METRICS))
+
+
+def warehouse_totals_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether reports on the warehouse show what the store holds: each source's totals against their last export."""
+    return compare_last_export(load(spark, data_dir, STORED_METRICS), load(spark, data_dir, WAREHOUSE_METRICS))
+
+
 LATEST_EVENTS_SQL = f"""
 SELECT *, min(loaded_at) OVER (PARTITION BY event_id) AS first_loaded_at,
        count(DISTINCT loaded_at) OVER (PARTITION BY event_id) AS loads
@@ -190,3 +232,20 @@ SELECT source, make_timestamp(epoch_us(loaded_at)) AS loaded_at, event_count, to
        if(isfinite(growth), round(growth, 2), NULL) AS revenue_added
 FROM grown
 """
+
+TOTALS_LAG_SQL = """
+WITH held AS (
+    SELECT source, coalesce(event_count, 0) AS event_count, coalesce(total_revenue, 0) AS total_revenue
+    FROM stored_metrics
+), sent AS (
+    SELECT source, arg_max(event_count, loaded_at) AS exported_count,
+           arg_max(total_revenue, loaded_at) AS exported_revenue, make_timestamp(epoch_us(max(loaded_at))) AS loaded_at
+    FROM warehouse_metrics GROUP BY source
+)
+SELECT source, event_count, total_revenue, exported_count, exported_revenue, loaded_at,
+       CASE WHEN sent.source IS NULL THEN 'never_exported' WHEN held.source IS NULL THEN 'left_store'
+            WHEN event_count > exported_count THEN 'behind' WHEN event_count < exported_count THEN 'ahead'
+            WHEN round_even(total_revenue, 2) = round_even(exported_revenue, 2) THEN 'current'
+            ELSE 'revenue_differs' END AS status
+FROM held FULL JOIN sent USING (source)
+"""
