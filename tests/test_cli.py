@@ -8,7 +8,8 @@ from tillstream.catalog import QUERIES
 from tillstream.cli import main
 from tillstream.plans.expectations import validation_snapshot
 from tillstream.plans.job_logs import job_run_history
-from tillstream.plans.warehouse import warehouse_latest_events
+from tillstream.plans.reconciliation import store_backlog_audit
+from tillstream.plans.warehouse import warehouse_latest_events, warehouse_merge_export, warehouse_totals_lag
 from tillstream.session import overridden
 from tillstream.settings import Settings, SettingsError
 from tillstream.sources.datasets import STORED_EVENTS
@@ -38,6 +39,11 @@ def test_the_smoke_replay_passes_the_standard_checks_and_reaches_the_warehouse(s
     assert_rows(validation_snapshot(spark, deployment.data_dir).select("status"), [("match",)] * 4)
     assert_rows(warehouse_latest_events(spark, deployment.warehouse_dir).select("loads"), [(2,)] * 3)
 
+    run("dump", tmp_path / "dump", "--root", tmp_path)
+    assert_rows(warehouse_totals_lag(spark, str(tmp_path / "dump")).select("status"), [("current",)] * 2)
+    assert warehouse_merge_export(spark, str(tmp_path / "dump")).isEmpty()
+    assert_rows(store_backlog_audit(spark, str(tmp_path / "dump")), [("web", 0, 0, 2, None), ("mobile", 0, 0, 1, None)])
+
 
 def test_the_log_files_of_the_jobs_can_be_analysed(spark, tmp_path, capsys):
     # The second line is broken on purpose.

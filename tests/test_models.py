@@ -155,6 +155,12 @@ def test_incidents_are_runs_of_hours_far_from_the_rhythm(spark, tmp_path):
     assert_rows(forecast.volume_incidents(spark, data_dir), expected)
 
 
+def test_the_sample_topic_has_one_outage_with_a_flood_after_it_and_no_false_alarms(spark, large_dir):
+    outage, flood = sorted(forecast.volume_incidents(spark, large_dir).collect())
+    assert (outage.kind, outage.messages, outage.ended_at - outage.began_at) == ("outage", 0, timedelta(hours=3))
+    assert (flood.kind, flood.began_at) == ("flood", outage.ended_at)
+
+
 def test_missing_sources_are_traced_far_better_than_by_the_commonest(spark, large_dir):
     accuracy = missing_source.held_out_accuracy(missing_source.infer_sources(load(spark, large_dir, TOPIC_MESSAGES)))
     assert accuracy["model"] > 0.8 > 2 * accuracy["baseline"]

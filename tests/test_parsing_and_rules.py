@@ -3,11 +3,11 @@
 import json
 from dataclasses import replace
 
-from tests.building import event, frame, messages
+from tests.building import event, frame, messages, write_table
 from tests.comparing import assert_rows
 from tillstream.operators.parsing import body_keys, parse_messages, read_events, to_payload
 from tillstream.operators.rules import INVALID, METRIC_RULE, RAW_RULE, UNDECIDED, VALID
-from tillstream.plans.validation import split_off
+from tillstream.plans.validation import split_off, validate_replay_events
 from tillstream.schema import EVENT_FIELDS
 from tillstream.sources.datasets import REPLAY_EVENTS, TOPIC_MESSAGES
 
@@ -105,7 +105,11 @@ def test_undecided_events_are_on_neither_side_unless_they_are_rejected(spark):
     assert_rows(split_off(lines, strict.invalid).select("event_id"), [("bad",), ("open",)])
 
 
-def test_the_allowed_types_are_a_setting(spark):
+def test_the_allowed_types_are_a_setting(spark, tmp_path):
     lines = frame(spark, REPLAY_EVENTS, [event("seen"), event("returned", event_type="refund")])
     only_refunds = replace(METRIC_RULE, event_types=("refund",))
     assert_rows(split_off(lines, only_refunds.valid).select("event_id"), [("returned",)])
+
+    data_dir = write_table(tmp_path, REPLAY_EVENTS, lines.collect())
+    verdicts = validate_replay_events(spark, data_dir, event_types=["refund"]).drop("line_no")
+    assert_rows(verdicts, [("seen", INVALID, INVALID), ("returned", VALID, VALID)])

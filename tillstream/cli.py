@@ -19,7 +19,15 @@ from tillstream.plans.backfill import rebuild_totals
 from tillstream.plans.export import EVENTS_EXPORT, TOTALS_EXPORT
 from tillstream.session import build_session
 from tillstream.settings import Settings, SettingsError, parse_instant, parse_start
-from tillstream.sources.datasets import REPLAY_EVENTS, STORED_EVENTS, STORED_METRICS, TableUnavailable, load_as_found
+from tillstream.sources.datasets import (
+    JOB_LOG_LINES,
+    REPLAY_EVENTS,
+    STORED_EVENTS,
+    STORED_METRICS,
+    TableUnavailable,
+    dump_path,
+    load_as_found,
+)
 from tillstream.sources.tables import AppendTable
 from tillstream.sources.text_files import read_lines, read_log_files
 from tillstream.sources.topics import FolderTopic
@@ -171,6 +179,14 @@ def compact(args: argparse.Namespace) -> None:
             print(f"no longer used: {folder}")
 
 
+def dump(args: argparse.Namespace) -> None:
+    """Copy the topic, the store and the warehouse to one folder of plain Parquet, for queries to run on."""
+    deployment = _deployment(args)
+    deployment.dump(args.folder)
+    if args.logs:
+        read_log_files(deployment.spark, args.logs).write.parquet(dump_path(args.folder, JOB_LOG_LINES))
+
+
 def _settable(function: Callable[..., DataFrame]) -> dict[str, Callable[[str], Any]]:
     """The parameters of a query that can be given as text, each with its reader."""
     kinds = {name: parameter.annotation for name, parameter in inspect.signature(function).parameters.items()}
@@ -211,6 +227,7 @@ def _assignment(text: str) -> tuple[str, str]:
 def build_parser() -> argparse.ArgumentParser:
     assignments = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
     events_file = "JSON lines, or Parquet with line_no and the seven fields"
+    logs_folder = "folder with the jobs' log files, as SITE/JOB.log"
 
     spark = argparse.ArgumentParser(add_help=False)
     spark.add_argument("--master", help="Spark master; leave it out under spark-submit")
@@ -255,7 +272,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add = command("check", check, deployed)
     add("--since", type=parse_instant, help="judge only the messages that arrived from this ISO time on")
-    add("--logs", help="folder with the jobs' log files, as SITE/JOB.log")
+    add("--logs", help=logs_folder)
     add("--limit", help="another limit for one of the checks", **assignments)
 
     command("send", send, deployed)("file", help=events_file)
@@ -263,6 +280,10 @@ def build_parser() -> argparse.ArgumentParser:
     command("backfill", backfill, deployed)
     command("compact", compact, deployed)
 
+    add = command("dump", dump, deployed)
+    add("folder", help="new data folder")
+    add("--logs", help=logs_folder)
+
     add = command("query", query, spark)
     add("name", choices=QUERIES, metavar="NAME", help="see the list command")
     add("data", help="folder with the input tables")

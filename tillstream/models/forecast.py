@@ -1,6 +1,7 @@
 """How many messages to expect in an hour: the usual volume at that time of day, times a factor for the weekday."""
 
 from datetime import UTC, datetime
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ INCIDENT_DEVIATIONS = 4
 # Where hours are left out, the daily and the weekly rhythm each skew the other's estimate, so they are fitted in turns.
 FITTING_TURNS = 6
 
+_MEDIAN_SQUARED_NORMAL = NormalDist().inv_cdf(0.75) ** 2
+
 
 def hourly_counts(messages: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """One row for every hour between two full hours, numbered from 1970, with its number of messages."""
@@ -28,15 +31,16 @@ def hourly_counts(messages: DataFrame, start: datetime, end: datetime) -> DataFr
     return calendar.join(busy.count(), "hour", "left").select("hour", or_zero("count").alias("messages"))
 
 
-def _is_incident(seen: Column, expected: Column) -> Column:
+def _is_incident(seen: Column, expected: Column, dispersion: Column | float = 1.0) -> Column:
     is_far_off = (seen > expected * INCIDENT_FACTOR) | (seen < expected / INCIDENT_FACTOR)
-    return is_far_off & (F.abs(seen - expected) > INCIDENT_DEVIATIONS * F.sqrt(expected))
+    return is_far_off & (F.abs(seen - expected) > INCIDENT_DEVIATIONS * F.sqrt(expected * dispersion))
 
 
 def fit_hours(messages: DataFrame, week_start: datetime, training_weeks: int) -> DataFrame:
     """Each hour of a week and of the training weeks before it, with its count and its forecast.
 
-    Only the training weeks are learned from, and of those not the incidents.
+    Only the training weeks are learned from, and of those not the incidents. `dispersion` is how much more the
+    counts vary than if messages came one by one, since they come in visits.
     """
     hour, seen = F.col("hour"), F.col("seen")
     same_time_of_day = Window.partitionBy(F.pmod(hour, DAY // HOUR))
@@ -60,13 +64,16 @@ def fit_hours(messages: DataFrame, week_start: datetime, training_weeks: int) ->
     for _ in range(FITTING_TURNS):
         hours = hours.withColumn("usual", or_zero(fitted(same_time_of_day, given="factor")))
         hours = hours.withColumn("factor", F.coalesce(fitted(same_weekday, given="usual"), F.lit(1.0)))
-    return hours.select("hour_start", "messages", (F.col("usual") * F.col("factor")).alias("forecast"))
+    forecast = F.col("usual") * F.col("factor")
+    spread = F.median(F.try_divide((seen - forecast) ** 2, forecast)).over(same_weekday) / _MEDIAN_SQUARED_NORMAL
+    dispersion = F.greatest(spread, F.lit(1.0))
+    return hours.select("hour_start", "messages", forecast.alias("forecast"), dispersion.alias("dispersion"))
 
 
 def find_incidents(forecast: DataFrame) -> DataFrame:
     """The unbroken runs of hours that lie far below their forecast (an outage) or far above it (a flood)."""
     seen, expected = F.col("messages"), F.col("forecast")
-    odd_hours = forecast.where(_is_incident(seen, expected)).withColumn(
+    odd_hours = forecast.where(_is_incident(seen, expected, F.col("dispersion"))).withColumn(
         "kind", F.when(seen < expected, "outage").otherwise("flood")
     )
     runs = Spans(["kind"], HOUR, {"messages": F.sum, "forecast": F.sum}).find(odd_hours, "hour_start")
@@ -80,7 +87,7 @@ def hourly_volume_forecast(
 ) -> DataFrame:
     """The forecast for each hour of a week, learned from the weeks before it, beside the true count."""
     hours = fit_hours(load(spark, data_dir, TOPIC_MESSAGES), week_start, training_weeks)
-    return hours.where(F.col("hour_start") >= week_start)
+    return hours.where(F.col("hour_start") >= week_start).drop("dispersion")
 
 
 def volume_incidents(

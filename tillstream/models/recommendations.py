@@ -1,11 +1,12 @@
-"""Product recommendations from what other users met around the same products.
+"""Product recommendations from what users of the same taste have met.
 
-Two products are related when users meet them within a few steps of each other, which takes work in proportion
-to the events, however many one user has. The model is each product's most related products. A user's
-candidates are scored by the products that the user knows; all others tie at zero and go by popularity, so
-every user gets a full list without users ever being crossed with products.
+Each product follows the one that users most surprisingly often meet around it, if that one is more popular.
+This sorts the products into families, and a user's taste is the family they met most. Every product is then
+ranked for them: by its users of that taste, and after that by its users overall. Since rankings are shared, the
+best unmet products are found exactly by looking up a few ranks per user, and users are never crossed with products.
 """
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -21,8 +22,10 @@ from tillstream.sources.datasets import STORED_EVENTS, load
 from tillstream.sources.scratch import materialize
 
 TRAIN_UNTIL = datetime(2025, 2, 24, tzinfo=UTC)
+# Products are met around each other if a user first meets them within this many steps.
 NEARBY_STEPS = 4
-RELATED_PRODUCTS = 30
+# Only meetings beyond this multiple of what chance explains are surprising, or all would follow the bestseller.
+CHANCE_MARGIN = 1.5
 
 log = job_logger("recommendations")
 
@@ -39,73 +42,81 @@ class Recommender:
 
     def __init__(self, training: DataFrame):
         met = materialize(training.groupBy("user_id", "product_id").agg(F.min("event_time").alias("met_at")))
-        obscurity = materialize(met.groupBy("product_id").agg((-F.count("*")).alias("obscurity")))
-        ranked = annotate(obscurity, [], ["obscurity", "product_id"], item=so_far(SUM, F.lit(1)))
-        self._items = materialize(ranked.select("product_id", "item"))
-        self._item_count = self._items.count()
+        ranked = _rank_by_users(met, [], "product_id")
+        self._items = materialize(ranked.select("product_id", F.col("rank").alias("item"), "users"))
+        self._item_count, self._steps = self._items.agg(F.count("*"), or_zero(F.sum("users"))).first()
 
         in_order = OrderedGroups.of(
             lookup_join(met, self._items, ["product_id"]), ["user_id"], ["met_at", "product_id"], like=met
         ).annotate(step=so_far(SUM, F.lit(1)), steps_left=later(SUM, F.lit(1)))
         known = F.col("step") + or_zero("steps_left")
-        self._trails = materialize(in_order.rows.select("user_id", "item", "step", known.alias("known")))
+        self._trails = materialize(in_order.rows.select("user_id", "item", "users", "step", known.alias("known")))
 
     def recommend(self, count: int) -> DataFrame:
         """Each user's best `count` products among those they haven't met, with their position."""
-        suggested = lookup_join(self._trails.select("user_id", "item"), self._related_items(), ["item"])
-        scored = suggested.select("user_id", F.inline("related"))
-        return self._best(self._popular_items(count).unionByName(scored), count)
+        trails = materialize(lookup_join(self._trails.drop("users"), self._tastes(), ["user_id"]))
+        charts = _rank_by_users(trails, ["taste"], "item")
+        liked = lookup_join(self._with_ranks(trails, count, "user_id", "taste"), charts, ["taste", "rank"])
+        return self._best(self._popular_items(count).unionByName(liked.select("user_id", "item", "users")), count)
 
     def most_popular(self, count: int) -> DataFrame:
-        """The same without the model, as a baseline."""
+        """The same without tastes, as a baseline."""
         return self._best(self._popular_items(count), count)
 
-    def _related_items(self) -> DataFrame:
-        """Per item, its most related items with their shares. Users who meet everything count for less."""
+    def _leaders(self) -> DataFrame:
+        """The item that each item follows, which is itself if its closest companion is less popular."""
         distances = [distance for distance in range(-NEARBY_STEPS, NEARBY_STEPS + 1) if distance]
         nearby = self._trails.select(
             "user_id",
-            F.col("item").alias("neighbour"),
+            F.col("item").alias("companion"),
+            (F.col("users") / self._steps).alias("share"),
             F.explode(F.array(*(F.col("step") + distance for distance in distances))).alias("step"),
         )
-        affinity = (
-            self._trails.join(nearby, ["user_id", "step"])
-            .groupBy("item", "neighbour")
-            .agg(F.round(F.sum(1 / F.sqrt("known")), 9).alias("weight"))
-        )
-        strongest = top_per_group(affinity, ["item"], [F.desc("weight"), "neighbour"], RELATED_PRODUCTS)
-        listed = strongest.groupBy("item").agg(
-            F.collect_list(F.struct("neighbour", "weight")).alias("neighbours"), F.sum("weight").alias("total")
-        )
-        related = F.transform(
-            "neighbours",
-            lambda entry: F.struct(entry["neighbour"].alias("item"), (entry["weight"] / F.col("total")).alias("score")),
-        )
-        return listed.select("item", related.alias("related"))
+        meetings = self._trails.join(nearby, ["user_id", "step"]).groupBy("item", "users", "companion", "share").count()
+        surprise = F.col("count") - CHANCE_MARGIN * len(distances) * F.col("users") * F.col("share")
+        closest = F.max_by("companion", F.struct(surprise, -F.col("companion")))
+        return meetings.groupBy("item").agg(F.least(closest, "item").alias("leader"))
 
-    def _popular_items(self, count: int) -> DataFrame:
-        """Enough of the most popular items per user that `count` remain without the ones they know.
+    def _tastes(self) -> DataFrame:
+        """The family that each user met most. A family is named after the leader of its items' leaders."""
+        leaders = materialize(self._leaders())
+        families = lookup_join(leaders, leaders.toDF("leader", "taste"), ["leader"])
+        votes = lookup_join(self._trails, families, ["item"]).groupBy("user_id", "taste").count()
+        return votes.groupBy("user_id").agg(F.max_by("taste", F.struct("count", -F.col("taste"))).alias("taste"))
+
+    def _with_ranks(self, trails: DataFrame, count: int, *columns: str) -> DataFrame:
+        """Per user, enough ranks that `count` remain on any ranking without the items that they know.
 
         Each step of a trail stands for one rank, and the last for `count` more, so a long trail stays spread out.
         """
         step = F.col("step")
         last_rank = F.when(step == F.col("known"), F.least(step + count, F.lit(self._item_count))).otherwise(step)
-        ranks = self._trails.select("user_id", F.explode(F.sequence(step, last_rank)).alias("item"))
-        return ranks.withColumn("score", F.lit(0.0))
+        return trails.select(*columns, F.explode(F.sequence(step, last_rank)).alias("rank"))
 
-    def _best(self, scored: DataFrame, count: int) -> DataFrame:
+    def _popular_items(self, count: int) -> DataFrame:
+        return self._with_ranks(self._trails, count, "user_id").toDF("user_id", "item").withColumn("users", F.lit(0))
+
+    def _best(self, offered: DataFrame, count: int) -> DataFrame:
+        """The unmet items with the most `users` of the same taste."""
         known = self._trails.select("user_id", "item", F.lit(True).alias("is_known"))
         candidates = (
-            scored.unionByName(known, allowMissingColumns=True)
+            offered.unionByName(known, allowMissingColumns=True)
             .groupBy("user_id", "item")
-            .agg(F.round(F.sum("score"), 9).alias("score"), F.max("is_known").alias("is_known"))
+            .agg(F.max("users").alias("users"), F.max("is_known").alias("is_known"))
             .where(F.col("is_known").isNull())
         )
-        best = top_per_group(candidates, ["user_id"], [F.desc("score"), "item"], count)
+        best = top_per_group(candidates, ["user_id"], [F.desc("users"), "item"], count)
         named = lookup_join(materialize(best.select("user_id", "position", "item")), self._items, ["item"])
         return named.select("user_id", "position", "product_id")
 
 
+def _rank_by_users(met: DataFrame, within: Sequence[str], item: str) -> DataFrame:
+    """From one row per user and item, the items of each group with their number of `users` and their `rank` by it."""
+    counted = materialize(met.groupBy(*within, item).agg(F.count("*").alias("users")))
+    by_obscurity = counted.withColumn("obscurity", -F.col("users"))
+    return annotate(by_obscurity, within, ["obscurity", item], rank=so_far(SUM, F.lit(1))).drop("obscurity")
+
+
 def count_hits(recommended: DataFrame, held_out: DataFrame) -> int:
     pair = ["user_id", "product_id"]
     return recommended.join(held_out.select(*pair).distinct(), pair).count()

@@ -1,13 +1,14 @@
 """Parsing and validation as batch jobs: for dumps of the topic, and for files of events before they are sent."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators.parsing import PARSED_MESSAGES_SQL, parse_messages, with_price_value
-from tillstream.operators.rules import JUDGED_REPLAY_SQL, METRIC_RULE, RAW_RULE, Rule
-from tillstream.schema import EVENT_FIELDS, MESSAGE_ID
+from tillstream.operators.rules import JUDGED_REPLAY_SQL, METRIC_RULE, RAW_RULE
+from tillstream.schema import EVENT_FIELDS, EVENT_TYPES, MESSAGE_ID
 from tillstream.sources.datasets import REPLAY_EVENTS, load, load_messages
 
 
@@ -16,10 +17,9 @@ def parse_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_messages(load_messages(spark, data_dir)).select(*MESSAGE_ID, "body_kind", *EVENT_FIELDS)
 
 
-def validate_replay_events(
-    spark: SparkSession, data_dir: str, rules: tuple[Rule, ...] = (RAW_RULE, METRIC_RULE)
-) -> DataFrame:
+def validate_replay_events(spark: SparkSession, data_dir: str, event_types: Sequence[str] = EVENT_TYPES) -> DataFrame:
     """Each replay event's verdict under the raw rule and under the weaker metric rule."""
+    rules = (replace(rule, event_types=tuple(event_types)) for rule in (RAW_RULE, METRIC_RULE))
     events = with_price_value(load(spark, data_dir, REPLAY_EVENTS))
     return events.select("line_no", "event_id", *(rule.verdict().alias(f"{rule.name}_verdict") for rule in rules))
 

@@ -67,6 +67,12 @@ def as_exported(spec: TableSpec) -> TableSpec:
     return TableSpec(spec.name, columns)
 
 
+def from_exported(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Exported rows with the types of `spec` again."""
+    instants = (name for name, kind in spec.columns.items() if kind == "timestamp")
+    return rows.withColumns({name: read_time(F.col(name)) for name in instants})
+
+
 def dump_path(data_dir: str, spec: TableSpec) -> str:
     return f"{data_dir.rstrip('/')}/{spec.name}.parquet"
 
@@ -81,8 +87,7 @@ def load(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
         return read_log_files(spark, f"{data_dir}/{spec.name}")
     if spec.key:
         return KeyedTable(spark, data_dir, spec).read()
-    instants = {name: read_time(F.col(name)) for name, kind in spec.columns.items() if kind == "timestamp"}
-    return AppendTable(spark, data_dir, as_exported(spec)).read().withColumns(instants)
+    return from_exported(AppendTable(spark, data_dir, as_exported(spec)).read(), spec)
 
 
 def spread_for_parsing(messages: DataFrame, path: str) -> DataFrame:

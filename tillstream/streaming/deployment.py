@@ -15,7 +15,16 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.logs import job_logger
 from tillstream.settings import Settings, SettingsError
 from tillstream.sources import files, scratch
-from tillstream.sources.datasets import STORED_EVENTS, STORED_METRICS, TOPIC_MESSAGES, dump_path
+from tillstream.sources.datasets import (
+    STORED_EVENTS,
+    STORED_METRICS,
+    TOPIC_MESSAGES,
+    WAREHOUSE_EVENTS,
+    WAREHOUSE_METRICS,
+    as_exported,
+    dump_path,
+    from_exported,
+)
 from tillstream.sources.tables import AppendTable, ConnectorTable, KeyedTable, TableSpec
 from tillstream.sources.topics import EARLIEST, LATEST, FolderTopic, StartPosition, Topic, remember_position
 from tillstream.streaming.runner import Job, await_streams
@@ -26,6 +35,8 @@ JobStarter = Callable[["Deployment"], StreamingQuery]
 
 
 class Deployment:
+    """Hands jobs their topic, checkpoints and tables, and runs them."""
+
     def __init__(self, spark: SparkSession, settings: Settings):
         self.spark = spark
         self.settings = settings
@@ -82,6 +93,17 @@ class Deployment:
         finally:
             self.stop()
 
+    def dump(self, folder: str) -> None:
+        """Copy topic, store and warehouse, wherever they live, to a new data folder on which any query can run.
+
+        Tables are copied before those that they are made from, so none has rows that its origin lacks.
+        """
+        for spec in (WAREHOUSE_EVENTS, WAREHOUSE_METRICS):
+            from_exported(self.warehouse_table(as_exported(spec)).read(), spec).write.parquet(dump_path(folder, spec))
+        for spec in (STORED_EVENTS, STORED_METRICS):
+            self.store_table(spec).read().write.parquet(dump_path(folder, spec))
+        self.topic.read(self.spark).write.parquet(dump_path(folder, TOPIC_MESSAGES))
+
     def reset(self) -> None:
         """Start afresh, with empty working tables, no checkpoints and no topic history.
 
