@@ -104,6 +104,7 @@ def test_an_export_between_two_folders_needs_no_deployment(spark, small_dir, tmp
     ("arguments", "complaint"),
     [
         (["report"], "root"),
+        (["export", "events", "--changes", "--data", "/nowhere"], "--changes"),
         (["check", "--limit", "mood=1"], "invalid_share"),
         (["report", "--data", "/nowhere"], "no table stored_events"),
         (["query", "source_freshness", "/nowhere", "--set", "when=now"], "takes: as_of"),

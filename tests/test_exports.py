@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import MONDAY, at, event, frame, messages, stored, write_events, write_table
+from tests.building import MONDAY, at, deliver, event, frame, messages, stored, write_events, write_table
 from tests.comparing import assert_rows, assert_same_result, run_sql
 from tillstream.plans import export, warehouse
 from tillstream.plans.backfill import rebuild_totals
@@ -17,6 +17,8 @@ from tillstream.sources.datasets import (
     load,
 )
 from tillstream.sources.tables import AppendTable, Connector, ConnectorTable, KeyedTable
+from tillstream.streaming.flow import export_changes
+from tillstream.streaming.ingest import start_events_job
 
 EXPORTS = [
     (export.export_events, export.EXPORTED_EVENTS_SQL),
@@ -42,6 +44,24 @@ def test_a_second_export_appends_again_and_reads_back_as_the_store(spark, odd_di
     assert_same_result(load(spark, str(tmp_path), WAREHOUSE_EVENTS).drop("loaded_at"), store.union(store))
 
 
+def test_an_export_of_changes_sends_each_standing_row_once(deployment):
+    def ingest_and_export(sent):
+        deliver(deployment, sent)
+        deployment.run(start_events_job)
+        deployment.keyed_table(STORED_EVENTS).compact()
+        return export_changes(deployment, export.EVENTS_EXPORT).rows.select("event_id", "price")
+
+    first = messages(event("kept"), event("changed"), first_offset=10)
+    assert_rows(ingest_and_export(first), [("kept", 10.0), ("changed", 10.0)])
+    second = messages(event("changed", price="2"), event("new"), first_offset=20)
+    assert_rows(ingest_and_export(second), [("changed", 2.0), ("new", 10.0)])
+
+    deliver(deployment, messages(event("kept", price="3"), first_offset=0))
+    deployment.run(start_events_job)
+    for _ in range(2):
+        assert export_changes(deployment, export.EVENTS_EXPORT).inserted == 0
+
+
 def test_empty_input_writes_nothing_and_says_so(spark, empty_dir, tmp_path, job_log):
     assert export.export_source_metrics(spark, empty_dir, str(tmp_path)).isEmpty()
     assert not [path for path in tmp_path.rglob("*") if path.is_file()]

@@ -87,7 +87,7 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
 @pytest.mark.usefixtures("sliced")
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
 def test_narrowing_keeps_the_wanted_keys_with_and_without_a_broadcast(spark, skewed, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_HASHES", broadcast_limit)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_limit)
     rows, table = skewed
     narrowed = skew.narrow_to(table, columns(spark, key=[None, "k1", "k1"]))
     assert_rows(narrowed, [row for row in rows if row[0] in (None, "k1")])

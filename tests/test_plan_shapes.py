@@ -52,6 +52,12 @@ def test_ranks_are_limited_before_the_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))
 
 
+@pytest.mark.parametrize("name", ["warehouse_event_history", "metrics_snapshot_changes"])
+def test_copies_of_a_row_are_merged_before_the_first_shuffle(plan_of, name):
+    steps = re.findall(r"^\(\d+\) (HashAggregate|Exchange)", plan_of(name), re.MULTILINE)
+    assert steps[0] == "HashAggregate"
+
+
 @pytest.mark.usefixtures("sliced")
 @pytest.mark.parametrize("name", ["revenue_attribution", "job_run_history", "partition_health", "source_options"])
 def test_hot_groups_are_shuffled_by_slice_and_never_crossed(plan_of, name):

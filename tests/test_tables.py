@@ -1,4 +1,5 @@
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -119,6 +120,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert scratch.shared_root(spark).removeprefix("file:") in written
 
 
+def test_an_iteration_keeps_only_its_newest_state(spark):
+    state = scratch.IterationState()
+    first = state.advance(spark.range(1).coalesce(1))
+    (first_file,) = first.inputFiles()
+    assert Path(urlparse(first_file).path).exists()
+    assert_rows(state.advance(first.select((F.col("id") + 1).alias("id"))), [(1,)])
+    assert not Path(urlparse(first_file).path).exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -7,6 +7,7 @@ from tillstream.sources.topics import (
     EARLIEST,
     LATEST,
     KafkaTopic,
+    ReadPosition,
     from_kafka_records,
     remember_position,
     to_kafka_records,
@@ -37,7 +38,7 @@ def test_the_messages_of_a_key_are_sent_in_order(spark):
 
 def test_backlog_is_the_distance_to_the_newest_offsets(spark):
     progress = {"latestOffset": {"shop": {"0": 50, "1": 9}}, "endOffset": '{"shop": {"0": 20, "1": 9}}'}
-    assert TOPIC.backlog(spark, progress, consumed=0) == 30
+    assert TOPIC.backlogs(spark, [ReadPosition(progress, messages_read=0)]) == [30]
 
 
 def test_the_first_start_position_is_kept(spark, tmp_path):

@@ -33,7 +33,7 @@ from tillstream.sources.text_files import read_lines, read_log_files
 from tillstream.sources.topics import FolderTopic
 from tillstream.streaming import replay
 from tillstream.streaming.deployment import Deployment
-from tillstream.streaming.flow import ingest_and_export
+from tillstream.streaming.flow import export_changes, ingest_and_export
 from tillstream.streaming.jobs import JOBS
 from tillstream.streaming.latency import ProgressRecorder
 
@@ -93,6 +93,11 @@ def show(args: argparse.Namespace) -> None:
 def export(args: argparse.Namespace) -> None:
     """Append the events or the totals to the warehouse, with a load time."""
     chosen = EXPORTS[args.table]
+    if args.changes:
+        if args.data or args.warehouse or args.accept:
+            raise SettingsError("--changes exports all that is new in a deployment to its own warehouse.")
+        export_changes(_deployment(args), chosen)
+        return
     if args.warehouse:
         target = AppendTable(_session(args), args.warehouse, chosen.target)
     else:
@@ -260,6 +265,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add = command("export", export, deployed)
     add("table", choices=EXPORTS)
+    add("--changes", action="store_true", help="only the rows written since the last export with this flag")
     add("--data", help="data folder to export from, in place of the deployment's store")
     add("--warehouse", help="folder to export to, in place of the deployment's warehouse")
     add("--accept", help="SQL condition; rows that fail it are reported instead of exported")

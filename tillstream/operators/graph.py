@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.skew import Salting, lookup_join
 from tillstream.session import shuffle_partitions
-from tillstream.sources.scratch import cached, materialize
+from tillstream.sources.scratch import IterationState, cached, materialize
 
 ITERATIONS_PER_WRITE = 5
 
@@ -26,12 +26,13 @@ def propagate(edges: DataFrame, start: DataFrame, iterations: int) -> DataFrame:
     placed = salting.scatter(edges).repartition(shuffle_partitions(edges.sparkSession), *keys)
     inflow = F.sum(F.col("weight") * F.col("value") + F.col("constant")).alias("value")
     values = start.select(F.col("node").alias("origin"), "value")
+    state = IterationState()
     with cached(placed.sortWithinPartitions(*keys)) as fixed_edges:
         for iteration in range(1, iterations + 1):
             sent = fixed_edges.join(salting.replicate(values), keys)
             values = sent.groupBy(F.col("target").alias("origin")).agg(inflow)
             if iteration % ITERATIONS_PER_WRITE == 0 or iteration == iterations:
-                values = materialize(values)
+                values = state.advance(values)
     return values.withColumnRenamed("origin", "node")
 
 
@@ -80,14 +81,15 @@ def component_roots(links: DataFrame) -> DataFrame:
     is connected, until each component is a star. They need a number of passes that is about logarithmic in
     the length of the longest chain (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
     """
-    links = materialize(links.distinct())
+    state = IterationState()
+    links = state.advance(links.distinct())
     steps = [_point_past_parents, _gather_parents]
     idle_steps = 0
     while idle_steps < len(steps):
         least = links.groupBy("node").agg(F.min("root").alias("least"))
         changes = Observation()
         rewired = steps[0](links, least).groupBy("node", "root").agg(F.bool_or("moved").alias("moved"))
-        links = materialize(rewired.observe(changes, F.count_if("moved").alias("moved")).drop("moved"))
+        links = state.advance(rewired.observe(changes, F.count_if("moved").alias("moved")).drop("moved"))
         idle_steps = 0 if changes.get["moved"] else idle_steps + 1
         steps.reverse()
     return links

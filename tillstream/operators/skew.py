@@ -17,7 +17,7 @@ SLICE_ROWS_SETTING = "spark.tillstream.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 SAMPLES_PER_SLICE = 8
 MAX_SLICES = 25_000
-MAX_BROADCAST_HASHES = 2_000_000
+MAX_BROADCAST_ROWS = 2_000_000
 
 
 def group_hash(keys: Sequence[str]) -> Column:
@@ -105,14 +105,20 @@ def lookup_join(
     return salting.scatter(rows).join(salting.replicate(lookup), salting.join_keys, how).drop("_salt")
 
 
+def slim_lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like lookup_join, for a lookup of a few numbers per row, whose size can therefore be told by counting.
+
+    As long as it is small enough to broadcast, `rows` are joined where they are read and never shuffled.
+    """
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return lookup_join(rows, lookup.distinct(), keys, how)
+
+
 def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows whose values in the columns of `wanted` occur there, nulls included.
 
-    Keys are matched by a 64-bit hash, so on rare occasions all rows of another key come along. As long as
-    the hashes are few enough to broadcast, `rows` is filtered where it is read and never shuffled.
+    Keys are matched by a 64-bit hash, so on rare occasions all rows of another key come along.
     """
-    hashes = wanted.select(group_hash(wanted.columns).alias("_wanted")).distinct()
-    hashed = rows.withColumn("_wanted", group_hash(wanted.columns))
-    if wanted.count() <= MAX_BROADCAST_HASHES:
-        return hashed.join(F.broadcast(hashes), "_wanted", "left_semi").drop("_wanted")
-    return lookup_join(hashed, hashes, ["_wanted"], "left_semi").drop("_wanted")
+    key = group_hash(wanted.columns).alias("_wanted")
+    return slim_lookup_join(rows.select("*", key), wanted.select(key), ["_wanted"], "left_semi").drop("_wanted")

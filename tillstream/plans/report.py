@@ -73,7 +73,7 @@ def chart_series(totals: DataFrame) -> DataFrame:
         if chart not in charts:
             log.warning("the %s chart is left out because the totals lack a column that it needs", chart)
     if not charts:
-        return totals.sparkSession.createDataFrame([], "chart string, source string, amount double")
+        return totals.select(F.lit("").alias("chart"), F.lit("").alias("source"), F.lit(0.0).alias("amount")).limit(0)
     bars = nan_as_missing(coerce_totals(totals)).unpivot("source", charts, "chart", "amount")
     return bars.select("chart", "source", F.col("amount").cast("double"))
 

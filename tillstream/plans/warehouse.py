@@ -9,7 +9,7 @@ from tillstream.functions.clock import MINUTE, period_no
 from tillstream.functions.numbers import is_finite, or_zero, same_cents, to_cents
 from tillstream.operators.ordered import MIN, NEAREST, SUM, OrderedGroups, earlier, later, so_far
 from tillstream.operators.ranking import latest_per_key
-from tillstream.operators.skew import lookup_join
+from tillstream.operators.skew import slim_lookup_join
 from tillstream.operators.spans import Spans
 from tillstream.schema import EVENT_FIELDS, EVENT_VALUES
 from tillstream.sources import scratch
@@ -72,7 +72,7 @@ def export_runs(exported: DataFrame, pause: timedelta) -> DataFrame:
     stretches = materialize(loading.assign(loading.fragments(counted, "loaded_at")))
     run_of_stretch = stretches.select(period_no("span_start", pause), "merged_start").toDF("stretch", "run")
     stretched = exported.select("event_id", period_no("loaded_at", pause).alias("stretch"))
-    appearances = materialize(lookup_join(stretched, run_of_stretch, ["stretch"]).select("event_id", "run").distinct())
+    appearances = materialize(slim_lookup_join(stretched, run_of_stretch, ["stretch"]).drop("stretch").distinct())
 
     distinct = appearances.groupBy("run").agg(F.count("*").alias("distinct_events"))
     debuts = appearances.groupBy("event_id").agg(F.min("run").alias("run")).groupBy("run").count()
@@ -91,7 +91,7 @@ def event_versions(exported: DataFrame) -> DataFrame:
     """The exported rows that differ from their event's row before, each valid until the next such row."""
     values = F.struct(*EVENT_VALUES)
     versions = (
-        OrderedGroups.of(exported, ["event_id"], ["loaded_at"])
+        OrderedGroups.of(exported.distinct(), ["event_id"], ["loaded_at"], like=exported)
         .annotate(previous=earlier(NEAREST, values))
         .where(~F.col("previous").eqNullSafe(values))
         .annotate(version_no=so_far(SUM, F.lit(1)), valid_to=later(MIN, F.col("loaded_at")))

@@ -35,10 +35,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     They are computed once however often they are used, their lineage is cut, and the optimizer
     learns their true size.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark)
+    return _written(rows, new_folder(rows.sparkSession))
+
+
+class IterationState:
+    """Materializes the successive states of an iteration. Only the newest is kept, and can be read."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        previous, self._folder = self._folder, new_folder(rows.sparkSession)
+        state = _written(rows, self._folder)
+        if previous:
+            files.remove_own(rows.sparkSession, previous)
+        return state
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

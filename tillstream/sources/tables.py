@@ -233,6 +233,14 @@ class KeyedTable(ParquetTable):
             rows = self._winners(rows)
         return rows.where(~F.col(REMOVED)).select(*self.spec.columns, VERSION)
 
+    def changed_since(self, version: int) -> DataFrame:
+        """The current rows that were written after a version. Older rows of other keys are left where they are read."""
+        if not version:
+            return self.read()
+        is_newer = F.col(VERSION) > version
+        touched = self._scan([commit for commit in self._commits() if commit.last > version], is_newer)
+        return self.read_versioned(among=touched.select(*self.spec.key)).where(is_newer).drop(VERSION)
+
     def _stored_columns(self) -> Mapping[str, str]:
         return {**self.spec.columns, **self.spec.precedence, VERSION: "bigint", REMOVED: "boolean"}
 

@@ -4,10 +4,10 @@ Both give rows of partition_no, log_offset, arrived_at, msg_key and payload.
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from typing import Any, Literal
+from typing import Any, Literal, NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,13 @@ StartPosition = Literal["earliest", "latest"] | datetime
 _INSTANT_FORMAT = "%Y%m%dT%H%M%S.%fZ"
 
 
+class ReadPosition(NamedTuple):
+    """How far a job had got after a batch: by its source's progress report, and by the messages it has read."""
+
+    report: Mapping[str, Any]
+    messages_read: int
+
+
 def remember_position(spark: SparkSession, folder: str, start: StartPosition) -> StartPosition:
     """The position first stored in the folder, with `latest` pinned to the moment at which it was stored."""
     pinned = datetime.now(UTC) if start == LATEST else start
@@ -68,9 +75,10 @@ class FolderTopic:
         """An offset beyond that of every message so far."""
         return self.read(spark).agg(F.coalesce(F.max("log_offset") + 1, F.lit(0))).first()[0]
 
-    def backlog(self, spark: SparkSession, progress: Mapping[str, Any], consumed: int) -> int:
-        """The messages still waiting for a job that has read `consumed` of them."""
-        return max(0, self.read(spark).count() - consumed)
+    def backlogs(self, spark: SparkSession, positions: Sequence[ReadPosition]) -> list[int]:
+        """The number of messages beyond each position."""
+        messages = self.read(spark).count()
+        return [max(0, messages - position.messages_read) for position in positions]
 
 
 @dataclass(frozen=True)
@@ -108,9 +116,12 @@ class KafkaTopic:
         """The broker assigns offsets, so those of published messages only have to give their order."""
         return 0
 
-    def backlog(self, spark: SparkSession, progress: Mapping[str, Any], consumed: int) -> int:
-        """The messages between a batch's end and the topic's, from the source's progress report."""
-        newest, reached = (self._offsets(progress[name]) for name in ("latestOffset", "endOffset"))
+    def backlogs(self, spark: SparkSession, positions: Sequence[ReadPosition]) -> list[int]:
+        """The number of messages that lay beyond each position when its batch began."""
+        return [self._backlog(position.report) for position in positions]
+
+    def _backlog(self, report: Mapping[str, Any]) -> int:
+        newest, reached = (self._offsets(report[name]) for name in ("latestOffset", "endOffset"))
         return sum(max(0, offset - reached.get(partition, 0)) for partition, offset in newest.items())
 
     def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, start: StartPosition) -> DataFrame:

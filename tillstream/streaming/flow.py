@@ -1,4 +1,4 @@
-"""The whole flow in one go: topic, both core jobs, both exports."""
+"""From a deployment to its warehouse: full and incremental exports, and the whole flow in one go."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +7,8 @@ from tillstream.functions.numbers import or_zero
 from tillstream.operators.totals import SOURCE_TOTALS_SQL
 from tillstream.plans.export import EVENTS_EXPORT, TOTALS_EXPORT, Export, ExportRun
 from tillstream.schema import TOTALS_FIELDS
+from tillstream.settings import SettingsError
+from tillstream.sources import files
 from tillstream.streaming.deployment import Deployment
 from tillstream.streaming.ingest import LAST_VALID_EVENTS_SQL, start_events_job, start_metrics_job
 
@@ -16,6 +18,24 @@ def export_from(deployment: Deployment, export: Export) -> ExportRun:
     return export.run(deployment.store_table(export.source).read(), deployment.warehouse_table(export.target))
 
 
+def export_changes(deployment: Deployment, export: Export) -> ExportRun:
+    """Append only the rows that were written since the last export of changes, so that a large store is sent once.
+
+    Each key's latest row in the warehouse is then the same as after a full export. A run that breaks off is
+    covered by the next, which may repeat some of its rows.
+    """
+    if export.source.name in deployment.settings.connectors:
+        raise SettingsError(f"{export.source.name} lives in an outside store, which doesn't tell what has changed.")
+    table = deployment.keyed_table(export.source)
+    marks = f"{deployment.data_dir}/checkpoints/export_{export.source.name}"
+    exported = max(map(int, files.list_names(deployment.spark, marks)), default=0)
+    current = table.version()
+    run = export.run(table.changed_since(exported), deployment.warehouse_table(export.target))
+    if current > exported:
+        files.make_marker(deployment.spark, f"{marks}/{current}")
+    return run
+
+
 def ingest_and_export(deployment: Deployment) -> DataFrame:
     """Run both jobs until they stop, export both tables, and compare the two exports per source."""
     deployment.run(start_events_job, start_metrics_job)

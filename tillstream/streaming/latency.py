@@ -2,7 +2,7 @@
 
 import json
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -15,7 +15,7 @@ from tillstream.session import shuffle_partitions
 from tillstream.sources import scratch
 from tillstream.sources.datasets import TOPIC_MESSAGES, load
 from tillstream.sources.tables import TableSpec
-from tillstream.sources.topics import FolderTopic
+from tillstream.sources.topics import FolderTopic, ReadPosition
 from tillstream.streaming.deployment import Deployment
 from tillstream.streaming.ingest import start_events_job, start_metrics_job
 
@@ -42,8 +42,9 @@ BATCH_PROGRESS = TableSpec(
 class ProgressRecorder:
     """Copies Spark's report on each batch that read messages into `batch_progress`, as `on_poll` of Deployment.run.
 
-    `backlog_rows` is what was still waiting on the topic after the batch. `dropped_rows` above zero means
-    that messages reached a time window after it had closed, so `partition_lag_hours` is too small.
+    `backlog_rows` is what was still waiting on the topic after the batch; on a folder topic it includes the
+    messages of batches that were never recorded. `dropped_rows` above zero means that messages reached a time
+    window after it had closed, so `partition_lag_hours` is too small.
     """
 
     def __init__(self, deployment: Deployment):
@@ -53,22 +54,26 @@ class ProgressRecorder:
         self._last_batch: dict[str, int] = {}
 
     def __call__(self, queries: Sequence[StreamingQuery]) -> None:
-        rows = [row for query in queries for row in self._new_rows(query)]
-        if rows:
-            self.table.upsert(self._deployment.spark.createDataFrame(pa.Table.from_pylist(rows)).coalesce(1))
+        batches = [batch for query in queries for batch in self._new_batches(query)]
+        if not batches:
+            return
+        spark = self._deployment.spark
+        figures, positions = zip(*batches, strict=True)
+        backlogs = pa.array(self._deployment.topic.backlogs(spark, positions))
+        rows = pa.Table.from_pylist(figures).append_column("backlog_rows", backlogs)
+        self.table.upsert(spark.createDataFrame(rows).coalesce(1))
 
-    def _new_rows(self, query: StreamingQuery) -> list[dict[str, Any]]:
+    def _new_batches(self, query: StreamingQuery) -> Iterator[tuple[dict[str, Any], ReadPosition]]:
         job, stream_id = query.name.rsplit("-", 1)
         if stream_id not in self._last_batch:
             self._resume(stream_id)
-        rows = []
         for progress in query.recentProgress:
             if progress.numInputRows and progress.batchId > self._last_batch[stream_id]:
                 self._last_batch[stream_id] = progress.batchId
                 self._consumed[stream_id] += progress.numInputRows
-                figures = self._figures(json.loads(progress.json), self._consumed[stream_id])
-                rows.append({"job": job, "stream_id": stream_id, **figures})
-        return rows
+                report = json.loads(progress.json)
+                figures = {"job": job, "stream_id": stream_id, **_figures(report)}
+                yield figures, ReadPosition(report["sources"][0], self._consumed[stream_id])
 
     def _resume(self, stream_id: str) -> None:
         self._last_batch[stream_id] = -1
@@ -78,20 +83,20 @@ class ProgressRecorder:
             if last_batch is not None:
                 self._last_batch[stream_id], self._consumed[stream_id] = last_batch, consumed
 
-    def _figures(self, progress: Mapping[str, Any], consumed: int) -> dict[str, Any]:
-        state = progress["stateOperators"]
-        return {
-            "batch_id": progress["batchId"],
-            "started_at": progress["timestamp"],
-            "duration_ms": progress["durationMs"]["triggerExecution"],
-            "write_ms": progress["durationMs"]["addBatch"],
-            "input_rows": progress["numInputRows"],
-            "input_rows_per_second": float(progress.get("inputRowsPerSecond", 0)),
-            "processed_rows_per_second": float(progress.get("processedRowsPerSecond", 0)),
-            "backlog_rows": self._deployment.topic.backlog(self._deployment.spark, progress["sources"][0], consumed),
-            "state_memory_bytes": sum(operator["memoryUsedBytes"] for operator in state),
-            "dropped_rows": sum(operator["numRowsDroppedByWatermark"] for operator in state),
-        }
+
+def _figures(report: Mapping[str, Any]) -> dict[str, Any]:
+    state = report["stateOperators"]
+    return {
+        "batch_id": report["batchId"],
+        "started_at": report["timestamp"],
+        "duration_ms": report["durationMs"]["triggerExecution"],
+        "write_ms": report["durationMs"]["addBatch"],
+        "input_rows": report["numInputRows"],
+        "input_rows_per_second": float(report.get("inputRowsPerSecond", 0)),
+        "processed_rows_per_second": float(report.get("processedRowsPerSecond", 0)),
+        "state_memory_bytes": sum(operator["memoryUsedBytes"] for operator in state),
+        "dropped_rows": sum(operator["numRowsDroppedByWatermark"] for operator in state),
+    }
 
 
 def batch_latency(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
