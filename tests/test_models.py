@@ -77,6 +77,12 @@ def test_equal_users_share_a_segment_when_there_are_fewer_points_than_segments(s
     assert_rows(segments.user_segments(spark, data_dir).select("segment"), [(0,)] * 3)
 
 
+def test_a_spend_that_overflows_is_a_segment_of_its_own(spark, tmp_path):
+    absurd = [stored(name, user_id="whale", event_type="purchase", price=1.7e308) for name in "ab"]
+    users = segments.user_segments(spark, write_events(tmp_path, [*absurd, stored("c")])).collect()
+    assert {user.spend for user in users} == {0.0, float("inf")} and len({user.segment for user in users}) == 2
+
+
 def checked_recommendations(spark, data_dir):
     """Assert that every list is full and new to its user; return the hits of the model and of popularity."""
     met, met_later = defaultdict(set), defaultdict(set)

@@ -15,6 +15,7 @@ from tillstream.operators.ordered import MAX, MIN, NEAREST, SUM, OrderedGroups,
 from tillstream.operators.pairs import count_pairs
 from tillstream.operators.ranking import latest_per_key
 from tillstream.operators.spans import Spans
+from tillstream.plans.health import offset_gaps
 from tillstream.session import overridden
 
 
@@ -114,3 +115,11 @@ def test_pairs_are_complete_when_a_basket_spans_many_blocks(spark):
     expected = Counter(pair for items in baskets.values() for pair in combinations(sorted(items), 2))
     counted = count_pairs(columns(spark, basket=basket, item=item), ["basket"], "item", block_items=4)
     assert_rows(counted, [(*pair, count) for pair, count in expected.items()])
+
+
+def test_offset_gaps_inside_and_across_packed_words(spark):
+    offsets = {0: [-66, -1, 0, 63, 64, 127, 129], 1: range(60, 200), 2: [128, 191], 3: [5, 2**62], 4: [7]}
+    partition_no, log_offset = zip(*((no, offset) for no, held in offsets.items() for offset in held), strict=True)
+    expected = [(0, -66, 129, 4, 64), (1, 60, 199, 0, 0), (2, 128, 191, 1, 62), (3, 5, 2**62, 1, 2**62 - 6)]
+    gaps = offset_gaps(columns(spark, partition_no=partition_no, log_offset=log_offset))
+    assert_rows(gaps, [*expected, (4, 7, 7, 0, 0)])

@@ -31,13 +31,18 @@ def test_upserts_replace_and_remove_rows(spark, stock):
     assert_rows(stock.read(), [("a", None), (None, 4)])
 
 
-def test_precedence_outranks_the_order_of_writes(spark, tmp_path):
+def test_precedence_outranks_the_order_of_writes(spark, tmp_path, capsys):
     table = KeyedTable(spark, str(tmp_path), RANKED)
     table.replace(frame(spark, RANKED, [("a", 0), ("b", 0)]))
     table.upsert(columns(spark, name=["a", "a"], amount=[5, 9], rank=[5, 9]))
     table.upsert(columns(spark, name=["a"], amount=[7], rank=[7]))
     assert_rows(table.read(), [("a", 9), ("b", 0)])
 
+    table.compact()
+    assert_rows(table.read(), [("a", 9), ("b", 0)])
+    table.read().explain()
+    assert "Exchange" not in capsys.readouterr().out
+
 
 def test_a_labelled_write_happens_once(spark, stock, tmp_path):
     log = AppendTable(spark, str(tmp_path), LOG)

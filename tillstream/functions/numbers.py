@@ -1,4 +1,4 @@
-"""Arithmetic on prices, which may be null, NaN or infinite."""
+"""Arithmetic, mostly on prices, which may be null, NaN or infinite."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,3 +29,8 @@ def to_cents(amount: Column | str) -> Column:
 def same_cents(first: Column | str, second: Column | str) -> Column:
     """Whether two amounts are finite and equal once rounded to cents, halves to even."""
     return is_finite(first) & is_finite(second) & (F.bround(first, 2) == F.bround(second, 2))
+
+
+def single_bit(position: Column) -> Column:
+    """A 64-bit word in which only one bit is set, the one named by the lowest six bits of `position`."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.bitwiseAND(63).cast("int"))

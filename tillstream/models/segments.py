@@ -1,5 +1,7 @@
 """Segments of users by how much they view, add to the cart, buy and spend: k-means on a logarithmic scale."""
 
+import sys
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +47,9 @@ def segment_users(events: DataFrame, segments: int, seed: int) -> DataFrame:
     profiles = materialize(user_profiles(events))
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector(F.array(*map(F.log1p, PROFILE))))
+    # Absurd prices can add up to infinity, which k-means refuses.
+    coordinates = (F.log1p(F.least(name, F.lit(sys.float_info.max))) for name in PROFILE)
+    points = profiles.withColumn("features", array_to_vector(F.array(*coordinates)))
     return _fit(points, segments, seed).transform(points).drop("features")
 
 

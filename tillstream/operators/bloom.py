@@ -12,7 +12,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.numbers import or_zero
+from tillstream.functions.numbers import or_zero, single_bit
 from tillstream.sources.tables import KeyedTable, TableSpec
 
 # Four values a word and six bits a value give about 0.4% false positives.
@@ -29,12 +29,13 @@ def _word_no(value: Column, word_count: int) -> Column:
 def _bits(value: Column) -> Column:
     """Each six bits of a second hash pick one of the 64 positions."""
     source = F.xxhash64(F.lit("bits"), value)
-    positions = (F.shiftright(source, 6 * index).bitwiseAND(63).cast("int") for index in range(BITS_PER_VALUE))
-    return reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("bigint"), at) for at in positions))
+    return reduce(Column.bitwiseOR, (single_bit(F.shiftright(source, 6 * index)) for index in range(BITS_PER_VALUE)))
 
 
 @dataclass(frozen=True)
 class BloomFilter:
+    """A stored summary of a set, which may wrongly claim a value but never denies one that it has."""
+
     table: KeyedTable
 
     @classmethod

@@ -84,7 +84,7 @@ def to_payload() -> Column:
     return F.to_json(F.struct(*EVENT_FIELDS)).cast("binary")
 
 
-# DuckDB reads strict JSON only, so single quotes and trailing text are outside what this can check.
+# DuckDB refuses single quotes and trailing text and accepts trailing commas, so this can't check such bodies.
 PARSED_MESSAGES_SQL = rf"""
 WITH decoded AS (
     SELECT partition_no, log_offset, make_timestamp(epoch_us(arrived_at)) AS arrived_at, msg_key, payload,

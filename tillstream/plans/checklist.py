@@ -63,7 +63,7 @@ def _store_figures(events: DataFrame, totals: DataFrame) -> DataFrame:
         F.count_if(status == "no_metrics").alias("sources_without_totals"),
         F.count_if(status == "undercounted").alias("undercounted_sources"),
         F.count_if(status == "unusable").alias("unusable_sources"),
-        (F.try_divide(F.sum("event_count"), F.sum("stored_rows")) - 1).alias("surplus_share"),
+        (F.try_divide(F.sum(F.col("event_count").cast("double")), F.sum("stored_rows")) - 1).alias("surplus_share"),
     )
 
 

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import HOUR, period_no, period_start, seconds_between
-from tillstream.functions.numbers import or_zero
+from tillstream.functions.numbers import or_zero, single_bit
 from tillstream.operators.ordered import MAX, annotate, earlier
 from tillstream.operators.rules import INVALID, JUDGED_MESSAGES_SQL, RAW_RULE, VALID, Rule
-from tillstream.schema import MESSAGE_ID
 from tillstream.sources.datasets import (
     STORE_SNAPSHOT_TIME,
     STORED_EVENTS,
@@ -62,15 +61,29 @@ def freshness_by_source(events: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
-    """Per partition: its range of offsets, how many holes that has and the size of the largest."""
+    """Per partition: its range of offsets, how many holes that has and the size of the largest.
+
+    Offsets are first packed into words of 64 bits, so only one row per word is shuffled and sorted. A hole is
+    then either a run of zeros inside a word, or lies between two words.
+    """
     offset = F.col("log_offset")
-    offsets = annotate(messages.select(*MESSAGE_ID), ["partition_no"], ["log_offset"], previous=earlier(MAX, offset))
-    missing = offset - F.col("previous") - 1
-    return offsets.groupBy("partition_no").agg(
-        F.min(offset).alias("first_offset"),
-        F.max(offset).alias("last_offset"),
-        F.count_if(missing > 0).alias("gaps"),
-        or_zero(F.max(missing)).alias("longest_gap"),
+    words = materialize(
+        messages.groupBy("partition_no", F.shiftright(offset, 6).alias("word_no")).agg(
+            F.min(offset).alias("first"), F.max(offset).alias("last"), F.bit_or(single_bit(offset)).alias("bits")
+        )
+    )
+    inside = F.transform(F.regexp_extract_all(F.bin("bits"), F.lit("0++(?=1)"), 0), F.length)
+    since_previous = F.nullif(F.col("first") - F.col("previous") - 1, F.lit(0))
+    return (
+        annotate(words, ["partition_no"], ["word_no"], previous=earlier(MAX, F.col("last")))
+        .withColumn("holes", F.array_compact(F.concat(inside, F.array(since_previous))))
+        .groupBy("partition_no")
+        .agg(
+            F.min("first").alias("first_offset"),
+            F.max("last").alias("last_offset"),
+            F.sum(F.size("holes")).alias("gaps"),
+            or_zero(F.max(F.array_max("holes"))).alias("longest_gap"),
+        )
     )
 
 

@@ -114,7 +114,7 @@ def snapshot_growth(exported: DataFrame) -> DataFrame:
         "event_count",
         "total_revenue",
         restarted.alias("restarted"),
-        (F.col("event_count") - or_zero(base["event_count"])).alias("events_added"),
+        F.try_subtract("event_count", or_zero(base["event_count"])).alias("events_added"),
         F.when(is_finite(revenue_added), to_cents(revenue_added)).alias("revenue_added"),
     )
 

@@ -35,9 +35,12 @@ def is_single_machine(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The width for shuffles that adaptive execution can't resize, such as those into stream state."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(configured, spark.sparkContext.defaultParallelism) if is_single_machine(spark) else configured
+    """The width for shuffles that adaptive execution can't resize, such as those into stream state.
+
+    It is the configured one, but a cluster gets a partition for every core and one machine no more than that.
+    """
+    configured, cores = int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
+    return min(configured, cores) if is_single_machine(spark) else max(configured, cores)
 
 
 @contextmanager

@@ -229,7 +229,7 @@ class KeyedTable(ParquetTable):
         """Like read, with the number of the write that each row came from."""
         commits = self._commits()
         rows = self._scan(commits, where, among)
-        if len(commits) > 1 or self.spec.precedence:
+        if self._may_repeat_keys(commits):
             rows = self._winners(rows)
         return rows.where(~F.col(REMOVED)).select(*self.spec.columns, VERSION)
 
@@ -244,6 +244,11 @@ class KeyedTable(ParquetTable):
     def _stored_columns(self) -> Mapping[str, str]:
         return {**self.spec.columns, **self.spec.precedence, VERSION: "bigint", REMOVED: "boolean"}
 
+    def _may_repeat_keys(self, commits: list[_Commit]) -> bool:
+        """A merge or a replacement leaves one row per key, so a compacted table is read without a shuffle."""
+        has_plain_upsert = any(commit.first == commit.last for commit in commits)
+        return len(commits) > 1 or (has_plain_upsert and bool(self.spec.precedence))
+
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.spec.key, [*self.spec.precedence, VERSION])
 
