@@ -6,7 +6,7 @@ import pytest
 from tests.comparing import assert_rows
 from tillstream.catalog import QUERIES
 from tillstream.cli import main
-from tillstream.plans.expectations import validation_snapshot
+from tillstream.plans.expectations import STANDARD_REPLAY, Expectation, validation_snapshot
 from tillstream.plans.job_logs import job_run_history
 from tillstream.plans.reconciliation import store_backlog_audit
 from tillstream.plans.warehouse import warehouse_latest_events, warehouse_merge_export, warehouse_totals_lag
@@ -104,6 +104,9 @@ def test_an_export_between_two_folders_needs_no_deployment(spark, small_dir, tmp
     ("arguments", "complaint"),
     [
         (["report"], "root"),
+        (["report", "--root", "/nowhere"], "no deployment in /nowhere"),
+        (["report", "--expected", "/nowhere"], "expected values"),
+        (["query", "ingest_events", "/nowhere"], "/nowhere/topic_messages.parquet"),
         (["export", "events", "--changes", "--data", "/nowhere"], "--changes"),
         (["check", "--limit", "mood=1"], "invalid_share"),
         (["report", "--data", "/nowhere"], "no table stored_events"),
@@ -121,6 +124,10 @@ def test_everything_is_listed_with_its_purpose(capsys):
     assert all(f"  {name}: " in printed for name in [*JOBS, *QUERIES])
 
 
+def test_the_example_expectation_is_that_of_the_smoke_replay():
+    assert Expectation.from_file(str(EXAMPLES / "smoke_expected.toml")) == STANDARD_REPLAY
+
+
 def test_settings_come_from_a_file_with_overrides_on_top(tmp_path):
     example = Settings.from_file(str(EXAMPLES / "deployment.toml"), drain=True)
     assert isinstance(example.topic, KafkaTopic) and example.drain and len(example.connectors) == 4

@@ -7,7 +7,8 @@ from tests.comparing import assert_rows
 from tillstream.operators.coercion import coerce_events, coerce_totals
 from tillstream.plans import report
 from tillstream.plans.expectations import Expectation, SourceTotal, check_store
-from tillstream.sources.datasets import METRICS_DUMP, REPLAY_EVENTS, STORED_EVENTS, STORED_METRICS, TableUnavailable
+from tillstream.sources.datasets import METRICS_DUMP, REPLAY_EVENTS, STORED_EVENTS, STORED_METRICS
+from tillstream.sources.tables import Connector, ConnectorTable, TableUnavailable
 
 
 @pytest.fixture
@@ -77,3 +78,5 @@ def test_a_table_that_cannot_be_read_is_named(spark, tmp_path):
     (tmp_path / "stored_events.parquet").write_text("made up for the test, and not Parquet")
     with pytest.raises(TableUnavailable, match="stored_events .* can't be read"):
         report.dashboard_report(spark, str(tmp_path))
+    with pytest.raises(TableUnavailable, match="stored_metrics can't be read from its store: .*no-such-store"):
+        ConnectorTable(spark, Connector("no-such-store"), STORED_METRICS).read()

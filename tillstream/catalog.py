@@ -47,6 +47,8 @@ from tillstream.streaming import (
 
 
 class Query(NamedTuple):
+    """A query's function and, if there is one, the DuckDB statement with the same result."""
+
     run: Callable[..., DataFrame]
     sql: str | None = None
 

@@ -9,6 +9,7 @@ from dataclasses import fields
 from datetime import datetime, timedelta
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from tillstream.catalog import QUERIES
 from tillstream.logs import log_to_console, log_to_file
 from tillstream.plans import checklist, report
 from tillstream.plans.backfill import rebuild_totals
+from tillstream.plans.expectations import STANDARD_REPLAY, Expectation
 from tillstream.plans.export import EVENTS_EXPORT, TOTALS_EXPORT
 from tillstream.session import build_session
 from tillstream.settings import Settings, SettingsError, parse_instant, parse_start
@@ -24,11 +26,10 @@ from tillstream.sources.datasets import (
     REPLAY_EVENTS,
     STORED_EVENTS,
     STORED_METRICS,
-    TableUnavailable,
     dump_path,
     load_as_found,
 )
-from tillstream.sources.tables import AppendTable
+from tillstream.sources.tables import AppendTable, TableUnavailable
 from tillstream.sources.text_files import read_lines, read_log_files
 from tillstream.sources.topics import FolderTopic
 from tillstream.streaming import replay
@@ -47,6 +48,7 @@ _PARAMETER_READERS: dict[type, Callable[[str], Any]] = {
     datetime: parse_instant,
     timedelta: lambda seconds: timedelta(seconds=float(seconds)),
     Sequence[str]: lambda text: text.split(","),
+    Expectation: Expectation.from_file,
 }
 
 
@@ -54,18 +56,28 @@ def _session(args: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(f"tillstream {args.command}", args.master, dict(args.conf))
 
 
-def _deployment(args: argparse.Namespace, **fixed: Any) -> Deployment:
+def _settings(args: argparse.Namespace, **fixed: Any) -> Settings:
     flags = {name: getattr(args, name, None) for name in ("root", "topic", "start", "drain", "trigger_seconds")}
     given = {name: value for name, value in flags.items() if value is not None}
-    settings = Settings.from_file(args.config, **{**given, **fixed})
+    return Settings.from_file(args.config, **{**given, **fixed})
+
+
+def _deployment(args: argparse.Namespace, **fixed: Any) -> Deployment:
+    """The deployment, which is created if it is new."""
+    settings = _settings(args, **fixed)
     return Deployment(_session(args), settings)
 
 
+def _existing_deployment(args: argparse.Namespace) -> Deployment:
+    settings = _settings(args)
+    return Deployment.existing(_session(args), settings)
+
+
 def _store(args: argparse.Namespace) -> Callable[..., DataFrame]:
     """A reader of the store's tables: those in --data if it is given, else the deployment's."""
     if args.data:
         return lambda spec: load_as_found(_session(args), args.data, spec)
-    deployment = _deployment(args)
+    deployment = _existing_deployment(args)
     return lambda spec: deployment.store_table(spec).read()
 
 
@@ -86,7 +98,7 @@ def stream(args: argparse.Namespace) -> None:
 
 def show(args: argparse.Namespace) -> None:
     """Print the current result of a streaming job, or the recorded progress of all of them."""
-    deployment = _deployment(args)
+    deployment = _existing_deployment(args)
     _show(args, ProgressRecorder(deployment).table.read() if args.job == PROGRESS else JOBS[args.job].read(deployment))
 
 
@@ -96,12 +108,12 @@ def export(args: argparse.Namespace) -> None:
     if args.changes:
         if args.data or args.warehouse or args.accept:
             raise SettingsError("--changes exports all that is new in a deployment to its own warehouse.")
-        export_changes(_deployment(args), chosen)
+        export_changes(_existing_deployment(args), chosen)
         return
     if args.warehouse:
         target = AppendTable(_session(args), args.warehouse, chosen.target)
     else:
-        target = _deployment(args).warehouse_table(chosen.target)
+        target = _existing_deployment(args).warehouse_table(chosen.target)
     run = chosen.run(_store(args)(chosen.source), target, F.expr(args.accept) if args.accept else None)
     if run.refused:
         _show(args, run.refused_rows)
@@ -114,8 +126,9 @@ def flow(args: argparse.Namespace) -> None:
 
 def print_report(args: argparse.Namespace) -> None:
     """Print the report on the store: health, checks, charts and events."""
+    expected = Expectation.from_file(args.expected) if args.expected else STANDARD_REPLAY
     store = _store(args)
-    for title, rows in report.sections(store(STORED_EVENTS), store(STORED_METRICS), args.source).items():
+    for title, rows in report.sections(store(STORED_EVENTS), store(STORED_METRICS), args.source, expected).items():
         print(title)
         _show(args, rows)
 
@@ -127,7 +140,7 @@ def check(args: argparse.Namespace) -> int:
     except (TypeError, ValueError) as error:
         names = ", ".join(field.name for field in fields(checklist.Limits))
         raise SettingsError(f"A limit is a number for one of: {names}.") from error
-    deployment = _deployment(args)
+    deployment = _existing_deployment(args)
     spark = deployment.spark
     messages = deployment.topic.read(spark)
     checks = checklist.check_health(
@@ -176,7 +189,7 @@ def backfill(args: argparse.Namespace) -> None:
 
 def compact(args: argparse.Namespace) -> None:
     """Rewrite the events and totals tables without their replaced rows. The core jobs must not be running."""
-    deployment = _deployment(args)
+    deployment = _existing_deployment(args)
     for spec in (STORED_EVENTS, STORED_METRICS):
         table = deployment.keyed_table(spec)
         table.compact()
@@ -186,7 +199,7 @@ def compact(args: argparse.Namespace) -> None:
 
 def dump(args: argparse.Namespace) -> None:
     """Copy the topic, the store and the warehouse to one folder of plain Parquet, for queries to run on."""
-    deployment = _deployment(args)
+    deployment = _existing_deployment(args)
     deployment.dump(args.folder)
     if args.logs:
         read_log_files(deployment.spark, args.logs).write.parquet(dump_path(args.folder, JOB_LOG_LINES))
@@ -274,6 +287,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add = command("report", print_report, deployed)
     add("--data", help="data folder to report on, in place of the deployment's store")
+    add("--expected", help="TOML file with the expected values, in place of those of the smoke replay")
     add("--source", default=report.ALL_SOURCES, help="list only this source's events")
 
     add = command("check", check, deployed)
@@ -301,10 +315,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run a command. The exit status is 1 for a failed health check, and 2 if settings or inputs can't be used."""
     args = build_parser().parse_args(argv)
     try:
         with log_to_console():
             return args.action(args) or 0
-    except (SettingsError, TableUnavailable) as error:
+    except (SettingsError, TableUnavailable, AnalysisException) as error:
         print(f"tillstream: {error}", file=sys.stderr)
         return 2

@@ -17,6 +17,7 @@ def micros(length: timedelta) -> int:
 
 
 def shift(instant: Column | str, by: timedelta) -> Column:
+    """The instant an exact length of time later, whatever daylight saving does in between."""
     return F.timestamp_micros(F.unix_micros(instant) + micros(by))
 
 
@@ -28,6 +29,7 @@ def period_no(instant: Column | str, length: timedelta) -> Column:
 
 
 def period_start(number: Column, length: timedelta) -> Column:
+    """The instant at which a period numbered by period_no begins."""
     return F.timestamp_micros(number.cast("long") * micros(length))
 
 

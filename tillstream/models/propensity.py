@@ -32,6 +32,8 @@ log = job_logger("propensity")
 
 
 class Quality(NamedTuple):
+    """How predictions fit outcomes. Well calibrated ones have a mean probability near the bought share."""
+
     additions: int
     bought_share: float | None
     mean_probability: float | None

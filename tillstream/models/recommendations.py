@@ -118,6 +118,7 @@ def _rank_by_users(met: DataFrame, within: Sequence[str], item: str) -> DataFram
 
 
 def count_hits(recommended: DataFrame, held_out: DataFrame) -> int:
+    """The number of recommendations whose user has an event for the product among the held-out ones."""
     pair = ["user_id", "product_id"]
     return recommended.join(held_out.select(*pair).distinct(), pair).count()
 

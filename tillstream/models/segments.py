@@ -18,6 +18,7 @@ MAX_STARTS = 5
 
 
 def user_profiles(events: DataFrame) -> DataFrame:
+    """Each user's number of events of each type, and the sum of their purchases' finite, positive prices."""
     event_type, price = F.col("event_type"), F.col("price")
     return (
         events.where(F.col("user_id").isNotNull())

@@ -38,4 +38,5 @@ def coerce_totals(totals: DataFrame) -> DataFrame:
 
 
 def nan_as_missing(table: DataFrame) -> DataFrame:
+    """Null in place of NaN, in every column of doubles."""
     return table.withColumns({name: nan_to_null(F.col(name)) for name, kind in table.dtypes if kind == "double"})

@@ -43,6 +43,7 @@ class Look:
     includes_own: bool = False
 
     def over(self, partition: Sequence[str], order: Sequence[str]) -> Column:
+        """The look as a window function, which sees no further than its own partition."""
         # Looking ahead reverses the order, because frames that end at the last row take quadratic time.
         window = Window.partitionBy(*partition).orderBy(*(F.desc(name) if self.ahead else name for name in order))
         last_row = Window.currentRow if self.includes_own else -1
@@ -57,14 +58,17 @@ class Look:
 
 
 def earlier(fold: Fold, value: Column) -> Look:
+    """Fold the rows before a row."""
     return Look(fold, value)
 
 
 def so_far(fold: Fold, value: Column) -> Look:
+    """Fold the rows up to and including a row."""
     return Look(fold, value, includes_own=True)
 
 
 def later(fold: Fold, value: Column) -> Look:
+    """Fold the rows after a row."""
     return Look(fold, value, ahead=True)
 
 

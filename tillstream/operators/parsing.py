@@ -53,10 +53,12 @@ def _computed_once(value: Column) -> Column:
 
 
 def with_price_value(events: DataFrame) -> DataFrame:
+    """Add the number that the price reads as, or null."""
     return events.withColumn("price_value", _computed_once(read_number(F.col("price"))))
 
 
 def with_event_instant(events: DataFrame) -> DataFrame:
+    """Add the instant that the event time reads as, or null."""
     return events.withColumn("event_instant", _computed_once(read_time(F.col("event_time"))))
 
 

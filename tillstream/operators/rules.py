@@ -40,6 +40,7 @@ class Rule:
         return read_events(messages, list(dict.fromkeys([*self.fields, *also])))
 
     def read_valid(self, messages: DataFrame, *also: str) -> DataFrame:
+        """Like read, without the messages that fail."""
         return self.valid(self.read(messages, *also))
 
     def is_sound(self, field: str) -> Column:
@@ -49,10 +50,12 @@ class Rule:
         return F.col("price_value" if field == "price" else field).isNotNull()
 
     def passes(self, *, apart_from: str | None = None) -> Column:
+        """Whether all checks hold, or all but that of one field; never null."""
         checks = (self.is_sound(field) for field in self.fields if field != apart_from)
         return reduce(operator.and_, checks, F.lit(True))
 
     def verdict(self) -> Column:
+        """One of VERDICTS."""
         verdict = F.when(self.passes(), VALID)
         if not self.reject_undecided:
             verdict = verdict.when(F.col("event_type").isNull() & self.passes(apart_from="event_type"), UNDECIDED)
@@ -63,6 +66,7 @@ class Rule:
         return [F.when(~self.is_sound(field), field) for field in self.fields]
 
     def count(self, verdict: str) -> Column:
+        """An aggregate that counts the events with a verdict."""
         return F.count_if(self.verdict() == verdict)
 
     def valid(self, events: DataFrame) -> DataFrame:

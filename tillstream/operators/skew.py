@@ -21,6 +21,7 @@ MAX_BROADCAST_ROWS = 2_000_000
 
 
 def group_hash(keys: Sequence[str]) -> Column:
+    """A fixed-width stand-in for a group's keys, which is never null."""
     return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
 
 
@@ -88,6 +89,7 @@ class Salting:
         return self._hot.attach(rows, "_slices").withColumn("_salt", salt).drop("_slices")
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
+        """Copy the lookup row of each hot key once for every salt."""
         if not self._hot:
             return lookup
         salts = F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1)

@@ -25,9 +25,11 @@ class Spans:
     measures: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
 
     def find(self, rows: DataFrame, time: str) -> DataFrame:
+        """The spans of the instants in the column `time`."""
         return self.merge(self.assign(self.fragments(rows, time)))
 
     def fragments(self, rows: DataFrame, time: str) -> DataFrame:
+        """Pieces of spans, one per key and stretch. They have the columns of spans and can be mixed with those."""
         return self._aggregate(rows, period_no(time, self.gap), time, time)
 
     def assign(self, fragments: DataFrame) -> DataFrame:
@@ -42,6 +44,7 @@ class Spans:
         )
 
     def merge(self, assigned: DataFrame) -> DataFrame:
+        """Join the assigned fragments of each span into one row."""
         return self._aggregate(assigned, F.col("merged_start"), "span_start", "span_end")
 
     def _aggregate(self, rows: DataFrame, part: Column, start: str, end: str) -> DataFrame:

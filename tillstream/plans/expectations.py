@@ -1,8 +1,10 @@
 """Checking the store against what an operator expects to find in it after a replay."""
 
+import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import NamedTuple
+from pathlib import Path
+from typing import NamedTuple, Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,7 @@ from tillstream.functions.numbers import same_cents
 from tillstream.logs import job_logger
 from tillstream.operators.coercion import coerce_totals
 from tillstream.schema import TOTALS_FIELDS
+from tillstream.settings import SettingsError
 from tillstream.sources.datasets import EXPECTED_TOTALS, STORED_EVENTS, STORED_METRICS, load, load_as_found
 
 log = job_logger("report")
@@ -30,6 +33,16 @@ class Expectation:
     metric_rows: int
     sources: Mapping[str, SourceTotal]
 
+    @classmethod
+    def from_file(cls, path: str) -> Self:
+        """Read a TOML file with the two sizes and a table `sources`, whose entries have `events` and `revenue`."""
+        try:
+            values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+            sources = {name: SourceTotal(**total) for name, total in values.pop("sources", {}).items()}
+            return cls(**values, sources=sources)
+        except (OSError, TypeError, ValueError) as error:
+            raise SettingsError(f"The expected values can't be used: {error}") from error
+
 
 # The outcome of the three-event smoke replay that follows a clean reset.
 STANDARD_REPLAY = Expectation(3, 2, {"web": SourceTotal(2, 39.98), "mobile": SourceTotal(1, 59.50)})

@@ -42,6 +42,8 @@ class ExportRun:
 
 @dataclass(frozen=True)
 class Export:
+    """A table of the store, its counterpart in the warehouse, and how rows are converted on the way."""
+
     source: TableSpec
     target: TableSpec
     convert: Callable[[DataFrame], DataFrame]

@@ -50,6 +50,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_entries(lines: DataFrame) -> DataFrame:
+    """The parsed lines that are entries."""
     return parse_lines(lines).where(F.col("logged_at").isNotNull())
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.text import read_time
 from tillstream.schema import EVENT_FIELDS, MESSAGE_ID, TOTALS_FIELDS
 from tillstream.sources import files
-from tillstream.sources.tables import AppendTable, KeyedTable, TableSpec
+from tillstream.sources.tables import AppendTable, KeyedTable, TableSpec, TableUnavailable
 from tillstream.sources.text_files import read_log_files
 
 TOPIC_MESSAGES = TableSpec(
@@ -57,10 +57,6 @@ BYTES_PER_READ_TASK = 4 << 20
 BYTES_PER_PARSE_TASK = 256 << 10
 
 
-class TableUnavailable(RuntimeError):
-    """A table is missing or can't be read."""
-
-
 def as_exported(spec: TableSpec) -> TableSpec:
     """The table as exports deliver it, with instants as ISO text."""
     columns = {name: "string" if kind == "timestamp" else kind for name, kind in spec.columns.items()}

@@ -45,6 +45,7 @@ class IterationState:
         self._folder: str | None = None
 
     def advance(self, rows: DataFrame) -> DataFrame:
+        """Write the next state, which may be computed from the last, and then drop the last."""
         previous, self._folder = self._folder, new_folder(rows.sparkSession)
         state = _written(rows, self._folder)
         if previous:

@@ -11,6 +11,8 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple, Self
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,10 @@ MAX_MERGE_BYTES = 32 << 30
 READER_GRACE_SECONDS = 24 * 3600
 
 
+class TableUnavailable(RuntimeError):
+    """A table is missing or can't be read."""
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table's name and column types.
@@ -84,6 +90,7 @@ class ParquetTable:
         self._superseded_at: dict[str, float] = {}
 
     def is_new(self) -> bool:
+        """Whether nothing has been written yet."""
         return not self._commits()
 
     def version(self) -> int:
@@ -274,9 +281,15 @@ class ConnectorTable:
         self.spec = spec
 
     def read(self) -> DataFrame:
-        return _conform(self.spark.read.load(format=self.connector.format, **self.connector.options), self.spec.columns)
+        try:
+            stored = self.spark.read.load(format=self.connector.format, **self.connector.options)
+            return _conform(stored, self.spec.columns)
+        except (PySparkException, Py4JJavaError) as error:
+            cause = " ".join(str(error).splitlines()[:2])
+            raise TableUnavailable(f"The table {self.spec.name} can't be read from its store: {cause}") from error
 
     def append(self, rows: DataFrame) -> int:
+        """Write the rows and return their number. Without rows the store isn't contacted."""
         with cached(_conform(rows, self.spec.columns)) as kept:
             count = kept.count()
             if count:

@@ -91,6 +91,7 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def reader_options(self, start: StartPosition) -> dict[str, str]:
+        """The options for Spark's Kafka source. Partitions without a message after a start time begin at their end."""
         options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, **self.options}
         if isinstance(start, datetime):
             options["startingTimestamp"] = str(int(start.timestamp() * 1000))
@@ -138,6 +139,7 @@ Topic = FolderTopic | KafkaTopic
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
+    """The rows of Spark's Kafka source as messages."""
     return records.select(
         F.col("partition").cast("bigint").alias("partition_no"),
         F.col("offset").alias("log_offset"),

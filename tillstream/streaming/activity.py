@@ -65,6 +65,7 @@ def start_user_sessions(deployment: Deployment, gap: timedelta = VISIT_GAP) -> S
 
 
 def read_user_sessions(deployment: Deployment) -> DataFrame:
+    """All visits so far, from their first event to their last."""
     sessions = deployment.keyed_table(USER_SESSIONS).read()
     return sessions.withColumnsRenamed({"span_start": "session_start", "span_end": "session_end"})
 

@@ -34,6 +34,11 @@ _GENERATION = "generation-"
 JobStarter = Callable[["Deployment"], StreamingQuery]
 
 
+def _generations(spark: SparkSession, root: str) -> list[int]:
+    names = files.list_names(spark, root)
+    return [int(name.removeprefix(_GENERATION)) for name in names if name.startswith(_GENERATION)]
+
+
 class Deployment:
     """Hands jobs their topic, checkpoints and tables, and runs them."""
 
@@ -42,8 +47,14 @@ class Deployment:
         self.settings = settings
         self.warehouse_dir = f"{settings.root}/warehouse"
         self._streams: list[StreamingQuery] = []
-        names = (name for name in files.list_names(spark, settings.root) if name.startswith(_GENERATION))
-        self._enter_generation(max((int(name.removeprefix(_GENERATION)) for name in names), default=1))
+        self._enter_generation(max(_generations(spark, settings.root), default=1))
+
+    @classmethod
+    def existing(cls, spark: SparkSession, settings: Settings) -> Self:
+        """A deployment that has been used before, so that a mistyped root isn't taken for an empty store."""
+        if not _generations(spark, settings.root):
+            raise SettingsError(f"There is no deployment in {settings.root}.")
+        return cls(spark, settings)
 
     @classmethod
     def temporary(cls, spark: SparkSession, **settings: Any) -> Self:
@@ -73,6 +84,7 @@ class Deployment:
         return self._connected(spec) or AppendTable(self.spark, self.warehouse_dir, spec)
 
     def job(self, name: str, start: StartPosition | None = None) -> Job:
+        """A named reader of the topic. Without a checkpoint it begins at `start` or the deployment's position."""
         checkpoint = f"{self.data_dir}/checkpoints/{name}"
         return Job(self.spark, name, self.topic, start or self._start_position(), checkpoint, self.settings)
 
@@ -83,6 +95,7 @@ class Deployment:
         return tuple(self._streams)
 
     def stop(self) -> None:
+        """Stop the streams that were started through this object."""
         while self._streams:
             self._streams.pop().stop()
 

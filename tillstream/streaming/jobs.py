@@ -14,6 +14,8 @@ Reader = Callable[[Deployment], DataFrame]
 
 
 class StreamingJob(NamedTuple):
+    """How to start a job and, unless it only prints, how to read its result."""
+
     start: JobStarter
     read: Reader | None = None
 

@@ -49,6 +49,7 @@ class Batch(NamedTuple):
 
     @property
     def label(self) -> str:
+        """What a table remembers of the batch, in order to recognise it when it is redone."""
         return f"{self.stream_id}_{self.number}"
 
 

@@ -25,6 +25,7 @@ def tally(rule: Rule) -> list[Column]:
 
 
 def summed_counts() -> list[Column]:
+    """Aggregates that add up rows of a verdict log, to 0 if there are none."""
     return [or_zero(F.sum(name)).alias(name) for name in COUNTS]
 
 
