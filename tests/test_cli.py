@@ -124,6 +124,11 @@ def test_everything_is_listed_with_its_purpose(capsys):
     assert all(f"  {name}: " in printed for name in [*JOBS, *QUERIES])
 
 
+def test_the_catalogue_in_the_docs_is_up_to_date():
+    written = (EXAMPLES.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert all(f"`{name}`: {entry.summary}" in written for name, entry in [*JOBS.items(), *QUERIES.items()])
+
+
 def test_the_example_expectation_is_that_of_the_smoke_replay():
     assert Expectation.from_file(str(EXAMPLES / "smoke_expected.toml")) == STANDARD_REPLAY
 

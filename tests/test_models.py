@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import islice
+from random import Random
 
 import numpy as np
 import pytest
@@ -124,6 +125,46 @@ def test_recommendations_are_complete_for_users_who_know_little_or_nearly_all(sp
     checked_recommendations(spark, write_events(tmp_path, rows))
 
 
+def recommend_by_brute_force(trails):
+    """Rank every product for every user, from each user's products in the order in which they met them."""
+    users = Counter(product for trail in trails.values() for product in trail)
+    by_popularity = sorted(users, key=lambda product: (-users[product], product))
+    reach, meetings = recommendations.NEARBY_STEPS, defaultdict(Counter)
+    for trail in trails.values():
+        for step, product in enumerate(trail):
+            meetings[product].update(trail[max(step - reach, 0) : step] + trail[step + 1 : step + reach + 1])
+
+    def best(scores):
+        return max(scores, key=lambda product: (scores[product], -by_popularity.index(product)))
+
+    def leader(product):
+        chance = recommendations.CHANCE_MARGIN * 2 * reach * users[product]
+        surprise = {other: met - chance * (users[other] / users.total()) for other, met in meetings[product].items()}
+        return min(product, best(surprise), key=by_popularity.index)
+
+    tastes = {user: best(Counter(leader(leader(product)) for product in trail)) for user, trail in trails.items()}
+    for user, known in trails.items():
+        fans = Counter(product for other in trails if tastes[other] == tastes[user] for product in trails[other])
+        ranking = sorted((product for product in by_popularity if product not in known), key=lambda name: -fans[name])
+        yield from ((user, position, product) for position, product in enumerate(ranking[:10], start=1))
+
+
+@pytest.mark.usefixtures("sliced")
+def test_recommendations_equal_a_ranking_of_all_products(spark, tmp_path):
+    rng = Random(6)
+    shelves = [["", *(f"{kind}{number}" for number in range(12))] for kind in ("tea", "tool", "toy")]
+    trails = {f"u{number}": rng.sample(rng.choice(shelves), rng.randint(1, 8)) for number in range(60)}
+    trails["guest"] = rng.sample(sorted(set().union(*shelves)), 33)
+    rows = [
+        stored(f"{user}-{step}-{again}", user_id=user, product_id=product, event_time=at(minutes=step, hours=again))
+        for user, trail in trails.items()
+        for step, product in enumerate(trail)
+        for again in range(1 + step % 2)
+    ]
+    recommended = recommendations.product_recommendations(spark, write_events(tmp_path, rows))
+    assert_rows(recommended, list(recommend_by_brute_force(trails)))
+
+
 def test_forecast_halves_the_error_of_a_flat_guess(spark, large_dir):
     hours = forecast.hourly_volume_forecast(spark, large_dir).toPandas()
     arrivals = [row["arrived_at"] for row in read_table(large_dir, TOPIC_MESSAGES)]
