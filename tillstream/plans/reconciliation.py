@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.numbers import is_finite, or_zero
-from tillstream.operators.ordered import MIN, annotate, earlier
+from tillstream.operators.ordered import MAX, MIN, annotate, earlier, so_far
 from tillstream.operators.parsing import typed
 from tillstream.operators.ranking import latest_per_key
 from tillstream.operators.rules import JUDGED_MESSAGES_SQL, METRIC_RULE, RAW_RULE, Rule
@@ -93,36 +93,34 @@ def follow_up_refusals(messages: DataFrame, rule: Rule = RAW_RULE) -> DataFrame:
     refused_at = F.when(is_refused, arrived_at)
     # At equal times valid messages sort first, so only a strictly later one has a refusal before it.
     order = ["arrived_at", "is_refused", *MESSAGE_ID]
-    corrected_at = F.min(F.when(~is_refused & F.col("refused_before").isNotNull(), arrived_at))
-    status = F.when(corrected_at.isNotNull(), "corrected").when(F.bool_or(~is_refused), "already_stored")
-    return (
-        annotate(attempts, ["event_id"], order, refused_before=earlier(MIN, refused_at))
-        .groupBy("event_id")
-        .agg(
-            F.count_if(is_refused).alias("refusals"),
-            F.min(refused_at).alias("first_refused_at"),
-            corrected_at.alias("corrected_at"),
-            status.otherwise("lost").alias("status"),
-        )
-        .where(F.col("refusals") > 0)
+    followed = annotate(
+        attempts, ["event_id"], order, first_refused_at=so_far(MIN, refused_at), was_stored=so_far(MAX, ~is_refused)
+    )
+    since_refusal = followed.where(F.col("first_refused_at").isNotNull())
+    corrected_at = F.min(F.when(~is_refused, arrived_at))
+    status = F.when(corrected_at.isNotNull(), "corrected").when(F.bool_or("was_stored"), "already_stored")
+    return since_refusal.groupBy("event_id").agg(
+        F.count_if(is_refused).alias("refusals"),
+        F.min("first_refused_at").alias("first_refused_at"),
+        corrected_at.alias("corrected_at"),
+        status.otherwise("lost").alias("status"),
     )
 
 
 def repeated_ids(messages: DataFrame, rule: Rule = METRIC_RULE) -> DataFrame:
     """One row per event id with several valid messages. `surplus_revenue` is what all but the first of them add."""
-    version = ("event_type", "source", "price_value")
-    counted = materialize(rule.read_valid(messages).select("event_id", *version, *ARRIVAL_ORDER))
-    return (
-        annotate(counted, ["event_id"], ARRIVAL_ORDER, sent_before=earlier(MIN, F.col("arrived_at")))
-        .groupBy("event_id")
-        .agg(
-            F.count("*").alias("copies"),
-            F.count_distinct(*version).alias("versions"),
-            F.min("arrived_at").alias("first_arrival"),
-            F.max("arrived_at").alias("last_arrival"),
-            F.sum(F.when(F.col("sent_before").isNotNull(), F.col("price_value"))).alias("surplus_revenue"),
-        )
-        .where(F.col("copies") > 1)
+    fields = ("event_type", "source", "price_value")
+    counted = materialize(rule.read_valid(messages).select("event_id", *fields, *ARRIVAL_ORDER))
+    version = F.struct(*fields)
+    original = earlier(MIN, F.struct(*ARRIVAL_ORDER, version.alias("version")))
+    # Only the repeats go on to be aggregated. Each carries what is needed of its id's first message.
+    repeats = annotate(counted, ["event_id"], ARRIVAL_ORDER, original=original).where(F.col("original").isNotNull())
+    return repeats.groupBy("event_id").agg(
+        (F.count("*") + 1).alias("copies"),
+        (F.count_distinct(F.when(version != F.col("original.version"), version)) + 1).alias("versions"),
+        F.min("original.arrived_at").alias("first_arrival"),
+        F.max("arrived_at").alias("last_arrival"),
+        F.sum("price_value").alias("surplus_revenue"),
     )
 
 
