@@ -49,7 +49,7 @@ def assert_rows(actual: DataFrame | Sequence[Sequence], expected: Sequence[Seque
     assert len(found) == len(wanted), f"got {len(found)} rows, expected {len(wanted)}"
 
 
-def assert_same_result(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_result(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same column names, types and rows."""
     found, wanted = _as_table(actual), _as_table(expected)
     assert found.column_names == wanted.column_names

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import write_odd_tables
-from tillstream.operators.skew import SLICE_ROWS_SETTING
+from tests.session_settings import FOREIGN, SLICED
 from tillstream.session import build_session, overridden
 from tillstream.streaming.deployment import Deployment
 
@@ -28,15 +28,13 @@ def spark() -> SparkSession:
 
 @pytest.fixture
 def sliced(spark: SparkSession) -> Iterator[None]:
-    """Slices of a few rows and no automatic broadcasts, so that small inputs take the paths of huge ones."""
-    with overridden(spark, {SLICE_ROWS_SETTING: "10", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with overridden(spark, SLICED):
         yield
 
 
 @pytest.fixture
 def foreign_session(spark: SparkSession) -> Iterator[None]:
-    """A zone with daylight saving and a half-hour offset, and lenient casts. No result may depend on either."""
-    with overridden(spark, {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.ansi.enabled": "false"}):
+    with overridden(spark, FOREIGN):
         yield
 
 

@@ -1,27 +1,43 @@
-"""Every query whose result SQL can state is held against DuckDB."""
+"""Every query whose result SQL can state is held against DuckDB, and every query must accept empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.comparing import assert_same_result, run_sql
+from tests.session_settings import FOREIGN, SLICED
 from tillstream.catalog import QUERIES
+from tillstream.session import overridden
 
-pytestmark = pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.sql])
+SETTINGS_BY_TABLES = {"small_dir": {}, "odd_dir": SLICED | FOREIGN, "empty_dir": {}}
 
 
-def check(spark, name, data_dir):
-    expected = run_sql(data_dir, QUERIES[name].sql)
-    assert_same_result(QUERIES[name].run(spark, data_dir), expected)
-    return expected.num_rows
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The future result of each selected case. Tiny queries leave most cores idle, so several run side by side."""
+    folders = {tables: request.getfixturevalue(tables) for tables in SETTINGS_BY_TABLES}
 
+    def run(name, tables):
+        session = spark.newSession()
+        with overridden(session, SETTINGS_BY_TABLES[tables]):
+            return QUERIES[name].run(session, folders[tables]).toArrow()
 
-def test_on_sample_tables(spark, name, small_dir):
-    check(spark, name, small_dir)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.usefixtures("sliced", "foreign_session")
-def test_on_odd_tables_with_hot_groups(spark, name, odd_dir):
-    assert check(spark, name, odd_dir) > 0
+@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.sql])
+@pytest.mark.parametrize("tables", SETTINGS_BY_TABLES)
+def test_a_query_agrees_with_its_sql(request, results, name, tables):
+    expected = run_sql(request.getfixturevalue(tables), QUERIES[name].sql)
+    assert_same_result(results[name, tables].result(), expected)
+    if tables == "odd_dir":
+        assert expected.num_rows > 0
 
 
-def test_on_empty_tables(spark, name, empty_dir):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if not query.sql])
+@pytest.mark.parametrize("tables", ["empty_dir"])
+def test_a_query_without_sql_accepts_empty_tables(results, name, tables):
+    assert results[name, tables].result().num_rows == (168 if name == "hourly_volume_forecast" else 0)

@@ -6,6 +6,7 @@ import pytest
 from tests.comparing import assert_rows
 from tillstream.catalog import QUERIES
 from tillstream.cli import main
+from tillstream.plans.checklist import health_checklist
 from tillstream.plans.expectations import STANDARD_REPLAY, Expectation, validation_snapshot
 from tillstream.plans.job_logs import job_run_history
 from tillstream.plans.reconciliation import store_backlog_audit
@@ -41,6 +42,7 @@ def test_the_smoke_replay_passes_the_standard_checks_and_reaches_the_warehouse(s
 
     run("dump", tmp_path / "dump", "--root", tmp_path)
     assert_rows(warehouse_totals_lag(spark, str(tmp_path / "dump")).select("status"), [("current",)] * 2)
+    assert "failing_jobs" not in {row.check_name for row in health_checklist(spark, str(tmp_path / "dump")).collect()}
     assert warehouse_merge_export(spark, str(tmp_path / "dump")).isEmpty()
     assert_rows(store_backlog_audit(spark, str(tmp_path / "dump")), [("web", 0, 0, 2, None), ("mobile", 0, 0, 1, None)])
 
@@ -99,6 +101,13 @@ def test_an_export_between_two_folders_needs_no_deployment(spark, small_dir, tmp
     assert list((tmp_path / "warehouse_metrics").rglob("*.parquet"))
 
 
+def test_an_outside_store_can_be_exported_before_any_job_has_run(spark, odd_dir, tmp_path):
+    store = f'{{ format = "parquet", options = {{ path = "{odd_dir}/stored_events.parquet" }} }}'
+    (tmp_path / "own.toml").write_text(f'root = "{tmp_path}/new"\nconnectors.stored_events = {store}')
+    run("export", "events", "--config", tmp_path / "own.toml")
+    assert warehouse_latest_events(spark, f"{tmp_path}/new/warehouse").count() == 500
+
+
 @pytest.mark.usefixtures("spark")
 @pytest.mark.parametrize(
     ("arguments", "complaint"),

@@ -10,7 +10,6 @@ import pytest
 
 from tests.building import at, event, message, read_table, stored, write_events, write_topic
 from tests.comparing import assert_rows, assert_same_result, run_sql
-from tillstream.catalog import QUERIES
 from tillstream.models import forecast, missing_source, propensity, recommendations, segments
 from tillstream.sources.datasets import STORED_EVENTS, TOPIC_MESSAGES, load
 
@@ -225,8 +224,3 @@ def test_unreported_revenue_goes_to_the_source_of_the_visit(spark, tmp_path):
     data_dir = write_topic(tmp_path, [message(offset, body) for offset, body in enumerate(bodies)])
     result = missing_source.infer_missing_source(spark, data_dir).drop("held_out_events", "held_out_recall")
     assert_rows(result, [("web", 30, 300.0, 1, 3.0), ("mail", 12, 120.0, 2, 7.0)])
-
-
-@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if not query.sql])
-def test_queries_without_sql_accept_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name].run(spark, empty_dir).collect()) == (168 if name == "hourly_volume_forecast" else 0)

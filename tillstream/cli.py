@@ -110,11 +110,12 @@ def export(args: argparse.Namespace) -> None:
             raise SettingsError("--changes exports all that is new in a deployment to its own warehouse.")
         export_changes(_existing_deployment(args), chosen)
         return
+    stored = _store(args)(chosen.source)
     if args.warehouse:
         target = AppendTable(_session(args), args.warehouse, chosen.target)
     else:
-        target = _existing_deployment(args).warehouse_table(chosen.target)
-    run = chosen.run(_store(args)(chosen.source), target, F.expr(args.accept) if args.accept else None)
+        target = _deployment(args).warehouse_table(chosen.target)
+    run = chosen.run(stored, target, F.expr(args.accept) if args.accept else None)
     if run.refused:
         _show(args, run.refused_rows)
 

@@ -19,6 +19,7 @@ INCIDENT_DEVIATIONS = 4
 # Where hours are left out, the daily and the weekly rhythm each skew the other's estimate, so they are fitted in turns.
 FITTING_TURNS = 6
 
+# Turns the median of squared errors, which incidents barely move, into their variance.
 _MEDIAN_SQUARED_NORMAL = NormalDist().inv_cdf(0.75) ** 2
 
 

@@ -13,7 +13,7 @@ from tillstream.functions.clock import seconds_between
 from tillstream.operators.rules import INVALID, JUDGED_MESSAGES_SQL, RAW_RULE, UNDECIDED, Rule
 from tillstream.plans.job_logs import FAILED, FILE, PARSED_LINES_SQL, WROTE, parse_entries
 from tillstream.plans.reconciliation import RECONCILED_TOTALS_SQL, reconcile_totals
-from tillstream.sources.datasets import JOB_LOG_LINES, STORED_EVENTS, STORED_METRICS, load, load_messages
+from tillstream.sources.datasets import JOB_LOG_LINES, STORED_EVENTS, STORED_METRICS, has_table, load, load_messages
 
 PASS, FAIL = "pass", "fail"
 
@@ -97,7 +97,8 @@ def check_health(
 
 def health_checklist(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Pass or fail for each sign of a healthy installation: error rate, freshness, sound totals and working jobs."""
-    events, totals, log_lines = (load(spark, data_dir, spec) for spec in (STORED_EVENTS, STORED_METRICS, JOB_LOG_LINES))
+    events, totals = (load(spark, data_dir, spec) for spec in (STORED_EVENTS, STORED_METRICS))
+    log_lines = load(spark, data_dir, JOB_LOG_LINES) if has_table(spark, data_dir, JOB_LOG_LINES) else None
     return check_health(load_messages(spark, data_dir), events, totals, log_lines, limits)
 
 

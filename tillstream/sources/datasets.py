@@ -73,11 +73,15 @@ def dump_path(data_dir: str, spec: TableSpec) -> str:
     return f"{data_dir.rstrip('/')}/{spec.name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> bool:
+    return files.exists(spark, dump_path(data_dir, spec)) or files.exists(spark, f"{data_dir}/{spec.name}")
+
+
 def load(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """The table with its declared columns."""
     if files.exists(spark, dump_path(data_dir, spec)):
         return spark.read.schema(spec.schema).parquet(dump_path(data_dir, spec))
-    if not files.exists(spark, f"{data_dir}/{spec.name}"):
+    if not has_table(spark, data_dir, spec):
         raise TableUnavailable(f"There is no table {spec.name} in {data_dir}.")
     if spec == JOB_LOG_LINES:
         return read_log_files(spark, f"{data_dir}/{spec.name}")

@@ -51,8 +51,8 @@ class Deployment:
 
     @classmethod
     def existing(cls, spark: SparkSession, settings: Settings) -> Self:
-        """A deployment that has been used before, so that a mistyped root isn't taken for an empty store."""
-        if not _generations(spark, settings.root):
+        """A deployment that has been used or has outside stores, so that a mistyped root isn't taken as empty."""
+        if not settings.connectors and not _generations(spark, settings.root):
             raise SettingsError(f"There is no deployment in {settings.root}.")
         return cls(spark, settings)
 
