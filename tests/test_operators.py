@@ -90,8 +90,9 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
 def test_narrowing_keeps_the_wanted_keys_with_and_without_a_broadcast(spark, skewed, monkeypatch, broadcast_limit):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_limit)
     rows, table = skewed
-    narrowed = skew.narrow_to(table, columns(spark, key=[None, "k1", "k1"]))
-    assert_rows(narrowed, [row for row in rows if row[0] in (None, "k1")])
+    wanted, expected = columns(spark, key=[None, "k1", "k1"]), [row for row in rows if row[0] in (None, "k1")]
+    assert_rows(skew.narrow_to(table, wanted), expected)
+    assert_rows(skew.prefilter(table, wanted), expected if broadcast_limit else rows)
 
 
 def test_the_latest_row_is_taken_whole(spark):

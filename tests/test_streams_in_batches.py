@@ -136,3 +136,13 @@ def test_an_emptied_cart_leaves_the_table(deployment):
     filled, emptied = results_after_each(deployment, "open_carts", sent)
     assert_rows(filled, [("u1", 1, 10.0, at())])
     assert_rows(emptied, [])
+
+
+@pytest.mark.parametrize(("lag_hours", "is_left_out"), [(24, True), (100, False)])
+def test_a_message_behind_the_allowed_lag_is_never_left_out_silently(spark, job_log, lag_hours, is_left_out):
+    deployment = Deployment.temporary(spark, partition_lag_hours=lag_hours)
+    for offset, arrived_at in enumerate([at(days=3), at(days=3), at()]):
+        deliver(deployment, [message(offset, event(), arrived_at)])
+        deployment.run(windows.start_error_alerts)
+    assert JOBS["error_alerts"].read(deployment).count() == (4 if is_left_out else 8)
+    assert job_log.text.count("batch 2 left out messages for closed windows") == is_left_out

@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.sketches import theta_of
 from tillstream.operators.rules import JUDGED_MESSAGES_SQL
+from tillstream.operators.skew import prefilter
 from tillstream.operators.totals import count_and_revenue
 from tillstream.schema import PURCHASE
 from tillstream.sources.datasets import STORED_EVENTS, load
-from tillstream.sources.scratch import materialize
+from tillstream.sources.scratch import cached, materialize
 from tillstream.sources.tables import TableSpec
 from tillstream.streaming.deployment import Deployment
 from tillstream.streaming.runner import Batch, State
@@ -30,7 +31,8 @@ def start_audience_totals(deployment: Deployment, history: DataFrame | None = No
     """Keep totals per source and audience: anonymous, buyer, visitor or new.
 
     Users are classified by the events in `history` (by default the deployment's own) as they are when the
-    job starts. A batch is summed per source and user before the join, so a shared account is one row a source.
+    job starts. A batch is summed per source and user before the join, so a shared account is one row a source,
+    and unless it is huge only its own users are fetched for that.
     """
     job = deployment.job("audience_totals")
     totals = deployment.keyed_table(AUDIENCE_TOTALS)
@@ -45,14 +47,13 @@ def start_audience_totals(deployment: Deployment, history: DataFrame | None = No
     )
 
     def write(events: DataFrame, batch: Batch) -> int:
-        changes = (
-            events.groupBy("source", "user_id")
-            .agg(*count_and_revenue())
-            .join(known_users, "user_id", "left")
-            .groupBy("source", audience.alias("audience"))
-            .agg(*(F.sum(name).alias(name) for name in ("event_count", "total_revenue")))
-        )
-        return totals.accumulate(changes, batch.label)
+        with cached(events.groupBy("source", "user_id").agg(*count_and_revenue())) as per_user:
+            changes = (
+                per_user.join(prefilter(known_users, per_user.select("user_id")), "user_id", "left")
+                .groupBy("source", audience.alias("audience"))
+                .agg(*(F.sum(name).alias(name) for name in ("event_count", "total_revenue")))
+            )
+            return totals.accumulate(changes, batch.label)
 
     valid = deployment.settings.metric_rule.read_valid(job.messages, "user_id")
     return job.start(valid.select("source", "user_id", "price_value"), write, totals)

@@ -18,6 +18,7 @@ from tillstream.sources.tables import TableSpec
 from tillstream.sources.topics import FolderTopic, ReadPosition
 from tillstream.streaming.deployment import Deployment
 from tillstream.streaming.ingest import start_events_job, start_metrics_job
+from tillstream.streaming.runner import identify
 
 BATCH_PROGRESS = TableSpec(
     "batch_progress",
@@ -64,7 +65,7 @@ class ProgressRecorder:
         self.table.upsert(spark.createDataFrame(rows).coalesce(1))
 
     def _new_batches(self, query: StreamingQuery) -> Iterator[tuple[dict[str, Any], ReadPosition]]:
-        job, stream_id = query.name.rsplit("-", 1)
+        job, stream_id = identify(query)
         if stream_id not in self._last_batch:
             self._resume(stream_id)
         for progress in query.recentProgress:

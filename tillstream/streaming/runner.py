@@ -124,12 +124,34 @@ class Job:
         }
 
 
+def identify(query: StreamingQuery) -> tuple[str, str]:
+    """The job name and the stream id of a stream that a Job started."""
+    name, stream_id = query.name.rsplit("-", 1)
+    return name, stream_id
+
+
+def _warn_of_drops(query: StreamingQuery, checked_until: str) -> str:
+    """Warn of batches that lost rows to a watermark. Takes and returns the time of the last report looked at."""
+    newest = query.lastProgress
+    if newest is None or newest.timestamp == checked_until or "watermark" not in newest.eventTime:
+        return checked_until
+    reports = query.recentProgress
+    for report in reports:
+        if report.timestamp > checked_until and any(state.numRowsDroppedByWatermark for state in report.stateOperators):
+            log = job_logger(identify(query)[0])
+            log.warning("batch %d left out messages for closed windows; raise partition_lag_hours", report.batchId)
+    return reports[-1].timestamp
+
+
 def await_streams(
     queries: Sequence[StreamingQuery], *, all_of_them: bool, on_poll: Callable[[Sequence[StreamingQuery]], None] | None
 ) -> None:
     """Wait until one of the streams has stopped, or all of them. A failure is raised as soon as it is seen."""
+    checked_until = dict.fromkeys(queries, "")
     while True:
         running = [query for query in queries if query.isActive]
+        for query in queries:
+            checked_until[query] = _warn_of_drops(query, checked_until[query])
         if on_poll:
             on_poll(queries)
         for query in queries:
