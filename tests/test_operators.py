@@ -57,6 +57,12 @@ def test_folds_over_slices_equal_folds_over_whole_groups(skewed, keys):
     assert_rows(result.rows.drop("key", "value"), expected)
 
 
+@pytest.mark.usefixtures("sliced")
+def test_the_same_rows_are_always_cut_the_same_way(skewed):
+    first, second = (skew.find_hot_groups(skewed[1], ["key"], ["position"]).table.collect() for _ in range(2))
+    assert sorted(first) == sorted(second)
+
+
 def test_small_groups_are_not_sliced(skewed):
     assert not OrderedGroups.of(skewed[1], ["key"], ["position"]).is_sliced
 

@@ -51,7 +51,8 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str] =
     slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     position = F.struct(*order) if order else F.lit(0)
     positions = rows.select(group_hash(keys).alias("_group"), position.alias("position"))
-    with cached(positions.sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=1)) as sample:
+    # PySpark ignores the seed unless the fraction is named too.
+    with cached(positions.sample(fraction=min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=1)) as sample:
         sampled = sample.count()
         if sampled <= SAMPLES_PER_SLICE:
             return None
@@ -63,7 +64,7 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str] =
 
 def _thin(sample: DataFrame, size: int, bound: int) -> DataFrame:
     """At most `bound` rows, evenly drawn. Most of the surplus is dropped where it lies, before rows meet in a task."""
-    roughly = sample.sample(min(1.0, 2 * bound / size), seed=2)
+    roughly = sample.sample(fraction=min(1.0, 2 * bound / size), seed=2)
     return roughly.orderBy(F.xxhash64(F.monotonically_increasing_id())).limit(bound)
 
 
