@@ -1,15 +1,21 @@
-"""Computing a costly expression once.
+"""Helpers for large column expressions, above all for computing a costly one only once.
 
 Catalyst copies a column's expression into the filters and lambdas that use it. For an array over a whole text, that
-turns linear work into quadratic. These two forms are left alone.
+turns linear work into quadratic. It leaves `let` and `with_computed` alone.
 """
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def array_literal(values: Sequence, element_type: str) -> Column:
+    """A constant array of any size and depth as one node of the plan."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with the value computed once however often the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

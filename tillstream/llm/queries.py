@@ -3,18 +3,44 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.llm.archives import read_archives, write_archives
 from tillstream.llm.context_tree import code_lengths
 from tillstream.llm.decontamination import find_overlap
+from tillstream.llm.licenses import scan_licenses
+from tillstream.llm.near_duplicates import near_duplicate_classes
 from tillstream.llm.packing import cut_pieces, pack
-from tillstream.llm.tables import BENCHMARK, DOCUMENTS, in_fold
+from tillstream.llm.quality_classifier import score_quality, train_quality_model
+from tillstream.llm.quality_rules import apply_quality_rules, learn_references
+from tillstream.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES, in_fold
 from tillstream.llm.tokens import count_tokens, tokenizer_path
+from tillstream.llm.toxic_lexicon import learn_lexicon
+from tillstream.llm.toxicity import score_toxicity
 from tillstream.llm.unigrams import unigram_scores
 from tillstream.sources.datasets import load_as_found
+from tillstream.sources.scratch import new_folder
 
 TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
 SEQUENCE_TOKENS = 2048
 END_ID = 0
+MIN_QUALITY = 0.3
+MIN_TOXICITY = 0.5
+LICENSE_PHRASES = {
+    "gnu general public license": "gpl",
+    "apache license": "apache",
+    "cc by": "cc-by",
+    "mit license": "mit",
+}
+
+
+def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    """`doc_id` and one column of the labels as `label`, without the fifth that is held out."""
+    return load_as_found(spark, data_dir, LABELS).where(~in_fold(0, 5)).select("doc_id", F.col(column).alias("label"))
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", in_fold(0, 5).alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +73,60 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, by a lexicon learned from four fifths of the labels."""
+    docs = load_as_found(spark, data_dir, DOCUMENTS)
+    lexicon = learn_lexicon(docs, training_labels(spark, data_dir, "toxic"))
+    return _predictions(score_toxicity(docs, lexicon), MIN_TOXICITY)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages in a scratch folder and describe each as it is read back. An unsound record fails the job."""
+    records = read_archives(write_archives(load_as_found(spark, data_dir, PAGES), new_folder(spark)))
+    complaint = F.format_string("%s at offset %d: %s", "path", "offset", "problem")
+    return records.where(F.assert_true(F.col("problem").isNull(), complaint).isNull()).select(
+        "page_id",
+        "payload_bytes",
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be good, by an additive model learned from four fifths of the labels."""
+    docs = load_as_found(spark, data_dir, DOCUMENTS)
+    model = train_quality_model(docs, training_labels(spark, data_dir, "quality"))
+    return _predictions(score_quality(docs, model), MIN_QUALITY)
+
+
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one to keep."""
+    return near_duplicate_classes(load_as_found(spark, data_dir, DOCUMENTS)).drop("text_hash")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's length and repetition, its distance from the nearest language, and whether it is kept."""
+    docs = load_as_found(spark, data_dir, DOCUMENTS).select("doc_id", "text", "lang")
+    return apply_quality_rules(docs, learn_references(docs)).drop("text", "lang")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with a checksum in place of its ids."""
     pieces = cut_pieces(load_as_found(spark, data_dir, DOCUMENTS), tokenizer_path(TOKENIZER), SEQUENCE_TOKENS, END_ID)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names four common licenses, and all the licenses and notices that the rules find in it."""
+    scanned = scan_licenses(load_as_found(spark, data_dir, DOCUMENTS), phrases=LICENSE_PHRASES)
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("long").alias("n_base"),
+        F.array_min("mentions.first_word").cast("long").alias("first_word"),
+        F.array_max("mentions.first_word").cast("long").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("mentions.label")), ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.array_union("mentions.label", "licenses")), ",").alias("labels"),
+        "score",
+    )
