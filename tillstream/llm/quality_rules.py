@@ -47,9 +47,9 @@ class Limits:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_class_distance: float = 0.2
-    max_word_distance: float = 0.3
-    noise: float = 2.0
+    max_class_distance: float = 0.17
+    max_word_distance: float = 0.18
+    noise: float = 2.5
 
 
 def learn_references(docs: DataFrame, min_words: int = MIN_REFERENCE_WORDS) -> list[LanguageReference]:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.examples import MAX_EXAMPLES, labelled_examples
+from tillstream.llm.expressions import with_computed
 from tillstream.llm.toxicity import BACKGROUND, Lexicon, toxicity_of
 from tillstream.sources.scratch import materialize
 
@@ -17,13 +18,15 @@ SEED_TERMS = frozenset(
     halfwit idiot idiotic idiots imbecile jackass loser losers moron moronic morons motherfucker nitwit numbskull
     pathetic scum scumbag shithead stupid wanker worthless""".split()
 )
-# A seed term starts as if it had been seen in this many toxic documents, and likewise a term's misspellings.
-PRIOR_DOCUMENTS = 2
+# Seed terms, and the misspellings of any term, start as if they had been seen in this many toxic documents.
+SEED_PRIOR, MISSPELLING_PRIOR = 6, 0.5
 MAX_CANDIDATES = 2_000
 MAX_LOOK_ALIKES = 20_000
 MIN_RESPONSIBILITY = 0.2
 EM_STEPS = 200
 
+_WORD = r"[\p{L}\p{N}]+"
+
 
 def learn_lexicon(
     docs: DataFrame, labels: DataFrame, seeds: Collection[str] = SEED_TERMS, max_examples: int = MAX_EXAMPLES
@@ -48,7 +51,7 @@ def _by_label(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _term_weights(examples: DataFrame, seeds: Collection[str]) -> dict[str, float]:
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
     counts = _by_label(examples.select(F.explode(words).alias("word"), "label"), "word")
     is_seed = F.col("word").isin(*seeds)
     is_suspect = (F.col("toxic") > F.col("clean")) & (F.col("toxic") > 1) & F.length("word").between(2, 40)
@@ -59,8 +62,9 @@ def _term_weights(examples: DataFrame, seeds: Collection[str]) -> dict[str, floa
     if candidates.empty:
         return {}
 
-    prior = PRIOR_DOCUMENTS * candidates.index.isin(seeds)
-    precision = (candidates.toxic + prior) / (candidates.toxic + candidates.clean + prior + 0.5)
+    prior = SEED_PRIOR * candidates.index.isin(seeds)
+    # Among so many words some look toxic by luck, so the document that first drew attention to each doesn't count.
+    precision = (candidates.toxic + prior - 1) / (candidates.toxic + candidates.clean + prior + 0.5)
     listed = F.sort_array(F.array_intersect(words, F.split(F.lit(" ".join(candidates.index)), " ")))
     patterns = examples.where(F.col("label") == 1).groupBy(listed.alias("words")).count()
     is_needed = _responsibilities(candidates, patterns) >= MIN_RESPONSIBILITY
@@ -86,11 +90,18 @@ def _responsibilities(candidates: pd.DataFrame, patterns: DataFrame) -> np.ndarr
 
 
 def _misspellings(examples: DataFrame, weights: dict[str, float]) -> tuple[dict[str, float], frozenset[str]]:
-    """The trust in each term's misspellings, judged by those seen only once, and the harmless look-alikes."""
-    near_misses = F.filter(toxicity_of(F.col("text"), Lexicon(weights)).matches, lambda match: match.edits > 0)
+    """Each term's doubt, judged by the near misses that were seen only once, and the harmless look-alikes.
+
+    A toxic text that has a term spelt right is explained already, and tells nothing about its near misses.
+    """
+    matches = F.col("matches")
+    found = with_computed(examples, "matches", toxicity_of(F.col("text"), Lexicon(weights)).matches)
+    telling = found.where((F.col("label") == 0) | F.forall(matches, lambda match: match.edits > 0))
+    near_misses = F.filter(matches, lambda match: match.edits > 0)
     spelt = F.transform(near_misses, lambda match: F.struct(match.term.alias("term"), match.spelling.alias("spelling")))
-    counts = _by_label(examples.select(F.inline(F.array_distinct(spelt)), "label"), "term", "spelling")
+    counts = _by_label(telling.select(F.inline(F.array_distinct(spelt)), "label"), "term", "spelling")
     seen = counts.orderBy(F.desc("clean"), "spelling").limit(MAX_LOOK_ALIKES).toArrow().to_pandas()
     once = seen[seen.toxic + seen.clean == 1].groupby("term")[["toxic", "clean"]].sum()
-    trust = (once.toxic + PRIOR_DOCUMENTS) / (once.toxic + once.clean + PRIOR_DOCUMENTS)
-    return trust.to_dict(), frozenset(seen.spelling[seen.clean >= seen.toxic])
+    usual_words = examples.agg(F.avg(F.regexp_count("text", F.lit(_WORD)))).first()[0] or 1
+    doubt = once.clean / (once.toxic + MISSPELLING_PRIOR) / usual_words
+    return doubt.to_dict(), frozenset(seen.spelling[seen.clean >= seen.toxic])

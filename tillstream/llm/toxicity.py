@@ -32,12 +32,12 @@ MATCH_TYPE = "struct<word long, spelling string, term string, edits int, quoted
 class Lexicon:
     """Lower-case terms with the probability that each alone makes a text toxic.
 
-    `trust` is the share of that which a misspelling of the term carries, by default all. `harmless` are ordinary words
-    that look like misspelt terms.
+    `harmless` are ordinary words that look like misspelt terms. Other near misses may be accidents too, the more so in
+    a long text: a term's `doubt` times the text's words are the odds of that, and by default there is none.
     """
 
     weights: Mapping[str, float]
-    trust: Mapping[str, float] = field(default_factory=dict)
+    doubt: Mapping[str, float] = field(default_factory=dict)
     harmless: frozenset[str] = frozenset()
 
 
@@ -82,7 +82,7 @@ class _Scorer:
         self._entries, self._n_terms = terms + neutral, len(terms)
         self._allowed_edits = [*map(allowed_edits, terms), *[0] * len(neutral)]
         self._weights = np.array([lexicon.weights[term] for term in terms])
-        self._trust = np.array([lexicon.trust.get(term, 1.0) for term in terms])
+        self._doubt = np.array([lexicon.doubt.get(term, 0.0) for term in terms])
         self._reporting, self._addressing = (
             [self._entries.index(word) for word in cues] for cues in (REPORTING_WORDS, ADDRESSING_WORDS)
         )
@@ -103,7 +103,7 @@ class _Scorer:
         text, term = np.searchsorted(bounds, word, "right") - 1, entries[word]
         places = _Places(word, bounds[text], bounds[text + 1])
         quoted = _is_quoted(code_points, starts, word, offsets[text], offsets[text + 1])
-        plain = self._weights[term] * np.where(edits[word] > 0, self._trust[term], 1.0)
+        plain = self._weights[term] / (1 + (edits[word] > 0) * self._doubt[term] * (places.end - places.first))
         strength = self._in_context(plain, places, entries, quoted)
 
         spellings = [whole[start:end] for start, end in zip(starts[word], ends[word], strict=True)]
