@@ -122,7 +122,8 @@ def read_archives(archives: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES)
 
 
 def _locate(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+    """Spark's paths look like URIs, but aren't percent-encoded."""
+    return FileSystem.from_uri(path if path.startswith("/") else quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:

@@ -56,7 +56,8 @@ def learn_references(docs: DataFrame, min_words: int = MIN_REFERENCE_WORDS) -> l
     """A reference for each `lang` with at least `min_words` words, up to the MAX_LANGUAGES largest, from all documents.
 
     Class shares are medians over documents, which junk hardly moves. Word shares are pooled over every text but those
-    with masses of copies. Rows without a language or without text add nothing, and no rows give no references.
+    that have masses of copies or repeat a handful of words. Rows without a language or without text add nothing, and
+    no rows give no references.
     """
     texts = docs.select("lang", text_or_empty().alias("text")).where(F.col("lang").isNotNull())
     shares = with_computed(texts, "shares", _class_shares(F.col("text"))).where(F.col("text") != "")
@@ -137,7 +138,8 @@ def _common_words(texts: DataFrame) -> DataFrame:
     # There are at most 1 / MAX_COPY_SHARE of these.
     mass_copied = copies.where(F.col("count") > max(texts.count() * MAX_COPY_SHARE, 100))
     varied = texts.join(F.broadcast(mass_copied), "text_hash", "left_anti")
-    uses = varied.select("lang", F.explode(words_of(F.col("text"))).alias("word")).groupBy("lang", "word").count()
+    words = let(words_of(F.col("text")), _unless_monotonous)
+    uses = varied.select("lang", F.explode(words).alias("word")).groupBy("lang", "word").count()
     # Every word also counts for the empty one, which therefore ranks first and holds the total.
     entries = F.array(F.when(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"), F.col("word")), F.lit(""))
     tallies = uses.select("lang", F.explode(F.array_compact(entries)).alias("word"), "count")
@@ -148,6 +150,11 @@ def _common_words(texts: DataFrame) -> DataFrame:
     return top.groupBy("lang").agg(F.max("uses").alias("total"), common.alias("common"))
 
 
+def _unless_monotonous(words: Column) -> Column:
+    """Prose has far more distinct words than the square root of its length."""
+    return F.when(F.size(F.array_distinct(words)) >= F.sqrt(F.size(words)), words)
+
+
 def _class_shares(text: Column) -> Column:
     """Two passes count the two big classes, and the rest are counted in the little that is left."""
 

@@ -130,3 +130,82 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join(F.sort_array(F.array_union("mentions.label", "licenses")), ",").alias("labels"),
         "score",
     )
+
+
+_LOWERED_SQL = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_WORDS_SQL = rf"regexp_extract_all({_LOWERED_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+_CRC32_OF_ID_SQL = """xor(4294967295, list_reduce(
+    flatten([[ascii(digit) >> b & 1 FOR b IN range(8)] FOR digit IN string_split(CAST(doc_id AS VARCHAR), '')]),
+    lambda crc, b: xor(crc >> 1, 3988292384 * xor(crc & 1, b)), 4294967295))"""
+
+BENCHMARK_OVERLAP_SQL = f"""
+WITH items AS (SELECT CAST(item_id AS VARCHAR) AS item, {_WORDS_SQL} AS w FROM benchmark),
+phrases AS (
+    SELECT item, least(len(w), 10) AS size, unnest([w[i:i + 9] FOR i IN range(1, greatest(len(w) - 8, 2))]) AS phrase
+    FROM items WHERE len(w) > 0
+), docs AS (SELECT doc_id, {_WORDS_SQL} AS w FROM documents),
+windows AS (
+    SELECT doc_id, unnest(range(len(w))) AS start, unnest([w[i + 1:i + size] FOR i IN range(len(w))]) AS phrase
+    FROM docs JOIN (SELECT DISTINCT size FROM phrases) ON size <= len(w)
+), hits AS (SELECT doc_id, item, unnest(range(start, start + size)) AS word FROM windows JOIN phrases USING (phrase))
+SELECT doc_id, any_value(len(w)) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM docs LEFT JOIN hits USING (doc_id) GROUP BY doc_id
+"""
+
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload, CAST(CAST(unhex(sha1(payload)) AS BIT) AS VARCHAR) AS bits FROM pages
+), linked AS (SELECT *, nullif(min(page_id) OVER (PARTITION BY payload), page_id) AS refers_to FROM payloads)
+SELECT page_id, strlen(payload) AS payload_bytes,
+       array_to_string(['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[CAST('0b' || bits[i:i + 4] AS INTEGER) + 1]
+                        FOR i IN range(1, 160, 5)], '') AS payload_digest,
+       if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM linked
+"""
+
+# The next three state the columns of their queries that don't depend on a model or on the rules.
+WORD_MODEL_SCORES_SQL = rf"""
+WITH tokens AS (
+    SELECT doc_id, {_CRC32_OF_ID_SQL} % 7 = 2 AS held_out,
+           unnest(list_append(regexp_extract_all({_LOWERED_SQL}, '[^\x20\x09-\x0D]+'), '')) AS token
+    FROM documents
+), counts AS (SELECT token, count(*) FILTER (NOT held_out) AS c FROM tokens GROUP BY token),
+model AS (SELECT *, CAST(sum(c) OVER () AS BIGINT) AS n, count(nullif(c, 0)) OVER () AS v FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(nullif(c, 0)) AS n_known, any_value(n) AS train_tokens,
+       sum(log10((c + 1) / (n + v + 1))) AS base_score
+FROM tokens JOIN model USING (token) GROUP BY doc_id, held_out
+"""
+
+TEXT_MEASURES_SQL = r"""
+WITH split AS (
+    SELECT doc_id, coalesce(text, '') AS t, regexp_extract_all(t, '[^\x20\x09-\x0D]+') AS w,
+           [line FOR line IN string_split(t, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents
+), repeated AS (
+    SELECT doc_id, start
+    FROM (SELECT doc_id, unnest(range(len(w) - 2)) AS start,
+                 unnest([w[i + 1:i + 3] FOR i IN range(len(w) - 2)]) AS phrase FROM split)
+    QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1
+), covered AS (
+    SELECT doc_id, count(DISTINCT word) AS n
+    FROM (SELECT doc_id, unnest(range(start, start + 3)) AS word FROM repeated) GROUP BY doc_id
+)
+SELECT doc_id, len(w) AS n_words, length(regexp_replace(t, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       len(regexp_extract_all(t, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+       coalesce(n, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM split LEFT JOIN covered USING (doc_id)
+"""
+
+LICENSE_MENTIONS_SQL = f"""
+WITH phrases(phrase, label) AS (VALUES {", ".join(map(str, LICENSE_PHRASES.items()))}),
+docs AS (SELECT doc_id, {_WORDS_SQL} AS w FROM documents),
+places AS (
+    SELECT doc_id, unnest(range(len(w))) AS start,
+           unnest([array_to_string(w[i + 1:i + 4], ' ') || ' ' FOR i IN range(len(w))]) AS ahead
+    FROM docs
+), hits AS (SELECT doc_id, start, label FROM places JOIN phrases ON starts_with(ahead, phrase || ' '))
+SELECT doc_id, any_value(len(w)) AS n_words, count(start) AS n_base, min(start) AS first_word, max(start) AS last_word,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM docs LEFT JOIN hits USING (doc_id) GROUP BY doc_id
+"""
