@@ -62,6 +62,14 @@ def stored(event_id: str, **changes: Any) -> Record:
     return {**event(event_id), "price": 10.0, "event_time": MONDAY, **changes}
 
 
+def log_lines(*lines: tuple[str, datetime | None, str]) -> list[tuple]:
+    """One site's log lines from their job, time and message. A line without a time is no entry."""
+    return [
+        (line_id, "lab", job, f"{time:%F %T},{time.microsecond // 1000:03d} INFO {job} {text}" if time else text)
+        for line_id, (job, time, text) in enumerate(lines)
+    ]
+
+
 def as_arrow(spec: TableSpec, rows: Iterable[Record | Sequence]) -> pa.Table:
     records = [row if isinstance(row, Mapping) else dict(zip(spec.columns, row, strict=True)) for row in rows]
     return pa.Table.from_pylist(records, pa.schema({name: _ARROW_TYPES[kind] for name, kind in spec.columns.items()}))

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.building import columns
 from tests.comparing import assert_rows
 from tillstream.catalog import QUERIES
 from tillstream.cli import main
@@ -35,7 +36,8 @@ def test_the_smoke_replay_passes_the_standard_checks_and_reaches_the_warehouse(s
 
     run("flow", "--root", tmp_path)
     run("export", "events", "--root", tmp_path)
-    run("backfill", "--root", tmp_path)
+    for command in ("backfill", "redrive", "refresh"):
+        run(command, "--root", tmp_path)
     deployment = Deployment(spark, Settings(str(tmp_path)))
     assert_rows(validation_snapshot(spark, deployment.data_dir).select("status"), [("match",)] * 4)
     assert_rows(warehouse_latest_events(spark, deployment.warehouse_dir).select("loads"), [(2,)] * 3)
@@ -66,7 +68,7 @@ def test_the_log_files_of_the_jobs_can_be_analysed(spark, tmp_path, capsys):
 
 def test_the_health_check_passes_after_a_replay_and_fails_once_totals_are_doubled(spark, tmp_path, capsys):
     root, logs = tmp_path / "root", tmp_path / "logs"
-    check = ["check", "--root", str(root), "--limit", "store_lag_seconds=inf"]
+    check = ["check", "--root", str(root)]
     run("reset", "--root", root, "--replay", SMOKE_REPLAY)
     assert main(check) == 0
 
@@ -81,7 +83,7 @@ def test_the_health_check_passes_after_a_replay_and_fails_once_totals_are_double
     run("compact", "--root", root)
     events = Deployment(spark, Settings(str(root))).keyed_table(STORED_EVENTS).read()
     assert spark.read.parquet(*events.inputFiles()).count() == events.count() == 3
-    assert capsys.readouterr().out.count("no longer used") == 4
+    assert capsys.readouterr().out.count("no longer used") == 8
 
 
 def test_line_ids_follow_a_file_that_is_read_in_many_splits(spark, tmp_path):
@@ -108,6 +110,25 @@ def test_an_outside_store_can_be_exported_before_any_job_has_run(spark, odd_dir,
     assert warehouse_latest_events(spark, f"{tmp_path}/new/warehouse").count() == 500
 
 
+def test_the_report_takes_an_outside_store_as_it_finds_it_and_says_what_is_missing(spark, tmp_path, capsys):
+    columns(spark, event_id=["a"], price=["free"]).write.parquet(str(tmp_path / "stored_events"))
+    totals = columns(spark, source=["web", "mail"], total_revenue=["$759.62", " 12.5 "])
+    totals.write.parquet(str(tmp_path / "stored_metrics"))
+    settings = [f'root = "{tmp_path}/root"']
+    for name in ("stored_events", "stored_metrics"):
+        settings.append(f'connectors.{name} = {{ format = "parquet", options.path = "{tmp_path}/{name}" }}')
+    (tmp_path / "own.toml").write_text("\n".join(settings))
+    run("report", "--config", tmp_path / "own.toml")
+    printed = capsys.readouterr().out
+    assert "$12.50" in printed and "no source column" in printed and "no events" not in printed
+
+
+@pytest.mark.usefixtures("spark")
+def test_the_report_says_when_there_is_nothing_yet(empty_dir, capsys):
+    run("report", "--data", empty_dir)
+    assert capsys.readouterr().out.startswith("There are no events yet.\nThere are no source metrics yet.\n")
+
+
 @pytest.mark.usefixtures("spark")
 @pytest.mark.parametrize(
     ("arguments", "complaint"),

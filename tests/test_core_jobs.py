@@ -17,7 +17,7 @@ from tillstream.streaming import replay
 from tillstream.streaming.deployment import Deployment
 from tillstream.streaming.ingest import EVENTS_JOB, METRICS_JOB, start_events_job, start_metrics_job
 from tillstream.streaming.latency import ProgressRecorder, batch_latency
-from tillstream.streaming.preview import topic_tail, typed_event_preview
+from tillstream.streaming.preview import MESSAGE_TEXTS, start_tail, topic_tail, typed_event_preview
 from tillstream.streaming.verdicts import VerdictLog
 
 BOTH_JOBS = (start_events_job, start_metrics_job)
@@ -163,7 +163,16 @@ def test_tail_prints_and_returns_bodies_as_they_are(spark, tmp_path, capsys):
     texts = topic_tail(spark, write_topic(tmp_path, messages(*bodies)))
     expected = [None if body is None else body.decode(errors="replace") for body in bodies]
     assert_rows(texts, [(0, offset, text) for offset, text in enumerate(expected)])
-    assert "same" in capsys.readouterr().out
+    assert "x" * 50_000 in capsys.readouterr().out
+
+
+def test_rows_beyond_those_printed_are_kept_and_counted(spark, capsys, job_log):
+    deployment = Deployment.temporary(spark, console_rows=2)
+    deliver(deployment, messages(*["body"] * 5))
+    deployment.run(start_tail)
+    printed, table = capsys.readouterr().out, deployment.append_table(MESSAGE_TEXTS)
+    assert f"2 of 5 rows; all in {table}" in printed and printed.count("body") == 2
+    assert table.read().count() == 5 and "batch 0 wrote 5 rows" in job_log.messages
 
 
 def test_preview_prints_untruncated(spark, tmp_path, capsys):
@@ -172,8 +181,10 @@ def test_preview_prints_untruncated(spark, tmp_path, capsys):
     assert long_source in capsys.readouterr().out
 
 
-def test_latency_accounts_for_every_message_and_ends_without_backlog(spark, tmp_path):
-    progress = batch_latency(spark, write_topic(tmp_path, messages(*[event(), None] * 40)), batches=2).collect()
+def test_latency_accounts_for_every_message_and_ends_without_backlog(spark, deployment):
+    for first_offset in range(0, 80, 20):
+        deliver(deployment, messages(*[event(), None] * 10, first_offset=first_offset))
+    progress = batch_latency(spark, deployment.data_dir, batches=2).collect()
     for job in (EVENTS_JOB, METRICS_JOB):
         first, second = sorted((row for row in progress if row.job == job), key=lambda row: row.batch_id)
         assert first.input_rows + second.input_rows == 80

@@ -1,14 +1,18 @@
 import math
 from datetime import UTC, datetime
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.building import MONDAY, at, deliver, event, frame, messages, stored, write_events, write_table
 from tests.comparing import assert_rows, assert_same_result, run_sql
+from tillstream.operators.declarations import Declaration
 from tillstream.plans import export, warehouse
 from tillstream.plans.backfill import rebuild_totals
 from tillstream.sources.datasets import (
+    METRICS_DUMP,
     STORED_EVENTS,
     STORED_METRICS,
     TOPIC_MESSAGES,
@@ -71,14 +75,33 @@ def test_empty_input_writes_nothing_and_says_so(spark, empty_dir, tmp_path, job_
 @pytest.mark.parametrize("through_connector", [False, True])
 def test_refused_rows_are_reported_and_the_others_exported(spark, tmp_path, job_log, through_connector):
     spec = export.EVENTS_EXPORT.target
-    outside = ConnectorTable(spark, Connector("parquet", {"path": str(tmp_path)}), spec)
+    outside = ConnectorTable(spark, Connector("parquet", {"path": str(tmp_path / "outside")}), spec)
     target = outside if through_connector else AppendTable(spark, str(tmp_path), spec)
     rows = frame(spark, STORED_EVENTS, [stored("good"), stored("unpriced", price=None), stored(None)])
-    run = export.EVENTS_EXPORT.run(rows.withColumn("ignored", F.lit(1)), target, accept=F.col("price") > 0)
+    run = export.EVENTS_EXPORT.run(rows.withColumn("other", F.lit(1)), target, str(tmp_path), accept=F.col("price") > 0)
     assert (run.inserted, run.refused) == (1, 2)
     assert_rows(target.read().select("event_id"), [("good",)])
-    assert_rows(run.refused_rows.select("event_id"), [("unpriced",), (None,)])
-    assert job_log.messages == ["warehouse_events refused 2 rows", "inserted 1 rows into warehouse_events"]
+    refusals = AppendTable(spark, str(tmp_path), export.EVENTS_EXPORT.refusals)
+    reasons = [("unpriced", None, "unwanted"), (None, "event_id", "missing")]
+    assert_rows(refusals.read().select("event_id", F.inline("faults")), reasons)
+    assert job_log.messages[0] == f"warehouse_events refused 2 rows; see {refusals}"
+    assert job_log.messages[1:] == ["inserted 1 rows into warehouse_events"]
+
+
+def test_a_warehouse_that_can_only_be_written_does_not_fail_the_run(spark, tmp_path):
+    target = ConnectorTable(spark, Connector("noop"), export.EVENTS_EXPORT.target)
+    assert export.EVENTS_EXPORT.run(frame(spark, STORED_EVENTS, [stored("a")]), target, str(tmp_path)).inserted == 1
+
+
+def test_rows_that_the_schema_of_an_outside_warehouse_would_reject_are_held_back(spark, tmp_path, monkeypatch):
+    schema = StructType.fromDDL("source varchar(3), event_count tinyint, total_revenue double, loaded_at string")
+    monkeypatch.setattr(ConnectorTable, "read_as_found", lambda _: SimpleNamespace(schema=schema))
+    target = ConnectorTable(spark, Connector("noop"), export.TOTALS_EXPORT.target)
+    totals = frame(spark, METRICS_DUMP, [("wéb", "12.0", "$5"), ("mail", "128", "1"), ("ads", "1", "NaN")])
+    run = export.TOTALS_EXPORT.run(totals, target, str(tmp_path), Declaration(finite=["total_revenue"]))
+    reasons = [("mail", "too_long"), ("mail", "wrong_type"), ("ads", "not_finite")]
+    assert_rows(run.refused_rows.select("source", F.explode("faults.reason")), reasons)
+    assert (run.inserted, run.refused) == (1, 2)
 
 
 def test_a_merge_restamps_only_what_changed_and_a_second_changes_nothing(spark, tmp_path):

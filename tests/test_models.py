@@ -201,6 +201,16 @@ def test_incidents_are_runs_of_hours_far_from_the_rhythm(spark, tmp_path):
     assert_rows(forecast.volume_incidents(spark, data_dir), expected)
 
 
+def test_incidents_move_with_the_topic_and_its_end_is_no_outage_unless_time_has_passed(spark, tmp_path):
+    later = 50 * 168
+    volumes = {later + hour: rhythm(hour) for hour in range(-504, 60)} | {later - 48: 0, later + 60: 1}
+    data_dir = write_volumes(tmp_path, volumes)
+    outage = (start_of(later - 48), start_of(later - 47), "outage")
+    assert_rows(forecast.volume_incidents(spark, data_dir).select("began_at", "ended_at", "kind"), [outage])
+    until_now = forecast.volume_incidents(spark, data_dir, start_of(later + 63)).select("began_at", "ended_at", "kind")
+    assert_rows(until_now, [outage, (start_of(later + 60), start_of(later + 63), "outage")])
+
+
 def test_the_sample_topic_has_one_outage_with_a_flood_after_it_and_no_false_alarms(spark, large_dir):
     outage, flood = sorted(forecast.volume_incidents(spark, large_dir).collect())
     assert (outage.kind, outage.messages, outage.ended_at - outage.began_at) == ("outage", 0, timedelta(hours=3))

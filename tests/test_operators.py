@@ -98,7 +98,6 @@ def test_narrowing_keeps_the_wanted_keys_with_and_without_a_broadcast(spark, ske
     rows, table = skewed
     wanted, expected = columns(spark, key=[None, "k1", "k1"]), [row for row in rows if row[0] in (None, "k1")]
     assert_rows(skew.narrow_to(table, wanted), expected)
-    assert_rows(skew.prefilter(table, wanted), expected if broadcast_limit else rows)
 
 
 def test_the_latest_row_is_taken_whole(spark):

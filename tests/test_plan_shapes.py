@@ -6,7 +6,6 @@ import pytest
 
 from tillstream.catalog import QUERIES
 from tillstream.operators.rules import METRIC_RULE
-from tillstream.sources import datasets
 
 
 @pytest.fixture
@@ -33,14 +32,19 @@ def test_source_totals_parse_only_the_fields_that_their_rule_checks(plan_of):
     assert re.findall(r"StructField\(([a-z]\w+)", plan_of("source_metrics")) == list(METRIC_RULE.fields)
 
 
-@pytest.mark.parametrize(("bytes_per_read_task", "is_dealt_out"), [(1 << 30, True), (1 << 10, False)])
-def test_a_topic_is_shuffled_for_parsing_only_if_cores_would_idle(
-    spark, plan_of, monkeypatch, bytes_per_read_task, is_dealt_out
-):
-    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
-    monkeypatch.setattr(datasets, "BYTES_PER_PARSE_TASK", 1 << 8)
-    monkeypatch.setattr(datasets, "BYTES_PER_READ_TASK", bytes_per_read_task)
-    assert ("hashpartitioning(partition_no" in plan_of("source_metrics")) == is_dealt_out
+def test_sketches_of_frequent_values_are_merged_in_groups_first(plan_of):
+    first, second = re.findall(r"hashpartitioning\((.*), \d+\)", plan_of("heavy_hitters"))
+    assert (first.count("#"), second.count("#")) == (2, 1)
+
+
+@pytest.mark.parametrize("name", ["corrected_resends", "resent_event_audit"])
+def test_audits_of_ids_sort_no_messages_in_windows(plan_of, name):
+    assert "Window" not in plan_of(name)
+
+
+@pytest.mark.usefixtures("sliced")
+def test_log_lines_are_not_parsed_again_to_count_their_details(plan_of):
+    assert "log_text" not in plan_of("parse_job_logs")
 
 
 def test_the_source_filter_reaches_the_scan(plan_of):

@@ -9,13 +9,18 @@ from tillstream.streaming.ingest import start_events_job, start_metrics_job
 
 
 def test_only_unambiguous_prices_are_mended(spark):
-    mendable = {"$14.50": "14.50", "14,5 €": "14.5", "-1,249,000.00": "-1249000.00", "7": "7"}
-    unclear = ["1,249", "1.249,00", "12,34.5", "1 2", "free"]
+    mendable = {"$14.50": "14.50", "14,5 $": "14.5", "-1,249,000.00": "-1249000.00", "7": "7"}
+    unclear = ["1,249", "1.249,00", "12,34.5", "1 2", "free", "10 €", "£10"]
     prices = columns(spark, sent=[*mendable, *unclear])
     expected = [*mendable.items(), *((text, text) for text in unclear)]
     assert_rows(prices.select("sent", mend_price(prices.sent)), expected)
 
 
+def test_the_shop_may_have_another_currency(spark):
+    prices = columns(spark, sent=["10 €", "$10"])
+    assert_rows(prices.select(mend_price(prices.sent, "€")), [("10",), ("$10",)])
+
+
 def test_sending_the_mended_events_stores_each_lost_id_once(spark, deployment):
     sent = [
         event("lost", event_type="add-to-cart", price="$1"),

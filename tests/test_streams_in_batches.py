@@ -9,8 +9,9 @@ from tests.building import at, deliver, event, message, read_table
 from tests.comparing import assert_rows, assert_same_result, run_sql
 from tillstream.operators.totals import SOURCE_TOTALS_SQL
 from tillstream.schema import ARRIVAL_ORDER
-from tillstream.sources import files, scratch, tables
+from tillstream.sources import files, scratch
 from tillstream.sources.datasets import STORED_EVENTS, TOPIC_MESSAGES, load
+from tillstream.sources.tables import TableSpec
 from tillstream.sources.topics import FolderTopic
 from tillstream.streaming import activity, audience, carts, ingest, lateness, rejects, resends, windows
 from tillstream.streaming.deployment import Deployment
@@ -87,11 +88,9 @@ def test_restarts_and_crashes_change_nothing(spark, deployment, odd_dir, name):
         assert_same_result(counted, run_sql(odd_dir, of_rule))
 
 
-@pytest.mark.parametrize(
-    "name", ["events", "corrected_totals", "user_sessions", "source_activity", "cart_purchases", "open_carts"]
-)
-def test_the_order_of_batches_changes_nothing(spark, odd_dir, monkeypatch, name):
-    monkeypatch.setattr(tables, "FOLDERS_PER_MERGE", 2)
+# Lateness is defined by the order of arrival, and audiences by a store that these runs don't have.
+@pytest.mark.parametrize("name", [name for name in EXPECTED if name not in ("late_events", "audience_totals")])
+def test_the_order_of_batches_changes_nothing(spark, odd_dir, name):
     deployment = Deployment.temporary(spark, topic=FolderTopic(scratch.new_folder(spark), files_per_batch=1))
     rows = read_table(odd_dir, TOPIC_MESSAGES)
     for part in [*thirds(Random(3).sample(rows, len(rows))), []]:
@@ -138,11 +137,29 @@ def test_an_emptied_cart_leaves_the_table(deployment):
     assert_rows(emptied, [])
 
 
-@pytest.mark.parametrize(("lag_hours", "is_left_out"), [(24, True), (100, False)])
-def test_a_message_behind_the_allowed_lag_is_never_left_out_silently(spark, job_log, lag_hours, is_left_out):
-    deployment = Deployment.temporary(spark, partition_lag_hours=lag_hours)
-    for offset, arrived_at in enumerate([at(days=3), at(days=3), at()]):
-        deliver(deployment, [message(offset, event(), arrived_at)])
-        deployment.run(windows.start_error_alerts)
-    assert JOBS["error_alerts"].read(deployment).count() == (4 if is_left_out else 8)
-    assert job_log.text.count("batch 2 left out messages for closed windows") == is_left_out
+@pytest.mark.parametrize(("name", "windows_per_message"), [("hourly_totals", 1), ("error_alerts", 4)])
+def test_a_partition_may_be_read_any_time_behind_the_others(deployment, name, windows_per_message):
+    for partition, time in enumerate([at(days=300), at(days=301), at(), at(days=-30_000)]):
+        deliver(deployment, [message(0, event(event_time=time), time, partition_no=partition)])
+        deployment.run(JOBS[name].start)
+    assert JOBS[name].read(deployment).count() == 4 * windows_per_message
+
+
+def test_a_large_price_still_stands_after_a_far_larger_one_is_taken_back(deployment):
+    deliver(deployment, [message(98, event("large", price="2e13")), message(99, event("tiny", price="5e-324"))])
+    _, corrected = results_after_each(deployment, "corrected_totals", [event(price="1e300"), event(price="5")])
+    assert corrected.collect() == [("web", 3, 1, 20_000_000_000_005.0)]
+
+
+def test_stateful_steps_know_the_batch_number_across_restarts(deployment):
+    numbered = deployment.append_table(TableSpec("numbered", {"log_offset": "bigint", "batch_no": "bigint"}))
+
+    def start(running):
+        job = running.job("numbering")
+        rows = job.messages.select("log_offset", job.batch_number().alias("batch_no"))
+        return job.start(rows, lambda batch_rows, batch: numbered.append(batch_rows, batch.label), numbered)
+
+    for offset in (10, 20):
+        deliver(deployment, [message(offset, None)])
+        deployment.run(start)
+    assert_rows(numbered.read(), [(10, 0), (20, 1)])

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -77,31 +78,53 @@ def test_a_reader_keeps_its_rows_when_the_table_is_replaced(spark, stock):
     assert_rows(before, [("a", 1)])
 
 
-def test_merging_keeps_folders_few_and_rows_right(spark, stock, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "FOLDERS_PER_MERGE", 2)
-    monkeypatch.setattr(tables, "READER_GRACE_SECONDS", 0)
-    log = AppendTable(spark, str(tmp_path), LOG)
-    changes = [("a", 1), ("b", 1), ("c", 1), ("b", 0), ("a", 0), ("c", 2), ("d", 1)]
+def test_folders_are_merged_only_on_request_and_the_last_label_is_kept(spark, stock, tmp_path):
+    log, changes = AppendTable(spark, str(tmp_path), LOG), [("a", 1), ("b", 1), ("a", 2), ("b", 0)]
     for number, change in enumerate(changes):
         stock.upsert(frame(spark, STOCK, [change]), str(number), remove_if=F.col("amount") == 0)
         log.append(frame(spark, LOG, [change]), str(number))
-        assert stock.holds(str(number))
-    assert_rows(stock.read(), [("c", 2), ("d", 1)])
-    assert_rows(log.read(), changes)
-    assert len(data_folders(stock)) == len(data_folders(log)) == 3
+    for table, expected in (stock, [("a", 2)]), (log, changes):
+        assert len(data_folders(table)) == 4 and not table.unused_folders()
+        table.compact()
+        assert_rows(table.read(), expected)
+        assert spark.read.parquet(*table.read().inputFiles()).count() == len(expected)
+        assert table.holds("3") and len(table.unused_folders()) == 4
 
 
-def test_large_folders_are_merged_only_on_request(spark, stock, monkeypatch):
-    monkeypatch.setattr(tables, "FOLDERS_PER_MERGE", 2)
-    monkeypatch.setattr(tables, "MAX_MERGE_BYTES", 1)
-    for number, change in enumerate([("a", 1), ("b", 1), ("a", 2), ("b", 0)]):
-        stock.upsert(frame(spark, STOCK, [change]), str(number), remove_if=F.col("amount") == 0)
-    assert len(data_folders(stock)) == 4 and not stock.unused_folders()
+def test_a_write_during_a_compaction_is_kept(spark, stock, monkeypatch):
+    for amount in (1, 2):
+        stock.upsert(frame(spark, STOCK, [("a", amount), ("b", amount)]))
+
+    def write_first(_, marker):
+        monkeypatch.undo()
+        stock.upsert(frame(spark, STOCK, [("a", 3)]), "meanwhile")
+        files.make_marker(spark, marker)
 
+    monkeypatch.setattr(files, "make_marker", write_first)
     stock.compact()
-    assert_rows(stock.read(), [("a", 2)])
-    assert spark.read.parquet(*stock.read().inputFiles()).count() == 1
-    assert stock.holds("3") and len(stock.unused_folders()) == 4
+    assert_rows(stock.read(), [("a", 3), ("b", 2)])
+    assert stock.holds("meanwhile")
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_after_a_small_upsert_the_base_is_read_without_a_shuffle(spark, stock, monkeypatch, capsys, broadcast_limit):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_ROWS", broadcast_limit)
+    stock.replace(frame(spark, STOCK, [("a", 1), ("b", 1), (None, 1)]))
+    stock.upsert(frame(spark, STOCK, [("b", 2), (None, 2), ("c", 2)]))
+    assert_rows(stock.read(), [("a", 1), ("b", 2), (None, 2), ("c", 2)])
+    stock.read().explain()
+    path_of_base = capsys.readouterr().out.partition("FileScan")[0]
+    assert ("Exchange" not in path_of_base and "LeftAnti" in path_of_base) == bool(broadcast_limit)
+
+
+def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), replace(STOCK, bucket_by="name"))
+    for amount in (1, 2):
+        table.upsert(frame(spark, STOCK, [(str(number), amount) for number in range(200)]))
+    found = table.read(among=columns(spark, name=["7"]))
+    assert_rows(found, [("7", 2)])
+    assert (len(found.inputFiles()), len(table.read().inputFiles())) == (2, 2 * tables.BUCKETS)
+    assert table.read().count() == 200
 
 
 def test_a_connector_gets_one_row_per_key_and_only_the_declared_columns(spark, tmp_path):

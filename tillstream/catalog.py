@@ -19,18 +19,21 @@ from tillstream.plans import (
     export,
     health,
     job_logs,
+    job_outages,
     journeys,
     networks,
     quality,
     reconciliation,
     repair,
     report,
+    reporting_table,
     revenue,
     validation,
     warehouse,
 )
 from tillstream.streaming import (
     activity,
+    archive,
     audience,
     carts,
     drills,
@@ -39,6 +42,7 @@ from tillstream.streaming import (
     latency,
     lateness,
     preview,
+    recovery,
     rejects,
     replay,
     resends,
@@ -68,6 +72,9 @@ _QUERIES = [
     Query(drills.source_metrics_restart, drills.TOTALS_RESTART_SQL),
     Query(replay.clean_reset_replay, replay.REPLAYED_TOTALS_SQL),
     Query(flow.topic_to_warehouse, flow.WAREHOUSE_BY_SOURCE_SQL),
+    Query(recovery.source_metrics_repair, recovery.REPAIRED_TOTALS_SQL),
+    Query(recovery.quarantine_redrive, recovery.REDRIVEN_TOTALS_SQL),
+    Query(archive.topic_archive),
     Query(rejects.stream_quarantine, rejects.QUARANTINE_SQL),
     Query(rejects.stream_reject_counts, rejects.REJECT_COUNTS_SQL),
     Query(resends.stream_deduped_metrics, resends.DEDUPED_TOTALS_SQL),
@@ -92,6 +99,7 @@ _QUERIES = [
     Query(validation.invalid_metric_events, validation.INVALID_METRIC_EVENTS_SQL),
     Query(export.export_events),
     Query(export.export_source_metrics),
+    Query(export.warehouse_refused_rows, export.REFUSED_ROWS_SQL),
     Query(report.dashboard_report, report.HEADLINE_SQL),
     Query(report.source_chart_series, report.CHART_SERIES_SQL),
     Query(report.source_options, report.FILTER_CHOICES_SQL),
@@ -122,12 +130,15 @@ _QUERIES = [
     Query(job_logs.batch_volume_trend, job_logs.BATCH_VOLUME_TREND_SQL),
     Query(job_logs.job_run_history, job_logs.JOB_RUNS_SQL),
     Query(job_logs.job_alerts, job_logs.JOB_ALERTS_SQL),
+    Query(job_outages.job_failure_recovery, job_outages.FAILURE_INCIDENTS_SQL),
+    Query(job_outages.job_liveness, job_outages.JOB_LIVENESS_SQL),
     Query(warehouse.warehouse_latest_events, warehouse.LATEST_EVENTS_SQL),
     Query(warehouse.warehouse_merge_export, warehouse.MERGE_DIFFERENCES_SQL),
     Query(warehouse.warehouse_load_audit, warehouse.EXPORT_RUNS_SQL),
     Query(warehouse.warehouse_event_history, warehouse.EVENT_VERSIONS_SQL),
     Query(warehouse.metrics_snapshot_changes, warehouse.SNAPSHOT_CHANGES_SQL),
     Query(warehouse.warehouse_totals_lag, warehouse.TOTALS_LAG_SQL),
+    Query(reporting_table.reporting_table_refresh, reporting_table.REFRESHED_DAYS_SQL),
     Query(revenue.source_type_rollup, revenue.SOURCE_TYPE_ROLLUP_SQL),
     Query(revenue.daily_source_revenue, revenue.DAILY_REVENUE_SQL),
     Query(revenue.top_products_per_source, revenue.TOP_PRODUCTS_SQL),

@@ -6,7 +6,7 @@ import sys
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import fields
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from typing import Any
 
 from pyspark.errors import AnalysisException
@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from tillstream.catalog import QUERIES
 from tillstream.logs import log_to_console, log_to_file
 from tillstream.plans import checklist, report
-from tillstream.plans.backfill import rebuild_totals
 from tillstream.plans.expectations import STANDARD_REPLAY, Expectation
 from tillstream.plans.export import EVENTS_EXPORT, TOTALS_EXPORT
+from tillstream.plans.reporting_table import ReportingTable
 from tillstream.session import build_session
 from tillstream.settings import Settings, SettingsError, parse_instant, parse_start
 from tillstream.sources.datasets import (
@@ -26,17 +26,19 @@ from tillstream.sources.datasets import (
     REPLAY_EVENTS,
     STORED_EVENTS,
     STORED_METRICS,
+    WAREHOUSE_EVENTS,
     dump_path,
+    from_exported,
     load_as_found,
 )
 from tillstream.sources.tables import AppendTable, TableUnavailable
 from tillstream.sources.text_files import read_lines, read_log_files
 from tillstream.sources.topics import FolderTopic
-from tillstream.streaming import replay
+from tillstream.streaming import recovery, replay
 from tillstream.streaming.deployment import Deployment
 from tillstream.streaming.flow import export_changes, ingest_and_export
 from tillstream.streaming.jobs import JOBS
-from tillstream.streaming.latency import ProgressRecorder
+from tillstream.streaming.latency import BATCH_PROGRESS, ProgressRecorder
 
 EXPORTS = {"events": EVENTS_EXPORT, "metrics": TOTALS_EXPORT}
 PROGRESS = "progress"
@@ -44,8 +46,10 @@ PROGRESS = "progress"
 _PARAMETER_READERS: dict[type, Callable[[str], Any]] = {
     int: int,
     float: float,
+    str: str,
     str | None: str,
     datetime: parse_instant,
+    datetime | None: parse_instant,
     timedelta: lambda seconds: timedelta(seconds=float(seconds)),
     Sequence[str]: lambda text: text.split(","),
     Expectation: Expectation.from_file,
@@ -77,8 +81,7 @@ def _store(args: argparse.Namespace) -> Callable[..., DataFrame]:
     """A reader of the store's tables: those in --data if it is given, else the deployment's."""
     if args.data:
         return lambda spec: load_as_found(_session(args), args.data, spec)
-    deployment = _existing_deployment(args)
-    return lambda spec: deployment.store_table(spec).read()
+    return _existing_deployment(args).store_as_found
 
 
 def _show(args: argparse.Namespace, rows: DataFrame) -> None:
@@ -112,10 +115,12 @@ def export(args: argparse.Namespace) -> None:
         return
     stored = _store(args)(chosen.source)
     if args.warehouse:
-        target = AppendTable(_session(args), args.warehouse, chosen.target)
+        folder, target, declared = args.warehouse, AppendTable(_session(args), args.warehouse, chosen.target), None
     else:
-        target = _deployment(args).warehouse_table(chosen.target)
-    run = chosen.run(stored, target, F.expr(args.accept) if args.accept else None)
+        deployment = _deployment(args)
+        folder, target = deployment.warehouse_dir, deployment.warehouse_table(chosen.target)
+        declared = deployment.settings.declarations.get(chosen.target.name)
+    run = chosen.run(stored, target, folder, declared, F.expr(args.accept) if args.accept else None)
     if run.refused:
         _show(args, run.refused_rows)
 
@@ -128,8 +133,10 @@ def flow(args: argparse.Namespace) -> None:
 def print_report(args: argparse.Namespace) -> None:
     """Print the report on the store: health, checks, charts and events."""
     expected = Expectation.from_file(args.expected) if args.expected else STANDARD_REPLAY
-    store = _store(args)
-    for title, rows in report.sections(store(STORED_EVENTS), store(STORED_METRICS), args.source, expected).items():
+    events, totals = map(_store(args), (STORED_EVENTS, STORED_METRICS))
+    for notice in report.notices(events, totals):
+        print(notice)
+    for title, rows in report.sections(events, totals, args.source, expected).items():
         print(title)
         _show(args, rows)
 
@@ -151,6 +158,7 @@ def check(args: argparse.Namespace) -> int:
         read_log_files(spark, args.logs) if args.logs else None,
         limits,
         deployment.settings.raw_rule,
+        args.as_of or datetime.now(UTC),
     )
     outcomes = checks.take(len(fields(limits)))
     for name, observed, at_most, status in outcomes:
@@ -180,19 +188,32 @@ def reset(args: argparse.Namespace) -> None:
 
 
 def backfill(args: argparse.Namespace) -> None:
-    """Replace the totals table with totals over the whole topic. The metrics job must not be running."""
+    """Rebuild the totals from the topic while the metrics job is stopped. The job then adds to them."""
     deployment = _deployment(args)
-    if STORED_METRICS.name in deployment.settings.connectors:
-        raise SettingsError("A totals table in an outside store can't be replaced from here.")
-    messages = deployment.topic.read(deployment.spark)
-    _show(args, rebuild_totals(messages, deployment.keyed_table(STORED_METRICS), deployment.settings.metric_rule))
+    now = datetime.now(UTC)
+    # Kafka finds a start position by whole milliseconds.
+    recovery.repair_totals(deployment, args.until or now.replace(microsecond=now.microsecond // 1000 * 1000))
+    _show(args, deployment.store_table(STORED_METRICS).read())
+
+
+def redrive(args: argparse.Namespace) -> None:
+    """Reprocess the quarantine after the allowed event types were widened, while the drained jobs are stopped."""
+    recovery.redrive_quarantine(_existing_deployment(args))
+
+
+def refresh(args: argparse.Namespace) -> None:
+    """Bring the warehouse's daily reporting table up to date with the loads since its last refresh."""
+    deployment = _existing_deployment(args)
+    table = ReportingTable(deployment.spark, f"{deployment.warehouse_dir}/reporting")
+    table.refresh(from_exported(deployment.warehouse_table(EVENTS_EXPORT.target).read(), WAREHOUSE_EVENTS))
+    _show(args, table.totals.read().orderBy(F.desc("event_day"), F.desc("event_count")))
 
 
 def compact(args: argparse.Namespace) -> None:
-    """Rewrite the events and totals tables without their replaced rows. The core jobs must not be running."""
+    """Rewrite the tables of all jobs without their replaced rows and small files. The jobs may keep running."""
     deployment = _existing_deployment(args)
-    for spec in (STORED_EVENTS, STORED_METRICS):
-        table = deployment.keyed_table(spec)
+    for spec in [*(spec for job in JOBS.values() for spec in job.tables), BATCH_PROGRESS]:
+        table = (deployment.keyed_table if spec.key else deployment.append_table)(spec)
         table.compact()
         for folder in table.unused_folders():
             print(f"no longer used: {folder}")
@@ -208,7 +229,8 @@ def dump(args: argparse.Namespace) -> None:
 
 def _settable(function: Callable[..., DataFrame]) -> dict[str, Callable[[str], Any]]:
     """The parameters of a query that can be given as text, each with its reader."""
-    kinds = {name: parameter.annotation for name, parameter in inspect.signature(function).parameters.items()}
+    _, _, *parameters = inspect.signature(function).parameters.values()
+    kinds = {parameter.name: parameter.annotation for parameter in parameters}
     return {name: _PARAMETER_READERS[kind] for name, kind in kinds.items() if kind in _PARAMETER_READERS}
 
 
@@ -275,7 +297,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("--record-progress", action="store_true", help="keep each batch's duration and backlog in a table")
 
     add = command("show", show, deployed)
-    add("job", choices=[*(name for name, job in JOBS.items() if job.read), PROGRESS], metavar="JOB")
+    add("job", choices=[*JOBS, PROGRESS], metavar="JOB")
 
     add = command("export", export, deployed)
     add("table", choices=EXPORTS)
@@ -293,12 +315,15 @@ def build_parser() -> argparse.ArgumentParser:
 
     add = command("check", check, deployed)
     add("--since", type=parse_instant, help="judge only the messages that arrived from this ISO time on")
+    add("--as-of", type=parse_instant, help="the ISO time at which lag and silence are measured (default: now)")
     add("--logs", help=logs_folder)
     add("--limit", help="another limit for one of the checks", **assignments)
 
     command("send", send, deployed)("file", help=events_file)
     command("reset", reset, deployed)("--replay", metavar="FILE", help=events_file)
-    command("backfill", backfill, deployed)
+    command("backfill", backfill, deployed)("--until", type=parse_instant, help="ISO time to reach (default: now)")
+    command("redrive", redrive, deployed)
+    command("refresh", refresh, deployed)
     command("compact", compact, deployed)
 
     add = command("dump", dump, deployed)

@@ -23,12 +23,16 @@ FITTING_TURNS = 6
 _MEDIAN_SQUARED_NORMAL = NormalDist().inv_cdf(0.75) ** 2
 
 
-def hourly_counts(messages: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """One row for every hour between two full hours, numbered from 1970, with its number of messages."""
+def hour_no(instant: datetime) -> int:
+    return (instant - datetime.fromtimestamp(0, UTC)) // HOUR
+
+
+def hourly_counts(messages: DataFrame, hours: range) -> DataFrame:
+    """One row for each of the hours, numbered from 1970, with its number of messages."""
+    start, end = (period_start(F.lit(hour), HOUR) for hour in (hours.start, hours.stop))
     arrived_at = F.col("arrived_at")
     busy = messages.where((arrived_at >= start) & (arrived_at < end)).groupBy(period_no(arrived_at, HOUR).alias("hour"))
-    epoch = datetime.fromtimestamp(0, UTC)
-    calendar = messages.sparkSession.range((start - epoch) // HOUR, (end - epoch) // HOUR).toDF("hour")
+    calendar = messages.sparkSession.range(hours.start, hours.stop).toDF("hour")
     return calendar.join(busy.count(), "hour", "left").select("hour", or_zero("count").alias("messages"))
 
 
@@ -37,10 +41,10 @@ def _is_incident(seen: Column, expected: Column, dispersion: Column | float = 1.
     return is_far_off & (F.abs(seen - expected) > INCIDENT_DEVIATIONS * F.sqrt(expected * dispersion))
 
 
-def fit_hours(messages: DataFrame, week_start: datetime, training_weeks: int) -> DataFrame:
-    """Each hour of a week and of the training weeks before it, with its count and its forecast.
+def fit_hours(messages: DataFrame, calendar: range, training: range) -> DataFrame:
+    """Each hour of a calendar, numbered from 1970, with its count and its forecast.
 
-    Only the training weeks are learned from, and of those not the incidents. `dispersion` is how much more the
+    Only the training hours are learned from, and of those not the incidents. `dispersion` is how much more the
     counts vary than if messages came one by one, since they come in visits.
     """
     hour, seen = F.col("hour"), F.col("seen")
@@ -52,12 +56,12 @@ def fit_hours(messages: DataFrame, week_start: datetime, training_weeks: int) ->
         explained = F.when(F.col("learned").isNotNull(), F.col(given))
         return F.try_divide(F.sum("learned").over(alike), F.sum(explained).over(alike))
 
-    # One row per hour of a few weeks, whatever the volume. In one partition the turns need no shuffles.
+    # One row per hour of the calendar, whatever the volume. In one partition the turns need no shuffles.
     hours = (
-        hourly_counts(messages, week_start - training_weeks * WEEK, week_start + WEEK)
+        hourly_counts(messages, calendar)
         .repartition(1)
         .withColumn("hour_start", period_start(hour, HOUR))
-        .withColumn("seen", F.when(F.col("hour_start") < week_start, F.col("messages")))
+        .withColumn("seen", F.when(hour.between(training.start, training.stop - 1), F.col("messages")))
         .withColumn("median", or_zero(F.median(F.when(seen > 0, seen)).over(same_time_of_day)))
         .withColumn("learned", F.when(~_is_incident(seen, F.col("median")), seen))
         .withColumn("factor", F.lit(1.0))
@@ -87,12 +91,22 @@ def hourly_volume_forecast(
     spark: SparkSession, data_dir: str, week_start: datetime = FORECAST_FROM, training_weeks: int = 3
 ) -> DataFrame:
     """The forecast for each hour of a week, learned from the weeks before it, beside the true count."""
-    hours = fit_hours(load(spark, data_dir, TOPIC_MESSAGES), week_start, training_weeks)
+    training = range(hour_no(week_start - training_weeks * WEEK), hour_no(week_start))
+    calendar = range(training.start, hour_no(week_start + WEEK))
+    hours = fit_hours(load(spark, data_dir, TOPIC_MESSAGES), calendar, training)
     return hours.where(F.col("hour_start") >= week_start).drop("dispersion")
 
 
-def volume_incidents(
-    spark: SparkSession, data_dir: str, week_start: datetime = FORECAST_FROM, training_weeks: int = 3
-) -> DataFrame:
-    """The outages and floods on the topic, each with the messages that came and those that should have."""
-    return find_incidents(fit_hours(load(spark, data_dir, TOPIC_MESSAGES), week_start, training_weeks))
+def volume_incidents(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """The outages and floods on the topic, each with the messages that came and those that should have.
+
+    Every hour from the first arrival to the last is judged, and with `as_of` also the silence until then. The first
+    and the last hour may be incomplete, so they aren't learned from, and can be a flood but no outage.
+    """
+    messages = load(spark, data_dir, TOPIC_MESSAGES)
+    first, last = messages.agg(*(or_zero(period_no(end("arrived_at"), HOUR)) for end in (F.min, F.max))).first()
+    final = max(last, hour_no(as_of)) if as_of and not messages.isEmpty() else last
+    hours = fit_hours(messages, range(first, final + 1), range(first + 1, last))
+    is_whole = ~period_no("hour_start", HOUR).isin(first, final)
+    # An hour has no forecast if nothing was ever seen at its time of day, which says little about an unfinished one.
+    return find_incidents(hours.where(is_whole | ((F.col("messages") > F.col("forecast")) & (F.col("forecast") > 0))))

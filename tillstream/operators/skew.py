@@ -125,8 +125,3 @@ def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     key = group_hash(wanted.columns).alias("_wanted")
     return slim_lookup_join(rows.select("*", key), wanted.select(key), ["_wanted"], "left_semi").drop("_wanted")
-
-
-def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Ahead of a join with `wanted`, narrow the rows to its keys if that takes no shuffle, else leave them all."""
-    return narrow_to(rows, wanted) if wanted.count() <= MAX_BROADCAST_ROWS else rows

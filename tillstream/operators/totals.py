@@ -3,8 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.numbers import or_zero
 from tillstream.operators.rules import JUDGED_MESSAGES_SQL, METRIC_RULE, Rule
 
+FIGURES = ("event_count", "total_revenue")
+
 
 def count_and_revenue() -> list[Column]:
     """Revenue sums the prices of all event types, unrounded; NaN and infinities carry into it."""
@@ -16,6 +19,17 @@ def source_totals(messages: DataFrame, rule: Rule = METRIC_RULE) -> DataFrame:
     return rule.read_valid(messages).groupBy("source").agg(*count_and_revenue())
 
 
+def with_nulls_as_zero(totals: DataFrame) -> DataFrame:
+    return totals.withColumns({name: or_zero(name) for name in FIGURES})
+
+
+def add_totals(totals: DataFrame, more: DataFrame) -> DataFrame:
+    """The rows of `totals`, each raised by its source's figures in `more`."""
+    others = more.select("source", F.struct(*FIGURES).alias("_more"))
+    sums = {name: F.col(name) + or_zero(F.col("_more")[name]) for name in FIGURES}
+    return totals.join(others, "source", "left").withColumns(sums).drop("_more")
+
+
 SOURCE_TOTALS_SQL = f"""
 SELECT source, count(*) AS event_count, sum(price_value) AS total_revenue
 FROM ({JUDGED_MESSAGES_SQL}) WHERE metric_holds GROUP BY source

@@ -4,15 +4,21 @@ Each check is a figure with a limit. Where one fails, the query named beside it
 """
 
 from dataclasses import asdict, dataclass
+from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import seconds_between
 from tillstream.operators.rules import INVALID, JUDGED_MESSAGES_SQL, RAW_RULE, UNDECIDED, Rule
 from tillstream.plans.job_logs import FAILED, FILE, PARSED_LINES_SQL, WROTE, parse_entries
-from tillstream.plans.reconciliation import RECONCILED_TOTALS_SQL, reconcile_totals
+from tillstream.plans.reconciliation import (
+    RECONCILED_TOTALS_SQL,
+    STORE_BACKLOG_SQL,
+    compare_with_store,
+    reconcile_totals,
+)
 from tillstream.sources.datasets import JOB_LOG_LINES, STORED_EVENTS, STORED_METRICS, has_table, load, load_messages
 
 PASS, FAIL = "pass", "fail"
@@ -24,12 +30,13 @@ class Limits:
 
     invalid_share: of the topic's messages (quality_by_rule, producer_error_rates).
     undecided_share: messages that only lack a type, which the jobs drop without a warning (stream_quarantine).
-    store_lag_seconds: from the newest stored event to the last arrival on the topic (store_backlog_audit).
+    store_lag_seconds: the age of the oldest valid message that the store still lacks (store_backlog_audit).
     sources_without_totals: sources with stored events that the metrics job never wrote (metrics_reconciliation).
     undercounted_sources: totals below their stored events, as after a lost checkpoint (metrics_reconciliation).
     unusable_sources: counts or revenues that are null, NaN or infinite (stored_event_quality).
     surplus_share: how far all counts exceed the stored events, as after a replay (metrics_gap_explained).
-    failing_jobs: jobs that have written nothing since their last failure (job_run_history).
+    failing_jobs: jobs that have written nothing since their last failure (job_failure_recovery).
+    silent_seconds: the longest that a job has logged nothing, not even its heartbeat (job_liveness).
     """
 
     invalid_share: float = 0.2
@@ -40,6 +47,7 @@ class Limits:
     unusable_sources: float = 0
     surplus_share: float = 0.25
     failing_jobs: float = 0
+    silent_seconds: float = 900
 
 
 DEFAULT_LIMITS = Limits()
@@ -50,11 +58,10 @@ def _topic_figures(messages: DataFrame, rule: Rule) -> DataFrame:
     return rule.read(messages).agg(*(share.alias(name) for name, share in shares.items()))
 
 
-def _lag_figure(messages: DataFrame, events: DataFrame) -> DataFrame:
-    """Events from after the last arrival have a wrong clock, and would hide any lag."""
-    timed = events.select("event_time", messages.select(F.max("arrived_at")).scalar().alias("last_arrival"))
-    lag = seconds_between("event_time", "last_arrival")
-    return timed.agg(F.min(F.when(lag >= 0, lag)).alias("store_lag_seconds"))
+def _lag_figure(messages: DataFrame, events: DataFrame, rule: Rule, now: Column) -> DataFrame:
+    """Only the broker's clock counts, so a producer's can neither hide a lag nor feign one."""
+    oldest = compare_with_store(messages, events, rule).agg(F.min("waiting_since").alias("waiting_since"))
+    return oldest.select(F.greatest(seconds_between("waiting_since", now), F.lit(0.0)).alias("store_lag_seconds"))
 
 
 def _store_figures(events: DataFrame, totals: DataFrame) -> DataFrame:
@@ -67,10 +74,12 @@ def _store_figures(events: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def _log_figure(lines: DataFrame) -> DataFrame:
-    outcomes = parse_entries(lines).where(F.col("kind").isin(WROTE, FAILED))
-    jobs = outcomes.groupBy(*FILE).agg(F.max_by(F.col("kind") == FAILED, "line_id").alias("is_failing"))
-    return jobs.agg(F.count_if("is_failing").alias("failing_jobs"))
+def _log_figures(lines: DataFrame, now: Column) -> DataFrame:
+    outcome_id = F.when(F.col("kind").isin(WROTE, FAILED), F.col("line_id"))
+    is_failing = F.max_by(F.col("kind") == FAILED, outcome_id).alias("is_failing")
+    jobs = parse_entries(lines).groupBy(*FILE).agg(is_failing, F.max("logged_at").alias("last_entry_at"))
+    worst = jobs.agg(F.count_if("is_failing").alias("failing_jobs"), F.min("last_entry_at").alias("last_entry_at"))
+    return worst.select("failing_jobs", seconds_between("last_entry_at", now).alias("silent_seconds"))
 
 
 def check_health(
@@ -80,15 +89,17 @@ def check_health(
     log_lines: DataFrame | None = None,
     limits: Limits = DEFAULT_LIMITS,
     rule: Rule = RAW_RULE,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """One row per check, with the observed figure, its limit and a status.
 
     A figure that can't be had, because the topic or the store is empty, is null and fails. Without log lines
-    the jobs aren't checked.
+    the jobs aren't checked. Ages are taken at `as_of`, by default the topic's last arrival, which suits a dump.
     """
-    parts = [_topic_figures(messages, rule), _lag_figure(messages, events), _store_figures(events, totals)]
+    now = F.lit(as_of) if as_of else messages.select(F.max("arrived_at")).scalar()
+    parts = [_topic_figures(messages, rule), _lag_figure(messages, events, rule, now), _store_figures(events, totals)]
     if log_lines is not None:
-        parts.append(_log_figure(log_lines))
+        parts.append(_log_figures(log_lines, now))
     figures = reduce(DataFrame.unionByName, (part.unpivot([], None, "check_name", "observed") for part in parts))
     limit_of = F.create_map(*(F.lit(item) for name, limit in asdict(limits).items() for item in (name, float(limit))))
     limited = figures.withColumn("at_most", limit_of[F.col("check_name")])
@@ -106,12 +117,13 @@ HEALTH_CHECKS_SQL = f"""
 WITH judged AS ({JUDGED_MESSAGES_SQL}), sources AS ({RECONCILED_TOTALS_SQL}), last_outcomes AS (
     SELECT kind FROM ({PARSED_LINES_SQL}) WHERE logged_at IS NOT NULL AND kind IN ('wrote', 'failed')
     QUALIFY line_id = max(line_id) OVER (PARTITION BY site, job)
-), checks(check_name, observed, at_most) AS (
+), last_arrival AS (SELECT epoch_us(max(arrived_at)) FROM topic_messages), checks(check_name, observed, at_most) AS (
     SELECT 'invalid_share', avg(if(raw_verdict = 'invalid', 1, 0)), CAST(0.2 AS DOUBLE) FROM judged
     UNION ALL SELECT 'undecided_share', avg(if(raw_verdict = 'undecided', 1, 0)), 0.05 FROM judged
-    UNION ALL SELECT 'store_lag_seconds', min(epoch_us(last_arrival) - epoch_us(event_time)) / 1e6, 900
-              FROM stored_events JOIN (SELECT max(arrived_at) AS last_arrival FROM topic_messages)
-                ON event_time <= last_arrival
+    UNION ALL SELECT 'store_lag_seconds', greatest(((FROM last_arrival) - epoch_us(min(waiting_since))) / 1e6, 0), 900
+              FROM ({STORE_BACKLOG_SQL})
+    UNION ALL SELECT 'silent_seconds', ((FROM last_arrival) - epoch_us(min(last_entry_at))) / 1e6, 900
+              FROM (SELECT max(logged_at) AS last_entry_at FROM ({PARSED_LINES_SQL}) GROUP BY site, job)
     UNION ALL SELECT 'sources_without_totals', count(*), 0 FROM sources WHERE status = 'no_metrics'
     UNION ALL SELECT 'undercounted_sources', count(*), 0 FROM sources WHERE status = 'undercounted'
     UNION ALL SELECT 'unusable_sources', count(*), 0 FROM sources WHERE status = 'unusable'

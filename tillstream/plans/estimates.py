@@ -21,6 +21,7 @@ WATCHED_FIELDS = ("user_id", "product_id", "source")
 # 0.75% on is certain to be reported at 1% and never below 0.5%.
 TRACKED_VALUES = 3000
 HEAVY_SHARE = 0.0075
+MERGE_GROUPS = 1000
 
 DAILY_USERS = TableSpec(
     "daily_users",
@@ -47,16 +48,25 @@ def delay_quantiles(messages: DataFrame, rule: Rule = RAW_RULE) -> DataFrame:
 
 
 def frequent_values(messages: DataFrame) -> DataFrame:
-    """For each watched field, the values with a large share of the messages that have it, and their estimated count."""
+    """For each watched field, the values with a large share of the messages that have it, and their estimated count.
+
+    The tasks' sketches are merged in two steps, first in MERGE_GROUPS groups, so that no reducer gets them all.
+    """
     most_values = int(1 / HEAVY_SHARE) * 2
+    merged = f"approx_top_k_combine(sketch, {TRACKED_VALUES})"
     return (
         parse_messages(messages, WATCHED_FIELDS)
         .unpivot([], list(WATCHED_FIELDS), "field_name", "field_value")
         .where(F.col("field_value").isNotNull())
+        .groupBy("field_name", F.spark_partition_id() % MERGE_GROUPS)
+        .agg(
+            F.count("*").alias("values"),
+            F.expr(f"approx_top_k_accumulate(field_value, {TRACKED_VALUES})").alias("sketch"),
+        )
         .groupBy("field_name")
         .agg(
-            F.count("*").alias("field_total"),
-            F.expr(f"approx_top_k(field_value, {most_values}, {TRACKED_VALUES})").alias("frequent"),
+            F.sum("values").alias("field_total"),
+            F.expr(f"approx_top_k_estimate({merged}, {most_values})").alias("frequent"),
         )
         .select("field_name", "field_total", F.inline("frequent").alias("field_value", "estimate"))
         .where(F.col("estimate") >= HEAVY_SHARE * F.col("field_total"))

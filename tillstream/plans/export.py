@@ -4,16 +4,19 @@ An export doesn't merge, so a second run appends every row again; see tillstream
 does. All rows of a run share one `loaded_at`, which tells the runs apart.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from contextlib import suppress
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.numbers import or_zero
 from tillstream.functions.text import iso_text
 from tillstream.logs import job_logger
+from tillstream.operators.coercion import coerce_events, coerce_totals
+from tillstream.operators.declarations import Declaration
+from tillstream.operators.totals import with_nulls_as_zero
 from tillstream.sources import scratch
 from tillstream.sources.datasets import (
     STORED_EVENTS,
@@ -24,21 +27,28 @@ from tillstream.sources.datasets import (
     as_exported,
     load,
 )
-from tillstream.sources.tables import AppendTable, ConnectorTable, TableSpec
+from tillstream.sources.tables import AppendTable, ConnectorTable, TableSpec, TableUnavailable
 
 log = job_logger("export")
 
 
 @dataclass(frozen=True)
 class ExportRun:
-    """What a run did. `rows` reads its rows back from the warehouse; `refused_rows` are those it left out."""
+    """What a run did. `refused_rows` are those that it left out, with their `faults`."""
 
+    warehouse: AppendTable | ConnectorTable
     loaded_at: str
     inserted: int
     refused: int
-    rows: DataFrame
     refused_rows: DataFrame
 
+    @property
+    def rows(self) -> DataFrame:
+        """The run's rows as read back from the warehouse, which is opened for that only now."""
+        if not self.inserted:
+            return self.refused_rows.drop("faults").limit(0)
+        return self.warehouse.read().where(F.col("loaded_at") == self.loaded_at)
+
 
 @dataclass(frozen=True)
 class Export:
@@ -48,54 +58,104 @@ class Export:
     target: TableSpec
     convert: Callable[[DataFrame], DataFrame]
 
+    @property
+    def refusals(self) -> TableSpec:
+        faults = "array<struct<column_name: string, reason: string>>"
+        return TableSpec(f"{self.target.name}_refused", {**self.target.columns, "faults": faults})
+
     def run(
-        self, stored: DataFrame, warehouse: AppendTable | ConnectorTable, accept: Column | None = None
+        self,
+        stored: DataFrame,
+        warehouse: AppendTable | ConnectorTable,
+        refusals_dir: str,
+        declared: Declaration | None = None,
+        accept: Column | None = None,
     ) -> ExportRun:
-        """Append the stored rows. Those without a key, or failing `accept`, are reported and don't fail the run."""
+        """Append the stored rows that the warehouse can take, and keep the others in a table in `refusals_dir`.
+
+        A row is refused if it has no key, fails `accept`, or breaks what is `declared` here or in the schema of an
+        outside warehouse. That never fails the run, and neither does a warehouse that can only be written.
+        """
         loaded_at = datetime.now(UTC).isoformat(timespec="microseconds")
         rows = self.convert(stored.select(*self.source.columns)).withColumn("loaded_at", F.lit(loaded_at))
-        acceptable = F.col(self.source.key[0]).isNotNull()
-        if accept is not None:
-            acceptable &= F.coalesce(accept, F.lit(False))
+        declared = self._declaration(warehouse, declared or Declaration())
+        is_wanted = F.lit(True) if accept is None else accept.eqNullSafe(True)
+        fits = declared.holds(rows.columns) & is_wanted
 
         counts = Observation()
-        inserted = warehouse.append(rows.observe(counts, F.count_if(~acceptable).alias("refused")).where(acceptable))
-        refused = counts.get["refused"]
-        if refused:
-            log.warning("%s refused %d rows", self.target.name, refused)
+        inserted = warehouse.append(rows.observe(counts, F.count_if(~fits).alias("refused")).where(fits))
+        refusals = AppendTable(stored.sparkSession, refusals_dir, self.refusals)
+        if refused := counts.get["refused"]:
+            unwanted = F.when(~is_wanted, F.struct(F.lit(None).alias("column_name"), F.lit("unwanted").alias("reason")))
+            faults = F.array_compact(F.concat(declared.faults(rows.columns), F.array(unwanted)))
+            refusals.append(rows.where(~fits).withColumn("faults", faults))
+            log.warning("%s refused %d rows; see %s", self.target.name, refused, refusals)
         if inserted:
             log.info("inserted %d rows into %s", inserted, self.target.name)
         else:
             log.info("no rows to export to %s; nothing was written", self.target.name)
-        appended = warehouse.read().where(F.col("loaded_at") == loaded_at) if inserted else rows.limit(0)
-        return ExportRun(loaded_at, inserted, refused, appended, rows.where(~acceptable))
+        return ExportRun(warehouse, loaded_at, inserted, refused, refusals.read(F.col("loaded_at") == loaded_at))
+
+    def _declaration(self, warehouse: AppendTable | ConnectorTable, declared: Declaration) -> Declaration:
+        if isinstance(warehouse, ConnectorTable):
+            with suppress(TableUnavailable):
+                declared = declared.with_schema(warehouse.read_as_found().schema)
+        return replace(declared, required=[*declared.required, *self.source.key])
 
 
 def _with_time_as_text(events: DataFrame) -> DataFrame:
-    return events.withColumn("event_time", iso_text("event_time"))
+    return coerce_events(events).withColumn("event_time", iso_text("event_time"))
 
 
-def _with_nulls_as_zero(totals: DataFrame) -> DataFrame:
-    return totals.withColumns({name: or_zero(name) for name in ("event_count", "total_revenue")})
+def _with_whole_figures(totals: DataFrame) -> DataFrame:
+    return with_nulls_as_zero(coerce_totals(totals).withColumn("event_count", F.col("event_count").try_cast("bigint")))
 
 
 EVENTS_EXPORT = Export(STORED_EVENTS, as_exported(WAREHOUSE_EVENTS), _with_time_as_text)
-TOTALS_EXPORT = Export(STORED_METRICS, as_exported(WAREHOUSE_METRICS), _with_nulls_as_zero)
+TOTALS_EXPORT = Export(STORED_METRICS, as_exported(WAREHOUSE_METRICS), _with_whole_figures)
 
 
-def _export_folder(spark: SparkSession, export: Export, data_dir: str, warehouse_dir: str | None) -> DataFrame:
-    warehouse = AppendTable(spark, warehouse_dir or scratch.new_folder(spark), export.target)
-    return export.run(load(spark, data_dir, export.source), warehouse).rows
+def _export_folder(
+    spark: SparkSession, export: Export, data_dir: str, warehouse_dir: str | None, declared: Declaration | None = None
+) -> ExportRun:
+    folder = warehouse_dir or scratch.new_folder(spark)
+    return export.run(load(spark, data_dir, export.source), AppendTable(spark, folder, export.target), folder, declared)
 
 
 def export_events(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append the stored events to a warehouse, with ISO time text and a load time, and return the new rows."""
-    return _export_folder(spark, EVENTS_EXPORT, data_dir, warehouse_dir)
+    return _export_folder(spark, EVENTS_EXPORT, data_dir, warehouse_dir).rows
 
 
 def export_source_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append the stored totals to a warehouse, with nulls as zero and a load time, and return the new rows."""
-    return _export_folder(spark, TOTALS_EXPORT, data_dir, warehouse_dir)
+    return _export_folder(spark, TOTALS_EXPORT, data_dir, warehouse_dir).rows
+
+
+def warehouse_refused_rows(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    optional: Sequence[str] = ("product_id",),
+    finite: Sequence[str] = ("price", "total_revenue"),
+    max_length: int = 255,
+) -> DataFrame:
+    """Export both tables to a warehouse that enforces its columns, and list each refusal with its reason."""
+
+    def refusals(table_name: str, export: Export) -> DataFrame:
+        columns = export.source.columns
+        max_lengths = {name: max_length for name, kind in columns.items() if kind == "string"}
+        declared = Declaration([name for name in columns if name not in optional], finite, max_lengths)
+        run = _export_folder(spark, export, data_dir, warehouse_dir, declared)
+        return run.refused_rows.select(
+            F.lit(table_name).alias("table_name"),
+            F.col(export.source.key[0]).alias("row_key"),
+            F.inline("faults"),
+            F.lit(run.inserted).cast("bigint").alias("inserted_rows"),
+            F.lit(run.refused).cast("bigint").alias("refused_rows"),
+        )
+
+    return refusals("events", EVENTS_EXPORT).unionByName(refusals("source_metrics", TOTALS_EXPORT))
 
 
 # The exported rows without their load time.
@@ -107,3 +167,27 @@ FROM ({STORED_EVENTS_SQL})
 EXPORTED_TOTALS_SQL = """
 SELECT source, coalesce(event_count, 0) AS event_count, coalesce(total_revenue, 0) AS total_revenue FROM stored_metrics
 """
+
+REFUSED_ROWS_SQL = """
+WITH cells AS (
+    SELECT 'events' AS table_name, event_id AS row_key,
+           unnest(['event_id', 'user_id', 'event_type', 'product_id', 'price', 'event_time', 'source']) AS column_name,
+           unnest([event_id, user_id, event_type, product_id, price::TEXT, epoch_us(event_time)::TEXT, source]) AS value
+    FROM stored_events
+    UNION ALL
+    SELECT 'source_metrics', source, unnest(['source', 'total_revenue']),
+           unnest([source, coalesce(total_revenue, 0)::TEXT])
+    FROM stored_metrics
+), judged AS (
+    SELECT * EXCLUDE (value),
+           CASE WHEN value IS NULL AND column_name <> 'product_id' THEN 'missing'
+                WHEN column_name IN ('price', 'total_revenue') AND value SIMILAR TO '-?(nan|inf)' THEN 'not_finite'
+                WHEN length(value) > 255 THEN 'too_long' END AS reason
+    FROM cells
+), tables AS (
+    SELECT table_name, count(DISTINCT row_key) AS total, count(DISTINCT row_key) FILTER (reason IS NOT NULL) AS refused
+    FROM judged GROUP BY table_name
+)
+SELECT judged.*, total - refused AS inserted_rows, refused AS refused_rows
+FROM judged JOIN tables USING (table_name) WHERE reason IS NOT NULL
+"""

@@ -12,6 +12,7 @@ from tillstream.functions.clock import HOUR, period_no, period_start, seconds_be
 from tillstream.functions.numbers import or_zero, sum_if
 from tillstream.operators.ordered import MAX, NEAREST, SUM, Look, OrderedGroups, earlier, so_far
 from tillstream.sources.datasets import JOB_LOG_LINES, load
+from tillstream.sources.scratch import materialize
 
 FILE = ("site", "job")
 STARTED, WROTE, REJECTED, FAILED, OTHER = "started", "wrote", "rejected", "failed", "other"
@@ -26,7 +27,7 @@ _MESSAGES = {
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add logged_at, log_level, kind, batch_no and row_count. `logged_at` is null for lines that aren't entries."""
+    """Add logged_at, log_level, kind, batch_no, row_count and cause. Only entries have a `logged_at`."""
     text = F.col("log_text")
     day, time, level, _, message = (F.get("parts", index) for index in range(5))
     headed = lines.withColumn("parts", F.when(text.rlike(_ENTRY_HEAD), F.split(text, " ", 5)))
@@ -46,6 +47,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "kind",
         F.when(_is(WROTE, REJECTED, FAILED), F.get("words", 1).try_cast("bigint")).alias("batch_no"),
         F.when(_is(WROTE, REJECTED), F.get("words", 3).try_cast("bigint")).alias("row_count"),
+        F.when(_is(FAILED), F.array_join(F.slice("words", 4, 2), " ")).alias("cause"),
     )
 
 
@@ -70,14 +72,16 @@ def _along_files(rows: DataFrame, lines: DataFrame, **looks: Look) -> DataFrame:
 def entries_with_details(lines: DataFrame) -> DataFrame:
     """The entries, each with `detail_lines`: the number of other lines between it and the next entry of its file."""
     entry_id = F.when(F.col("logged_at").isNotNull(), F.col("line_id")).alias("entry_id")
-    outline = parse_lines(lines).select(*FILE, "line_id", entry_id)
+    parsed = materialize(parse_lines(lines).drop("cause"))
+    outline = parsed.select(*FILE, "line_id", entry_id)
     details = (
-        _along_files(outline, lines, owner=so_far(MAX, F.col("entry_id")))
+        _along_files(outline, outline, owner=so_far(MAX, F.col("entry_id")))
         .where(F.col("entry_id").isNull())
         .groupBy(F.col("owner").alias("line_id"), *FILE)
         .agg(F.count("*").alias("detail_lines"))
     )
-    return parse_entries(lines).join(details, ["line_id", *FILE], "left").fillna({"detail_lines": 0})
+    entries = parsed.where(F.col("logged_at").isNotNull())
+    return entries.join(details, ["line_id", *FILE], "left").fillna({"detail_lines": 0})
 
 
 def written_batches(lines: DataFrame) -> DataFrame:

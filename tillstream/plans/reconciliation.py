@@ -2,18 +2,18 @@
 
 They are meant to, a little: the totals use a weaker rule and count a re-sent id again, while the events table
 keeps one row per id. These audits separate that from real loss. The ones that relate a message to the other
-messages of its id use ordered folds, because unrelated events may share an id in any number.
+messages of its id first aggregate by id, and then revisit only the messages of the few ids that matter.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.numbers import is_finite, or_zero
-from tillstream.operators.ordered import MAX, MIN, annotate, earlier, so_far
 from tillstream.operators.parsing import typed
 from tillstream.operators.ranking import latest_per_key
 from tillstream.operators.rules import JUDGED_MESSAGES_SQL, METRIC_RULE, RAW_RULE, Rule
-from tillstream.schema import ARRIVAL_ORDER, EVENT_VALUES, MESSAGE_ID
+from tillstream.operators.skew import lookup_join, narrow_to
+from tillstream.schema import ARRIVAL_ORDER, EVENT_VALUES
 from tillstream.sources.datasets import STORED_EVENTS, STORED_EVENTS_SQL, STORED_METRICS, load, load_messages
 from tillstream.sources.scratch import materialize
 
@@ -84,46 +84,42 @@ def compare_with_store(messages: DataFrame, events: DataFrame, rule: Rule = RAW_
 
 def follow_up_refusals(messages: DataFrame, rule: Rule = RAW_RULE) -> DataFrame:
     """One row per event id that was refused: corrected by a later message, stored by an earlier one, or lost."""
-    attempts = materialize(
-        rule.read(messages)
+    refused = materialize(
+        rule.refused(rule.read(messages))
         .where(F.col("event_id").isNotNull())
-        .select("event_id", (~rule.passes()).alias("is_refused"), *ARRIVAL_ORDER)
-    )
-    is_refused, arrived_at = F.col("is_refused"), F.col("arrived_at")
-    refused_at = F.when(is_refused, arrived_at)
-    # At equal times valid messages sort first, so only a strictly later one has a refusal before it.
-    order = ["arrived_at", "is_refused", *MESSAGE_ID]
-    followed = annotate(
-        attempts, ["event_id"], order, first_refused_at=so_far(MIN, refused_at), was_stored=so_far(MAX, ~is_refused)
-    )
-    since_refusal = followed.where(F.col("first_refused_at").isNotNull())
-    corrected_at = F.min(F.when(~is_refused, arrived_at))
-    status = F.when(corrected_at.isNotNull(), "corrected").when(F.bool_or("was_stored"), "already_stored")
-    return since_refusal.groupBy("event_id").agg(
-        F.count_if(is_refused).alias("refusals"),
-        F.min("first_refused_at").alias("first_refused_at"),
-        corrected_at.alias("corrected_at"),
-        status.otherwise("lost").alias("status"),
+        .groupBy("event_id")
+        .agg(F.count("*").alias("refusals"), F.min("arrived_at").alias("first_refused_at"))
     )
+    accepted = _messages_of(rule.read_valid(messages), refused)
+    corrected_at = F.min(F.when(F.col("arrived_at") > F.col("first_refused_at"), F.col("arrived_at")))
+    outcomes = accepted.groupBy("event_id").agg(corrected_at.alias("corrected_at"), F.count("*").alias("valid"))
+    status = F.when(F.col("corrected_at").isNotNull(), "corrected").when(F.col("valid") > 0, "already_stored")
+    return refused.join(outcomes, "event_id", "left").withColumn("status", status.otherwise("lost")).drop("valid")
 
 
 def repeated_ids(messages: DataFrame, rule: Rule = METRIC_RULE) -> DataFrame:
     """One row per event id with several valid messages. `surplus_revenue` is what all but the first of them add."""
-    fields = ("event_type", "source", "price_value")
-    counted = materialize(rule.read_valid(messages).select("event_id", *fields, *ARRIVAL_ORDER))
-    version = F.struct(*fields)
-    original = earlier(MIN, F.struct(*ARRIVAL_ORDER, version.alias("version")))
-    # Only the repeats go on to be aggregated. Each carries what is needed of its id's first message.
-    repeats = annotate(counted, ["event_id"], ARRIVAL_ORDER, original=original).where(F.col("original").isNotNull())
-    return repeats.groupBy("event_id").agg(
-        (F.count("*") + 1).alias("copies"),
-        (F.count_distinct(F.when(version != F.col("original.version"), version)) + 1).alias("versions"),
-        F.min("original.arrived_at").alias("first_arrival"),
-        F.max("arrived_at").alias("last_arrival"),
-        F.sum("price_value").alias("surplus_revenue"),
+    valid, arrival = rule.read_valid(messages), F.struct(*ARRIVAL_ORDER)
+    ids = valid.groupBy("event_id").agg(F.count("*").alias("copies"), F.min(arrival).alias("first"))
+    version = ("event_type", "source", "price_value")
+    return (
+        _messages_of(valid, materialize(ids.where(F.col("copies") > 1)), *version)
+        .groupBy("event_id", "copies")
+        .agg(
+            F.count_distinct(*version).alias("versions"),
+            F.min("arrived_at").alias("first_arrival"),
+            F.max("arrived_at").alias("last_arrival"),
+            F.sum(F.when(arrival != F.col("first"), F.col("price_value"))).alias("surplus_revenue"),
+        )
     )
 
 
+def _messages_of(events: DataFrame, ids: DataFrame, *fields: str) -> DataFrame:
+    """The events that have one of the ids, each with the row of its id. An id that many events share is salted."""
+    chosen = narrow_to(events.select("event_id", *ARRIVAL_ORDER, *fields), ids.select("event_id"))
+    return lookup_join(materialize(chosen), ids, ["event_id"])
+
+
 def metrics_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the stored totals with the stored events, to find totals that are missing, doubled or restarted."""
     return reconcile_totals(load(spark, data_dir, STORED_EVENTS), load(spark, data_dir, STORED_METRICS))

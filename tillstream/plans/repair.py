@@ -1,8 +1,11 @@
 """Winning back refused events whose producer only wrote a value the wrong way.
 
-Nothing is guessed: a missing field stays missing, and an ambiguous price such as `1,249` stays refused.
+Nothing is guessed: a missing field stays missing, and a price stays refused if it is ambiguous, such as `1,249`, or
+in another currency than the shop's.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,8 @@ from tillstream.schema import ARRIVAL_ORDER, EVENT_FIELDS, EVENT_VALUES
 from tillstream.sources.datasets import load_messages
 from tillstream.sources.scratch import materialize
 
-_CURRENCY_AND_SPACES = "[$€£ ]"
+DOLLAR = "$"
+
 _DECIMAL_COMMA = r"\A-?\d+,\d\d?\z"
 _GROUPED_THOUSANDS = r"\A-?\d{1,3}(,\d{3})+\.\d+\z"
 
@@ -25,9 +29,10 @@ def mend_event_type(text: Column) -> Column:
     return F.translate(F.lower(F.trim(text)), "- ", "__")
 
 
-def mend_price(text: Column) -> Column:
-    """`$14.50`, `14,50 €` and `1,249.00` as plain numbers. The sign of a currency is dropped, not converted."""
-    bare = F.regexp_replace(text, rf"\A{_CURRENCY_AND_SPACES}+|{_CURRENCY_AND_SPACES}+\z", "")
+def mend_price(text: Column, currency: str = DOLLAR) -> Column:
+    """`$14.50`, `14,50 $` and `1,249.00` as plain numbers. Only the sign of the shop's `currency` is dropped."""
+    sign = re.escape(currency)
+    bare = F.trim(F.regexp_replace(F.trim(text), rf"\A{sign}|{sign}\z", ""))
     return (
         F.when(bare.rlike(_DECIMAL_COMMA), F.translate(bare, ",", "."))
         .when(bare.rlike(_GROUPED_THOUSANDS), F.translate(bare, ",", ""))
@@ -35,7 +40,7 @@ def mend_price(text: Column) -> Column:
     )
 
 
-def mend_lost_events(messages: DataFrame, rule: Rule = RAW_RULE) -> DataFrame:
+def mend_lost_events(messages: DataFrame, rule: Rule = RAW_RULE, currency: str = DOLLAR) -> DataFrame:
     """A replay file with the last mendable message of each event id that never passed, in order of arrival.
 
     Ids that their producer has corrected are left out, since the totals would count them again. So once the file
@@ -46,7 +51,7 @@ def mend_lost_events(messages: DataFrame, rule: Rule = RAW_RULE) -> DataFrame:
     mended = judged.withColumns(
         {
             "event_type": F.when(~was_valid, mend_event_type(F.col("event_type"))),
-            "price": F.when(~was_valid, mend_price(F.col("price"))),
+            "price": F.when(~was_valid, mend_price(F.col("price"), currency)),
         }
     )
     # Valid messages take part only to outrank the others of their id, so they are shuffled without their values.
@@ -58,13 +63,15 @@ def mend_lost_events(messages: DataFrame, rule: Rule = RAW_RULE) -> DataFrame:
     return annotate(lost, [], ARRIVAL_ORDER, line_no=so_far(SUM, F.lit(1))).select("line_no", *EVENT_FIELDS)
 
 
-def mended_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def mended_rejects(spark: SparkSession, data_dir: str, currency: str = DOLLAR) -> DataFrame:
     """Lost events with a misspelt type or a formatted price, corrected and ready to be sent again."""
-    return mend_lost_events(load_messages(spark, data_dir))
+    return mend_lost_events(load_messages(spark, data_dir), currency=currency)
 
 
 MENDED_EVENTS_SQL = rf"""
-WITH judged AS (SELECT *, trim(price, '$€£ ') AS bare FROM ({JUDGED_MESSAGES_SQL})), mended AS (
+WITH judged AS (
+    SELECT *, trim(regexp_replace(trim(price, ' '), '^\$|\$$', '', 'g'), ' ') AS bare FROM ({JUDGED_MESSAGES_SQL})
+), mended AS (
     SELECT * REPLACE (
         regexp_replace(lower(trim(event_type, ' ')), '[- ]', '_', 'g') AS event_type,
         CASE WHEN regexp_matches(bare, '{_DECIMAL_COMMA}') THEN replace(bare, ',', '.')

@@ -94,6 +94,16 @@ def selected_events(events: DataFrame, selection: str) -> DataFrame:
     return events.where(F.col("source") == selection)
 
 
+def notices(events: DataFrame, totals: DataFrame) -> list[str]:
+    """Why parts of the report are empty or can't be filtered."""
+    conditions = {
+        "There are no events yet.": events.isEmpty(),
+        "There are no source metrics yet.": totals.isEmpty(),
+        "The events have no source column, so they can't be filtered by source.": "source" not in events.columns,
+    }
+    return [notice for notice, applies in conditions.items() if applies]
+
+
 def sections(
     events: DataFrame, totals: DataFrame, selection: str = ALL_SOURCES, expected: Expectation = STANDARD_REPLAY
 ) -> dict[str, DataFrame]:

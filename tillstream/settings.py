@@ -3,10 +3,11 @@
 import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 from pathlib import Path
 from typing import Any, Self
 
+from tillstream.operators.declarations import Declaration
 from tillstream.operators.rules import METRIC_RULE, RAW_RULE, Rule
 from tillstream.schema import EVENT_TYPES
 from tillstream.sources.datasets import STORED_EVENTS, STORED_METRICS, WAREHOUSE_EVENTS, WAREHOUSE_METRICS
@@ -31,9 +32,9 @@ class Settings:
     trigger_seconds: least time between batches while following.
     event_types: the types that validation allows.
     reject_undecided: report events that only lack a type as invalid, instead of dropping them quietly.
-    partition_lag_hours: how far one partition may be read behind another before time windows close.
-    console_rows: rows shown per batch by the jobs that print.
+    console_rows: rows shown per batch by the jobs that print. All rows go to their tables.
     connectors: outside stores for any of CONNECTABLE_TABLES, in place of Parquet under the root.
+    declarations: what each warehouse table demands of its rows; exports hold back the rows that don't fit.
     """
 
     root: str
@@ -43,9 +44,9 @@ class Settings:
     trigger_seconds: float = 0
     event_types: tuple[str, ...] = EVENT_TYPES
     reject_undecided: bool = False
-    partition_lag_hours: float = 24
     console_rows: int = 20
     connectors: Mapping[str, Connector] = field(default_factory=dict)
+    declarations: Mapping[str, Declaration] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         unknown = sorted(set(self.connectors) - set(CONNECTABLE_TABLES))
@@ -60,6 +61,7 @@ class Settings:
             "start": lambda start: parse_start(str(start)),
             "event_types": tuple,
             "connectors": lambda tables: {name: Connector(**connector) for name, connector in tables.items()},
+            "declarations": lambda tables: {name: Declaration(**declared) for name, declared in tables.items()},
         }
         try:
             values = tomllib.loads(Path(path).read_text(encoding="utf-8")) if path else {}
@@ -76,10 +78,6 @@ class Settings:
     def metric_rule(self) -> Rule:
         return replace(METRIC_RULE, event_types=self.event_types, reject_undecided=self.reject_undecided)
 
-    @property
-    def partition_lag(self) -> timedelta:
-        return timedelta(hours=self.partition_lag_hours)
-
 
 def parse_instant(text: str) -> datetime:
     """An ISO date or time; UTC unless it has an offset."""

@@ -5,7 +5,6 @@ jobs of this library wrote. So every batch job runs on a dump and on a live depl
 also be the raw files `job_log_lines/SITE/JOB.log`.
 """
 
-import math
 from datetime import UTC, datetime
 
 from py4j.protocol import Py4JJavaError
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.text import read_time
-from tillstream.schema import EVENT_FIELDS, MESSAGE_ID, TOTALS_FIELDS
+from tillstream.schema import EVENT_FIELDS, TOTALS_FIELDS
 from tillstream.sources import files
 from tillstream.sources.tables import AppendTable, KeyedTable, TableSpec, TableUnavailable
 from tillstream.sources.text_files import read_log_files
@@ -52,10 +51,6 @@ JOB_LOG_LINES = TableSpec(
 # The moment at which the store's tables were dumped; the default "now" of the checks that need one.
 STORE_SNAPSHOT_TIME = datetime(2025, 3, 3, tzinfo=UTC)
 
-# Spark reads a small file with one task per 4 MB, but that much compressed JSON takes seconds to parse.
-BYTES_PER_READ_TASK = 4 << 20
-BYTES_PER_PARSE_TASK = 256 << 10
-
 
 def as_exported(spec: TableSpec) -> TableSpec:
     """The table as exports deliver it, with instants as ISO text."""
@@ -90,17 +85,8 @@ def load(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     return from_exported(AppendTable(spark, data_dir, as_exported(spec)).read(), spec)
 
 
-def spread_for_parsing(messages: DataFrame, path: str) -> DataFrame:
-    """Deal the messages of one small file out to the cores that would sit idle. A large topic is never shuffled."""
-    spark = messages.sparkSession
-    size = files.size(spark, path) if files.is_file(spark, path) else 0
-    tasks = min(spark.sparkContext.defaultParallelism, size // BYTES_PER_PARSE_TASK)
-    return messages.repartition(tasks, *MESSAGE_ID) if tasks > 2 * math.ceil(size / BYTES_PER_READ_TASK) else messages
-
-
 def load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic, for a job that parses its payloads."""
-    return spread_for_parsing(load(spark, data_dir, TOPIC_MESSAGES), dump_path(data_dir, TOPIC_MESSAGES))
+    return load(spark, data_dir, TOPIC_MESSAGES)
 
 
 def load_as_found(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:

@@ -22,10 +22,9 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files below a folder."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+def is_on_local_disk(spark: SparkSession, path: str) -> bool:
+    file_system, _ = _locate(spark, path)
+    return file_system.getUri().getScheme() == "file"
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -2,10 +2,9 @@
 
 Each write to a Parquet table goes to a new folder and counts only once a marker in `_commits` names it. So
 nothing is overwritten, readers never see half a write, and a batch that is redone after a crash can tell
-that it is already there. A table has one writer at a time and any number of readers.
+that it is already there. A table has one writer at a time, and may be read and compacted meanwhile.
 """
 
-import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -17,17 +16,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators.ranking import latest_per_key
-from tillstream.operators.skew import narrow_to
+from tillstream.operators.skew import MAX_BROADCAST_ROWS, group_hash, narrow_to
 from tillstream.sources import files
 from tillstream.sources.scratch import cached
 
 VERSION = "_version"
 REMOVED = "_removed"
-
-FOLDERS_PER_MERGE = 16
-# A write never holds up its stream to rewrite more than this; larger folders wait for `compact`.
-MAX_MERGE_BYTES = 32 << 30
-READER_GRACE_SECONDS = 24 * 3600
+BUCKETS = 32
 
 
 class TableUnavailable(RuntimeError):
@@ -39,12 +34,14 @@ class TableSpec:
     """A table's name and column types.
 
     With a `key` it has one row per key: the one that is greatest in `precedence`, then the last written.
+    With `bucket_by` it is partitioned by a hash of that column, and a lookup opens only the buckets that it needs.
     """
 
     name: str
     columns: Mapping[str, str]
     key: Sequence[str] = ()
     precedence: Mapping[str, str] = field(default_factory=dict)
+    bucket_by: str | None = None
 
     @property
     def schema(self) -> str:
@@ -60,24 +57,22 @@ def _conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 
 class _Commit(NamedTuple):
-    """A folder that holds the outcome of the writes numbered `first` to `last`."""
+    """A folder with the rows of one write or, if it `is_base`, with the whole table as it was after that write."""
 
-    first: int
-    last: int
+    number: int
+    is_base: bool
+    rows: int
     folder: str
     label: str
 
     @classmethod
     def parse(cls, marker: str) -> Self:
-        first, last, folder, label = marker.split("-", 3)
-        return cls(int(first), int(last), folder, label)
+        number, kind, rows, folder, label = marker.split("-", 4)
+        return cls(int(number), kind == "base", int(rows), folder, label)
 
     @property
     def marker(self) -> str:
-        return f"{self.first:012d}-{self.last:012d}-{self.folder}-{self.label}"
-
-    def supersedes(self, other: Self) -> bool:
-        return self.first <= other.first and other.last <= self.last and self[:2] != other[:2]
+        return f"{self.number:012d}-{'base' if self.is_base else 'add'}-{self.rows}-{self.folder}-{self.label}"
 
 
 class ParquetTable:
@@ -87,7 +82,9 @@ class ParquetTable:
         self.spark = spark
         self.spec = spec
         self.path = f"{folder.rstrip('/')}/{spec.name}"
-        self._superseded_at: dict[str, float] = {}
+
+    def __str__(self) -> str:
+        return self.path
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
@@ -95,135 +92,128 @@ class ParquetTable:
 
     def version(self) -> int:
         """The number of the last write; 0 before the first."""
-        return max((commit.last for commit in self._commits()), default=0)
+        return self._last().number
 
     def holds(self, label: str) -> bool:
-        """Whether the last write had this label. A stream only ever redoes its last batch."""
-        return bool(label) and any(commit.label == label for commit in self._commits()[-1:])
+        """Whether the last labelled write had this label. A stream only ever redoes its last batch."""
+        return bool(label) and self._last().label == label
 
     def compact(self) -> None:
-        """Rewrite the table as one folder, without the rows that were replaced or removed. This counts as writing."""
+        """Rewrite the table as one folder, without the rows that were replaced or removed."""
         commits = self._commits()
         if len(commits) > 1:
-            self._merge(commits, is_whole_table=True)
+            self._write(self._current(commits), commits[-1].number, commits[-1].label, is_base=True)
 
     def unused_folders(self) -> list[str]:
-        """Superseded and abandoned folders, for a retention policy to remove while no job is writing."""
+        """Superseded and abandoned folders, for a retention policy to remove once they are too old to be in use."""
         used = {commit.folder for commit in self._commits()} | {"_commits"}
         return [f"{self.path}/{name}" for name in files.list_names(self.spark, self.path) if name not in used]
 
     def _stored_columns(self) -> Mapping[str, str]:
         return self.spec.columns
 
-    def _merged(self, commits: list[_Commit], is_whole_table: bool) -> DataFrame:
+    def _current(self, commits: list[_Commit]) -> DataFrame:
         return self._scan(commits)
 
     def _commits(self) -> list[_Commit]:
-        found = [_Commit.parse(name) for name in files.list_names(self.spark, f"{self.path}/_commits")]
-        current: list[_Commit] = []
-        for commit in sorted(found, key=lambda commit: (commit.first, -commit.last)):
-            if not (current and current[-1].supersedes(commit)):
-                current.append(commit)
-        return current
+        """The last base and the writes since."""
+        found = sorted(map(_Commit.parse, files.list_names(self.spark, f"{self.path}/_commits")))
+        return found[max((place for place, commit in enumerate(found) if commit.is_base), default=0) :]
+
+    def _last(self) -> _Commit:
+        return max(self._commits(), default=_Commit(0, True, 0, "", ""))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.spec.bucket_by), F.lit(BUCKETS)).alias("bucket")
 
     def _scan(self, commits: list[_Commit], where: Column | None = None, among: DataFrame | None = None) -> DataFrame:
-        folders = (f"{self.path}/{commit.folder}" for commit in commits)
-        rows = self.spark.read.schema(_ddl(self._stored_columns())).parquet(*folders)
-        if not commits:
+        folders = [f"{self.path}/{commit.folder}" for commit in commits]
+        if folders and among is not None and self.spec.bucket_by in among.columns:
+            needed = {f"bucket={row.bucket}" for row in among.select(self._bucket()).distinct().collect()}
+            folders = [f"{top}/{name}" for top in folders for name in needed & {*files.list_names(self.spark, top)}]
+        reader = self.spark.read.schema(_ddl(self._stored_columns())).option("recursiveFileLookup", "true")
+        rows = reader.parquet(*folders)
+        if not folders:
             return rows.limit(0)
         rows = rows if where is None else rows.where(where)
         return rows if among is None else narrow_to(rows, among)
 
-    def _add(self, rows: DataFrame, label: str) -> int:
-        if self.holds(label):
+    def _add(self, rows: DataFrame, label: str, is_base: bool = False) -> int:
+        last = self._last()
+        if label and label == last.label:
             return 0
-        number = self.version() + 1
-        written = self._write(rows.withColumn(VERSION, F.lit(number)), number, number, label)
-        self._merge_small_folders()
-        return written
-
-    def _write(self, rows: DataFrame, first: int, last: int, label: str) -> int:
-        commit = _Commit(first, last, uuid.uuid4().hex, label)
-        folder = f"{self.path}/{commit.folder}"
-        superseded = [other for other in self._commits() if commit.supersedes(other)]
-        size = Observation()
+        number = last.number + 1
+        return self._write(rows.withColumn(VERSION, F.lit(number)), number, label or last.label, is_base)
+
+    def _write(self, rows: DataFrame, number: int, label: str, is_base: bool) -> int:
+        name, size = uuid.uuid4().hex, Observation()
+        folder = f"{self.path}/{name}"
+        superseded = [commit for commit in self._commits() if commit.number <= number] if is_base else []
+        stored, partitions = _conform(rows, self._stored_columns()), []
+        if self.spec.bucket_by:
+            stored, partitions = stored.select("*", self._bucket()).hint("rebalance", "bucket"), ["bucket"]
         files.make_folder(self.spark, folder)
-        counted = _conform(rows, self._stored_columns()).observe(size, F.count("*").alias("rows"))
-        counted.write.mode("append").parquet(folder)
-        written = size.get["rows"]
-        if written or superseded:
+        stored.observe(size, F.count("*").alias("rows")).write.parquet(folder, "append", partitions or None)
+        commit = _Commit(number, is_base, size.get["rows"], name, label)
+        if commit.rows or superseded:
             files.make_marker(self.spark, f"{self.path}/_commits/{commit.marker}")
-            self._retire(superseded)
         else:
             files.remove_own(self.spark, folder)
-        return written
-
-    def _merge_small_folders(self) -> None:
-        """Merge the newest folders while they cover equally many writes, so that a stream leaves few small files."""
-        while True:
-            commits = self._commits()
-            newest = commits[-FOLDERS_PER_MERGE:]
-            if len(newest) < FOLDERS_PER_MERGE or len({commit.last - commit.first for commit in newest}) > 1:
-                return
-            if sum(files.size(self.spark, f"{self.path}/{commit.folder}") for commit in newest) > MAX_MERGE_BYTES:
-                return
-            self._merge(newest, is_whole_table=newest == commits)
-
-    def _merge(self, commits: list[_Commit], is_whole_table: bool) -> None:
-        self._write(self._merged(commits, is_whole_table), commits[0].first, commits[-1].last, commits[-1].label)
-
-    def _retire(self, commits: list[_Commit]) -> None:
-        """Clear away superseded writes of this run, once readers that began before have had time to finish."""
-        now = time.monotonic()
-        for commit in commits:
-            if files.remove_own(self.spark, f"{self.path}/_commits/{commit.marker}"):
-                self._superseded_at[commit.folder] = now
-        for folder, since in list(self._superseded_at.items()):
-            if now - since >= READER_GRACE_SECONDS:
-                files.remove_own(self.spark, f"{self.path}/{folder}")
-                del self._superseded_at[folder]
+        for earlier in superseded:
+            files.remove_own(self.spark, f"{self.path}/_commits/{earlier.marker}")
+        return commit.rows
 
 
 class AppendTable(ParquetTable):
-    """A table that only grows."""
+    """A table without a key."""
 
     def append(self, rows: DataFrame, label: str = "") -> int:
         """Add the rows and return their number. Without rows, or if the label is held, nothing is written."""
         return self._add(rows, label)
 
+    def replace(self, rows: DataFrame) -> int:
+        """Make these rows the whole table."""
+        return self._add(rows, "", is_base=True)
+
     def read(self, where: Column | None = None, among: DataFrame | None = None) -> DataFrame:
         """All rows, or those that meet `where` and share their values with a row of `among`."""
         return self._scan(self._commits(), where, among)
 
+    def read_last_write(self) -> DataFrame:
+        return self._scan(self._commits()[-1:])
+
 
 class KeyedTable(ParquetTable):
-    """A table with one row per key. A write stores only its own rows; reading picks each key's winner."""
+    """A table with one row per key. A write stores only its own rows.
+
+    Reading picks the winners among the keys written since the base, and passes the rest of the base through.
+    """
 
     def upsert(self, rows: DataFrame, label: str = "", remove_if: Column | None = None) -> int:
         """Insert or replace whole rows, or remove their keys, and return the number of rows written.
 
-        Keys may repeat among the rows only if the table has a precedence.
+        Keys may repeat among the rows only if the table has a precedence. The first write becomes the base.
         """
-        return self._add(rows.withColumn(REMOVED, F.lit(False) if remove_if is None else remove_if), label)
+        rows = rows.withColumn(REMOVED, F.lit(False) if remove_if is None else remove_if)
+        is_first = self.is_new()
+        if is_first and self.spec.precedence:
+            rows = latest_per_key(rows, self.spec.key, list(self.spec.precedence))
+        return self._add(rows, label, is_base=is_first)
 
     def accumulate(self, changes: DataFrame, label: str, **aggregates: Callable[[str], Column]) -> int:
-        """Fold one row of changes per key into the stored figures: by sum, unless an aggregate is named.
+        """Fold changes into a table of aggregates: by sum, unless an aggregate is named.
 
-        The changes are always computed, but the label keeps them from being added twice.
+        The table is written anew, so the next change reads no history. The label keeps changes from counting twice.
         """
-        if self.is_new():
-            return self.upsert(changes, label)
         figures = (name for name in self.spec.columns if name not in self.spec.key)
         folded = [aggregates.get(name, F.sum)(name).alias(name) for name in figures]
-        with cached(_conform(changes, self.spec.columns)) as kept:
-            before = self.read(among=kept.select(*self.spec.key))
-            return self.upsert(before.unionByName(kept).groupBy(*self.spec.key).agg(*folded), label)
+        both = self.read().unionByName(_conform(changes, self.spec.columns))
+        return self.replace(both.groupBy(*self.spec.key).agg(*folded), label)
 
-    def replace(self, rows: DataFrame) -> int:
+    def replace(self, rows: DataFrame, label: str = "") -> int:
         """Make these rows, one per key, the whole table. They rank below whatever is upserted later."""
-        number = self.version() + 1
         unranked = {name: F.lit(None) for name in self.spec.precedence}
-        return self._write(rows.withColumns({**unranked, VERSION: F.lit(number), REMOVED: F.lit(False)}), 0, number, "")
+        return self._add(rows.withColumns({**unranked, REMOVED: F.lit(False)}), label, is_base=True)
 
     def read(self, where: Column | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows, optionally narrowed before the winners are picked.
@@ -234,35 +224,41 @@ class KeyedTable(ParquetTable):
 
     def read_versioned(self, where: Column | None = None, among: DataFrame | None = None) -> DataFrame:
         """Like read, with the number of the write that each row came from."""
-        commits = self._commits()
-        rows = self._scan(commits, where, among)
-        if self._may_repeat_keys(commits):
-            rows = self._winners(rows)
-        return rows.where(~F.col(REMOVED)).select(*self.spec.columns, VERSION)
+        return self._current(self._commits(), where, among).select(*self.spec.columns, VERSION)
 
     def changed_since(self, version: int) -> DataFrame:
         """The current rows that were written after a version. Older rows of other keys are left where they are read."""
         if not version:
             return self.read()
         is_newer = F.col(VERSION) > version
-        touched = self._scan([commit for commit in self._commits() if commit.last > version], is_newer)
+        touched = self._scan([commit for commit in self._commits() if commit.number > version], is_newer)
         return self.read_versioned(among=touched.select(*self.spec.key)).where(is_newer).drop(VERSION)
 
     def _stored_columns(self) -> Mapping[str, str]:
         return {**self.spec.columns, **self.spec.precedence, VERSION: "bigint", REMOVED: "boolean"}
 
-    def _may_repeat_keys(self, commits: list[_Commit]) -> bool:
-        """A merge or a replacement leaves one row per key, so a compacted table is read without a shuffle."""
-        has_plain_upsert = any(commit.first == commit.last for commit in commits)
-        return len(commits) > 1 or (has_plain_upsert and bool(self.spec.precedence))
+    def _current(
+        self, commits: list[_Commit], where: Column | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
+        base, later = commits[:1], commits[1:]
+        if not later:
+            rows = self._scan(base, where, among)
+        elif among is None and sum(commit.rows for commit in later) <= MAX_BROADCAST_ROWS:
+            rows = self._patched(self._scan(base, where), self._scan(later, where))
+        else:
+            rows = self._winners(self._scan(commits, where, among))
+        return rows.where(~F.col(REMOVED))
+
+    def _patched(self, base: DataFrame, later: DataFrame) -> DataFrame:
+        """Only the base rows whose key hashes like that of a later row are shuffled."""
+        key = group_hash(self.spec.key)
+        touched = F.broadcast(later.select(key.alias("_touched")))
+        contested, untouched = (base.join(touched, key == F.col("_touched"), how) for how in ("left_semi", "left_anti"))
+        return untouched.unionByName(self._winners(contested.unionByName(later)))
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.spec.key, [*self.spec.precedence, VERSION])
 
-    def _merged(self, commits: list[_Commit], is_whole_table: bool) -> DataFrame:
-        winners = self._winners(self._scan(commits))
-        return winners.where(~F.col(REMOVED)) if is_whole_table else winners
-
 
 @dataclass(frozen=True)
 class Connector:
@@ -280,14 +276,25 @@ class ConnectorTable:
         self.connector = connector
         self.spec = spec
 
-    def read(self) -> DataFrame:
+    def __str__(self) -> str:
+        """Without the options, which may hold credentials."""
+        return f"{self.spec.name} in {self.connector.format}"
+
+    def read_as_found(self) -> DataFrame:
+        """The table with whatever columns and types the store has."""
         try:
-            stored = self.spark.read.load(format=self.connector.format, **self.connector.options)
-            return _conform(stored, self.spec.columns)
+            return self.spark.read.load(format=self.connector.format, **self.connector.options)
         except (PySparkException, Py4JJavaError) as error:
             cause = " ".join(str(error).splitlines()[:2])
             raise TableUnavailable(f"The table {self.spec.name} can't be read from its store: {cause}") from error
 
+    def read(self) -> DataFrame:
+        """The table with its declared columns. A value that doesn't fit its type is null."""
+        stored = self.read_as_found()
+        if missing := [name for name in self.spec.columns if name not in stored.columns]:
+            raise TableUnavailable(f"The table {self} lacks the column {missing[0]}.")
+        return stored.select(*(F.col(name).try_cast(kind) for name, kind in self.spec.columns.items()))
+
     def append(self, rows: DataFrame) -> int:
         """Write the rows and return their number. Without rows the store isn't contacted."""
         with cached(_conform(rows, self.spec.columns)) as kept:

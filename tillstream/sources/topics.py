@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from typing import Any, Literal, NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +17,18 @@ from pyspark.sql.streaming import DataStreamReader
 from tillstream.schema import ARRIVAL_ORDER
 from tillstream.session import shuffle_partitions
 from tillstream.sources import files
-from tillstream.sources.datasets import TOPIC_MESSAGES, spread_for_parsing
+from tillstream.sources.datasets import TOPIC_MESSAGES
 
 EARLIEST = "earliest"
 LATEST = "latest"
 
 StartPosition = Literal["earliest", "latest"] | datetime
 
-_INSTANT_FORMAT = "%Y%m%dT%H%M%S.%fZ"
+INSTANT_FORMAT = "%Y%m%dT%H%M%S.%fZ"
+
+# The files of a folder topic may lie in one subfolder per day, as those of an archive do.
+DAY_COLUMN = "arrival_day"
+_FOLDER_SCHEMA = f"{TOPIC_MESSAGES.schema}, {DAY_COLUMN} date"
 
 
 class ReadPosition(NamedTuple):
@@ -36,7 +41,7 @@ class ReadPosition(NamedTuple):
 def remember_position(spark: SparkSession, folder: str, start: StartPosition) -> StartPosition:
     """The position first stored in the folder, with `latest` pinned to the moment at which it was stored."""
     pinned = datetime.now(UTC) if start == LATEST else start
-    name = EARLIEST if pinned == EARLIEST else pinned.astimezone(UTC).strftime(_INSTANT_FORMAT)
+    name = EARLIEST if pinned == EARLIEST else pinned.astimezone(UTC).strftime(INSTANT_FORMAT)
     stored = files.remember(spark, folder, name)
     return EARLIEST if stored == EARLIEST else datetime.fromisoformat(stored)
 
@@ -51,10 +56,14 @@ class FolderTopic:
 
     path: str
     files_per_batch: int | None = None
+    _counted: dict[frozenset[str], int] = field(default_factory=dict, init=False, repr=False, compare=False)
+
+    def __str__(self) -> str:
+        return self.path
 
     def stream(self, spark: SparkSession, start: StartPosition, checkpoint: str) -> DataFrame:
         """The messages from `start` on. A restart on the same checkpoint keeps the first start position."""
-        reader = spark.readStream.schema(TOPIC_MESSAGES.schema).option("maxFileAge", "36500d")
+        reader = spark.readStream.schema(_FOLDER_SCHEMA).option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # A file stream takes a folder or a pattern, so a single file is named by a pattern for itself.
@@ -63,10 +72,14 @@ class FolderTopic:
         first_start = remember_position(spark, f"{checkpoint}/start", start)
         if first_start != EARLIEST:
             messages = messages.where(F.col("arrived_at") >= first_start)
-        return spread_for_parsing(messages, self.path)
+        return messages.drop(DAY_COLUMN)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(TOPIC_MESSAGES.schema).parquet(self.path)
+        return self.read_by_day(spark).drop(DAY_COLUMN)
+
+    def read_by_day(self, spark: SparkSession) -> DataFrame:
+        """The messages with the day of their subfolder, if any. A filter on it leaves the other days unopened."""
+        return spark.read.schema(_FOLDER_SCHEMA).parquet(self.path)
 
     def publish(self, messages: DataFrame) -> None:
         messages.select(*TOPIC_MESSAGES.columns).write.mode("append").parquet(self.path)
@@ -76,8 +89,10 @@ class FolderTopic:
         return self.read(spark).agg(F.coalesce(F.max("log_offset") + 1, F.lit(0))).first()[0]
 
     def backlogs(self, spark: SparkSession, positions: Sequence[ReadPosition]) -> list[int]:
-        """The number of messages beyond each position."""
-        messages = self.read(spark).count()
+        """The number of messages beyond each position. Each file is counted only the first time that it is seen."""
+        if new_files := frozenset(map(unquote, self.read(spark).inputFiles())).difference(*self._counted):
+            self._counted[new_files] = spark.read.schema(TOPIC_MESSAGES.schema).parquet(*new_files).count()
+        messages = sum(self._counted.values())
         return [max(0, messages - position.messages_read) for position in positions]
 
 
@@ -90,6 +105,9 @@ class KafkaTopic:
     messages_per_batch: int | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
+    def __str__(self) -> str:
+        return f"{self.name} at {self.servers}"
+
     def reader_options(self, start: StartPosition) -> dict[str, str]:
         """The options for Spark's Kafka source. Partitions without a message after a start time begin at their end."""
         options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, **self.options}

@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.sketches import theta_of
 from tillstream.operators.rules import JUDGED_MESSAGES_SQL
-from tillstream.operators.skew import prefilter
 from tillstream.operators.totals import count_and_revenue
 from tillstream.schema import PURCHASE
+from tillstream.session import shuffle_partitions
 from tillstream.sources.datasets import STORED_EVENTS, load
 from tillstream.sources.scratch import cached, materialize
 from tillstream.sources.tables import TableSpec
@@ -31,14 +31,16 @@ def start_audience_totals(deployment: Deployment, history: DataFrame | None = No
     """Keep totals per source and audience: anonymous, buyer, visitor or new.
 
     Users are classified by the events in `history` (by default the deployment's own) as they are when the
-    job starts. A batch is summed per source and user before the join, so a shared account is one row a source,
-    and unless it is huge only its own users are fetched for that.
+    job starts. A batch is summed per source and user before the join, so a shared account is one row a source.
+    The known users are partitioned and cached once, and a batch only sends its own sums to them.
     """
     job = deployment.job("audience_totals")
     totals = deployment.keyed_table(AUDIENCE_TOTALS)
     history = deployment.store_table(STORED_EVENTS).read() if history is None else history
     has_bought = F.bool_or(F.col("event_type").eqNullSafe(PURCHASE)).alias("has_bought")
-    known_users = materialize(history.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(has_bought))
+    users = materialize(history.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(has_bought))
+    by_user = users.repartition(shuffle_partitions(deployment.spark), "user_id").sortWithinPartitions("user_id")
+    known_users = deployment.cache_while_running(by_user)
     audience = (
         F.when(F.col("user_id").isNull(), "anonymous")
         .when(F.col("has_bought"), "buyer")
@@ -49,7 +51,7 @@ def start_audience_totals(deployment: Deployment, history: DataFrame | None = No
     def write(events: DataFrame, batch: Batch) -> int:
         with cached(events.groupBy("source", "user_id").agg(*count_and_revenue())) as per_user:
             changes = (
-                per_user.join(prefilter(known_users, per_user.select("user_id")), "user_id", "left")
+                per_user.join(known_users, "user_id", "left")
                 .groupBy("source", audience.alias("audience"))
                 .agg(*(F.sum(name).alias(name) for name in ("event_count", "total_revenue")))
             )

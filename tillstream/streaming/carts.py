@@ -30,6 +30,7 @@ CART_LINES = TableSpec(
     "cart_lines",
     {**dict.fromkeys(_LINE, "string"), "added": "struct<at: timestamp, price: double>", "bought_at": "timestamp"},
     key=_LINE,
+    bucket_by="user_id",
 )
 OPEN_CARTS = TableSpec(
     "open_carts",
@@ -88,7 +89,7 @@ def start_cart_purchases(deployment: Deployment, lookback: timedelta = HOUR) ->
         return written
 
     activity = on_time(_cart_events(deployment, job.messages)).select(*CART_ACTIVITY.columns)
-    return job.start(activity, write, history)
+    return job.start(activity, write, history, target=purchases)
 
 
 def _latest_steps(steps: DataFrame) -> DataFrame:
@@ -111,7 +112,8 @@ def start_open_carts(deployment: Deployment) -> StreamingQuery:
     """Keep a table of the carts that hold something: products added and not bought since.
 
     Behind it, `cart_lines` has the latest addition and purchase per user and product. Both are maxima, so
-    neither repeats nor the order of arrival matter. A batch recomputes only the carts of its own users.
+    neither repeats nor the order of arrival matter. A batch recomputes only the carts of its own users, and
+    opens only their buckets.
     """
     job = deployment.job("open_carts")
     carts = deployment.keyed_table(OPEN_CARTS)
@@ -136,7 +138,7 @@ def start_open_carts(deployment: Deployment) -> StreamingQuery:
             F.when(~is_addition, F.col("event_instant")).alias("bought_at"),
         )
     )
-    return job.start(steps, write, lines)
+    return job.start(steps, write, lines, target=carts)
 
 
 def stream_cart_purchases(spark: SparkSession, data_dir: str) -> DataFrame:

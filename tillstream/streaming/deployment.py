@@ -7,9 +7,10 @@
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from typing import Any, Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.logs import job_logger
@@ -47,6 +48,7 @@ class Deployment:
         self.settings = settings
         self.warehouse_dir = f"{settings.root}/warehouse"
         self._streams: list[StreamingQuery] = []
+        self._caches = ExitStack()
         self._enter_generation(max(_generations(spark, settings.root), default=1))
 
     @classmethod
@@ -80,12 +82,17 @@ class Deployment:
         """The events or the totals table, wherever the settings put it."""
         return self._connected(spec) or self.keyed_table(spec)
 
+    def store_as_found(self, spec: TableSpec) -> DataFrame:
+        """The events or the totals, with whatever columns and types an outside store has for them."""
+        table = self.store_table(spec)
+        return table.read_as_found() if isinstance(table, ConnectorTable) else table.read()
+
     def warehouse_table(self, spec: TableSpec) -> AppendTable | ConnectorTable:
         return self._connected(spec) or AppendTable(self.spark, self.warehouse_dir, spec)
 
-    def job(self, name: str, start: StartPosition | None = None) -> Job:
+    def job(self, name: str, start: StartPosition | None = None, checkpoint_name: str | None = None) -> Job:
         """A named reader of the topic. Without a checkpoint it begins at `start` or the deployment's position."""
-        checkpoint = f"{self.data_dir}/checkpoints/{name}"
+        checkpoint = f"{self.data_dir}/checkpoints/{checkpoint_name or name}"
         return Job(self.spark, name, self.topic, start or self._start_position(), checkpoint, self.settings)
 
     def start(self, *starters: JobStarter) -> Sequence[StreamingQuery]:
@@ -98,6 +105,11 @@ class Deployment:
         """Stop the streams that were started through this object."""
         while self._streams:
             self._streams.pop().stop()
+        self._caches.close()
+
+    def cache_while_running(self, rows: DataFrame) -> DataFrame:
+        """Keep rows that every batch needs on the executors, until the jobs are stopped."""
+        return self._caches.enter_context(scratch.cached(rows))
 
     def run(self, *starters: JobStarter, on_poll: Callable[[Sequence[StreamingQuery]], None] | None = None) -> None:
         """Run jobs side by side: until all have drained the topic or, when following it, until any one stops."""

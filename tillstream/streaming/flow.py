@@ -13,9 +13,14 @@ from tillstream.streaming.deployment import Deployment
 from tillstream.streaming.ingest import LAST_VALID_EVENTS_SQL, start_events_job, start_metrics_job
 
 
-def export_from(deployment: Deployment, export: Export) -> ExportRun:
-    """Append one of the deployment's two tables to its warehouse."""
-    return export.run(deployment.store_table(export.source).read(), deployment.warehouse_table(export.target))
+def export_from(deployment: Deployment, export: Export, rows: DataFrame | None = None) -> ExportRun:
+    """Append one of the deployment's two tables, or some `rows` of it, to its warehouse."""
+    return export.run(
+        deployment.store_as_found(export.source) if rows is None else rows,
+        deployment.warehouse_table(export.target),
+        deployment.warehouse_dir,
+        deployment.settings.declarations.get(export.target.name),
+    )
 
 
 def export_changes(deployment: Deployment, export: Export) -> ExportRun:
@@ -30,7 +35,7 @@ def export_changes(deployment: Deployment, export: Export) -> ExportRun:
     marks = f"{deployment.data_dir}/checkpoints/export_{export.source.name}"
     exported = max(map(int, files.list_names(deployment.spark, marks)), default=0)
     current = table.version()
-    run = export.run(table.changed_since(exported), deployment.warehouse_table(export.target))
+    run = export_from(deployment, export, table.changed_since(exported))
     if current > exported:
         files.make_marker(deployment.spark, f"{marks}/{current}")
     return run

@@ -12,10 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators.parsing import read_events, typed
 from tillstream.operators.rules import JUDGED_MESSAGES_SQL, VALID, VERDICTS
-from tillstream.operators.totals import count_and_revenue
+from tillstream.operators.totals import add_totals, count_and_revenue
 from tillstream.schema import ARRIVAL_ORDER, EVENT_FIELDS, TOTALS_FIELDS
 from tillstream.sources.datasets import STORED_EVENTS, STORED_EVENTS_SQL, STORED_METRICS, load
+from tillstream.sources.scratch import cached
 from tillstream.sources.tables import VERSION
+from tillstream.streaming.baseline import Baseline
 from tillstream.streaming.deployment import Deployment
 from tillstream.streaming.runner import Batch, State
 from tillstream.streaming.verdicts import VerdictLog, tally
@@ -30,7 +32,7 @@ def start_events_job(deployment: Deployment) -> StreamingQuery:
     """Upsert the events that pass the raw rule into the events table.
 
     The table ranks the rows of an id by arrival, so the last valid message wins wherever batches are cut
-    and however often one is redone. A batch needs no shuffle.
+    and however often one is redone. Only the first batch needs a shuffle.
     """
     job = deployment.job(EVENTS_JOB)
     rule = deployment.settings.raw_rule
@@ -44,7 +46,7 @@ def start_events_job(deployment: Deployment) -> StreamingQuery:
         return counts.get[VALID]
 
     events = read_events(job.messages).select(*ARRIVAL_ORDER, *EVENT_FIELDS, "price_value")
-    return job.start(events, write, verdicts.table)
+    return job.start(events, write, verdicts.table, target=table)
 
 
 def start_metrics_job(deployment: Deployment, output_mode: str = "update") -> StreamingQuery:
@@ -52,8 +54,10 @@ def start_metrics_job(deployment: Deployment, output_mode: str = "update") -> St
 
     The totals live in the stream's state and never expire. A batch upserts the sources that it changed, or
     all of them with `output_mode="complete"`. Rows without a source hold the running count of each verdict.
+    What repairs have put into the baseline is added on the way out.
     """
-    job = deployment.job(METRICS_JOB)
+    baseline = Baseline.current(deployment)
+    job = deployment.job(METRICS_JOB, baseline.until, baseline.named(METRICS_JOB))
     rule = deployment.settings.metric_rule
     table = deployment.store_table(STORED_METRICS)
     verdicts = VerdictLog(deployment, METRICS_JOB)
@@ -63,7 +67,12 @@ def start_metrics_job(deployment: Deployment, output_mode: str = "update") -> St
 
     def write(changed: DataFrame, batch: Batch) -> int:
         running = Observation()
-        written = table.upsert(changed.observe(running, *counters).where(~is_counter))
+        counted = changed.observe(running, *counters).where(~is_counter)
+        if baseline.table.is_new():
+            written = table.upsert(counted)
+        else:
+            with cached(counted):
+                written = counted.count() and table.upsert(add_totals(counted, baseline.table.read()))
         so_far = {verdict: running.get[verdict] or recorded[verdict] for verdict in VERDICTS}
         verdicts.record(batch, {rule.name: {verdict: so_far[verdict] - recorded[verdict] for verdict in VERDICTS}})
         recorded.update(so_far)
@@ -73,7 +82,7 @@ def start_metrics_job(deployment: Deployment, output_mode: str = "update") -> St
         rule.verdict().alias("verdict"), F.when(rule.passes(), F.col("source")).alias("source"), "price_value"
     )
     totals = judged.groupingSets([["verdict", "source"], ["verdict"]], "verdict", "source").agg(*count_and_revenue())
-    return job.start(totals, write, verdicts.table, State.SMALL, output_mode)
+    return job.start(totals, write, verdicts.table, State.SMALL, output_mode, target=table)
 
 
 def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """A monitoring table with the duration, input rate and backlog of every batch."""
 
 import json
+import math
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from typing import Any
@@ -10,10 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.schema import ARRIVAL_ORDER
-from tillstream.session import shuffle_partitions
-from tillstream.sources import scratch
-from tillstream.sources.datasets import TOPIC_MESSAGES, load
+from tillstream.sources.datasets import TOPIC_MESSAGES, dump_path, load_messages
 from tillstream.sources.tables import TableSpec
 from tillstream.sources.topics import FolderTopic, ReadPosition
 from tillstream.streaming.deployment import Deployment
@@ -34,7 +32,6 @@ BATCH_PROGRESS = TableSpec(
         "processed_rows_per_second": "double",
         "backlog_rows": "bigint",
         "state_memory_bytes": "bigint",
-        "dropped_rows": "bigint",
     },
     key=["stream_id", "batch_id"],
 )
@@ -44,8 +41,7 @@ class ProgressRecorder:
     """Copies Spark's report on each batch that read messages into `batch_progress`, as `on_poll` of Deployment.run.
 
     `backlog_rows` is what was still waiting on the topic after the batch; on a folder topic it includes the
-    messages of batches that were never recorded. `dropped_rows` above zero means that messages reached a time
-    window after it had closed, so `partition_lag_hours` is too small.
+    messages of batches that were never recorded.
     """
 
     def __init__(self, deployment: Deployment):
@@ -96,18 +92,16 @@ def _figures(report: Mapping[str, Any]) -> dict[str, Any]:
         "input_rows_per_second": float(report.get("inputRowsPerSecond", 0)),
         "processed_rows_per_second": float(report.get("processedRowsPerSecond", 0)),
         "state_memory_bytes": sum(operator["memoryUsedBytes"] for operator in state),
-        "dropped_rows": sum(operator["numRowsDroppedByWatermark"] for operator in state),
     }
 
 
 def batch_latency(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
     """Measure how both core jobs catch up with the topic, as after an outage: one row per job and batch.
 
-    The topic is laid out in segments of equal size, and the jobs may take a share of them per batch.
+    The topic's files are streamed where they lie, in `batches` batches if there are that many files.
     """
-    width = shuffle_partitions(spark)
-    topic = FolderTopic(scratch.new_folder(spark), files_per_batch=width)
-    topic.publish(load(spark, data_dir, TOPIC_MESSAGES).repartitionByRange(batches * width, *ARRIVAL_ORDER))
+    n_files = len(load_messages(spark, data_dir).inputFiles())
+    topic = FolderTopic(dump_path(data_dir, TOPIC_MESSAGES), files_per_batch=math.ceil(n_files / batches))
     deployment = Deployment.temporary(spark, topic=topic)
     recorder = ProgressRecorder(deployment)
     deployment.run(start_events_job, start_metrics_job, on_poll=recorder)

@@ -68,7 +68,7 @@ def start_late_events(deployment: Deployment, allowed_delay: timedelta = ALLOWED
         .where(F.col("event_instant") <= shift("arrived_at", ALLOWED_LEAD))
         .select(*ARRIVAL_ORDER, "event_id", "source", F.col("event_instant").alias("event_time"))
     )
-    return job.start(events, write, marks)
+    return job.start(events, write, marks, target=late)
 
 
 def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,36 +18,31 @@ MESSAGE_TEXTS = TableSpec("message_texts", {**_ID_COLUMNS, "value": "string"})
 PREVIEWED_EVENTS = TableSpec("previewed_events", {**_ID_COLUMNS, **STORED_EVENTS.columns})
 
 
-def start_tail(deployment: Deployment, keep: bool = False) -> StreamingQuery:
-    """Print message bodies as text.
-
-    With `keep`, all of them also go to a table.
-    """
+def start_tail(deployment: Deployment) -> StreamingQuery:
+    """Print whole message bodies as text, and keep all of them in a table."""
     job = deployment.job("tail")
     texts = job.messages.select(*MESSAGE_ID, decode_utf8(F.col("payload")).alias("value"))
-    return _start_printing(deployment, job, texts, MESSAGE_TEXTS if keep else None, truncate=True)
-
+    return _start_printing(deployment, job, texts, MESSAGE_TEXTS)
 
-def start_preview(deployment: Deployment, keep: bool = False) -> StreamingQuery:
-    """Print the events that have an id from the topic's start, typed but not validated.
 
-    With `keep`, all of them also go to a table.
-    """
+def start_preview(deployment: Deployment) -> StreamingQuery:
+    """Print the events that have an id from the topic's start, typed but not validated, and keep them in a table."""
     job = deployment.job("preview", start=EARLIEST)
     events = typed(read_events(job.messages).where(F.col("event_id").isNotNull()), *MESSAGE_ID)
-    return _start_printing(deployment, job, events, PREVIEWED_EVENTS if keep else None, truncate=False)
+    return _start_printing(deployment, job, events, PREVIEWED_EVENTS)
 
 
-def _start_printing(
-    deployment: Deployment, job: Job, rows: DataFrame, keep_in: TableSpec | None, truncate: bool
-) -> StreamingQuery:
+def _start_printing(deployment: Deployment, job: Job, rows: DataFrame, keep_in: TableSpec) -> StreamingQuery:
     """Spark's console sink would gather each whole batch on one machine; `show` fetches only what it prints."""
-    table = deployment.append_table(keep_in) if keep_in else None
+    table = deployment.append_table(keep_in)
 
     def write(batch_rows: DataFrame, batch: Batch) -> int:
-        print(f"{job.name}, batch {batch.number}")
-        batch_rows.show(deployment.settings.console_rows, truncate)
-        return table.append(batch_rows, batch.label) if table else 0
+        written = table.append(batch_rows, batch.label)
+        shown = min(written, deployment.settings.console_rows)
+        print(f"{job.name}, batch {batch.number}: {shown} of {written} rows; all in {table}")
+        if shown:
+            table.read_last_write().limit(shown).show(shown, truncate=False)
+        return written
 
     return job.start(rows, write, table, output_mode="append")
 
@@ -55,14 +50,14 @@ def _start_printing(
 def topic_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the topic on the console and return every message body as text."""
     deployment = Deployment.over_dump(spark, data_dir)
-    deployment.run(lambda running: start_tail(running, keep=True))
+    deployment.run(start_tail)
     return deployment.append_table(MESSAGE_TEXTS).read()
 
 
 def typed_event_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the topic from its start and return every event that has an id, with typed price and time."""
     deployment = Deployment.over_dump(spark, data_dir)
-    deployment.run(lambda running: start_preview(running, keep=True))
+    deployment.run(start_preview)
     return deployment.append_table(PREVIEWED_EVENTS).read()
 
 

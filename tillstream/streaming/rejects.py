@@ -19,19 +19,23 @@ _DIAGNOSIS = {"event_id": "string", "faults": "string", "verdict": "string", "co
 QUARANTINE = TableSpec("quarantine", {**TOPIC_MESSAGES.columns, **_DIAGNOSIS})
 
 
-def start_quarantine(deployment: Deployment) -> StreamingQuery:
-    """Append each message that the raw rule refuses to the quarantine table, with its payload and faults."""
-    job = deployment.job("quarantine")
+def diagnose(deployment: Deployment, messages: DataFrame) -> DataFrame:
+    """The messages that the deployment's raw rule refuses, as rows of the quarantine."""
     rule = deployment.settings.raw_rule
-    table = deployment.append_table(QUARANTINE)
-    refused = rule.refused(rule.read(job.messages)).select(
+    return rule.refused(rule.read(messages)).select(
         *TOPIC_MESSAGES.columns,
         "event_id",
         F.concat_ws(",", *rule.faults()).alias("faults"),
         rule.verdict().alias("verdict"),
         deployment.settings.metric_rule.passes().alias("counted_in_metrics"),
     )
-    return job.start(refused, lambda rows, batch: table.append(rows, batch.label), table)
+
+
+def start_quarantine(deployment: Deployment) -> StreamingQuery:
+    """Append each message that the raw rule refuses to the quarantine table, with its payload and faults."""
+    job = deployment.job("quarantine")
+    table = deployment.append_table(QUARANTINE)
+    return job.start(diagnose(deployment, job.messages), lambda rows, batch: table.append(rows, batch.label), table)
 
 
 def start_reject_counts(deployment: Deployment) -> StreamingQuery:

@@ -27,13 +27,16 @@ def bodies_of_lines(lines: DataFrame) -> DataFrame:
 
 
 def send(topic: Topic, bodies: DataFrame) -> None:
-    """Publish the bodies, keyed by event id and in the order of `line_no`."""
+    """Publish the bodies, keyed by event id and in the order of `line_no`.
+
+    The empty id, which unrelated events share, is no key: it would send them all through one task and partition.
+    """
     position = F.col("line_no") - bodies.select(F.min("line_no")).scalar()
     messages = bodies.select(
         F.lit(0).cast("bigint").alias("partition_no"),
         (position + topic.next_offset(bodies.sparkSession)).alias("log_offset"),
         F.lit(datetime.now(UTC)).alias("arrived_at"),
-        F.col("event_id").alias("msg_key"),
+        F.nullif("event_id", F.lit("")).alias("msg_key"),
         "payload",
     )
     topic.publish(messages)

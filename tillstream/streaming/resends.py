@@ -2,7 +2,7 @@
 
 Both jobs must remember every event, so their state is large. They keep it in streaming aggregates, which
 unlike `dropDuplicates` are reduced before the shuffle: a message that is sent a billion times, or an id that
-a third of all events share, is no heavier than any other. Each state row notes the start time of the batches
+a third of all events share, is no heavier than any other. Each state row notes the number of the first batch
 that touched it, which tells a first appearance from a later one.
 """
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.numbers import or_zero, sum_if, to_cents
+from tillstream.functions.numbers import is_finite, or_zero, sum_if, to_cents
 from tillstream.operators.rules import JUDGED_MESSAGES_SQL
 from tillstream.operators.totals import count_and_revenue
 from tillstream.schema import ARRIVAL_ORDER, EVENT_FIELDS
@@ -22,44 +22,35 @@ from tillstream.streaming.runner import Batch, State
 
 DEDUPED_TOTALS = TableSpec("deduped_totals", STORED_METRICS.columns, key=["source"])
 
-# A price can only be taken back out of a sum that is exact. So everyday prices are summed as decimals,
-# and those that would swamp or poison the sum are kept apart from it.
-_EXACT = "decimal(38, 12)"
-_HUGE_PRICE = 1e13
+# A price can only be taken back out of a sum that is exact. So each is split into a `unit`, a power of two that suits
+# its size, and a whole number of those, which are summed per unit. NaN and the infinities are units of their own.
 CORRECTED_TOTALS = TableSpec(
     "corrected_totals",
-    {
-        "source": "string",
-        "messages": "bigint",
-        "event_count": "bigint",
-        "exact_sum": _EXACT,
-        "huge_prices": "bigint",
-        "huge_sum": "double",
-        "nans": "bigint",
-        "positive_infinities": "bigint",
-        "negative_infinities": "bigint",
-    },
-    key=["source"],
+    {"source": "string", "unit": "double", "messages": "bigint", "event_count": "bigint", "units": "decimal(38, 0)"},
+    key=["source", "unit"],
 )
 RESENT_EVENTS = TableSpec(
-    "resent_events", {"event_id": "string", "source": "string", "price": "double"}, key=["event_id"]
+    "resent_events",
+    {"event_id": "string", "source": "string", "price": "double"},
+    key=["event_id"],
+    bucket_by="event_id",
 )
 
-
-def _valid_with_batch_time(deployment: Deployment, messages: DataFrame, *also: str) -> DataFrame:
-    """In a stream the current time is that of the batch, and stays the same when the batch is redone."""
-    valid = deployment.settings.metric_rule.read_valid(messages, *also)
-    return valid.withColumn("batch_time", F.unix_millis(F.current_timestamp()))
+# A double has 53 binary digits, and one more allows for a logarithm that was rounded up.
+_PRICE_BITS = 54
+_LEAST_EXPONENT = -1074
 
 
 def start_deduped_totals(deployment: Deployment) -> StreamingQuery:
     """Keep totals per source in which messages with seven equal fields count once, however far apart they are."""
     job = deployment.job("deduped_totals")
     totals = deployment.keyed_table(DEDUPED_TOTALS)
+    digest = F.unhex(F.sha2(F.to_json(F.array(*EVENT_FIELDS)), 256))
     sightings = (
-        _valid_with_batch_time(deployment, job.messages, *EVENT_FIELDS)
-        .groupBy(*EVENT_FIELDS, "price_value")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_first"))
+        deployment.settings.metric_rule.read_valid(job.messages, *EVENT_FIELDS)
+        .withColumn("batch_no", job.batch_number())
+        .groupBy(digest, "source", "price_value")
+        .agg((F.min("batch_no") == F.max("batch_no")).alias("is_first"))
     )
 
     def write(first_seen: DataFrame, batch: Batch) -> int:
@@ -73,7 +64,7 @@ def start_corrected_totals(deployment: Deployment) -> StreamingQuery:
 
     When an id comes back in a later batch, what it was credited with has to be taken back. The state knows
     that for an id's second appearance. For further ones it is in `resent_events`, so a batch looks only
-    through the few ids that ever came back, not through all events.
+    through the few ids that ever came back, and only in the buckets of its own.
     """
     job = deployment.job("corrected_totals")
     totals = deployment.keyed_table(CORRECTED_TOTALS)
@@ -88,7 +79,8 @@ def start_corrected_totals(deployment: Deployment) -> StreamingQuery:
             resent.upsert(returned, batch.label)
         return written
 
-    return job.start(_standing_credits(_valid_with_batch_time(deployment, job.messages)), write, resent, State.LARGE)
+    valid = deployment.settings.metric_rule.read_valid(job.messages).withColumn("batch_no", job.batch_number())
+    return job.start(_standing_credits(valid), write, resent, State.LARGE, target=totals)
 
 
 def _standing_credits(valid: DataFrame) -> DataFrame:
@@ -98,13 +90,13 @@ def _standing_credits(valid: DataFrame) -> DataFrame:
     """
     credit = (*ARRIVAL_ORDER, "source", F.col("price_value").alias("price"))
     ranked = valid.withColumns(
-        {"standing": F.struct(*credit), "first": F.struct((-F.col("batch_time")).alias("seniority"), *credit)}
+        {"standing": F.struct(*credit), "first": F.struct((-F.col("batch_no")).alias("seniority"), *credit)}
     )
     tracked = ranked.groupingSets([["event_id"], ["source"]], "event_id", "source").agg(
-        F.count("*").alias("messages"), *(F.max(name).alias(name) for name in ("standing", "first", "batch_time"))
+        F.count("*").alias("messages"), *(F.max(name).alias(name) for name in ("standing", "first", "batch_no"))
     )
     is_event = F.col("event_id").isNotNull()
-    came_back = is_event & (F.col("batch_time") > -F.col("first.seniority"))
+    came_back = is_event & (F.col("batch_no") > -F.col("first.seniority"))
     return tracked.select(
         F.col("standing.source").alias("source"),
         F.when(~is_event, F.col("messages")).alias("messages"),
@@ -124,35 +116,23 @@ def _previous_credits(returned: DataFrame, resent: KeyedTable) -> DataFrame:
 
 
 def _ledger(entries: DataFrame) -> DataFrame:
-    """The change to each source's figures from prices credited (sign 1) and taken back (sign -1)."""
-    price, sign, infinity = F.col("price"), F.col("sign"), float("inf")
-    is_huge = (F.abs(price) >= _HUGE_PRICE) & (F.abs(price) < infinity)
-    return entries.groupBy("source").agg(
-        or_zero(F.max("messages")).alias("messages"),
-        or_zero(F.sum(sign)).alias("event_count"),
-        sum_if(F.abs(price) < _HUGE_PRICE, (sign * price).try_cast(_EXACT)).alias("exact_sum"),
-        sum_if(is_huge, sign).alias("huge_prices"),
-        sum_if(is_huge, sign * price).alias("huge_sum"),
-        sum_if(F.isnan(price), sign).alias("nans"),
-        sum_if(price == infinity, sign).alias("positive_infinities"),
-        sum_if(price == -infinity, sign).alias("negative_infinities"),
-    )
+    """The changes to the totals from prices credited (sign 1) and taken back (sign -1)."""
+    price, sign = F.col("price"), F.col("sign")
+    exponent = F.greatest(F.floor(F.log2(F.abs(price))) - _PRICE_BITS, F.lit(_LEAST_EXPONENT))
+    unit = F.when(is_finite(price), F.pow(2.0, exponent)).otherwise(price)
+    units = F.when(is_finite(price), (price / unit).cast("bigint")).otherwise(1)
+    return entries.withColumns({"unit": unit, "event_count": sign, "units": sign * units})
 
 
 def read_corrected_totals(deployment: Deployment) -> DataFrame:
     """Standing and withdrawn messages per source, and the revenue of the standing ones in cents."""
-    kept_apart = {
-        "huge_prices": F.col("huge_sum"),
-        "nans": float("nan"),
-        "positive_infinities": float("inf"),
-        "negative_infinities": float("-inf"),
-    }
-    revenue = F.col("exact_sum").cast("double")
-    for count, value in kept_apart.items():
-        revenue += F.when(F.col(count) > 0, value).otherwise(0.0)
-    withdrawn = (F.col("messages") - F.col("event_count")).alias("withdrawn")
-    totals = deployment.keyed_table(CORRECTED_TOTALS).read()
-    return totals.select("source", "event_count", withdrawn, to_cents(revenue).alias("total_revenue"))
+    standing, revenue = or_zero(F.sum("event_count")), sum_if(F.col("units") != 0, F.col("units") * F.col("unit"))
+    by_source = deployment.keyed_table(CORRECTED_TOTALS).read().groupBy("source")
+    return by_source.agg(
+        standing.alias("event_count"),
+        (F.max("messages") - standing).alias("withdrawn"),
+        to_cents(revenue).alias("total_revenue"),
+    )
 
 
 def stream_deduped_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

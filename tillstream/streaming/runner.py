@@ -1,21 +1,25 @@
 """Starting streams on a checkpoint, handing their batches to a writer, and waiting for them."""
 
+import time
 from collections.abc import Callable, Sequence
 from enum import Enum, auto
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream.logs import job_logger
-from tillstream.session import PRUNABLE_TIMESTAMPS, is_single_machine, overridden, shuffle_partitions
+from tillstream.session import PRUNABLE_TIMESTAMPS, overridden, shuffle_partitions
 from tillstream.settings import Settings
 from tillstream.sources import files
-from tillstream.sources.tables import ParquetTable
+from tillstream.sources.tables import ConnectorTable, ParquetTable
 from tillstream.sources.topics import StartPosition, Topic
 
 POLL_SECONDS = 1
+HEARTBEAT_SECONDS = 300
 
 _ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -67,26 +71,37 @@ class Job:
         self.log = job_logger(name)
         self.stream_id = files.remember(spark, f"{checkpoint}/stream_id", uuid4().hex[:16])
         self.messages = topic.stream(spark, start, checkpoint)
+        self._topic = topic
         self._checkpoint = checkpoint
         self._settings = settings
 
+    def batch_number(self) -> Column:
+        """The number of the running batch, for use ahead of a stateful step.
+
+        Spark tells it only to tasks, so one task of one row is asked in each batch.
+        """
+        ask_task = F.udf(lambda: int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), "bigint")
+        return self.spark.range(0, 1, numPartitions=1).select(ask_task()).scalar()
+
     def start(
         self,
         rows: DataFrame,
         write: BatchWriter,
-        last_output: ParquetTable | None,
+        last_output: ParquetTable,
         state: State = State.NONE,
         output_mode: str = "update",
+        target: ParquetTable | ConnectorTable | None = None,
     ) -> StreamingQuery:
         """Stream `rows`, which derive from `messages`, into `write`, which returns the number of rows it wrote.
 
         The checkpoint covers every output of `write`. `last_output` is the table that it writes last: a
-        batch that is redone after a crash is skipped if that table already holds it.
+        batch that is redone after a crash is skipped if that table already holds it. The log names
+        the `target`, if that is another table.
         """
 
         def handle(batch_rows: DataFrame, number: int) -> None:
             batch = Batch(self.stream_id, number)
-            if last_output is not None and last_output.holds(batch.label):
+            if last_output.holds(batch.label):
                 if state is not State.NONE:
                     # The state store only advances when the batch is computed.
                     batch_rows.write.format("noop").mode("append").save()
@@ -98,17 +113,21 @@ class Job:
                 self.log.exception("batch %d failed: %s", number, type(error).__name__)
                 raise
 
-        writer = (
-            rows.writeStream.queryName(f"{self.name}-{self.stream_id}")
-            .outputMode(output_mode)
-            .option("checkpointLocation", self._checkpoint)
-            .foreachBatch(handle)
-        )
+        return self._launch(rows.writeStream.outputMode(output_mode).foreachBatch(handle), target or last_output, state)
+
+    def start_files(self, rows: DataFrame, folder: str, partition_by: str) -> StreamingQuery:
+        """Stream `rows` into a folder of partitioned Parquet, where Spark's file sink keeps each exactly once."""
+        writer = rows.writeStream.format("parquet").option("path", folder).partitionBy(partition_by)
+        return self._launch(writer, folder, State.NONE)
+
+    def _launch(self, writer: DataStreamWriter, target: object, state: State) -> StreamingQuery:
+        writer = writer.queryName(f"{self.name}-{self.stream_id}").option("checkpointLocation", self._checkpoint)
         if self._settings.drain:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{round(self._settings.trigger_seconds * 1000)} milliseconds")
         self.log.info("job started")
+        self.log.info("reading the topic %s into %s", self._topic, target)
         # A stream copies the session's settings when it starts.
         with overridden(self.spark, self._stream_settings(state)):
             return writer.start()
@@ -116,11 +135,9 @@ class Job:
     def _stream_settings(self, state: State) -> dict[str, str]:
         return {
             "spark.sql.shuffle.partitions": str(shuffle_partitions(self.spark)),
-            # No output waits for a watermark, so closed windows can be dropped with the next messages.
-            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
             **PRUNABLE_TIMESTAMPS,
             **(_ROCKSDB_STATE if state is State.LARGE else {}),
-            **(_LOCAL_CHECKPOINTS if is_single_machine(self.spark) else {}),
+            **(_LOCAL_CHECKPOINTS if files.is_on_local_disk(self.spark, self._checkpoint) else {}),
         }
 
 
@@ -130,28 +147,20 @@ def identify(query: StreamingQuery) -> tuple[str, str]:
     return name, stream_id
 
 
-def _warn_of_drops(query: StreamingQuery, checked_until: str) -> str:
-    """Warn of batches that lost rows to a watermark. Takes and returns the time of the last report looked at."""
-    newest = query.lastProgress
-    if newest is None or newest.timestamp == checked_until or "watermark" not in newest.eventTime:
-        return checked_until
-    reports = query.recentProgress
-    for report in reports:
-        if report.timestamp > checked_until and any(state.numRowsDroppedByWatermark for state in report.stateOperators):
-            log = job_logger(identify(query)[0])
-            log.warning("batch %d left out messages for closed windows; raise partition_lag_hours", report.batchId)
-    return reports[-1].timestamp
-
-
 def await_streams(
     queries: Sequence[StreamingQuery], *, all_of_them: bool, on_poll: Callable[[Sequence[StreamingQuery]], None] | None
 ) -> None:
-    """Wait until one of the streams has stopped, or all of them. A failure is raised as soon as it is seen."""
-    checked_until = dict.fromkeys(queries, "")
+    """Wait until one of the streams has stopped, or all of them. A failure is raised as soon as it is seen.
+
+    Running jobs log a heartbeat, so that a quiet topic can be told from a job that was killed.
+    """
+    last_heartbeat = time.monotonic()
     while True:
         running = [query for query in queries if query.isActive]
-        for query in queries:
-            checked_until[query] = _warn_of_drops(query, checked_until[query])
+        if time.monotonic() - last_heartbeat >= HEARTBEAT_SECONDS:
+            last_heartbeat = time.monotonic()
+            for query in running:
+                job_logger(identify(query)[0]).info("job is running")
         if on_poll:
             on_poll(queries)
         for query in queries:

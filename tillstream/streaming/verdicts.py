@@ -29,11 +29,15 @@ def summed_counts() -> list[Column]:
     return [or_zero(F.sum(name)).alias(name) for name in COUNTS]
 
 
+def verdict_table(job_name: str) -> TableSpec:
+    return TableSpec(f"{job_name}_verdicts", _COLUMNS)
+
+
 class VerdictLog:
     """A job's table `JOB_verdicts`, with one row per batch and rule."""
 
     def __init__(self, deployment: Deployment, job_name: str):
-        self.table = deployment.append_table(TableSpec(f"{job_name}_verdicts", _COLUMNS))
+        self.table = deployment.append_table(verdict_table(job_name))
         self._job_name = job_name
 
     def record(self, batch: Batch, tallies: Mapping[str, Tally]) -> int:

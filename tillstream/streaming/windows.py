@@ -1,7 +1,7 @@
 """Live figures per time window.
 
-Windows are upserted while they are open, so the newest are in the table too. A watermark drops their state
-once no message can reach them any more, allowing for partitions that are read behind the others.
+A window is upserted whenever it changes and never closes, because a partition may be read any time behind the
+others. Its state is one small row, kept on disk.
 """
 
 from datetime import timedelta
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.clock import HOUR, MINUTE, SECOND
-from tillstream.operators.parsing import CLOCK_TOLERANCE, on_time
+from tillstream.operators.parsing import on_time
 from tillstream.operators.rules import INVALID, JUDGED_MESSAGES_SQL, ON_TIME_MESSAGES_SQL
 from tillstream.operators.totals import count_and_revenue
 from tillstream.schema import PURCHASE
@@ -51,11 +51,8 @@ def start_hourly_totals(deployment: Deployment) -> StreamingQuery:
     """Keep counts and revenue per source and hour of event time, for events that arrive on time."""
     job = deployment.job("hourly_totals")
     table = deployment.keyed_table(HOURLY_TOTALS)
-    # One event may be a tolerance ahead of its arrival and the next a tolerance behind.
-    delay = 2 * CLOCK_TOLERANCE + deployment.settings.partition_lag
     hours = (
         on_time(deployment.settings.metric_rule.read_valid(job.messages, "event_time"))
-        .withWatermark("event_instant", _interval(delay))
         .groupBy("source", F.window("event_instant", _interval(HOUR)))
         .agg(*count_and_revenue(), F.count_if(F.col("event_type") == PURCHASE).alias("purchases"))
         .withColumn("hour_start", F.col("window.start"))
@@ -71,7 +68,6 @@ def start_error_alerts(deployment: Deployment, min_messages: int = 20, max_error
     error_rate = F.col("invalid_rows") / F.col("messages")
     windows = (
         rule.read(job.messages)
-        .withWatermark("arrived_at", _interval(deployment.settings.partition_lag))
         .groupBy(F.window("arrived_at", _interval(HOUR), _interval(15 * MINUTE)))
         .agg(F.count("*").alias("messages"), rule.count(INVALID).alias("invalid_rows"))
         .withColumns(
@@ -82,7 +78,7 @@ def start_error_alerts(deployment: Deployment, min_messages: int = 20, max_error
             }
         )
     )
-    return job.start(windows, lambda changed, batch: table.upsert(changed, batch.label), table, State.SMALL)
+    return job.start(windows, lambda changed, batch: table.upsert(changed, batch.label), table, State.LARGE)
 
 
 def stream_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
