@@ -2,8 +2,8 @@
 
 Texts that share a band are candidates, and are linked if their exact weighted Jaccard similarity reaches the
 threshold. A bucket is never expanded into all its pairs. Its members are first compared with one pivot, which joins up
-a group of near copies in linear work. Then only the pairs that could still merge two classes are compared. So the
-classes are those that comparing every candidate pair would give.
+a group of near copies in linear work. Where a bucket still holds several classes, an exact prefix filter finds the few
+pairs that could merge them. So no link between candidates is lost.
 """
 
 from collections.abc import Iterator
@@ -92,34 +92,62 @@ def _linked_roots(vectors: DataFrame, threshold: float, sampler: WeightedSampler
     followers = materialize(lookup_join(members, pivots, ["bucket"]).where(F.col("node") != F.col("other")))
     roots = component_roots(_verified(followers, vectors, threshold))
 
-    late_links = materialize(_verified(_unsettled_pairs(followers.drop("other"), roots, threshold), vectors, threshold))
+    pairs = _possible_links(vectors.join(_in_mixed_buckets(followers, roots), "node"), threshold)
+    late_links = materialize(_verified(pairs, vectors, threshold))
     if not late_links.isEmpty():
         roots = component_roots(roots.unionByName(late_links))
     return materialize(roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct()))
 
 
-def _unsettled_pairs(members: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
-    """The pairs that share a bucket, lie in different classes so far, and aren't ruled out by their weights.
+def _in_mixed_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The `node` and `root` of the members that share a bucket with a member of another class."""
+    members = materialize(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    buckets = members.groupBy("bucket").agg((F.min("root") != F.max("root")).alias("is_mixed"))
+    return lookup_join(members, materialize(buckets.where("is_mixed")), ["bucket"]).select("node", "root").distinct()
+
+
+def _possible_links(vectors: DataFrame, threshold: float) -> DataFrame:
+    """The pairs with different roots that pass a prefix and position filter (Xiao, Wang, Lin and Yu, 2008).
 
-    One side is always outside the bucket's largest class, so that class is never compared with itself.
+    Two similar texts meet at the rarest shingle that they share, where each weighs no more than the other's reach.
+    Near copies differ in their rare shingles, so those that narrowly miss their group drop out before any pairing.
+    One side of a pair is always outside the shingle's largest class, which is never compared with itself.
     """
-    members = materialize(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    by_bucket = members.groupBy("bucket", "root").count().groupBy("bucket")
-    mixed = by_bucket.agg(
-        F.max_by("root", F.struct("count", "root")).alias("largest"),
-        F.ceil(F.sum("count") / MEMBERS_PER_SLICE).alias("slices"),
+    entries = materialize(vectors.select("node", "root", "total", F.inline(_prefix(threshold))))
+    by_class = entries.groupBy("shingle", "root").agg(F.count("*").alias("size"), F.min("total").alias("total"))
+    meetings = by_class.groupBy("shingle").agg(
+        F.max_by("root", F.struct("size", "root")).alias("largest"),
+        F.min("total").alias("lightest"),
+        F.ceil(F.sum("size") / MEMBERS_PER_SLICE).alias("slices"),
         F.count("*").alias("classes"),
     )
-    members = materialize(lookup_join(members, materialize(mixed.where(F.col("classes") > 1)), ["bucket"]))
-    outsiders = members.where(F.col("root") != F.col("largest"))
+    met = lookup_join(entries, materialize(meetings.where(F.col("classes") > 1)), ["shingle"])
+    entries = materialize(met.where(F.col("lightest") <= F.col("reach")))
+    outsiders = entries.where(F.col("root") != F.col("largest"))
     one = outsiders.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).alias("one")
-    other = members.withColumn("slice", F.pmod("node", "slices")).alias("other")
+    other = entries.withColumn("slice", F.pmod("node", "slices")).alias("other")
     in_order = (F.col("other.root") == F.col("other.largest")) | (F.col("one.root") < F.col("other.root"))
-    at_best = _similarity(F.least("one.shared", "other.shared"), F.col("one.total"), F.col("other.total"))
-    pairs = one.join(other, ["bucket", "slice"]).where(in_order & (at_best >= threshold))
+    in_reach = (F.col("one.total") <= F.col("other.reach")) & (F.col("other.total") <= F.col("one.reach"))
+    pairs = one.join(other, ["shingle", "slice"]).where(in_order & in_reach)
     return pairs.select(F.least("one.node", "other.node"), F.greatest("one.node", "other.node")).toDF("node", "other")
 
 
+def _prefix(threshold: float) -> Column:
+    """The shingles that could be the rarest shared with a similar text, and as `reach` the most that it could weigh."""
+
+    @F.arrow_udf("array<struct<shingle long, reach double>>")
+    def rarest(vectors: pa.Array, frequencies: pa.Array, totals: pa.Array) -> pa.Array:
+        prefixes = []
+        for (shingles, weights), dfs, total in zip(_unpacked(vectors), frequencies, totals.to_numpy(), strict=True):
+            common_first = np.argsort(dfs.values.to_numpy(), kind="stable")[::-1]
+            reach = weights[common_first].cumsum() * (1 + 1 / threshold) - total
+            in_prefix = reach >= threshold * total
+            prefixes.append(list(zip(shingles[common_first][in_prefix], reach[in_prefix], strict=True)))
+        return pa.array(prefixes, pa.list_(pa.struct({"shingle": pa.int64(), "reach": pa.float64()})))
+
+    return rarest(F.struct("shingles", "weights"), "dfs", "total")
+
+
 def _verified(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
     """The pairs of `node` and `other` that are similar enough, as links from the greater to a lesser `root`."""
     vector = F.struct("shingles", "weights", "total")
@@ -132,15 +160,11 @@ def _verified(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFra
         found = [common_weight(*one, *other) for one, other in zip(_unpacked(first), _unpacked(second), strict=True)]
         return pa.array(found, pa.float64())
 
-    similarity = _similarity(in_common("first", "second"), F.col("first.total"), F.col("second.total"))
-    links = both.where(similarity >= threshold)
+    common = in_common("first", "second")
+    links = both.where(common / (F.col("first.total") + F.col("second.total") - common) >= threshold)
     return links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("root"))
 
 
-def _similarity(common: Column, total: Column, other_total: Column) -> Column:
-    return common / (total + other_total - common)
-
-
 def _band_keys(sampler: WeightedSampler) -> Column:
     @F.arrow_udf("array<long>")
     def sign(vectors: pa.Array, nodes: pa.Array, unshared: pa.Array) -> pa.Array:

@@ -44,7 +44,7 @@ def fingerprints(docs: DataFrame, size: int) -> DataFrame:
 
 
 def tf_idf_vectors(docs: DataFrame, members: DataFrame, size: int) -> DataFrame:
-    """For each node that shares a shingle: those `shingles`, sorted, their `weights`, and `shared` and `total` weight.
+    """For each node with shared `shingles`: those, sorted, their `weights` and `dfs`, and `shared` and `total` weight.
 
     `members` are the documents' fingerprints. Among n nodes, a shingle in df of them has the IDF 1 + log(n / df) to
     base n, which runs from 1 to 2. A steeper one would let a large group of near copies devalue all that its members
@@ -54,12 +54,12 @@ def tf_idf_vectors(docs: DataFrame, members: DataFrame, size: int) -> DataFrame:
     n_nodes, n_read = nodes.agg(F.count("*"), F.coalesce(F.sum("read"), F.lit(0))).first()
     postings = materialize(_shared_postings(docs, size, n_read // POSTINGS_PER_GROUP + 1))
     hot = postings.where(F.col("df").isNull()).groupBy("shingle").agg(F.count("*").alias("hot_df"))
-    idf = 2 - F.log(F.coalesce("df", "hot_df")) / math.log(max(n_nodes, 2))
-    weighted = postings.join(F.broadcast(hot), "shingle", "left").withColumn("weight", F.col("tf") * idf)
+    counted = postings.join(F.broadcast(hot), "shingle", "left").withColumn("df", F.coalesce("df", "hot_df"))
+    weight = F.col("tf") * (2 - F.log("df") / math.log(max(n_nodes, 2)))
     # Lists don't shrink by partial aggregation, so they are gathered only after the shuffle.
-    by_node = weighted.select("node", "shingle", "tf", "weight").repartition("node").groupBy("node")
+    by_node = counted.drop("hot_df").repartition("node").withColumn("weight", weight).groupBy("node")
     vectors = by_node.agg(
-        F.sort_array(F.collect_list(F.struct("shingle", "weight"))).alias("entries"),
+        F.sort_array(F.collect_list(F.struct("shingle", "weight", "df"))).alias("entries"),
         F.sum("tf").alias("n_shared"),
         F.sum(F.col("weight").cast("decimal(20, 10)")).cast("double").alias("shared"),
     )
@@ -67,6 +67,7 @@ def tf_idf_vectors(docs: DataFrame, members: DataFrame, size: int) -> DataFrame:
         "node",
         F.col("entries.shingle").alias("shingles"),
         F.col("entries.weight").alias("weights"),
+        F.col("entries.df").alias("dfs"),
         "shared",
         (F.col("shared") + 2 * (F.col("n_shingles") - F.col("n_shared"))).alias("total"),
     )
