@@ -82,11 +82,10 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     count = 1
     while True:
         block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
-        sizes = items.groupBy(block).agg((F.sum(size) - F.max(size)).alias("size"))
-        largest = max((row.size for row in sizes.collect()), default=0)
-        if largest <= block_bytes:
-            return [items.where(block == number) for number in range(count)]
-        count = count * largest // block_bytes + 1
+        sizes = dict(items.groupBy(block).agg(F.sum(size) - F.max(size)).collect()) or {0: 0}
+        if max(sizes.values()) <= block_bytes:
+            return [items.where(block == number) for number in sorted(sizes)]
+        count = count * max(sizes.values()) // block_bytes + 1
 
 
 def _search(docs: DataFrame, text: Column, name: str, blocks: list[DataFrame], window: int) -> DataFrame:

@@ -102,7 +102,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of exact and near copies, and whether it is the one to keep."""
-    return near_duplicate_classes(load_as_found(spark, data_dir, DOCUMENTS)).drop("text_hash")
+    return near_duplicate_classes(load_as_found(spark, data_dir, DOCUMENTS)).select("doc_id", "class_id", "kept")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
