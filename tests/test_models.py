@@ -193,7 +193,9 @@ def test_forecast_learns_the_rhythm_and_not_incidents_or_its_own_week(spark, tmp
 
 
 def test_incidents_are_runs_of_hours_far_from_the_rhythm(spark, tmp_path):
-    odd_hours = {-48: 0, -47: 1, -46: 0, -45: 500, -44: 0, 5: 999, 30: 35, 31: 10}
+    odd_hours = {-48: 0, -47: 1, -46: 0, -45: 500, -44: 0, 5: 999}
+    # These deviations are too mild for an incident, and cancel out over two weeks.
+    odd_hours |= {30: 35, 31: 10, 30 - 168: 5, 31 - 168: 30}
     data_dir = write_volumes(tmp_path, {hour: rhythm(hour) for hour in range(-504, 168)} | odd_hours)
     incidents = [(-48, -45, "outage", 1, 120.0), (-45, -44, "flood", 500, 40.0), (-44, -43, "outage", 0, 40.0)]
     incidents.append((5, 6, "flood", 999, 20.0))

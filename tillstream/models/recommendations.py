@@ -22,10 +22,12 @@ from tillstream.sources.datasets import STORED_EVENTS, load
 from tillstream.sources.scratch import materialize
 
 TRAIN_UNTIL = datetime(2025, 2, 24, tzinfo=UTC)
+
+# The next two were chosen on the last four days before TRAIN_UNTIL, by a model of the days before those.
 # Products are met around each other if a user first meets them within this many steps.
-NEARBY_STEPS = 4
+NEARBY_STEPS = 6
 # Only meetings beyond this multiple of what chance explains are surprising, or all would follow the bestseller.
-CHANCE_MARGIN = 1.5
+CHANCE_MARGIN = 1.25
 
 log = job_logger("recommendations")
 
