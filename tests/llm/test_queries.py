@@ -5,6 +5,7 @@ import pytest
 from tests.comparing import assert_same_result, run_sql
 from tests.llm.building import ODD_TEXTS, write_corpus
 from tillstream.llm import queries
+from tillstream.llm.__main__ import main
 
 STATED = {
     queries.benchmark_overlap: queries.BENCHMARK_OVERLAP_SQL,
@@ -13,13 +14,6 @@ STATED = {
     queries.quality_verdicts: queries.TEXT_MEASURES_SQL,
     queries.license_findings: queries.LICENSE_MENTIONS_SQL,
 }
-OTHERS = [
-    queries.token_counts,
-    queries.toxicity_scores,
-    queries.quality_scores,
-    queries.duplicate_classes,
-    queries.packed_pieces,
-]
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +36,7 @@ def test_a_query_agrees_with_its_sql(request, spark, query, tables):
 
 
 @pytest.mark.usefixtures("foreign_session")
-@pytest.mark.parametrize("query", [*STATED, *OTHERS], ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", queries.QUERIES, ids=lambda query: query.__name__)
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path, [])).collect() == []
 
@@ -54,3 +48,8 @@ def test_both_kinds_of_held_out_document_are_recognised(spark, large_dir, query,
     judged = query(spark, large_dir).where("held_out").join(spark.read.parquet(f"{large_dir}/labels.parquet"), "doc_id")
     predicted = dict(judged.groupBy(label).avg("predicted").collect())
     assert predicted[1] >= least and predicted[0] <= 0.02
+
+
+def test_a_query_can_be_run_from_the_command_line(spark, awkward_dir, tmp_path):
+    main(["token_counts", awkward_dir, str(tmp_path / "counts")])
+    assert_same_result(spark.read.parquet(str(tmp_path / "counts")), queries.token_counts(spark, awkward_dir))

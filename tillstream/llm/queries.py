@@ -132,6 +132,19 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+QUERIES = [
+    archived_pages,
+    quality_scores,
+    quality_verdicts,
+    toxicity_scores,
+    license_findings,
+    language_model_scores,
+    duplicate_classes,
+    benchmark_overlap,
+    token_counts,
+    packed_pieces,
+]
+
 _LOWERED_SQL = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _WORDS_SQL = rf"regexp_extract_all({_LOWERED_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 _CRC32_OF_ID_SQL = """xor(4294967295, list_reduce(
