@@ -18,6 +18,9 @@ from tillstream.sources.scratch import materialize
 
 KEYS_HELD_PER_TASK = 1 << 20
 BROADCAST_KEYS = 1 << 20
+# A key with a smaller share of all uses isn't worth a copy on every executor. Going by share also means that a
+# small corpus joins about the same part of its keys as a huge one.
+MIN_BROADCAST_SHARE = 2.0**-24
 
 # From a batch of texts to all their keys, and the bounds of each text's keys.
 KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -67,7 +70,8 @@ def sum_over_keys(docs: DataFrame, keys_of: KeysOf, table: DataFrame, broadcast_
     `table` should be cheap to read. It has `key`, `uses` and values of type double for every key of the documents.
     """
     values = [name for name in table.columns if name not in ("key", "uses")]
-    common = most_used(table, broadcast_keys).select("key", *values).toArrow()
+    frequent = table.where(F.col("uses") >= MIN_BROADCAST_SHARE * (table.agg(F.sum("uses")).first()[0] or 0))
+    common = most_used(frequent, broadcast_keys).select("key", *values).toArrow()
     shared = docs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in common.columns])
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
