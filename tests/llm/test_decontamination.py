@@ -77,16 +77,17 @@ def test_a_passage_at_the_end_of_a_text_longer_than_a_shard_is_found(spark):
     assert_rows(found.select("n_words", "n_hit"), [(700_015, 15)])
 
 
-def test_passages_are_cut_and_what_cannot_be_cleaned_goes(spark):
+@pytest.mark.parametrize("block_bytes", [1 << 20, 1])
+def test_passages_are_cut_and_what_cannot_be_cleaned_goes(spark, block_bytes):
     texts = ["é! Two times\ntwo, is four. End", "clean", None, "two times two.", "two two times two times two"]
-    texts.append("a a b b")
+    texts += ["a a b b", "a two times two b", "two times a b two"]
     items = frame(spark, BENCHMARK, [(1, "two times two is four"), (2, "a b")])
-    cleaned = remove_overlap(with_clashing(documents(spark, texts), "_before _after"), items, window=3)
-    assert cleaned.columns == ["doc_id", "text", "lang", "_before", "_after"]
+    cleaned = remove_overlap(with_clashing(documents(spark, texts), "_overlap _cut"), items, 3, block_bytes)
+    assert cleaned.columns == ["doc_id", "text", "lang", "_overlap", "_cut"]
     assert_rows(cleaned.select("doc_id", "text"), [(0, "é! \n. End"), (1, "clean"), (2, None), (4, "two \n")])
 
 
 def test_the_documents_are_never_shuffled(spark, capsys):
     remove_overlap(documents(spark, ["a"]), frame(spark, BENCHMARK, [])).explain()
     plan = capsys.readouterr().out
-    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 2
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1

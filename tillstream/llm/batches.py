@@ -29,6 +29,8 @@ def byte_slices(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[sli
         stop = max(start + 1, int(np.searchsorted(ends, taken + batch_bytes, "right")))
         yield slice(start, stop)
         start = stop
+    # Workers outlive their tasks, and Arrow would keep its freed memory from the operators that come next.
+    pa.default_memory_pool().release_unused()
 
 
 def rebatch(batches: Iterator[pa.RecordBatch], batch_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:

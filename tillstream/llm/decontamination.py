@@ -4,7 +4,7 @@ Each task builds an FM-index over one shard of its documents at a time, and sear
 The documents are never shuffled. The benchmark is measured first, and broadcast in blocks of bounded size.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +18,7 @@ from tillstream.llm.batches import byte_slices, text_or_empty
 from tillstream.llm.expressions import let, unused_name, with_computed, with_fields
 from tillstream.llm.fm_index import FmIndex
 from tillstream.llm.words import AT_PUNCTUATION, Words
-from tillstream.sources.scratch import IterationState
+from tillstream.sources.scratch import IterationState, materialize
 
 WINDOW_WORDS = 10
 SHARD_BYTES = 3 << 20
@@ -57,22 +57,16 @@ def remove_overlap(
     Other texts, null included, and all other columns stay as they are. A cut text is searched again, and its
     document goes if no word is left or the ends of a cut have joined into a benchmark phrase.
     """
-    blocks = _blocks(benchmark, block_bytes)
-    before, after = unused_name(docs, "_before"), unused_name(docs, "_after")
-    was_cut = F.size(F.col(before).spans) > 0
-    searched = _search(docs, text_or_empty(), before, blocks, window)
-    cut = searched.withColumn("text", F.when(was_cut, _without(F.col(before).spans)).otherwise(F.col("text")))
-    checked = _search(cut, text_or_empty(F.when(was_cut, F.col("text"))), after, blocks, window)
-    is_clean = (F.col(after).n_words > 0) & (F.size(F.col(after).spans) == 0)
-    return checked.where(~was_cut | is_clean).drop(before, after)
-
-
-def _without(spans: Column) -> Column:
-    def between_spans(data: Column) -> Column:
-        starts, ends = F.array_prepend(spans.end_byte, 0), F.array_append(spans.start_byte, F.length(data))
-        return F.zip_with(starts, ends, lambda start, end: F.substr(data, start + 1, end - start).cast("string"))
-
-    return F.array_join(let(text_or_empty().cast("binary"), between_spans), "\n")
+    # The last block is searched, cut and searched again in one pass. Any others have a pass before it and one after.
+    *others, last = _blocks(benchmark, block_bytes)
+    found, outcome = unused_name(docs, "_overlap"), unused_name(docs, "_cut")
+    spans, cut = F.col(found).spans, F.col(outcome)
+    docs = _search(docs, text_or_empty(), found, others, window)
+    cutting = _per_shard(_cut_shard, "text string, is_spoilt boolean", last, window)
+    docs = with_computed(materialize(docs) if others else docs, outcome, cutting(text_or_empty(), spans))
+    docs = _search(materialize(docs) if others else docs, text_or_empty(cut.text), found, others, window)
+    clean = docs.where(~cut.is_spoilt & (F.size(spans) == 0))
+    return clean.withColumn("text", F.coalesce(cut.text, "text")).drop(found, outcome)
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
@@ -94,7 +88,7 @@ def _search(docs: DataFrame, text: Column, name: str, blocks: list[DataFrame], w
     docs = docs.withColumn(name, F.struct(F.lit(0), F.array(), F.array()).cast(OVERLAP_TYPE))
     for number, block in enumerate(blocks):
         overlap = let(
-            _overlap_with(block, window, text, found.spans),
+            _per_shard(_search_shard, OVERLAP_TYPE, block, window)(text, found.spans),
             lambda new: new.withField("item_ids", F.sort_array(F.array_union(new.item_ids, found.item_ids))),
         )
         docs = with_computed(state.advance(docs) if number else docs, name, overlap)
@@ -126,16 +120,35 @@ def _phrases_of(block: pa.Table, window: int) -> _Phrases:
     return _Phrases(coded.dictionary, numbers, starts[first], lengths[first], item_ids, items, equals)
 
 
-def _overlap_with(block: DataFrame, window: int, text: Column, earlier_spans: Column) -> Column:
+def _per_shard(
+    work: Callable[[pa.Array, pa.ListArray, _Phrases], pa.Array], result_type: str, block: DataFrame, window: int
+) -> Callable[[Column, Column], Column]:
+    """A function of the texts and the spans found so far, that does some work with a block's phrases."""
     phrases = block.sparkSession.sparkContext.broadcast(tuple(_phrases_of(block.toArrow(), window)))
 
-    @F.arrow_udf(OVERLAP_TYPE)
-    def search_shards(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    @F.arrow_udf(result_type)
+    def in_shards(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, spans in batches:
             for shard in byte_slices(texts, SHARD_BYTES):
-                yield _search_shard(texts[shard], spans[shard], _Phrases(*phrases.value))
-
-    return search_shards(text, earlier_spans)
+                yield work(texts[shard], spans[shard], _Phrases(*phrases.value))
+
+    return in_shards
+
+
+def _cut_shard(texts: pa.Array, earlier_spans: pa.ListArray, phrases: _Phrases) -> pa.StructArray:
+    """Each text without its spans, or null if it has none, and whether the rest is wordless or has a new match."""
+    spans = _search_shard(texts, earlier_spans, phrases).field("spans")
+    hit = np.flatnonzero(spans.value_lengths().to_numpy())
+    rests, is_spoilt = np.full(len(texts), None), np.zeros(len(texts), bool)
+    for row in hit.tolist():
+        data, own = texts[row].as_py().encode(), spans[row].values
+        between = zip([0, *own.field("end_byte").tolist()], [*own.field("start_byte").tolist(), None], strict=True)
+        rests[row] = b"\n".join(data[start:end] for start, end in between).decode()
+    if len(hit):
+        again = _search_shard(pa.array(rests[hit], pa.string()), pa.array([[]] * len(hit), spans.type), phrases)
+        has_match = again.field("spans").value_lengths().to_numpy() > 0
+        is_spoilt[hit] = has_match | (again.field("n_words").to_numpy() == 0)
+    return pa.StructArray.from_arrays([pa.array(rests, pa.string()), is_spoilt], ["text", "is_spoilt"])
 
 
 def _search_shard(texts: pa.Array, earlier_spans: pa.ListArray, phrases: _Phrases) -> pa.StructArray:
