@@ -53,8 +53,14 @@ class IterationState:
         return state
 
 
+def write_parquet(rows: DataFrame, folder: str, *partition_by: str) -> None:
+    """Fill a folder of the library's own, which needs no `_SUCCESS` file because it is read only once it is whole."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(folder, "append", list(partition_by) or None)
+
+
 def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.mode("append").parquet(folder)
+    write_parquet(rows, folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillstream.operators.ranking import latest_per_key
 from tillstream.operators.skew import MAX_BROADCAST_ROWS, group_hash, narrow_to
 from tillstream.sources import files
-from tillstream.sources.scratch import cached
+from tillstream.sources.scratch import cached, write_parquet
 
 VERSION = "_version"
 REMOVED = "_removed"
@@ -148,21 +148,25 @@ class ParquetTable:
     def _write(self, rows: DataFrame, number: int, label: str, is_base: bool) -> int:
         name, size = uuid.uuid4().hex, Observation()
         folder = f"{self.path}/{name}"
-        superseded = [commit for commit in self._commits() if commit.number <= number] if is_base else []
         stored, partitions = _conform(rows, self._stored_columns()), []
         if self.spec.bucket_by:
             stored, partitions = stored.select("*", self._bucket()).hint("rebalance", "bucket"), ["bucket"]
         files.make_folder(self.spark, folder)
-        stored.observe(size, F.count("*").alias("rows")).write.parquet(folder, "append", partitions or None)
+        write_parquet(stored.observe(size, F.count("*").alias("rows")), folder, *partitions)
         commit = _Commit(number, is_base, size.get["rows"], name, label)
-        if commit.rows or superseded:
+        if commit.rows or (is_base and number > 1):
             files.make_marker(self.spark, f"{self.path}/_commits/{commit.marker}")
+            self._drop_superseded_markers()
         else:
             files.remove_own(self.spark, folder)
-        for earlier in superseded:
-            files.remove_own(self.spark, f"{self.path}/_commits/{earlier.marker}")
         return commit.rows
 
+    def _drop_superseded_markers(self) -> None:
+        """A long-running job keeps the list short by clearing its own, whoever has compacted the table."""
+        markers = set(files.list_names(self.spark, f"{self.path}/_commits"))
+        for marker in markers - {commit.marker for commit in self._commits()}:
+            files.remove_own(self.spark, f"{self.path}/_commits/{marker}")
+
 
 class AppendTable(ParquetTable):
     """A table without a key."""

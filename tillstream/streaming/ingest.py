@@ -71,8 +71,9 @@ def start_metrics_job(deployment: Deployment, output_mode: str = "update") -> St
         if baseline.table.is_new():
             written = table.upsert(counted)
         else:
+            # Counting first computes the batch whole, which a join may not do if one side is empty.
             with cached(counted):
-                written = counted.count() and table.upsert(add_totals(counted, baseline.table.read()))
+                written = table.upsert(add_totals(counted, baseline.table.read())) if counted.count() else 0
         so_far = {verdict: running.get[verdict] or recorded[verdict] for verdict in VERDICTS}
         verdicts.record(batch, {rule.name: {verdict: so_far[verdict] - recorded[verdict] for verdict in VERDICTS}})
         recorded.update(so_far)
