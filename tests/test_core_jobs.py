@@ -10,8 +10,8 @@ from pyspark.errors import StreamingQueryException
 from tests.building import deliver, event, frame, message, messages, write_topic
 from tests.comparing import assert_rows
 from tillstream.settings import Settings, SettingsError
+from tillstream.sources.connectors import Connector
 from tillstream.sources.datasets import REPLAY_EVENTS, STORED_EVENTS, STORED_METRICS
-from tillstream.sources.tables import Connector
 from tillstream.sources.topics import EARLIEST, LATEST, FolderTopic
 from tillstream.streaming import replay
 from tillstream.streaming.deployment import Deployment

@@ -11,6 +11,7 @@ from tests.comparing import assert_rows, assert_same_result, run_sql
 from tillstream.operators.declarations import Declaration
 from tillstream.plans import export, warehouse
 from tillstream.plans.backfill import rebuild_totals
+from tillstream.sources.connectors import Connector, ConnectorTable
 from tillstream.sources.datasets import (
     METRICS_DUMP,
     STORED_EVENTS,
@@ -20,7 +21,7 @@ from tillstream.sources.datasets import (
     WAREHOUSE_METRICS,
     load,
 )
-from tillstream.sources.tables import AppendTable, Connector, ConnectorTable, KeyedTable
+from tillstream.sources.tables import AppendTable, KeyedTable
 from tillstream.streaming.flow import export_changes
 from tillstream.streaming.ingest import start_events_job
 

@@ -12,8 +12,8 @@ from tests.comparing import assert_rows, assert_same_result
 from tillstream.plans.reporting_table import ReportingTable
 from tillstream.settings import SettingsError
 from tillstream.sources import files
+from tillstream.sources.connectors import Connector
 from tillstream.sources.datasets import STORED_EVENTS, STORED_METRICS, TOPIC_MESSAGES, WAREHOUSE_EVENTS
-from tillstream.sources.tables import Connector
 from tillstream.streaming.archive import archive_of, read_inventory, start_archive
 from tillstream.streaming.deployment import Deployment
 from tillstream.streaming.ingest import start_events_job, start_metrics_job

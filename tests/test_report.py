@@ -7,8 +7,9 @@ from tests.comparing import assert_rows
 from tillstream.operators.coercion import coerce_events, coerce_totals
 from tillstream.plans import report
 from tillstream.plans.expectations import Expectation, SourceTotal, check_store
+from tillstream.sources.connectors import Connector, ConnectorTable
 from tillstream.sources.datasets import METRICS_DUMP, REPLAY_EVENTS, STORED_EVENTS, STORED_METRICS
-from tillstream.sources.tables import Connector, ConnectorTable, TableUnavailable
+from tillstream.sources.tables import TableUnavailable
 
 
 @pytest.fixture

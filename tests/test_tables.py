@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tests.building import columns, frame
 from tests.comparing import assert_rows
 from tillstream.sources import files, scratch, tables
-from tillstream.sources.tables import AppendTable, Connector, ConnectorTable, KeyedTable, TableSpec
+from tillstream.sources.connectors import Connector, ConnectorTable
+from tillstream.sources.tables import AppendTable, KeyedTable, TableSpec
 
 LOG = TableSpec("log", {"name": "string", "amount": "bigint"})
 STOCK = TableSpec("stock", LOG.columns, key=["name"])

@@ -18,6 +18,7 @@ from tillstream.operators.coercion import coerce_events, coerce_totals
 from tillstream.operators.declarations import Declaration
 from tillstream.operators.totals import with_nulls_as_zero
 from tillstream.sources import scratch
+from tillstream.sources.connectors import ConnectorTable
 from tillstream.sources.datasets import (
     STORED_EVENTS,
     STORED_EVENTS_SQL,
@@ -27,7 +28,7 @@ from tillstream.sources.datasets import (
     as_exported,
     load,
 )
-from tillstream.sources.tables import AppendTable, ConnectorTable, TableSpec, TableUnavailable
+from tillstream.sources.tables import AppendTable, TableSpec, TableUnavailable
 
 log = job_logger("export")
 

@@ -10,8 +10,8 @@ from typing import Any, Self
 from tillstream.operators.declarations import Declaration
 from tillstream.operators.rules import METRIC_RULE, RAW_RULE, Rule
 from tillstream.schema import EVENT_TYPES
+from tillstream.sources.connectors import Connector
 from tillstream.sources.datasets import STORED_EVENTS, STORED_METRICS, WAREHOUSE_EVENTS, WAREHOUSE_METRICS
-from tillstream.sources.tables import Connector
 from tillstream.sources.topics import EARLIEST, LATEST, FolderTopic, KafkaTopic, StartPosition, Topic
 
 CONNECTABLE_TABLES = (STORED_EVENTS.name, STORED_METRICS.name, WAREHOUSE_EVENTS.name, WAREHOUSE_METRICS.name)

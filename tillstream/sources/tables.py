@@ -1,6 +1,6 @@
-"""Tables that jobs write to: Parquet folders, or an outside store through its Spark connector.
+"""The Parquet tables that jobs write to.
 
-Each write to a Parquet table goes to a new folder and counts only once a marker in `_commits` names it. So
+Each write goes to a new folder and counts only once a marker in `_commits` names it. So
 nothing is overwritten, readers never see half a write, and a batch that is redone after a crash can tell
 that it is already there. A table has one writer at a time, and may be read and compacted meanwhile.
 """
@@ -10,15 +10,13 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple, Self
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators.ranking import latest_per_key
 from tillstream.operators.skew import MAX_BROADCAST_ROWS, group_hash, narrow_to
 from tillstream.sources import files
-from tillstream.sources.scratch import cached, write_parquet
+from tillstream.sources.scratch import write_parquet
 
 VERSION = "_version"
 REMOVED = "_removed"
@@ -52,7 +50,7 @@ def _ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
 
-def _conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return rows.select(*(F.col(name).cast(kind) for name, kind in columns.items()))
 
 
@@ -148,7 +146,7 @@ class ParquetTable:
     def _write(self, rows: DataFrame, number: int, label: str, is_base: bool) -> int:
         name, size = uuid.uuid4().hex, Observation()
         folder = f"{self.path}/{name}"
-        stored, partitions = _conform(rows, self._stored_columns()), []
+        stored, partitions = conform(rows, self._stored_columns()), []
         if self.spec.bucket_by:
             stored, partitions = stored.select("*", self._bucket()).hint("rebalance", "bucket"), ["bucket"]
         files.make_folder(self.spark, folder)
@@ -211,7 +209,7 @@ class KeyedTable(ParquetTable):
         """
         figures = (name for name in self.spec.columns if name not in self.spec.key)
         folded = [aggregates.get(name, F.sum)(name).alias(name) for name in figures]
-        both = self.read().unionByName(_conform(changes, self.spec.columns))
+        both = self.read().unionByName(conform(changes, self.spec.columns))
         return self.replace(both.groupBy(*self.spec.key).agg(*folded), label)
 
     def replace(self, rows: DataFrame, label: str = "") -> int:
@@ -262,52 +260,3 @@ class KeyedTable(ParquetTable):
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.spec.key, [*self.spec.precedence, VERSION])
-
-
-@dataclass(frozen=True)
-class Connector:
-    """A Spark data source and its options, such as `org.apache.spark.sql.cassandra` or `bigquery`."""
-
-    format: str
-    options: Mapping[str, str] = field(default_factory=dict)
-
-
-class ConnectorTable:
-    """A table in an outside store. For upserts the store must itself keep one row per key."""
-
-    def __init__(self, spark: SparkSession, connector: Connector, spec: TableSpec):
-        self.spark = spark
-        self.connector = connector
-        self.spec = spec
-
-    def __str__(self) -> str:
-        """Without the options, which may hold credentials."""
-        return f"{self.spec.name} in {self.connector.format}"
-
-    def read_as_found(self) -> DataFrame:
-        """The table with whatever columns and types the store has."""
-        try:
-            return self.spark.read.load(format=self.connector.format, **self.connector.options)
-        except (PySparkException, Py4JJavaError) as error:
-            cause = " ".join(str(error).splitlines()[:2])
-            raise TableUnavailable(f"The table {self.spec.name} can't be read from its store: {cause}") from error
-
-    def read(self) -> DataFrame:
-        """The table with its declared columns. A value that doesn't fit its type is null."""
-        stored = self.read_as_found()
-        if missing := [name for name in self.spec.columns if name not in stored.columns]:
-            raise TableUnavailable(f"The table {self} lacks the column {missing[0]}.")
-        return stored.select(*(F.col(name).try_cast(kind) for name, kind in self.spec.columns.items()))
-
-    def append(self, rows: DataFrame) -> int:
-        """Write the rows and return their number. Without rows the store isn't contacted."""
-        with cached(_conform(rows, self.spec.columns)) as kept:
-            count = kept.count()
-            if count:
-                kept.write.save(format=self.connector.format, mode="append", **self.connector.options)
-        return count
-
-    def upsert(self, rows: DataFrame) -> int:
-        """Tasks write in no fixed order, so each key's winner is picked first."""
-        precedence = list(self.spec.precedence)
-        return self.append(latest_per_key(rows, self.spec.key, precedence) if precedence else rows)

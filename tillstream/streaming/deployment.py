@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.logs import job_logger
 from tillstream.settings import Settings, SettingsError
 from tillstream.sources import files, scratch
+from tillstream.sources.connectors import ConnectorTable
 from tillstream.sources.datasets import (
     STORED_EVENTS,
     STORED_METRICS,
@@ -26,7 +27,7 @@ from tillstream.sources.datasets import (
     dump_path,
     from_exported,
 )
-from tillstream.sources.tables import AppendTable, ConnectorTable, KeyedTable, TableSpec
+from tillstream.sources.tables import AppendTable, KeyedTable, TableSpec
 from tillstream.sources.topics import EARLIEST, LATEST, FolderTopic, StartPosition, Topic, remember_position
 from tillstream.streaming.runner import Job, await_streams
 

@@ -13,9 +13,10 @@ from tillstream.operators.rules import JUDGED_MESSAGES_SQL
 from tillstream.operators.totals import add_totals, count_and_revenue, source_totals, with_nulls_as_zero
 from tillstream.schema import ARRIVAL_ORDER
 from tillstream.settings import SettingsError
+from tillstream.sources.connectors import ConnectorTable
 from tillstream.sources.datasets import STORED_EVENTS, STORED_METRICS, TOPIC_MESSAGES, load, load_messages
 from tillstream.sources.scratch import materialize
-from tillstream.sources.tables import ConnectorTable, TableSpec
+from tillstream.sources.tables import TableSpec
 from tillstream.streaming.baseline import Baseline
 from tillstream.streaming.deployment import Deployment
 from tillstream.streaming.ingest import start_events_job, start_metrics_job

@@ -15,7 +15,8 @@ from tillstream.logs import job_logger
 from tillstream.session import PRUNABLE_TIMESTAMPS, overridden, shuffle_partitions
 from tillstream.settings import Settings
 from tillstream.sources import files
-from tillstream.sources.tables import ConnectorTable, ParquetTable
+from tillstream.sources.connectors import ConnectorTable
+from tillstream.sources.tables import ParquetTable
 from tillstream.sources.topics import StartPosition, Topic
 
 POLL_SECONDS = 1
