@@ -44,7 +44,7 @@ _FIRST_CLASS = bytes([code in members for members in BYTE_CLASSES.values()].inde
 def train_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> AdditiveModel:
     """Fit on at most `max_examples` documents; `labels` has `doc_id` and a `label` that is 1 for a good document.
 
-    Only their features reach the driver, one row for each id. Null ids, null labels and ids with both labels are left
+    Only their features are collected, one row for each id. Null ids, null labels and ids with both labels are left
     out. If the examples are of one kind the model is a constant, which is 0.5 if there are none.
     """
 

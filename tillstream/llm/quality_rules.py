@@ -4,6 +4,7 @@ Everything here is built-in Spark functions. Learning is two aggregates, and jud
 """
 
 import math
+import string
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -14,10 +15,15 @@ from tillstream.llm.batches import text_or_empty
 from tillstream.llm.expressions import array_literal, let, with_computed, with_fields
 from tillstream.llm.text_measures import BLANKS, text_measures, words_of
 
-SMALL_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
-# Small or caseless letters and blanks are two more classes, and all remaining characters are the last.
-RARER_CLASSES = [r"\p{Lu}\p{Lt}", r"\p{N}", r".,;:!?'\x22()\-‐-‧«»¿¡、。，：！？،।"]
-N_CLASSES = len(RARER_CLASSES) + 3
+# Small or caseless letters, blanks, capitals, digits and the punctuation of prose. All else is one more class.
+CLASSES = [
+    r"\p{Ll}\p{Lo}\p{Lm}\p{M}",
+    BLANKS,
+    r"\p{Lu}\p{Lt}",
+    r"\p{N}",
+    r".,;:!?'\x22()\-‐-‧«»¿¡、。，：！？،।",
+]
+N_CLASSES = len(CLASSES) + 1
 
 COMMON_WORDS = 16
 MAX_LANGUAGES = 256
@@ -156,17 +162,18 @@ def _unless_monotonous(words: Column) -> Column:
 
 
 def _class_shares(text: Column) -> Column:
-    """Two passes count the two big classes, and the rest are counted in the little that is left."""
+    """Unicode classes are slow to match, so they see only what is left once spaces and a-z are counted and gone."""
 
-    def shares(blanks: Column, rest: Column) -> Column:
-        rarer = [F.length(F.regexp_replace(rest, f"[^{members}]+", "")) for members in RARER_CLASSES]
-        others = F.length(F.regexp_replace(rest, f"[{''.join(RARER_CLASSES)}]+", ""))
-        counts = F.array(F.length(text) - F.length(rest) - blanks, blanks, *rarer, others)
-        return let(F.greatest(F.length(text), F.lit(1)), lambda size: F.transform(counts, lambda count: count / size))
+    def counts(spaces: Column, rest: Column) -> Column:
+        small, blanks, *others = (F.length(F.regexp_replace(rest, f"[^{members}]++", "")) for members in CLASSES)
+        return F.array(small + F.octet_length(text) - F.octet_length(rest) - spaces, blanks + spaces, *others)
 
-    n_blanks = F.regexp_count(text, F.lit(f"[{BLANKS}]"))
-    without_big_classes = F.regexp_replace(text, f"[{BLANKS}{SMALL_LETTERS}]+", "")
-    return let(n_blanks, lambda blanks: let(without_big_classes, lambda rest: shares(blanks, rest)))
+    def shares(rest: Column) -> Column:
+        found = let(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "))), lambda n: counts(n, rest))
+        length = F.greatest(F.octet_length(text) - F.octet_length(rest) + F.length(rest), F.lit(1))
+        return _with_rest(let(length, lambda size: F.transform(found, lambda count: count / size)))
+
+    return let(F.regexp_replace(text, f"[ {string.ascii_lowercase}]++", ""), shares)
 
 
 def _word_counts(words: Column, vocabulary: Sequence[str]) -> Column:

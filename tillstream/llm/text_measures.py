@@ -1,5 +1,7 @@
 """Counts of words, symbols and repetition within a text, as column expressions that need no shuffle."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,20 +31,34 @@ def text_measures(text: Column, words: Column) -> Column:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting puts equal windows side by side, so a long text costs little more per word than a short one."""
+    """Sorting puts equal windows side by side, so a long text costs little more per word than a short one.
+
+    Numbers sort much faster than phrases. So all windows are first sorted as a 32-bit hash above their start, and only
+    those whose hash recurs are then compared by their words.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [words[start + place] for place in range(REPEAT_WINDOW)]
+
+    def spelt_out(tag: Column) -> Column:
+        start = tag.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("phrase"), start.alias("start"))
+
+    starts = F.when(F.size(words) >= REPEAT_WINDOW, F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW))
+    tags = F.transform(starts, lambda start: F.shiftleft(F.xxhash64(*window(start)), 32).bitwiseOR(start))
+    suspects = F.transform(_with_twins(tags, lambda tag: F.shiftright(tag, 32)), spelt_out)
+    repeated = _with_twins(suspects, lambda suspect: suspect.phrase)
+    covered = F.transform(repeated, lambda found: F.array(*(found.start + place for place in range(REPEAT_WINDOW))))
+    return F.coalesce(F.array_size(F.array_distinct(F.flatten(covered))), F.lit(0))
+
 
-    def window_at(_: Column, start: Column) -> Column:
-        phrase = F.concat_ws(" ", *(words[start + place] for place in range(REPEAT_WINDOW)))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their key with another. Values must sort by their key first."""
 
-    def repeated(windows: Column) -> Column:
-        def has_twin(window: Column, rank: Column) -> Column:
-            before, after = F.get(windows, rank - 1), F.get(windows, rank + 1)
-            return (window.phrase == before.phrase) | (window.phrase == after.phrase)
+    def beside_a_twin(ordered: Column) -> Column:
+        def has_twin(value: Column, rank: Column) -> Column:
+            return (key(value) == key(F.get(ordered, rank - 1))) | (key(value) == key(F.get(ordered, rank + 1)))
 
-        return F.filter(windows, has_twin)
+        return F.filter(ordered, has_twin)
 
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
-    found = let(F.sort_array(F.transform(firsts, window_at)), repeated)
-    covered = F.transform(found, lambda window: F.array(*(window.start + place for place in range(REPEAT_WINDOW))))
-    return F.size(F.array_distinct(F.flatten(covered)))
+    return let(F.sort_array(values), beside_a_twin)
