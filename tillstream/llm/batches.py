@@ -9,10 +9,14 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tillstream.session import shuffle_partitions
+
 BATCH_BYTES = 1 << 20
+# Up to this many groups each get a task of their own, even if the session has fewer shuffle partitions.
+OWN_TASK_GROUPS = 4096
 
 
 def text_or_empty(column: str | Column = "text") -> Column:
@@ -52,3 +56,12 @@ def map_texts(
                 yield compute(texts[rows])
 
     return in_batches(text)
+
+
+def evenly_grouped(rows: DataFrame, groups: int) -> GroupedData:
+    """Group by the int column `group`, which numbers groups of similar work from 0, and deal those out in turn.
+
+    Hashing would give some tasks several times the average, and adaptive execution would merge tasks by their bytes.
+    """
+    tasks = min(groups, max(OWN_TASK_GROUPS, shuffle_partitions(rows.sparkSession)))
+    return rows.repartitionById(tasks, "group").groupBy("group")

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import as_binaries, bounds_of, eight_bytes_at, flat_bytes, list_sums, owners_of, run_bounds
+from tillstream.llm.batches import evenly_grouped
 from tillstream.llm.key_tables import BROADCAST_KEYS, count_keys, sum_over_keys
 from tillstream.llm.words import AT_WHITE_SPACE, SPACE, Words
 from tillstream.sources.scratch import materialize
@@ -76,8 +77,8 @@ def _grams(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
 def _gram_costs(grams: DataFrame, depth: int) -> DataFrame:
     """`key`, `uses` and the `bits` that each counted gram's byte costs in its context."""
     subtree = F.shiftright("key", 8 * (depth - CROWN_DEPTH - 1)) % 256 ** (CROWN_DEPTH + 1)
-    group = F.pmod(F.xxhash64(subtree), F.lit(grams.count() // GRAMS_PER_GROUP + 1))
-    subtrees = grams.withColumn("group", group).groupBy("group")
+    groups = grams.count() // GRAMS_PER_GROUP + 1
+    subtrees = evenly_grouped(grams.withColumn("group", F.pmod(F.hash(subtree), F.lit(groups))), groups)
 
     def sum_up(table: pa.Table) -> pa.Table:
         top = _climb(_Decisions(table, depth).leaves, depth - CROWN_DEPTH)[0]

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import as_binaries, bounds_of, owners_of
-from tillstream.llm.batches import rebatch, text_or_empty
+from tillstream.llm.batches import evenly_grouped, rebatch, text_or_empty
 from tillstream.llm.bin_packing import place
 from tillstream.llm.expressions import unused_name
 from tillstream.llm.tokens import ENCODER_BATCH_BYTES, Encoder
-from tillstream.session import shuffle_partitions
 from tillstream.sources.scratch import materialize
 
 PIECES_PER_GROUP = 10_000
@@ -78,10 +77,8 @@ def pack(pieces: DataFrame, capacity: int, group_size: int = PIECES_PER_GROUP) -
         return pa.table({row: rows, "sequence_id": rows[first_of_bin[bins]], "offset": offsets})
 
     short = numbered.where(length < capacity)
-    dealt = short.select(row, "length", F.pmod(F.xxhash64(row), F.lit(groups)).alias("group"))
-    # The search is slow for the few bytes it reads, so adaptive execution must not merge its partitions.
-    by_group = dealt.repartition(min(groups, shuffle_partitions(pieces.sparkSession)), "group").groupBy("group")
-    places = by_group.applyInArrow(pack_group, f"{row} long, sequence_id long, offset long")
+    dealt = short.select(row, "length", F.pmod(F.xxhash64(row), F.lit(groups)).cast("int").alias("group"))
+    places = evenly_grouped(dealt, groups).applyInArrow(pack_group, f"{row} long, sequence_id long, offset long")
     full = numbered.where(length == capacity).withColumns({"sequence_id": F.col(row), "offset": F.lit(0).cast("long")})
     return short.join(places, row).unionByName(full).drop(row)
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import as_binaries, as_lists, flat_bytes, run_bounds
-from tillstream.llm.batches import map_texts, rebatch, text_or_empty
+from tillstream.llm.batches import evenly_grouped, map_texts, rebatch, text_or_empty
 from tillstream.llm.key_tables import most_used
 from tillstream.llm.words import AT_PUNCTUATION, Words
 from tillstream.sources.scratch import materialize
@@ -26,6 +26,7 @@ from tillstream.sources.scratch import materialize
 POSTINGS_PER_GROUP = 1 << 20
 HOT_SHINGLES = 1 << 20
 TEXTS_PER_SAMPLE = 500
+NODES_REMEMBERED = 1 << 18
 
 _POSTING_TYPES = {"shingle": np.int64, "node": np.int64, "tf": np.int32}
 
@@ -79,10 +80,11 @@ def _shingle(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return shingles.view(np.int64), bounds, np.frombuffer(digests, np.int64).reshape(-1, 2)
 
 
-def _postings(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The shingle, node and term frequency of the distinct texts."""
+def _postings(texts: pa.Array, size: int, seen: set[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shingle, node and term frequency of the nodes not `seen` before, so that a task sends no copy twice."""
     shingles, bounds, digests = _shingle(texts, size)
-    is_first = ~pd.Index(digests[:, 0]).duplicated()
+    is_first = ~pd.Index(digests[:, 0]).duplicated() & [node not in seen for node in digests[:, 0].tolist()]
+    seen.update(digests[:, 0].tolist())
     shingles = shingles[np.repeat(is_first, np.diff(bounds))]
     nodes = np.repeat(digests[:, 0], np.diff(bounds) * is_first)
     pairs, _ = pd.factorize(shingles ^ nodes)
@@ -117,12 +119,14 @@ def _shared_postings(docs: DataFrame, size: int, groups: int) -> DataFrame:
         order = np.argsort(group.astype(np.min_scalar_type(groups)), kind="stable")
         bounds = run_bounds(group[order])
         packed = [as_binaries(column[order], bounds * column.itemsize) for column in columns]
-        return pa.record_batch([group[order[bounds[:-1]]], *packed], ["group", *_POSTING_TYPES])
+        return pa.record_batch([group[order[bounds[:-1]]].astype(np.int32), *packed], ["group", *_POSTING_TYPES])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
+        held, seen = [], set()
         for batch in rebatch(batches):
-            held.append(_postings(batch["text"], size))
+            held.append(_postings(batch["text"], size, seen))
+            if len(seen) > NODES_REMEMBERED:
+                seen.clear()
             if sum(len(shingles) for shingles, _, _ in held) >= POSTINGS_PER_GROUP:
                 yield parcels(held)
                 held = []
@@ -137,5 +141,5 @@ def _shared_postings(docs: DataFrame, size: int, groups: int) -> DataFrame:
         shared = pa.table({**postings[list(_POSTING_TYPES)], "df": pa.array(df, pa.int64(), postings.hot.to_numpy())})
         return shared.filter((postings.hot | (df > 1)).to_numpy())
 
-    dealt = texts.mapInArrow(deal, "group long, shingle binary, node binary, tf binary")
-    return dealt.groupBy("group").applyInArrow(keep_shared, "shingle long, node long, tf int, df long")
+    dealt = texts.mapInArrow(deal, "group int, shingle binary, node binary, tf binary")
+    return evenly_grouped(dealt, groups).applyInArrow(keep_shared, "shingle long, node long, tf int, df long")
