@@ -4,6 +4,8 @@ Spark cuts Arrow batches mostly by rows, and documents differ in length a thousa
 keeps a worker's memory flat and its arrays in the processor's cache.
 """
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -15,6 +17,8 @@ from pyspark.sql import functions as F
 from tillstream.session import shuffle_partitions
 
 BATCH_BYTES = 1 << 20
+# For the steps that an operator runs itself: by default both the executor and its worker hold 64 MB for each task.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "7m"}
 # Up to this many groups each get a task of their own, even if the session has fewer shuffle partitions.
 OWN_TASK_GROUPS = 4096
 
@@ -33,8 +37,14 @@ def byte_slices(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[sli
         stop = max(start + 1, int(np.searchsorted(ends, taken + batch_bytes, "right")))
         yield slice(start, stop)
         start = stop
-    # Workers outlive their tasks, and Arrow would keep its freed memory from the operators that come next.
+    release_memory()
+
+
+def release_memory() -> None:
+    """Workers outlive their tasks, and Arrow and the C library would each keep their freed memory from the other."""
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def rebatch(batches: Iterator[pa.RecordBatch], batch_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.llm.batches import SMALL_ARROW_BATCHES
 from tillstream.llm.expressions import unused_name
 from tillstream.llm.shingles import fingerprints, tf_idf_vectors
 from tillstream.llm.weighted_minhash import WeightedSampler, common_weight
@@ -46,7 +47,7 @@ def near_duplicate_classes(
     The least id is kept, a null id ranks last, and the text's hash settles ties. A repeated row is a member each time
     and has the same result. No rows give none, and other columns are ignored.
     """
-    with overridden(docs.sparkSession, FREE_SHUFFLES):
+    with overridden(docs.sparkSession, FREE_SHUFFLES | SMALL_ARROW_BATCHES):
         members = materialize(fingerprints(docs, shingle_words))
         roots = _linked_roots(tf_idf_vectors(docs, members, shingle_words), threshold - ROUNDING, sampler)
         label = F.coalesce(F.col("root").cast("string").cast("binary"), "digest").alias("label")

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import as_binaries, bounds_of, owners_of
-from tillstream.llm.batches import evenly_grouped, rebatch, text_or_empty
+from tillstream.llm.batches import SMALL_ARROW_BATCHES, evenly_grouped, rebatch, text_or_empty
 from tillstream.llm.bin_packing import place
 from tillstream.llm.expressions import unused_name
 from tillstream.llm.tokens import ENCODER_BATCH_BYTES, Encoder
+from tillstream.session import overridden
 from tillstream.sources.scratch import materialize
 
 PIECES_PER_GROUP = 10_000
@@ -61,7 +62,8 @@ def pack(pieces: DataFrame, capacity: int, group_size: int = PIECES_PER_GROUP) -
     """
     row = unused_name(pieces, "_row")
     # Written down, the row numbers stay the same if a later task has to be redone.
-    numbered = materialize(pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id()))
+    with overridden(pieces.sparkSession, SMALL_ARROW_BATCHES):
+        numbered = materialize(pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id()))
     length = F.col("length")
     misfits = F.count_if(~length.between(1, capacity).eqNullSafe(True))
     n_short, n_misfits = numbered.agg(F.count_if(length < capacity), misfits).first()

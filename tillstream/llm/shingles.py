@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import as_binaries, as_lists, flat_bytes, run_bounds
-from tillstream.llm.batches import evenly_grouped, map_texts, rebatch, text_or_empty
+from tillstream.llm.batches import evenly_grouped, map_texts, rebatch, release_memory, text_or_empty
 from tillstream.llm.key_tables import most_used
 from tillstream.llm.words import AT_PUNCTUATION, Words
 from tillstream.sources.scratch import materialize
@@ -127,13 +127,14 @@ def _shared_postings(docs: DataFrame, size: int, groups: int) -> DataFrame:
             held.append(_postings(batch["text"], size, seen))
             if len(seen) > NODES_REMEMBERED:
                 seen.clear()
-            if sum(len(shingles) for shingles, _, _ in held) >= POSTINGS_PER_GROUP:
+            if sum(len(shingles) for shingles, _, _ in held) >= POSTINGS_PER_GROUP // 2:
                 yield parcels(held)
                 held = []
         if held:
             yield parcels(held)
 
     def keep_shared(group: pa.Table) -> pa.Table:
+        release_memory()
         columns = {name: flat_bytes(group[name].combine_chunks())[0].view(to) for name, to in _POSTING_TYPES.items()}
         postings = pd.DataFrame({**columns, "hot": hot.value.get_indexer(columns["shingle"]) >= 0}, copy=False)
         postings = postings[postings.hot | postings.shingle.duplicated(keep=False)].drop_duplicates(["shingle", "node"])

@@ -22,7 +22,7 @@ from tillstream.llm.batches import map_texts, text_or_empty
 
 ENCODER_BATCH_BYTES = 4 << 20
 LIBRARY_CALL_BYTES = 16 << 10
-CHUNKS_REMEMBERED = 1 << 20
+CHUNKS_REMEMBERED = 400_000
 
 # The characters beyond ASCII that tokenizers take for white space; the last is SentencePiece's own sign for it.
 WIDE_BLANKS = [0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000, 0x2581]
@@ -125,7 +125,7 @@ class Encoder:
 
     def _look_up(self, texts: pa.Array, marks: bytes) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
         """A table of id lists, the entry there of every chunk, and the bounds of each text's chunks."""
-        if len(self._known) > CHUNKS_REMEMBERED or self._known.nbytes > 16 * CHUNKS_REMEMBERED:
+        if len(self._known) > CHUNKS_REMEMBERED or self._known.nbytes > 32 * CHUNKS_REMEMBERED:
             self._forget()
         chunks, bounds = _cut(texts, marks)
         continues = np.ones(len(chunks), bool)
