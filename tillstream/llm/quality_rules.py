@@ -157,8 +157,10 @@ def _common_words(texts: DataFrame) -> DataFrame:
 
 
 def _unless_monotonous(words: Column) -> Column:
-    """Prose has far more distinct words than the square root of its length."""
-    return F.when(F.size(F.array_distinct(words)) >= F.sqrt(F.size(words)), words)
+    """Prose has far more distinct words than the square root of its length, so the count can mostly stop early."""
+    needed = F.ceil(F.sqrt(F.size(words))).cast("int")
+    early, overall = (F.size(F.array_distinct(part)) >= needed for part in (F.slice(words, 1, 2 * needed), words))
+    return F.when(early | overall, words)
 
 
 def _class_shares(text: Column) -> Column:
