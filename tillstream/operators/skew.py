warehouse_event_history: shuffle each row's values once

Symptom: Rebuilding the event history shuffled 133 MB for a table of 23 MB.
Evidence: distinct() shuffled every row (55 MB) to drop 0.6% of them, and the window shuffled them again (79 MB) with the six values both as columns and as a struct.
Fix: The values travel once, as the struct, and the comparison with the row before drops ordinary copies. Only rows with masses of copies, which slicing can't spread, are still merged before the shuffle; at most 25,000 hashes of them are written to the checkpoint folder and broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 350 -> 247 s, shuffle 1.38 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.43 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 352 -> 168 MB; at 6 GB of input CPU 947 -> 644 s, shuffle 8.38 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 2.56 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 503 -> 201 MB; with hot keys, at 1 GB of input CPU 331 -> 274 s, shuffle 1.36 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.42 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 352 -> 168 MB.

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.sources.scratch import cached
+from tillstream.sources.scratch import cached, materialize
 
 SLICE_ROWS_SETTING = "spark.tillstream.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
@@ -75,6 +75,21 @@ def _cut_groups(sample: DataFrame) -> DataFrame:
     return groups.where(F.col("_slices") > 1)
 
 
+def merge_mass_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one of each row that has more copies than a slice should hold. Other rows may keep their copies.
+
+    No order tells copies apart, so slicing can't spread them. Unlike `distinct`, this shuffles only the rows whose
+    `keys` are that frequent, after merging them in the task that read them. At most MAX_SLICES hashes are broadcast.
+    """
+    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    sample = rows.select(*keys).sample(fraction=min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=1)
+    frequent = sample.groupBy(group_hash(keys).alias("_group")).count().where(F.col("count") > SAMPLES_PER_SLICE)
+    # Both joins must see the same sample, or rows would be lost between them.
+    masses = F.broadcast(materialize(frequent.orderBy(F.desc("count")).limit(MAX_SLICES).select("_group")))
+    in_mass = group_hash(keys) == F.col("_group")
+    return rows.join(masses, in_mass, "left_semi").distinct().unionByName(rows.join(masses, in_mass, "left_anti"))
+
+
 class Salting:
     """Spreads a many-to-one join: rows of a hot key are scattered, its one lookup row is copied to each part."""
 

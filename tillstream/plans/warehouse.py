@@ -9,7 +9,7 @@ from tillstream.functions.clock import MINUTE, period_no
 from tillstream.functions.numbers import is_finite, or_zero, same_cents, to_cents
 from tillstream.operators.ordered import MIN, NEAREST, SUM, OrderedGroups, earlier, later, so_far
 from tillstream.operators.ranking import latest_per_key
-from tillstream.operators.skew import slim_lookup_join
+from tillstream.operators.skew import merge_mass_copies, slim_lookup_join
 from tillstream.operators.spans import Spans
 from tillstream.schema import EVENT_FIELDS, EVENT_VALUES
 from tillstream.sources import scratch
@@ -88,16 +88,24 @@ def export_runs(exported: DataFrame, pause: timedelta) -> DataFrame:
 
 
 def event_versions(exported: DataFrame) -> DataFrame:
-    """The exported rows that differ from their event's row before, each valid until the next such row."""
-    values = F.struct(*EVENT_VALUES)
+    """The exported rows that differ from their event's row before, each valid until the next such row.
+
+    Copies sort side by side, so that comparison drops them without a shuffle of their own.
+    """
+    # Adding zero turns -0.0 into 0.0, so it doesn't matter which of two equal rows begins a version.
+    loads = merge_mass_copies(exported, ["event_id", "loaded_at"]).withColumn("price", F.col("price") + 0)
+    # A struct made in the window's argument would be shuffled beside the columns that it is made of.
+    loads = loads.select("event_id", "loaded_at", F.struct(*EVENT_VALUES).alias("held"))
+    # Hot events are cut by time alone, so finding the cuts needn't read the values.
+    times = loads.withColumn("held", F.lit(None).cast(dict(loads.dtypes)["held"]))
     versions = (
-        OrderedGroups.of(exported.distinct(), ["event_id"], ["loaded_at"], like=exported)
-        .annotate(previous=earlier(NEAREST, values))
-        .where(~F.col("previous").eqNullSafe(values))
+        OrderedGroups.of(loads, ["event_id"], ["loaded_at", "held"], like=times)
+        .annotate(previous=earlier(NEAREST, F.col("held")))
+        .where(~F.col("previous").eqNullSafe(F.col("held")))
         .annotate(version_no=so_far(SUM, F.lit(1)), valid_to=later(MIN, F.col("loaded_at")))
     )
     valid_from = F.col("loaded_at").alias("valid_from")
-    return versions.rows.select("event_id", "version_no", *EVENT_VALUES, valid_from, "valid_to")
+    return versions.rows.select("event_id", "version_no", "held.*", valid_from, "valid_to")
 
 
 def snapshot_growth(exported: DataFrame) -> DataFrame:
