@@ -30,6 +30,11 @@ def test_each_row_is_shuffled_once_and_holds_its_values_once(spark, capsys):
     assert set(widths) == {"3"}
 
 
+def test_the_rows_are_sorted_once(spark, capsys):
+    versions_of(spark, [stored("a", loaded_at=at(days=day)) for day in range(2)]).explain("formatted")
+    assert len(re.findall(r"^\(\d+\) Sort", capsys.readouterr().out, re.MULTILINE)) == 1
+
+
 @pytest.mark.usefixtures("sliced")
 @pytest.mark.parametrize("event_id", ["retried", None])
 def test_masses_of_copies_are_merged_where_they_are_read(spark, event_id):

@@ -57,6 +57,18 @@ def test_folds_over_slices_equal_folds_over_whole_groups(skewed, keys):
     assert_rows(result.rows.drop("key", "value"), expected)
 
 
+@pytest.mark.usefixtures("sliced")
+def test_the_least_later_value_of_the_sort_column_passes_over_nulls_and_allows_for_ties(skewed):
+    rows, table = skewed
+    in_order = sorted(rows, key=lambda row: (-1 if row[2] is None else row[2], row[1]))
+    expected = []
+    for place, (key, position, _) in enumerate(in_order, 1):
+        after = [value for other, _, value in in_order[place:] if other == key and value is not None]
+        expected.append((position, min(after, default=None)))
+    result = annotate(table, ["key"], ["value", "position"], low=later(MIN, F.col("value")))
+    assert_rows(result.select("position", "low"), expected)
+
+
 @pytest.mark.usefixtures("sliced")
 def test_the_same_rows_are_always_cut_the_same_way(skewed):
     first, second = (skew.find_hot_groups(skewed[1], ["key"], ["position"]).table.collect() for _ in range(2))

warehouse_event_history: find the end of a version without a second sort

Symptom: With slimmer rows and ordinary copies now reaching it, the window's task could need more memory than it used to (34.3 -> 35.1 MB on a 2 MB table).
Evidence: The task held two sorts of its rows, the second only to run the look ahead for valid_to in reverse order.
Fix: When later(MIN, ...) asks for the column that the rows are sorted by, it reads the next non-null value in the order at hand. Other looks are planned as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 350 -> 247 s, shuffle 1.38 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.43 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 352 -> 168 MB; at 6 GB of input CPU 947 -> 644 s, shuffle 8.38 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 2.56 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 503 -> 201 MB; with hot keys, at 1 GB of input CPU 331 -> 274 s, shuffle 1.36 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.42 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 352 -> 168 MB.

@@ -44,6 +44,9 @@ class Look:
 
     def over(self, partition: Sequence[str], order: Sequence[str]) -> Column:
         """The look as a window function, which sees no further than its own partition."""
+        if self._is_least_later(order[0]):
+            # The rows are sorted by this column, so its least later value is its next, which takes no second sort.
+            return F.expr(f"lead(`{order[0]}`) IGNORE NULLS").over(Window.partitionBy(*partition).orderBy(*order))
         # Looking ahead reverses the order, because frames that end at the last row take quadratic time.
         window = Window.partitionBy(*partition).orderBy(*(F.desc(name) if self.ahead else name for name in order))
         last_row = Window.currentRow if self.includes_own else -1
@@ -56,6 +59,9 @@ class Look:
         pick = F.min_by if self.ahead else F.max_by
         return pick(self.value, F.when(self.value.isNotNull(), F.struct(*order)))
 
+    def _is_least_later(self, name: str) -> bool:
+        return self.fold is MIN and self.ahead and not self.includes_own and str(self.value) == str(F.col(name))
+
 
 def earlier(fold: Fold, value: Column) -> Look:
     """Fold the rows before a row."""
