@@ -1,11 +1,18 @@
 import math
+import string
+from collections import Counter, defaultdict
+from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.building import columns
 from tests.comparing import assert_rows
 from tests.llm.building import Author, documents, in_order, with_clashing
+from tests.measuring import shuffled_rows
+from tillstream.llm import quality_rules
 from tillstream.llm.quality_rules import apply_quality_rules, jensen_shannon_distance, learn_references
+from tillstream.sources import scratch
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
 
@@ -14,6 +21,29 @@ def numbered(first, end):
     return " ".join(f"w{number:02d}" for number in range(first, end))
 
 
+def corpus_of(spark, rows):
+    langs, texts = zip(*rows, strict=True)
+    return columns(spark, lang=langs, text=texts)
+
+
+def learned_words(docs):
+    return {ref.lang: list(zip(ref.words, ref.word_shares, strict=True)) for ref in learn_references(docs, min_words=1)}
+
+
+def counted_words(rows):
+    """What learned_words should give, if no text is monotonous or has masses of copies."""
+    uses = defaultdict(Counter)
+    for lang, text in rows:
+        if lang is not None and (text or "").split():
+            uses[lang].update(text.split())
+
+    def commonest(counts):
+        words = sorted(filter(str.isalpha, counts), key=lambda word: (-counts[word], word))
+        return [(word, counts[word] / counts.total()) for word in words[: quality_rules.COMMON_WORDS]]
+
+    return {lang: commonest(counts) for lang, counts in uses.items()}
+
+
 def test_measures_and_the_base_rules_at_their_boundaries(spark):
     cases = {
         None: (0, 0, 0, 0, 0, True, False),
@@ -45,6 +75,59 @@ def test_a_reference_has_median_classes_and_pooled_words(spark):
     assert_rows([reference.class_shares], [[2 / 3, 1 / 3, 0.0, 0.0, 0.0, 0.0]])
 
 
+def test_rare_words_are_counted_without_being_shuffled(spark, monkeypatch):
+    rng, usual = Random(0), " ".join(string.ascii_lowercase) + " | | 1 a,"
+    rare = ["".join(rng.choices(string.ascii_lowercase, k=9)) for _ in range(100_000)]
+    rows = [("en", " ".join([usual, *rare[start : start + 5]])) for start in range(0, len(rare), 5)]
+    docs, shuffled = corpus_of(spark, rows).coalesce(2), []
+    collect, write = type(docs).collect, scratch.write_parquet
+
+    def measured_collect(frame):
+        found = collect(frame)
+        shuffled.append(shuffled_rows(frame))
+        return found
+
+    def measured_write(frame, folder):
+        measured_collect(frame)
+        write(frame, folder)
+
+    monkeypatch.setattr(type(docs), "collect", measured_collect)
+    monkeypatch.setattr(scratch, "write_parquet", measured_write)
+    assert learned_words(docs) == counted_words(rows)
+    assert 0 < sum(shuffled) < len(rare) / 3
+
+
+@pytest.mark.parametrize("likely", ["", "bcdefghijklmnopqr", "abcdefghijklmnoq", "abcdefghijklmnopq", "abc"])
+def test_the_commonest_words_are_exact_whichever_the_sample_suggests(spark, monkeypatch, likely):
+    suggested = quality_rules._likely_words(corpus_of(spark, [("en", " ".join(likely))]))
+    monkeypatch.setattr(quality_rules, "_likely_words", lambda sample: suggested)
+    # Fifteen words lead, and p and q tie for the last place.
+    rows = [("en", " ".join(string.ascii_lowercase[:end])) for end in (15, 17, 26)]
+    assert learned_words(corpus_of(spark, rows)) == counted_words(rows)
+
+
+def test_references_take_nulls_repeated_rows_and_languages_with_few_words(spark):
+    english, german = Author(), Author("de")
+    rows = [("en", english.write()) for _ in range(1500)] + [("de", german.write())]
+    rows += [(None, english.write()), ("en", None), ("en", ""), ("blank", " \t\n"), ("none", None), (None, None)]
+    rows += [("digits", "1 2 3 - 4"), ("", "Été À 中文 🙂 x x"), *[("twice", "b a c a")] * 2, *rows[:50]]
+    docs = corpus_of(spark, rows)
+    assert learned_words(docs) == counted_words(rows)
+    assert learn_references(docs.limit(0)) == []
+
+
+def test_masses_of_copies_and_monotonous_texts_add_no_words(spark):
+    rows = [("en", "a b c a"), *[("en", "d e")] * 100]
+    docs = corpus_of(spark, [*rows, *[("en", "copied text")] * 101, ("en", "ha " * 50), ("spam", "buy " * 50)])
+    assert learned_words(docs) == counted_words(rows)
+
+
+def test_a_language_whose_name_is_no_valid_text_gets_its_words(spark):
+    # The corrupted name is made up for the test.
+    docs = columns(spark, lang=[b"e\xff"], text=["b a c a"]).withColumn("lang", F.col("lang").cast("string"))
+    assert list(learned_words(docs).values()) == [[("a", 0.5), ("b", 0.25), ("c", 0.25)]]
+
+
 def test_prose_is_kept_under_any_label_and_junk_goes_even_if_a_third_are_copies_of_it(spark):
     english, german = Author(), Author("de")
     word_list = ". ".join(f"Ab{a}{b} cd{a}{b} ef{a}{b} gh{a}{b}" for a in "abcdefghij" for b in "abcdefghij")

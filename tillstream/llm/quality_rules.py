quality_verdicts: count rare words in buckets instead of shuffling each

Symptom: Learning the language references shuffled 389 MB for 0.51 GB of documents, to keep 16 words per language.
Evidence: Every task sent a count of each distinct word (17.3 million rows, 329 MB), and the counts were shuffled again for the totals (56 MB).
Fix: At most 4,096 words that are frequent in a sample are counted by name, and all others in 1,024 buckets per language, over every text. No word has more uses than its bucket, so the commonest are exact if they beat the fullest bucket; a language where they don't is counted again word by word. Learning now uses the checkpoint folder.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 806 -> 644 s, shuffle 0.32 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 3.02 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 134 -> 38 MB; at 6 GB of input CPU 6417 -> 5257 s, shuffle 2.09 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 24.14 -> 30.16 GB, longest task 80 -> 70 s, peak JVM execution memory of a task 235 -> 50 MB; with hot keys, at 0.6 GB of input CPU 502 -> 418 s, shuffle 0.14 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.90 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 84 -> 38 MB.

@@ -1,6 +1,6 @@
 """Rejecting documents whose characters or common words are distributed unlike those of any language in the corpus.
 
-Everything here is built-in Spark functions. Learning is two aggregates, and judging needs no shuffle.
+Everything here is built-in Spark functions. Learning is a few small aggregates, and judging needs no shuffle.
 """
 
 import math
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillstream.llm.batches import text_or_empty
 from tillstream.llm.expressions import array_literal, let, with_computed, with_fields
 from tillstream.llm.text_measures import BLANKS, text_measures, words_of
+from tillstream.sources.scratch import materialize
 
 # Small or caseless letters, blanks, capitals, digits and the punctuation of prose. All else is one more class.
 CLASSES = [
@@ -31,6 +32,12 @@ MIN_REFERENCE_WORDS = 2_000
 # Copies of one text beyond this share of the rows would pass their own words off as the language's.
 MAX_COPY_SHARE = 0.001
 
+# These decide only which words are counted by name and which by bucket, never a result.
+SAMPLE_TEXTS = 1_000
+LIKELY_WORDS = MAX_LANGUAGES * COMMON_WORDS
+WORD_BUCKETS = 1_024
+
+_ALL_LETTERS = r"^[\p{L}\p{M}]+\z"
 _REFERENCE_TYPE = "struct<lang string, class_shares array<double>, words array<string>, word_shares array<double>>"
 
 
@@ -69,7 +76,7 @@ def learn_references(docs: DataFrame, min_words: int = MIN_REFERENCE_WORDS) -> l
     shares = with_computed(texts, "shares", _class_shares(F.col("text"))).where(F.col("text") != "")
     # Rounded, the shares take few values, and an exact median needs little memory.
     medians = F.array(*(F.median(F.round(F.col("shares")[place], 3)) for place in range(N_CLASSES)))
-    languages = _common_words(texts).where(F.col("total") >= min_words)
+    languages = _common_words(texts, min_words)
     languages = languages.join(shares.groupBy("lang").agg(medians.alias("medians")), "lang")
     return [
         LanguageReference(
@@ -137,23 +144,73 @@ def _with_rest(shares: Column) -> Column:
     return let(shares, lambda known: F.array_append(known, F.greatest(1 - _sum(known), F.lit(0.0))))
 
 
-def _common_words(texts: DataFrame) -> DataFrame:
-    """For each `lang`, its `total` of words and the most used of those that are all letters."""
-    texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    copies = texts.groupBy("text_hash").count()
+def _common_words(texts: DataFrame, min_words: int) -> DataFrame:
+    """For each of the largest languages, its `total` of words and the most used of those that are all letters.
+
+    Nearly all distinct words are rare, and not worth a shuffle. So every text is counted, but only the words that are
+    frequent in a sample go by name. If that leaves a language's commonest in doubt, it is counted again word by word.
+    """
+    n_texts = texts.count()
+    copies = texts.groupBy(F.xxhash64("text").alias("text_hash")).count()
     # There are at most 1 / MAX_COPY_SHARE of these.
-    mass_copied = copies.where(F.col("count") > max(texts.count() * MAX_COPY_SHARE, 100))
-    varied = texts.join(F.broadcast(mass_copied), "text_hash", "left_anti")
-    words = let(words_of(F.col("text")), _unless_monotonous)
-    uses = varied.select("lang", F.explode(words).alias("word")).groupBy("lang", "word").count()
-    # Every word also counts for the empty one, which therefore ranks first and holds the total.
-    entries = F.array(F.when(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"), F.col("word")), F.lit(""))
-    tallies = uses.select("lang", F.explode(F.array_compact(entries)).alias("word"), "count")
-    tallies = tallies.groupBy("lang", "word").agg(F.sum("count").alias("uses"))
+    mass_copied = copies.where(F.col("count") > max(n_texts * MAX_COPY_SHARE, 100)).collect()
+    varied = texts.where(~F.xxhash64("text").isin(*(row.text_hash for row in mass_copied)))
+
+    likely = _likely_words(varied.sample(fraction=SAMPLE_TEXTS / max(n_texts, SAMPLE_TEXTS), seed=1))
+    tallies = _tallies(varied, likely).where(F.col("total") >= min_words)
+    languages = materialize(tallies.orderBy(F.desc("total"), "lang").limit(MAX_LANGUAGES))
+
+    in_doubt = varied.join(F.broadcast(languages.where(~F.col("proven"))), "lang", "left_semi")
+    languages = languages.join(_recount(in_doubt), "lang", "left")
+    return languages.select("lang", "total", F.coalesce("recounted", "common").alias("common"))
+
+
+def _likely_words(sample: DataFrame) -> DataFrame:
+    """The keys of the most used words, letters or not, since a frequent dash would fill its bucket too."""
+    uses = _words(sample).groupBy(_word_key().alias("key")).count()
+    return uses.orderBy(F.desc("count"), "key").limit(LIKELY_WORDS).select("key")
+
+
+def _tallies(texts: DataFrame, likely: DataFrame) -> DataFrame:
+    """For each `lang`, its `total` of words, the most `common` of the likely ones, and whether these are `proven`.
+
+    All other words are counted together in buckets. None has more uses than its bucket, so likely words that beat the
+    fullest bucket are the commonest of all.
+    """
+    # A word that shares its key with a likely one is merely counted by name too.
+    words = _words(texts).join(F.broadcast(likely), _word_key() == F.col("key"), "left")
+    named, bucket = F.when(F.col("key").isNotNull(), F.col("word")), F.pmod(_word_key(), F.lit(WORD_BUCKETS))
+    uses = words.groupBy("lang", named.alias("word"), bucket).agg(F.count("*").alias("uses"))
+    languages = uses.groupBy("lang").agg(
+        F.sum("uses").alias("total"),
+        _commonest().alias("common"),
+        F.max(F.when(F.col("word").isNull(), F.col("uses"))).alias("fullest"),
+    )
+    least_common = F.coalesce(F.get("common", COMMON_WORDS - 1).uses, F.lit(0))
+    return languages.withColumn("proven", F.col("fullest").isNull() | (least_common > F.col("fullest")))
+
+
+def _recount(texts: DataFrame) -> DataFrame:
+    """For each `lang`, its commonest words as `recounted`, from a count of every word that is all letters."""
+    words = _words(texts).where(F.col("word").rlike(_ALL_LETTERS))
+    uses = words.groupBy("lang", "word").agg(F.count("*").alias("uses"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "word"))
-    top = tallies.withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS + 1)
-    common = F.sort_array(F.collect_list(F.when(F.col("rank") > 1, F.struct("rank", "word", "uses"))))
-    return top.groupBy("lang").agg(F.max("uses").alias("total"), common.alias("common"))
+    top = uses.withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS)
+    return top.groupBy("lang").agg(_commonest().alias("recounted"))
+
+
+def _words(texts: DataFrame) -> DataFrame:
+    return texts.select("lang", F.explode(let(words_of(F.col("text")), _unless_monotonous)).alias("word"))
+
+
+def _word_key() -> Column:
+    return F.xxhash64("lang", "word")
+
+
+def _commonest() -> Column:
+    """Aggregates a few rows of `word` and `uses` to the most used that are all letters. Ties go by the word."""
+    entry = F.struct((-F.col("uses")).alias("order"), "word", "uses")
+    return F.slice(F.sort_array(F.collect_list(F.when(F.col("word").rlike(_ALL_LETTERS), entry))), 1, COMMON_WORDS)
 
 
 def _unless_monotonous(words: Column) -> Column:
